@@ -1,0 +1,40 @@
+"""A table that takes an increment at the cost of the increment, not of the table."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from offerlake.sources.versioned import VersionedTable
+
+
+class FoldedTable:
+    """The result of `fold` over all rows added so far.
+
+    `fold` must give the same result whether or not parts of its input have been folded before, as keeping
+    the newest version or adding up counts does. Then an increment only has to be folded and appended as a
+    segment; reading folds the segments, and beyond `max_segments` they are compacted into one.
+    """
+
+    def __init__(self, table: VersionedTable, fold: Callable[[DataFrame], DataFrame], max_segments: int = 16):
+        self.table = table
+        self.fold = fold
+        self.max_segments = max_segments
+
+    def read(self) -> DataFrame:
+        commit = self.table.commit()
+        segments = self.table.read(commit)
+        return self.fold(segments) if len(commit.folders) > 1 else segments
+
+    def add(self, rows: DataFrame, increment: str) -> None:
+        """Add the rows, unless an increment of this name has been added."""
+        base = self.table.commit()
+        if len(base.folders) < self.max_segments:
+            self.table.write(self.fold(rows), base, base.folders, increment)
+        else:
+            self.table.write(self.fold(self.table.read(base).unionByName(rows)), base, [], increment)
+
+    def compact(self) -> None:
+        """Fold the segments into one, so that reading is a plain scan."""
+        base = self.table.commit()
+        if len(base.folders) > 1:
+            self.table.write(self.fold(self.table.read(base)), base, [])
