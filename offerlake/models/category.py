@@ -22,7 +22,9 @@ _MAX_CATEGORIES = 5_000
 def examples(offers: DataFrame) -> DataFrame:
     """What the model sees of typed offers, beside their own category."""
     skills = F.transform(technology_names(), lambda name: F.concat(F.lit("skill:"), name))
-    return offers.select("offer_id", "category", F.concat(F.array_distinct(words("title")), skills).alias("terms"))
+    # Every offer has the empty term, so that the vocabulary is never empty.
+    terms = F.concat(F.array(F.lit("")), F.array_distinct(words("title")), skills)
+    return offers.select("offer_id", "category", terms.alias("terms"))
 
 
 def train(offers: DataFrame) -> PipelineModel:

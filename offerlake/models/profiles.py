@@ -29,7 +29,8 @@ def cluster_profiles(offers: DataFrame, clusters: int = 12, technologies: int =
     # Equal skill sets are clustered as one weighted point.
     points = materialize(known.groupBy("skills").agg(F.count("*").alias("offers")))
 
-    if vocabulary:
+    clusters = min(clusters, points.count())
+    if clusters > 1:
         vectorize = CountVectorizerModel.from_vocabulary(vocabulary, "skills", "features").transform
         k_means = KMeans(k=clusters, seed=seed, maxIter=15, tol=0.01, weightCol="offers", predictionCol="cluster_no")
         model = k_means.fit(vectorize(points))

@@ -112,7 +112,9 @@ def _by_rare_pairs(wordings: DataFrame, matched: DataFrame, threshold: Fraction)
     # Pairs of two short wordings are settled, so a short one searches only among the long ones.
     is_long = F.col("size") >= long_size
     searchers = filed.join(matched, "id", "left_anti").withColumn("among_long", F.explode(F.array_distinct(F.array(F.lit(True), ~is_long))))
-    others = filed.withColumn("among_long", is_long).toDF("partner_id", "partner_owner", "partner_size", "file", "among_long")
+    others = filed.select(
+        "file", is_long.alias("among_long"), *[F.col(name).alias(f"partner_{name}") for name in ("id", "owner", "size")]
+    )
     sizes_fit = _reaches(F.least("size", "partner_size"), F.greatest("size", "partner_size"), threshold)
     return (
         searchers.join(others, ["file", "among_long"])

@@ -54,7 +54,8 @@ def dominant_titles(feed: DataFrame, min_share: float = 0.0025) -> DataFrame:
     partial = titles.groupBy((F.spark_partition_id() % 512).alias("merger")).agg(
         F.expr(f"approx_top_k_accumulate(title, {tracked})").alias("sketch"), F.count("*").alias("rows")
     )
-    whole = partial.agg(
+    # Spark can't combine zero sketches, and with a grouping key an empty feed has nothing to combine.
+    whole = partial.groupBy(F.lit(True)).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("rows").alias("rows")
     )
     return (

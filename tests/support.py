@@ -60,7 +60,7 @@ def arrow_table(schema: str, rows: Iterable[dict | tuple]) -> pa.Table:
 
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[dict | tuple]) -> DataFrame:
-    return spark.createDataFrame(arrow_table(schema, rows))
+    return spark.createDataFrame(arrow_table(schema, rows), INPUT_SCHEMAS.get(schema, schema))
 
 
 def write_tables(folder, **tables: Iterable[dict | tuple]) -> str:
@@ -89,7 +89,7 @@ def dicts(rows: DataFrame) -> list[dict]:
 
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or some of their columns, sorted with nulls first."""
-    found = [tuple(row) for row in rows.select(*columns or rows.columns).collect()]
+    found = [tuple(row) for row in rows.select(*columns or "*").collect()]
     return sorted(found, key=lambda row: [(value is not None, value) for value in row])
 
 
