@@ -67,7 +67,7 @@ def sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Apply the files that are new in an inbox folder to a streaming job's tables."""
-    options = {"maxBytesPerTrigger": args.increment_bytes}
+    options = {"maxBytesPerTrigger": args.increment_bytes} if args.increment_bytes else {}
     if args.job == "dumps":
         files = stream_dump_files(spark, args.inbox, **options)
         job = jobs.DumpLoader(files, args.folder, Portal(args.source, args.link_prefix))

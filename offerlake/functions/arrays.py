@@ -22,12 +22,13 @@ def first_where(items: Column, condition: Callable[[Column], Column]) -> Column:
 def last_per_name(items: Column, name: str) -> Column:
     """Of structs whose first field is `name`, keep the last with each name, sorted by name."""
 
-    def without_repeats(newest_first: Column) -> Column:
-        names = newest_first[name]
-        firsts = F.filter(newest_first, lambda item, index: F.array_position(names, item[name]) == index + 1)
-        return F.when(F.size(F.array_distinct(names)) < F.size(names), firsts).otherwise(newest_first)
+    def without_repeats(given: Column) -> Column:
+        names = given[name]
+        later = F.reverse(names)
+        lasts = F.filter(given, lambda item, index: F.array_position(later, item[name]) == F.size(given) - index)
+        return F.when((F.size(given) > 1) & (F.size(F.array_distinct(names)) < F.size(given)), lasts).otherwise(given)
 
-    return F.sort_array(let(F.reverse(items), without_repeats))
+    return F.sort_array(let(items, without_repeats))
 
 
 def count_up_to(ascending: Column, value: Column, max_size: int) -> Column:

@@ -1,79 +1,70 @@
 """Strict reading of JSON whose members may have any type, built on `from_json`.
 
-A typed `from_json` gives up on a whole document when one member has an unexpected type. Here members are
-first read as *values*: strings that hold the member's JSON text. The `as_*` functions then read a value as
-the type the caller expects and give null for any other, so an odd member costs only itself.
+`from_json` ignores text after the document, and loses a whole list for one element of the wrong type. With
+`parse`, a document must be well formed to its end, and an odd member costs only itself.
 
-Spark hands back a JSON string without its quotes, which makes the string "[1]" look like the list [1].
-Strings that could be mistaken in this way get a mark before parsing, and `as_text` takes it off again.
+The leaves of a parsed document are *values*, to be read with `as_text` or `as_number`. Spark hands back a
+JSON string without its quotes, which makes the string "[1]" look like the list [1]. Where that could
+matter, such strings get a mark before parsing, and `as_text` takes it off again.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
 from offerlake.functions.arrays import let
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+VALUE = StringType()
+
+# The options that turn off Spark's extensions of JSON.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # A Unicode noncharacter: the standard sets these aside for a program's own use.
 _MARK = "\ufdd0"
 
-# An unescaped quote before something that starts another type, or an escape that may spell such a start.
-# Nothing of the kind can follow a closing quote, so this always opens a string.
-_MISLEADING_QUOTE = r'"(?=[-.0-9\[{]|true"|false"|\\u00(?:2[dDeE]|3\d|[57][bB]))(?<!\\")'
+# An unescaped quote before something that starts another type, or before an escape that may spell such a
+# start. Nothing of the kind can follow a closing quote, so this always opens a string.
+_MISLEADING_QUOTE = r'"(?=[-0-9\[{]|true"|false"|\\u00(?:2[dD]|3\d|[57][bB]))(?<!\\")'
+
+# Spark writes very large and small numbers like 1.5E7, which in quotes is no number.
+_NUMBER = rf"^(?:{_MARK}?-?\d+(?:\.\d+)?|-?\d\.\d+E-?\d+)\z"
+_QUOTED_EXPONENT = r'E(?<=\dE)-?\d+"'
 
 
-def parse_members(text: Column) -> Column:
-    """The members of a JSON object, in order, as `(key, value)`; null unless the text is one object."""
-    return F.map_entries(_parse_whole(text, "map<string,string>"))
+def object_of(*values: str, **nested: DataType) -> StructType:
+    """The shape of an object with these members. Others are ignored, and the last of a repeated name counts."""
+    return StructType([StructField(name, shape) for name, shape in (dict.fromkeys(values, VALUE) | nested).items()])
 
 
-def parse_object_members(text: Column, names: Sequence[str]) -> Column:
-    """Like `parse_members`, with each value read by `as_object`."""
-    all_objects = _parse_whole(text, f"map<string,{_struct(names)}>")
-    mixed = F.transform_values(_parse_whole(text, "map<string,string>"), lambda _, v: as_object(v, names))
-    return F.map_entries(F.coalesce(all_objects, mixed))
+def members_of(shape: DataType) -> MapType:
+    """The shape of an object with any members. It is a map whose keys are values and may repeat."""
+    return MapType(VALUE, shape)
 
 
-def parse_list(text: Column) -> Column:
-    """The values of a JSON array; null unless the text is one array."""
-    return _parse_whole(text, "array<string>")
+def list_of(shape: DataType) -> ArrayType:
+    return ArrayType(shape)
 
 
-def parse_object_list(text: Column, names: Sequence[str]) -> Column:
-    """Like `parse_list`, with each value read by `as_object`."""
-    all_objects = _parse_whole(text, f"array<{_struct(names)}>")
-    return F.coalesce(all_objects, F.transform(parse_list(text), lambda value: as_object(value, names)))
+def parse(text: Column, shape: DataType, keep_types: bool = False) -> Column:
+    """Read a document in a shape; null if it is malformed. What isn't the expected list or object is null.
+
+    Nearly all documents fit the shape and take a single pass. The others are taken apart level by level.
+
+    :param keep_types: make the values fit for `type_name`, which takes a further pass over the text.
+    """
+    marked = F.regexp_replace(text, _MISLEADING_QUOTE, f'"{_MARK}')
+    unambiguous = marked if keep_types else F.when(text.rlike(_QUOTED_EXPONENT), marked).otherwise(text)
+    return F.coalesce(_parse_fitting(unambiguous, shape), _reshape(_parse_fitting(marked, VALUE), shape))
 
 
 def as_text(value: Column) -> Column:
-    """A string's content, or the JSON text of any other non-null value. Use it on keys too."""
+    """A string's content, or the JSON text of any other non-null value."""
     return F.replace(value, F.lit(_MARK))
 
 
 def as_number(value: Column) -> Column:
     """A JSON number, or a string of ASCII digits with an optional minus and fraction, as a double."""
-    is_quoted_number = value.rlike(rf"^{_MARK}-?\d+(?:\.\d+)?\z")
-    return F.when(_is_number(value) | is_quoted_number, as_text(value).try_cast("double"))
-
-
-def as_object(value: Column, names: Sequence[str]) -> Column:
-    """The named members of an object, as a struct of values. The last of a repeated name counts."""
-    return F.when(value.startswith("{"), F.from_json(value, _struct(names)))
-
-
-def as_members(value: Column) -> Column:
-    """All members of an object, in order, as `(key, value)`."""
-    return F.when(value.startswith("{"), F.map_entries(F.from_json(value, "map<string,string>")))
-
-
-def as_object_list(value: Column, names: Sequence[str]) -> Column:
-    """The elements of a list, each read by `as_object`."""
-    all_objects = F.from_json(value, f"array<{_struct(names)}>")
-    mixed = F.transform(F.from_json(value, "array<string>"), lambda element: as_object(element, names))
-    return F.when(value.startswith("["), F.coalesce(all_objects, mixed))
+    return F.when(value.rlike(_NUMBER), as_text(value).try_cast("double"))
 
 
 def type_name(value: Column) -> Column:
@@ -83,25 +74,40 @@ def type_name(value: Column) -> Column:
         .when(value.startswith("{"), "object")
         .when(value.startswith("["), "array")
         .when(value.isin("true", "false"), "boolean")
-        .when(_is_number(value), "number")
+        .when(F.ascii(value).between(ord("0"), ord("9")) | value.startswith("-"), "number")
         .otherwise("string")
     )
 
 
-def _is_number(value: Column) -> Column:
-    return F.ascii(value).between(ord("0"), ord("9")) | value.startswith("-")
+def _parse_fitting(text: Column, shape: DataType) -> Column:
+    """Null unless the text is exactly one JSON document, all of which fits the shape.
 
+    The text is parsed as the first element of an array that has to go on and end as it was written here.
+    """
+    wrapper = StructType().add("pair", ArrayType(shape)).add("fault", "string")
+    options = STRICT | {"columnNameOfCorruptRecord": "fault"}
+    wrapped = F.from_json(F.concat(F.lit('{"pair":['), text, F.lit(",null]}")), wrapper, options)
 
-def _struct(names: Sequence[str]) -> str:
-    return "struct<" + ",".join(f"`{name}`:string" for name in names) + ">"
+    def unwrap(parsed: Column) -> Column:
+        pair = parsed["pair"]
+        return F.when(parsed["fault"].isNull() & (F.size(pair) == 2) & F.get(pair, 1).isNull(), F.get(pair, 0))
 
+    return let(wrapped, unwrap)
 
-def _parse_whole(text: Column, data_type: str) -> Column:
-    """Parse a text that must be exactly one JSON value of the type.
 
-    `from_json` ignores whatever follows the first value, so the text is parsed as the first element of an
-    array that has to go on and end as it was written here.
-    """
-    marked = F.regexp_replace(text, _MISLEADING_QUOTE, f'"{_MARK}')
-    wrapped = F.from_json(F.concat(F.lit("["), marked, F.lit(",null]")), f"array<{data_type}>", _STRICT)
-    return let(wrapped, lambda both: F.when((F.size(both) == 2) & F.get(both, 1).isNull(), F.get(both, 0)))
+def _reshape(value: Column, shape: DataType) -> Column:
+    if isinstance(shape, ArrayType):
+        elements = F.when(value.startswith("["), F.from_json(value, list_of(VALUE)))
+        return F.transform(elements, lambda element: _reshape(element, shape.elementType))
+    if isinstance(shape, MapType):
+        members = F.when(value.startswith("{"), F.from_json(value, members_of(VALUE)))
+        return F.transform_values(members, lambda _, member: _reshape(member, shape.valueType))
+    if not isinstance(shape, StructType):
+        return value
+
+    def with_nested(flat: Column) -> Column:
+        return F.when(flat.isNotNull(), F.struct([_reshape(flat[f.name], f.dataType).alias(f.name) for f in shape]))
+
+    flat_shape = object_of(*shape.names)
+    members = F.when(value.startswith("{"), F.from_json(value, flat_shape))
+    return members if shape == flat_shape else let(members, with_nested)

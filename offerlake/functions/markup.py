@@ -8,103 +8,123 @@ import re
 from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from functools import lru_cache
 from html import unescape
 
 # The HTML elements that never have content.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
-_ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
+# Browsers write this before the address of a page that they save.
+SAVED_FROM = "Saved from"
+
+_REST_OF_TAG = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"|'[^']*+')?[^>=]*+)*+>?"""
 _MARKUP = re.compile(
-    rf"""<(?: !--(?P<comment>.*?)(?:-->|\Z)
-            | (?P<raw>script|style)(?=[\s/>]){_ATTRIBUTES}>(?P<body>.*?)(?:</(?P=raw)\s*>|\Z)
-            | (?P<tag>/?[a-z][^\s/>]*+)(?P<attributes>{_ATTRIBUTES})(?:>|\Z)
-            | [!?/][^>]*+(?:>|\Z) )""",
+    rf"""(<(?: !--.*?(?:-->|\Z)
+             | script(?![^\s/>]){_REST_OF_TAG}.*?(?:</script\s*>|\Z)
+             | style(?![^\s/>]){_REST_OF_TAG}.*?(?:</style\s*>|\Z)
+             | [a-z]{_REST_OF_TAG}
+             | [/!?][^>]*+>? ))""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
-_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
-_SELF_CLOSED = ('"/', "'/", " /")
+_TAG_NAME = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)", re.ASCII)
+_ATTRIBUTE = re.compile(r"""([^\s/=>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""", re.ASCII)
+_HIDDEN_TEXT = re.compile(rf"(?is)<!--(.*?)(?:-->)?\Z|<script(?![^\s/>]){_REST_OF_TAG}(.*?)(?:</script\s*>)?\Z")
 
-# Browsers write this before the address of a page that they save.
-SAVED_FROM = "Saved from"
+_START, _END, _EMPTY = range(3)
+
+# Elements that are looked for on every site, whatever their class.
+_ALWAYS_WANTED = ("title", "h1", "link", "meta")
+
+# The fields that are simply the text of their first element.
+_PLAIN_FIELDS = ("company", "location", "category", "experience", "employment", "operating_mode")
 
-# A site's selectors by tag name, each as (field name, CSS class).
-Selectors = Mapping[str, Sequence[tuple[str, str]]]
 
+class PageScanner:
+    """Scans the pages of one site, whose `fields` map each field name to its (tag name, CSS class)."""
 
-class Page:
-    """One pass over a page. An element is known by the index of the first run of text after its start tag."""
+    def __init__(self, fields: Mapping[str, tuple[str, str]]):
+        self._fields = fields
+        # A site's pages repeat the same few tags.
+        self._cached_meaning = lru_cache(maxsize=8192)(self._meaning)
 
-    def __init__(self, html: str, selectors: Selectors):
+    def scan(self, html: str) -> dict:
+        """The untrimmed texts and attributes that an offer is extracted from, with entities decoded."""
+        # Runs of text and markup take turns in `parts`. An element is known by the index of its start tag.
         parts = _MARKUP.split(html)
-        runs, comments, raw_tags, bodies, tags, attribute_texts = (parts[index::6] for index in range(6))
-        self.runs = [unescape(run) if "&" in run else run for run in runs]
-        self.by_tag, self.by_field = defaultdict(list), defaultdict(list)
-        self.parent, self.end, self._attribute_texts = {}, {}, attribute_texts
-        self.notes = [self.runs[0]]
-
-        open_elements, open_count = [("", 0)], defaultdict(int)
-        for index, tag in enumerate(tags, 1):
-            if tag is None:
-                is_script = (raw_tags[index - 1] or "").lower() == "script"
-                self.notes.append(bodies[index - 1] if is_script else comments[index - 1] or "")
-            elif tag[0] == "/":
-                tag, closed = tag[1:].lower(), None
-                while open_count[tag] and closed != tag:
+        found, parents, ends = self._find_elements(parts)
+
+        def text(elements: Sequence[int], inside: int = -1) -> str | None:
+            first = bisect_right(elements, inside)
+            if first == len(elements) or elements[first] >= ends.get(inside, len(parts)):
+                return None
+            return "".join(map(unescape, parts[elements[first] + 1 : ends.get(elements[first]) : 2]))
+
+        def pairs(block: str, one: str, other: str) -> list[tuple]:
+            return [(text(found[one], element), text(found[other], element)) for element in found[block]]
+
+        links, metas = [(_attributes(parts[element]) for element in found[tag]) for tag in ("<link>", "<meta>")]
+        return {
+            "matched_fields": [field for field in self._fields if found[field]],
+            "page_title": text(found["<title>"]),
+            "title": text(found["<h1>"], found["title"][0]) if found["title"] else None,
+            **{field: text(found[field]) for field in _PLAIN_FIELDS},
+            "salaries": pairs("salary_block", "salary_range", "salary_contract"),
+            "details": [(text([e]), text(found["detail_value"], parents[e])) for e in found["detail_label"]],
+            "skills": pairs("skill_block", "skill_name", "skill_level"),
+            "canonical": next((a.get("href") for a in links if "canonical" in a.get("rel", "").split()), None),
+            "og_url": next((a.get("content") for a in metas if a.get("property") == "og:url"), None),
+            "saved_notes": _saved_notes(parts) if SAVED_FROM in html or "&#" in html else [],
+        }
+
+    def _find_elements(self, parts: list[str]) -> tuple[dict, dict, dict]:
+        """The wanted elements by name, their parents, and the ends of the elements that have one."""
+        found, parents, ends = defaultdict(list), {}, {}
+        open_elements, open_count = [("", -1)], defaultdict(int)
+        for index in range(1, len(parts), 2):
+            markup = parts[index]
+            kind, tag, names = self._cached_meaning(markup) if len(markup) < 256 else self._meaning(markup)
+            for name in names:
+                found[name].append(index)
+                parents[index] = open_elements[-1][1]
+            if kind == _START:
+                open_elements.append((tag, index))
+                open_count[tag] += 1
+            elif kind == _EMPTY:
+                ends[index] = index
+            elif open_count[tag]:
+                closed = None
+                while closed != tag:
                     closed, element = open_elements.pop()
                     open_count[closed] -= 1
-                    self.end[element] = index
-            else:
-                tag = tag.lower()
-                self._register(index, tag, open_elements[-1][1], selectors.get(tag))
-                if tag in VOID_TAGS or f" {attribute_texts[index - 1]}".endswith(_SELF_CLOSED):
-                    self.end[index] = index
-                else:
-                    open_elements.append((tag, index))
-                    open_count[tag] += 1
-            self.notes.append(self.runs[index])
-
-    def _register(self, element: int, tag: str, parent: int, wanted: Sequence[tuple[str, str]] | None) -> None:
-        self.by_tag[tag].append(element)
-        if wanted and (classes := self.attributes(element).get("class", "").split()):
-            classes.append(" ".join(classes))
-            for field, css_class in wanted:
-                if css_class in classes:
-                    self.by_field[field].append(element)
-                    self.parent[element] = parent
-
-    def attributes(self, element: int) -> dict[str, str]:
-        found = _ATTRIBUTE.findall(self._attribute_texts[element - 1])
-        return {name.lower(): unescape(double or single or bare) for name, double, single, bare in found}
-
-    def first_text(self, elements: Sequence[int], inside: int = 0) -> str | None:
-        """The text of the first of the elements within another element, or within the page."""
-        position = bisect_right(elements, inside)
-        if position == len(elements) or elements[position] >= self.end.get(inside, len(self.runs)):
-            return None
-        return "".join(self.runs[elements[position] : self.end.get(elements[position])])
-
-
-def scan_page(html: str, selectors: Selectors) -> dict:
-    """The untrimmed texts and attributes that offers are extracted from, with entities decoded."""
-    page = Page(html, selectors)
-    tags, fields, text = page.by_tag, page.by_field, page.first_text
-
-    def pairs(block: str, first: str, second: str) -> list[tuple]:
-        return [(text(fields[first], element), text(fields[second], element)) for element in fields[block]]
-
-    links, metas = map(page.attributes, tags["link"]), map(page.attributes, tags["meta"])
-    values = fields["detail_value"]
-    return {
-        "matched_fields": [field for field, elements in fields.items() if elements],
-        "page_title": text(tags["title"]),
-        "title": text(tags["h1"], fields["title"][0]) if fields["title"] else None,
-        "company": text(fields["company"]),
-        "location": text(fields["location"]),
-        "category": text(fields["category"]),
-        "salaries": pairs("salary_block", "salary_range", "salary_contract"),
-        "details": [(text([label]), text(values, page.parent[label])) for label in fields["detail_label"]],
-        "skills": pairs("skill_block", "skill_name", "skill_level"),
-        "canonical": next((a.get("href") for a in links if "canonical" in a.get("rel", "").split()), None),
-        "og_url": next((a.get("content") for a in metas if a.get("property") == "og:url"), None),
-        "saved_notes": [note for note in page.notes if SAVED_FROM in note],
-    }
+                    ends[element] = index
+        return found, parents, ends
+
+    def _meaning(self, markup: str) -> tuple[int, str, list[str]]:
+        """A piece of markup's kind, its tag name, and the names under which its element is wanted."""
+        match = _TAG_NAME.match(markup)
+        if not match or (tag := match[2].lower()) in ("script", "style"):
+            return _EMPTY, "", []
+        if match[1]:
+            return _END, tag, []
+        names = [f"<{tag}>"] if tag in _ALWAYS_WANTED else []
+        if wanted := [(name, css) for name, (wanted_tag, css) in self._fields.items() if wanted_tag.lower() == tag]:
+            classes = _attributes(markup).get("class", "").split()
+            names += [name for name, css in wanted if css in classes or css == " ".join(classes)]
+        is_empty = tag in VOID_TAGS or markup.endswith(('"/>', "'/>", " />", f"<{match[2]}/>"))
+        return _EMPTY if is_empty else _START, tag, names
+
+
+def _attributes(start_tag: str) -> dict[str, str]:
+    found = _ATTRIBUTE.findall(start_tag)[1:]
+    return {name.lower(): unescape(double or single or bare) for name, double, single, bare in found}
+
+
+def _saved_notes(parts: list[str]) -> list[str]:
+    """The runs of text, comments and script bodies that mention where the page was saved from."""
+    texts = []
+    for index, part in enumerate(parts):
+        if index % 2 == 0:
+            texts.append(unescape(part))
+        elif SAVED_FROM in part and (hidden := _HIDDEN_TEXT.match(part)):
+            texts.append(hidden[1] or hidden[2] or "")
+    return [text for text in texts if SAVED_FROM in text]

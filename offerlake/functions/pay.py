@@ -4,13 +4,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from offerlake.functions import json_values
-from offerlake.functions.arrays import last_per_name
+from offerlake.functions.arrays import first_where, last_per_name
 
 # The contract types that the pay reports compare, each with its label in charts.
 MAIN_CONTRACTS = {"b2b": "B2B", "permanent": "Permanent"}
 
-# The members of a pay range in JSON.
-RANGE_MEMBERS = ("from", "to", "currency")
+# A pay range in JSON.
+PAY_RANGE = json_values.object_of("from", "to", "currency")
 
 
 def salary_entry(contract: Column, pay_from: Column, pay_to: Column, currency: Column) -> Column:
@@ -23,7 +23,7 @@ def salary_entry(contract: Column, pay_from: Column, pay_to: Column, currency: C
 
 
 def entry_from_json(contract: Column, pay_range: Column) -> Column:
-    """The entry for a contract, from a struct with the JSON values of `RANGE_MEMBERS`."""
+    """The entry for a contract, from a parsed `PAY_RANGE`."""
     return salary_entry(
         contract,
         json_values.as_number(pay_range["from"]),
@@ -34,18 +34,26 @@ def entry_from_json(contract: Column, pay_range: Column) -> Column:
 
 def parse_salary(text: Column) -> Column:
     """Type `{"b2b": {"from": 9000, "to": 12000, "currency": "pln"}}`; null if it is no JSON object."""
-    entries = F.transform(
-        json_values.parse_object_members(text, RANGE_MEMBERS),
-        lambda member: entry_from_json(json_values.as_text(member["key"]), member["value"]),
-    )
+    members = F.map_entries(json_values.parse(text, json_values.members_of(PAY_RANGE)))
+    entries = F.transform(members, lambda member: entry_from_json(json_values.as_text(member["key"]), member["value"]))
     return last_per_name(entries, "contract")
 
 
+def entry_for(salary: Column, contract: Column | str) -> Column:
+    """A typed salary's entry for a contract, else null."""
+    return first_where(salary, lambda entry: entry["contract"] == contract)
+
+
 def is_priced(entry: Column) -> Column:
     """Whether an entry discloses both bounds and a currency."""
     return entry["pay_from"].isNotNull() & entry["pay_to"].isNotNull() & entry["currency"].isNotNull()
 
 
+def is_comparable(entry: Column) -> Column:
+    """Whether an entry counts in the pay reports: it is priced, and for one of the `MAIN_CONTRACTS`."""
+    return is_priced(entry) & entry["contract"].isin(*MAIN_CONTRACTS)
+
+
 def midpoint(entry: Column) -> Column:
     """The middle of an entry's range as a whole number: truncated if both bounds are whole, else rounded."""
     low, high = entry["pay_from"], entry["pay_to"]

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from offerlake.functions import json_values
 from offerlake.functions.arrays import last_per_name
 from offerlake.functions.text import SPACE
+from offerlake.schema import TECH_STACK_TYPE
 
 # How offer pages name the skill levels 1 to 5.
 LEVEL_NAMES = ("nice to have", "junior", "regular", "advanced", "master")
@@ -22,9 +23,11 @@ def skill_from_json(name: Column, level: Column) -> Column:
 
 def parse_tech_stack(text: Column) -> Column:
     """Type `{"SQL": 3, "Go": 1}`; null if it is no JSON object."""
-    members = json_values.parse_members(text)
+    # Most stacks hold only integers, which Spark reads twice as fast. If the first brace ends the text, nothing trails.
+    plain = F.when(F.instr(text, "}") == F.length(text), F.from_json(text, "map<string,int>", json_values.STRICT))
+    members = F.map_entries(json_values.parse(text, json_values.members_of(json_values.VALUE)))
     skills = F.transform(members, lambda member: skill_from_json(member["key"], member["value"]))
-    return last_per_name(skills, "technology")
+    return last_per_name(F.coalesce(F.map_entries(plain).cast(TECH_STACK_TYPE), skills), "technology")
 
 
 def level_number(name: Column) -> Column:

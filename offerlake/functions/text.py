@@ -33,6 +33,11 @@ def plain_words(text: Column | str) -> Column:
     return words(F.translate(F.regexp_replace(F.lower(text), r"\p{M}", ""), _ACCENTED, _UNACCENTED))
 
 
+def prefixed(kind: str, texts: Column) -> Column:
+    """Each text as `kind:text`, so that texts of different kinds can share a list without being confused."""
+    return F.transform(texts, lambda text: F.concat_ws(":", F.lit(kind), text))
+
+
 def digest(*columns: Column | str) -> Column:
     """16 bytes that stand for the values. Unlike a 64-bit hash, this won't collide at any table size."""
     return F.unhex(F.substring(F.sha2(F.to_json(F.struct(*columns)), 256), 1, 32))

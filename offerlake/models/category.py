@@ -4,59 +4,55 @@ Training is one aggregation over the offers. The model has a fixed number of wei
 share: the more of them there are, the smaller the vocabulary.
 """
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, SQLTransformer, StringIndexerModel
+from pyspark.ml.feature import CountVectorizerModel, IndexToString, SQLTransformer, StringIndexerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerlake.functions.text import words
+from offerlake.functions.text import prefixed, words
 from offerlake.models.holdout import Quality
-from offerlake.operators.offers import technology_names
+from offerlake.operators.demand import commonest_values
+from offerlake.operators.offers import technology_names, typed
 from offerlake.session import materialize
 
 _MAX_WEIGHTS = 2_000_000
+_MAX_VOCABULARY = 5_000
 _MAX_CATEGORIES = 5_000
 
 
 def examples(offers: DataFrame) -> DataFrame:
-    """What the model sees of typed offers, beside their own category."""
-    skills = F.transform(technology_names(), lambda name: F.concat(F.lit("skill:"), name))
+    """What the model sees of each offer, beside its `date_add` and its own `category`."""
     # Every offer has the empty term, so that the vocabulary is never empty.
-    terms = F.concat(F.array(F.lit("")), F.array_distinct(words("title")), skills)
-    return offers.select("offer_id", "category", terms.alias("terms"))
+    terms = F.concat(F.array(F.lit("")), F.array_distinct(words("title")), prefixed("skill", technology_names()))
+    return materialize(typed(offers).select("offer_id", "date_add", "category", terms.alias("terms")))
 
 
-def train(offers: DataFrame) -> PipelineModel:
-    """Learn from the typed offers that have a category. Without any, the model predicts null."""
-    known = materialize(examples(offers).where(F.col("category") != ""))
-    categories = [row.category for row in _by_frequency(known).limit(_MAX_CATEGORIES + 1).collect()]
+def train(known: DataFrame) -> PipelineModel:
+    """Learn from `examples` with a category. Without any, the model predicts null."""
+    categories = commonest_values(known.select("category"), _MAX_CATEGORIES + 1)
     if len(categories) > _MAX_CATEGORIES:
         raise ValueError(f"With more than {_MAX_CATEGORIES} values, the category column isn't a classification")
     if not categories:
         return PipelineModel([SQLTransformer(statement="SELECT *, string(NULL) AS predicted_category FROM __THIS__")])
-    stages = [
-        StringIndexerModel.from_labels(categories, "known_category", "label"),
-        CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_MAX_WEIGHTS // len(categories)),
-        NaiveBayes(smoothing=0.2, probabilityCol="", rawPredictionCol=""),
-        IndexToString(inputCol="prediction", outputCol="predicted_category", labels=categories),
-    ]
-    # The first stage only numbers the labels for training; scoring must not look at a row's own category.
-    return PipelineModel(Pipeline(stages=stages).fit(known.withColumnRenamed("category", "known_category")).stages[1:])
 
+    size = min(_MAX_VOCABULARY, _MAX_WEIGHTS // len(categories))
+    vocabulary = commonest_values(known.select(F.explode("terms")), size)
+    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
+    labelled = StringIndexerModel.from_labels(categories, "category", "label").transform(vectorizer.transform(known))
+    classifier = NaiveBayes(smoothing=0.2, probabilityCol="", rawPredictionCol="").fit(labelled)
+    namer = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=categories)
+    return PipelineModel([vectorizer, classifier, namer])
 
-def predict(model: PipelineModel, offers: DataFrame) -> DataFrame:
-    """`(offer_id, category, predicted_category)` for typed offers."""
-    return model.transform(examples(offers)).select("offer_id", "category", "predicted_category")
 
+def predict(model: PipelineModel, unknown: DataFrame) -> DataFrame:
+    """`(offer_id, category, predicted_category)` for any `examples`."""
+    return model.transform(unknown).select("offer_id", "category", "predicted_category")
 
-def quality(predictions: DataFrame, training: DataFrame) -> Quality:
-    """The model against always answering the most common category of the training offers."""
-    commonest = _by_frequency(training.where(F.col("category") != "")).limit(1).select("category").scalar()
-    known = predictions.where(F.col("category") != "").withColumn("commonest", commonest)
-    errors = [F.avg((F.col(name) != F.col("category")).cast("double")) for name in ("predicted_category", "commonest")]
-    return Quality("error rate", *known.agg(F.count("*"), *errors).first())
 
-
-def _by_frequency(offers: DataFrame) -> DataFrame:
-    return offers.groupBy("category").count().orderBy(F.desc("count"), "category")
+def quality(predictions: DataFrame, known: DataFrame) -> Quality:
+    """The model against always answering the most common category of the examples that it learned from."""
+    commonest = next(iter(commonest_values(known.select("category"), 1)), None)
+    answers = F.col("predicted_category"), F.lit(commonest)
+    errors = [F.avg((answer != F.col("category")).cast("double")) for answer in answers]
+    return Quality("error rate", *predictions.where(F.col("category") != "").agg(F.count("*"), *errors).first())

@@ -65,7 +65,8 @@ def forecast_shares(offers: DataFrame, first_month: str, months: int = 3, techno
     return (
         shares.where(x > 0)
         .join(last, "technology")
-        .select("technology", month_label(x + last_known).alias("year_month"), "actual_share", "forecast_share", "last_share")
+        .withColumn("year_month", month_label(x + last_known))
+        .select("technology", "year_month", "actual_share", "forecast_share", "last_share")
     )
 
 

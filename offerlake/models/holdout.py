@@ -2,16 +2,9 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from offerlake.operators.offers import typed
-
-
-class Split(NamedTuple):
-    training: DataFrame
-    held_out: DataFrame
-
 
 class Quality(NamedTuple):
     """How a model and a plain baseline do on the same held-out rows. Both are None without such rows."""
@@ -22,8 +15,6 @@ class Quality(NamedTuple):
     baseline: float | None
 
 
-def split_at(offers: DataFrame, cutoff: str) -> Split:
-    """The typed offers dated before a `YYYY-MM-DD` day, and the rest, which includes the undated ones."""
-    offers = typed(offers)
-    is_earlier = (F.col("date_add") < F.lit(cutoff).cast("timestamp_ntz")).eqNullSafe(True)
-    return Split(offers.where(is_earlier), offers.where(~is_earlier))
+def published_before(cutoff: str) -> Column:
+    """Whether a typed `date_add` is before a `YYYY-MM-DD` day. It is false, not null, for an undated offer."""
+    return (F.col("date_add") < F.lit(cutoff).cast("timestamp_ntz")).eqNullSafe(True)

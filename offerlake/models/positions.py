@@ -56,9 +56,8 @@ def role_of(title: Column, roles: Sequence[str]) -> Column:
 def infer_positions(offers: DataFrame, roles: Sequence[str] | None = None) -> DataFrame:
     """Add each title's `role`, and make it the `position` where none is stated, which `is_inferred` marks."""
     stated = F.nullif("position", F.lit(""))
-    return offers.withColumn("role", role_of(F.col("title"), learn_roles(offers) if roles is None else roles)).withColumns(
-        {"position": F.coalesce(stated, "role"), "is_inferred": stated.isNull()}
-    )
+    with_roles = offers.withColumn("role", role_of(F.col("title"), learn_roles(offers) if roles is None else roles))
+    return with_roles.withColumns({"position": F.coalesce(stated, "role"), "is_inferred": stated.isNull()})
 
 
 def _job_words(title: Column) -> Column:

@@ -7,7 +7,8 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerlake.operators.offers import technology_names, typed
+from offerlake.operators.demand import commonest_values
+from offerlake.operators.offers import computed_once, technology_names, typed
 from offerlake.session import materialize
 
 _LEADING_TECHNOLOGIES = 5
@@ -23,9 +24,9 @@ class Profiles(NamedTuple):
 def cluster_profiles(offers: DataFrame, clusters: int = 12, technologies: int = 100, seed: int = 1) -> Profiles:
     """Cluster the offers, and measure each one's distance from the mean of the offers in its cluster."""
     lists = materialize(typed(offers, "tech_stack").select("offer_id", technology_names().alias("skills")))
-    demand = lists.select(F.explode("skills").alias("technology")).groupBy("technology").count()
-    vocabulary = [row.technology for row in demand.orderBy(F.desc("count"), "technology").limit(technologies).collect()]
-    known = lists.withColumn("skills", F.filter("skills", lambda name: name.isin(vocabulary))).where(F.size("skills") > 0)
+    vocabulary = commonest_values(lists.select(F.explode("skills")), technologies)
+    known = computed_once(lists, skills=F.filter("skills", lambda name: name.isin(vocabulary)))
+    known = known.where(F.size("skills") > 0)
     # Equal skill sets are clustered as one weighted point.
     points = materialize(known.groupBy("skills").agg(F.count("*").alias("offers")))
 

@@ -11,13 +11,14 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerlake.functions.arrays import first_where, let
-from offerlake.functions.pay import midpoint
-from offerlake.functions.text import words
+from offerlake.functions.arrays import let
+from offerlake.functions.pay import entry_for, midpoint
+from offerlake.functions.text import prefixed, words
 from offerlake.functions.times import month_no
 from offerlake.models.holdout import Quality
-from offerlake.operators.offers import computed_once, technology_names
-from offerlake.session import in_parallel, materialize
+from offerlake.operators.demand import commonest_values
+from offerlake.operators.offers import technology_names, typed
+from offerlake.session import materialize
 
 CONTRACT, CURRENCY = "b2b", "PLN"
 
@@ -28,41 +29,34 @@ _PLAUSIBLE_FACTOR = 5
 
 
 def examples(offers: DataFrame) -> DataFrame:
-    """What the model sees of typed offers, and their `actual_salary` where they disclose it."""
-
-    def tagged(kind: str, values: Column) -> Column:
-        return F.transform(values, lambda value: F.concat_ws(":", F.lit(kind), value))
+    """What the model sees of each offer, with its `date_add` and, if it discloses it, its `actual_salary`."""
 
     def pay(entry: Column) -> Column:
         return F.when((F.upper(entry["currency"]) == CURRENCY) & (midpoint(entry) > 0), midpoint(entry))
 
     traits = F.concat(
-        *[tagged(name, F.array(name)) for name in ("experience", "category", "location", "operating_mode")],
-        tagged("word", F.array_distinct(words("title"))),
-        tagged("skill", technology_names()),
-    )
-    actual = let(first_where(F.col("salary"), lambda entry: entry["contract"] == CONTRACT), pay)
-    return computed_once(offers, actual_salary=actual).select(
-        "offer_id", "actual_salary", traits.alias("traits"), month_no("date_add").alias("month")
+        *[prefixed(name, F.array(name)) for name in ("experience", "category", "location", "operating_mode")],
+        prefixed("word", F.array_distinct(words("title"))),
+        prefixed("skill", technology_names()),
     )
+    actual = let(entry_for(F.col("salary"), CONTRACT), pay)
+    columns = actual.alias("actual_salary"), traits.alias("traits"), month_no("date_add").alias("month")
+    return materialize(typed(offers).select("offer_id", "date_add", *columns))
 
 
-def train(offers: DataFrame) -> PipelineModel:
-    """Learn from the dated, typed offers that disclose their pay. Without any, the model predicts null."""
-    known = materialize(examples(offers).dropna(subset=["actual_salary", "month"]))
-    common = known.select(F.explode("traits").alias("trait")).groupBy("trait").count()
+def train(known: DataFrame) -> PipelineModel:
+    """Learn from dated `examples` with an actual salary. Without any, the model predicts null."""
     summary = known.agg(F.percentile_approx("actual_salary", 0.5), F.percentile_approx("month", [0.0, 0.5, 1.0]))
-    (median, months), vocabulary = in_parallel(
-        offers.sparkSession, [summary.first, common.orderBy(F.desc("count"), "trait").limit(_VOCABULARY).collect]
-    )
+    median, months = summary.first()
     if median is None:
-        return PipelineModel([_add_column("CAST(NULL AS DOUBLE) AS predicted_salary")])
+        return PipelineModel([_add_column("double(NULL) AS predicted_salary")])
 
     (first, middle, last), low, high = months, median / _PLAUSIBLE_FACTOR, median * _PLAUSIBLE_FACTOR
+    vocabulary = commonest_values(known.select(F.explode("traits")), _VOCABULARY)
     stages = [
         # An undated offer is placed in the middle, and the trend is carried on for a year at most.
         _add_column(f"least(greatest(coalesce(month, {middle}), {first}), {last + 12}) - {middle} AS trend"),
-        CountVectorizerModel.from_vocabulary([row.trait for row in vocabulary], "traits", "indicators"),
+        CountVectorizerModel.from_vocabulary(vocabulary, "traits", "indicators"),
         VectorAssembler(inputCols=["indicators", "trend"], outputCol="features"),
         LinearRegression(labelCol="log_pay", solver="normal", regParam=0.01),
         _add_column(f"least(greatest(exp(prediction), {low}D), {high}D) AS predicted_salary"),
@@ -71,17 +65,18 @@ def train(offers: DataFrame) -> PipelineModel:
     return Pipeline(stages=stages).fit(plausible.withColumn("log_pay", F.log("actual_salary")))
 
 
-def predict(model: PipelineModel, offers: DataFrame) -> DataFrame:
-    """`(offer_id, actual_salary, predicted_salary)` for typed offers."""
-    return model.transform(examples(offers)).select("offer_id", "actual_salary", "predicted_salary")
+def predict(model: PipelineModel, unknown: DataFrame) -> DataFrame:
+    """`(offer_id, actual_salary, predicted_salary)` for any `examples`."""
+    return model.transform(unknown).select("offer_id", "actual_salary", "predicted_salary")
 
 
-def quality(predictions: DataFrame, training: DataFrame) -> Quality:
-    """The model against always predicting the median pay of the training offers."""
-    median = examples(training).agg(F.percentile_approx("actual_salary", 0.5)).scalar()
-    known = predictions.where(F.isnotnull("actual_salary")).withColumn("median", median)
-    errors = [F.percentile_approx(F.abs(F.col(name) - F.col("actual_salary")), 0.5) for name in ("predicted_salary", "median")]
-    return Quality("median absolute error", *known.agg(F.count("*"), *errors).first())
+def quality(predictions: DataFrame, known: DataFrame) -> Quality:
+    """The model against always predicting the median pay of the examples that it learned from."""
+    median = known.agg(F.percentile_approx("actual_salary", 0.5)).scalar()
+    judged = predictions.where(F.isnotnull("actual_salary")).withColumn("median", median)
+    errors = [F.abs(F.col(name) - F.col("actual_salary")) for name in ("predicted_salary", "median")]
+    figures = judged.agg(F.count("*"), *[F.percentile_approx(error, 0.5) for error in errors]).first()
+    return Quality("median absolute error", *figures)
 
 
 def _add_column(expression: str) -> SQLTransformer:

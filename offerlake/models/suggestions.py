@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlake.models.holdout import Quality
-from offerlake.operators.offers import computed_once, technology_names
+from offerlake.operators.offers import computed_once, technology_names, typed
 from offerlake.operators.skew import lookup
 from offerlake.operators.stacks import both_directions, pair_counts, single_counts, skill_lists
 from offerlake.session import materialize
@@ -29,12 +29,18 @@ class SkillRules(NamedTuple):
 
 
 def train(offers: DataFrame, min_confidence: float = 0.03) -> SkillRules:
+    """Mine all rules that hold for at least the share `min_confidence` of the offers that they apply to."""
     lists = skill_lists(offers)
     demand = materialize(single_counts(lists))
     # A decimal adds up to the same score in any order, so equal skill lists always get equal suggestions.
     confidence = (F.col("weight") / (F.col("offers") + _PRIOR_OFFERS)).cast("decimal(8,7)")
-    rules = both_directions(pair_counts(lists)).join(demand.toDF("source", "offers"), "source")
-    return SkillRules(rules.select("source", "target", confidence.alias("confidence")).where(confidence >= min_confidence), demand)
+    rules = (
+        both_directions(pair_counts(lists))
+        .join(demand.toDF("source", "offers"), "source")
+        .select("source", "target", confidence.alias("confidence"))
+        .where(F.col("confidence") >= min_confidence)
+    )
+    return SkillRules(rules, demand)
 
 
 def suggest(model: SkillRules, requests: DataFrame) -> DataFrame:
@@ -72,13 +78,10 @@ def suggest(model: SkillRules, requests: DataFrame) -> DataFrame:
 
 
 def hide_one_skill(offers: DataFrame, min_skills: int = 3) -> DataFrame:
-    """A test for typed offers: the first technology by name is the `hidden_technology`, the rest `visible`."""
-    names = F.col("names")
-    return (
-        computed_once(offers, names=technology_names())
-        .where(F.size(names) >= min_skills)
-        .select("offer_id", F.get(names, 0).alias("hidden_technology"), F.slice(names, 2, F.size(names)).alias("visible"))
-    )
+    """A test: each offer's first technology by name is the `hidden_technology`, the rest `visible`."""
+    lists = computed_once(typed(offers, "tech_stack"), names=technology_names()).where(F.size("names") >= min_skills)
+    hidden, visible = F.get("names", 0), F.slice("names", 2, F.size("names"))
+    return lists.select("offer_id", hidden.alias("hidden_technology"), visible.alias("visible"))
 
 
 def quality(answers: DataFrame) -> Quality:

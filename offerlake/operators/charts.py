@@ -11,7 +11,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from offerlake.functions.pay import MAIN_CONTRACTS, is_priced, midpoint
+from offerlake.functions.pay import MAIN_CONTRACTS, is_comparable, midpoint
 from offerlake.functions.times import year_month
 from offerlake.operators.demand import TOP_LOCATIONS
 from offerlake.operators.filters import match_saved_filters
@@ -42,26 +42,21 @@ def _cells() -> Column:
     """The chart cells that a typed offer adds to."""
     nothing = F.lit(None).cast("string")
 
-    def cell(report: str, label: Column, detail: Column = nothing, entry: Column | None = None) -> Column:
-        contract, pay = (nothing, nothing.cast("double")) if entry is None else (entry["contract"], midpoint(entry))
-        return F.struct(
-            F.lit(report).alias("report"),
-            label.alias("label"),
-            detail.alias("detail"),
-            contract.alias("contract"),
-            pay.alias("pay"),
-        )
+    def cell(report: str, label: Column, detail=nothing, contract=nothing, pay=nothing) -> Column:
+        fields = {"label": label, "detail": detail, "contract": contract, "pay": pay.cast("double")}
+        return F.struct(F.lit(report).alias("report"), *[value.alias(name) for name, value in fields.items()])
 
     def skill_cell(skill: Column) -> Column:
         return cell("technology", skill["technology"], skill["skill_level"].cast("string"))
 
-    entries = F.filter("salary", lambda entry: is_priced(entry) & entry["contract"].isin(*MAIN_CONTRACTS))
-    pay_cells = F.transform(entries, lambda entry: cell("salary", F.col("experience"), F.upper(entry["currency"]), entry))
+    def pay_cell(entry: Column) -> Column:
+        return cell("salary", F.col("experience"), F.upper(entry["currency"]), entry["contract"], midpoint(entry))
+
     counted = [cell(name, F.col(name)) for name in ("location", "experience", "operating_mode")]
     return F.concat(
         F.array(*counted, cell("year_month", year_month("date_add"))),
         F.coalesce(F.transform("tech_stack", skill_cell), F.array()),
-        F.coalesce(pay_cells, F.array()),
+        F.coalesce(F.transform(F.filter("salary", is_comparable), pay_cell), F.array()),
     )
 
 

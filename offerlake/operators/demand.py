@@ -18,6 +18,12 @@ def distinct_values(offers: DataFrame, column: str) -> DataFrame:
     return offers.select(column).dropna().distinct().orderBy(column)
 
 
+def commonest_values(values: DataFrame, count: int) -> list:
+    """At most `count` values of a single column, the most frequent first; ties go by value."""
+    usage = values.toDF("value").groupBy("value").count()
+    return [row.value for row in usage.orderBy(F.desc("count"), "value").limit(count).collect()]
+
+
 def facet_values(offers: DataFrame) -> DataFrame:
     """All values that an analyst can filter by, numbered from 1 within each facet, from one scan."""
     values = offers.unpivot([], list(FACETS), "facet", "facet_value").dropna().distinct()

@@ -6,9 +6,9 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerlake.functions import json_values
 from offerlake.functions.arrays import last_per_name
-from offerlake.functions.pay import RANGE_MEMBERS, entry_from_json
+from offerlake.functions.json_values import VALUE, as_text, list_of, members_of, object_of, parse, type_name
+from offerlake.functions.pay import PAY_RANGE, entry_from_json
 from offerlake.functions.skills import skill_from_json
 from offerlake.functions.times import parse_time
 from offerlake.operators.merge import newest_versions
@@ -27,6 +27,14 @@ TEXT_MEMBERS = (
     "workplace_type",
 )
 
+_DUMP = list_of(
+    object_of(
+        *TEXT_MEMBERS,
+        employment_types=list_of(object_of("type", salary=PAY_RANGE)),
+        skills=list_of(object_of("name", "level")),
+    )
+)
+
 # The offer columns that are a member in lower case.
 _LOWER_CASED = {
     "location": "city",
@@ -72,8 +80,8 @@ def parse_dumps(files: DataFrame) -> DataFrame:
         .withColumn("reason", F.when(is_bad_file, "bad_file").otherwise(F.col("element.faults")))
         .select(
             *RECORD_ID,
-            *[json_values.as_text(record["members"][name]).alias(name) for name in TEXT_MEMBERS],
-            record["contracts"].alias("contracts"),
+            *[as_text(record[name]).alias(name) for name in TEXT_MEMBERS],
+            record["employment_types"].alias("contracts"),
             record["skills"].alias("skills"),
             "reason",
             F.when(F.isnotnull("reason"), F.coalesce("content", "element.texts")).alias("raw"),
@@ -100,10 +108,10 @@ def offer_fields(portal: Portal = Portal()) -> dict[str, Column]:
     empty = F.lit("")
 
     def contract_type(contract: Column) -> Column:
-        return F.coalesce(json_values.as_text(contract["type"]), empty)
+        return F.coalesce(as_text(contract["type"]), empty)
 
     def entry(contract: Column) -> Column:
-        return entry_from_json(contract_type(contract), json_values.as_object(contract["salary"], RANGE_MEMBERS))
+        return entry_from_json(contract_type(contract), contract["salary"])
 
     skills = F.transform("skills", lambda item: skill_from_json(item["name"], item["level"]))
     return {
@@ -158,15 +166,16 @@ def field_drift(files: DataFrame) -> DataFrame:
     """Per top folder, how many records and files carry each top-level member with each JSON type."""
 
     def typed_name(member: Column) -> Column:
-        name, json_type = json_values.as_text(member["key"]), json_values.type_name(member["value"])
+        name, json_type = as_text(member["key"]), type_name(member["value"])
         return F.struct(name.alias("member_name"), json_type.alias("json_type"))
 
+    records = parse(F.col("content"), list_of(members_of(VALUE)), keep_types=True)
     # A null member stands for the record itself, so the same pass counts each folder's records.
-    members = last_per_name(F.transform(json_values.as_members(F.col("element")), typed_name), "member_name")
+    members = last_per_name(F.transform(F.map_entries("record"), typed_name), "member_name")
     folder = F.when(F.col("file_path").contains("/"), F.substring_index("file_path", "/", 1)).otherwise("")
     counts = materialize(
         files.where(is_dump())
-        .select("file_path", F.explode(json_values.parse_list(F.col("content"))).alias("element"))
+        .select("file_path", F.explode(records).alias("record"))
         .select("file_path", F.inline(F.array_append(members, F.lit(None))))
         .groupBy("file_path", "member_name", "json_type")
         .agg(F.count("*").alias("records"))
@@ -180,25 +189,16 @@ def field_drift(files: DataFrame) -> DataFrame:
 
 @cache
 def _records() -> Column:
-    def with_lists(members: Column) -> Column:
-        return F.struct(
-            members.dropFields("employment_types", "skills").alias("members"),
-            json_values.as_object_list(members["employment_types"], ("type", "salary")).alias("contracts"),
-            json_values.as_object_list(members["skills"], ("name", "level")).alias("skills"),
-        )
-
-    elements = json_values.parse_object_list(F.col("content"), (*TEXT_MEMBERS, "employment_types", "skills"))
-    return F.transform(elements, with_lists)
+    return parse(F.col("content"), _DUMP)
 
 
 @cache
 def _faults() -> Column:
     def fault(record: Column) -> Column:
-        members = record["members"]
         return (
-            F.when(members.isNull(), "not_object")
-            .when(members["title"].isNull(), "no_title")
-            .when(members["company_name"].isNull(), "no_company")
+            F.when(record.isNull(), "not_object")
+            .when(record["title"].isNull(), "no_title")
+            .when(record["company_name"].isNull(), "no_company")
             .when(F.exists(record["skills"], lambda item: item["name"].isNull()), "no_skill_name")
         )
 
@@ -207,5 +207,5 @@ def _faults() -> Column:
 
 @cache
 def _element_texts() -> Column:
-    elements = json_values.parse_list(F.col("content"))
-    return F.transform(elements, lambda element: F.coalesce(json_values.as_text(element), F.lit("null")))
+    elements = parse(F.col("content"), list_of(VALUE))
+    return F.transform(elements, lambda element: F.coalesce(as_text(element), F.lit("null")))

@@ -5,11 +5,13 @@ size of both sides of each join: it broadcasts a small one, and otherwise splits
 """
 
 from itertools import count
+from math import ceil, log, sqrt
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from offerlake.operators.skew import lookup
 from offerlake.session import materialize
 
 
@@ -63,39 +65,39 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.0009
     size, total_strength = nodes.agg(F.count("*"), F.sum("strength")).first()
     teleport = (1 - damping) / max(size, 1)
     start = teleport + damping * F.col("strength") / (total_strength or 1)
-    scores = nodes.withColumns({"score": start, "last_score": start})
-    momentum = 1.0
-    for step in count(1):
-        outflow = scores.select(F.col("node").alias("source"), (F.col("score") / F.col("strength")).alias("share"))
-        inflow = links.join(outflow, "source").select(
-            F.col("target").alias("node"), (F.col("share") * F.col("weight")).alias("inflow")
-        )
-        plain = teleport + damping * F.col("inflow")
-        scores = materialize(
-            inflow.unionByName(scores, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(*[F.sum(name).alias(name) for name in ("inflow", "neighbours", "strength", "score", "last_score")])
-            .select(
-                *nodes.columns,
-                (momentum * plain + (1 - momentum) * F.col("last_score")).alias("score"),
-                F.col("score").alias("last_score"),
-                F.abs(plain - F.col("score")).alias("residual"),
-            )
-        )
-        if step % 2 == 0 and _is_accurate(scores, teleport, damping, tolerance):
-            return scores.select(*nodes.columns, F.col("last_score").alias("score"))
-        momentum = 1 / (1 - damping**2 * (0.5 if step == 1 else momentum / 4))
-
-
-def _is_accurate(scores: DataFrame, teleport: float, damping: float, tolerance: float) -> bool:
-    """Whether the residuals bound the relative error of every `last_score` by the tolerance.
+    # The momentum is a column and not a literal, so that every step runs the same generated code.
+    scores = nodes.withColumns({"score": start, "last_score": start, "momentum": F.lit(1.0)})
+    carried = [F.sum(name).alias(name) for name in (*scores.columns[1:], "inflow")]
+    momentum, plain = F.col("momentum"), teleport + damping * F.col("inflow")
+    updated = {
+        "score": momentum * plain + (1 - momentum) * F.col("last_score"),
+        "last_score": F.col("score"),
+        "momentum": 1 / (1 - damping**2 * F.when(momentum == 1, 0.5).otherwise(momentum / 4)),
+        "residual": F.abs(plain - F.col("score")),
+    }
+    outflow = F.col("node").alias("source"), (F.col("score") / F.col("strength")).alias("share")
+    inflow = F.col("target").alias("node"), (F.col("share") * F.col("weight")).alias("inflow")
+
+    # The errors shrink by a known factor per step, which tells how many steps to take before looking again.
+    shrinkage, excess = (1 + sqrt(1 - damping**2)) / damping, 1 / tolerance
+    while excess > 1:
+        for _ in range(ceil(log(excess, shrinkage))):
+            received = links.join(scores.select(*outflow), "source").select(*inflow)
+            totals = received.unionByName(scores, allowMissingColumns=True).groupBy("node").agg(*carried)
+            scores = materialize(totals.withColumns(updated).drop("inflow"))
+        excess = _excess_residual(scores, teleport, damping, tolerance)
+    return scores.select(*nodes.columns, F.col("last_score").alias("score"))
+
+
+def _excess_residual(scores: DataFrame, teleport: float, damping: float, tolerance: float) -> float:
+    """At most 1 if the residuals bound the relative error of every `last_score` by the tolerance.
 
     Residuals below a * teleport cause relative errors below a, and residuals below b * strength cause errors
     below b * strength / (1 - damping). Each kind is allowed half of the tolerance.
     """
     least_share = scores.agg(F.min(F.col("last_score") / F.col("strength"))).scalar()
     allowed = tolerance / 2 * (teleport + (1 - damping) * least_share * F.col("strength"))
-    return scores.where(F.col("residual") > allowed).isEmpty()
+    return scores.select((F.col("residual") / allowed).alias("excess")).agg(F.max("excess")).first()[0] or 0.0
 
 
 class _Split(NamedTuple):
@@ -103,6 +105,8 @@ class _Split(NamedTuple):
     members: DataFrame
     # (node, strength, community, other, weight): how strongly a node is tied to each community it touches.
     ties: DataFrame
+    # (community, volume): the sum of its members' strengths.
+    volumes: DataFrame
     modularity: float
 
 
@@ -111,33 +115,40 @@ def communities(links: DataFrame, min_gain: float = 0.005) -> DataFrame:
 
     As in the Louvain method, nodes move to the neighbouring community that suits them best, and whole
     communities merge. All nodes move at once, so a move is undone if it lowers the modularity, and then
-    tried with fewer nodes. It ends when moving and merging together gain less than `min_gain`, which also
+    tried with fewer nodes. It ends when neither step changes the modularity by `min_gain`, which therefore
     bounds what merging any two communities could still gain.
     """
     links = materialize(links)
     members = materialize(node_strengths(links).select("node", "strength", F.col("node").alias("community")))
     total = float(members.agg(F.sum("strength")).first()[0] or 1)
-
-    def assess(members: DataFrame) -> _Split:
-        members = materialize(members)
-        ties = materialize(_ties(links, members))
-        inside = F.sum(F.when(F.col("community") == F.col("other"), F.col("weight")).otherwise(0))
-        parts = ties.groupBy("community").agg((inside / total - (F.sum("weight") / total) ** 2).alias("part"))
-        return _Split(members, ties, parts.agg(F.sum("part")).first()[0] or 0.0)
+    alone = _Split(members, _ties(links, members), members.select("community", F.col("strength").alias("volume")), 0)
 
     # At first nodes join only stronger ones, or else two nodes that like each other would just swap places.
-    split = assess(_move(_Split(members, _ties(links, members), 0.0), total, upward_only=True))
-    moving = 1.0
+    upward = F.struct("other_volume", "other") > F.struct("volume", "community")
+    split, one_in = _assess(links, _move(alone, total, upward), total), 1
     for sweep in count():
-        before = split.modularity
-        moved = assess(_move(split, total, moving=moving, seed=sweep))
-        split, moving = (moved, moving) if moved.modularity >= before else (split, moving / 2)
-        merged = assess(_merge(split, total))
-        if merged.modularity - before < min_gain and moved.modularity > before - min_gain:
+        may_move = F.pmod(F.xxhash64(F.lit(sweep), "node"), F.lit(one_in)) == 0
+        moved = _assess(links, _move(split, total, may_move), total)
+        change = moved.modularity - split.modularity
+        split, one_in = (moved, one_in) if change >= 0 else (split, one_in * 2)
+
+        mergers = materialize(_mergers(split, total))
+        if max(abs(change), mergers.agg(F.sum("gain")).first()[0] or 0) < min_gain:
             break
-        split = merged
-    names = materialize(split.members.groupBy("community").agg(F.min("node").alias("name")))
-    return split.members.join(names, "community").select("node", "strength", F.col("name").alias("community"))
+        merged = split.members.join(mergers, "community", "left")
+        split = _assess(links, merged.withColumn("community", F.coalesce("into", "community")), total)
+
+    names = split.members.groupBy("community").agg(F.min("node").alias("name"))
+    return lookup(split.members, names, ["community"]).select("node", "strength", F.col("name").alias("community"))
+
+
+def _assess(links: DataFrame, members: DataFrame, total: float) -> _Split:
+    members = materialize(members.select("node", "strength", "community"))
+    ties = materialize(_ties(links, members))
+    inside = F.sum(F.when(F.col("community") == F.col("other"), F.col("weight")))
+    parts = materialize(ties.groupBy("community").agg(F.sum("weight").alias("volume"), inside.alias("inside")))
+    modularity = parts.agg(F.sum(F.col("inside") / total - (F.col("volume") / total) ** 2)).first()[0]
+    return _Split(members, ties, parts.drop("inside"), modularity or 0.0)
 
 
 def _ties(links: DataFrame, members: DataFrame) -> DataFrame:
@@ -152,38 +163,31 @@ def _ties(links: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
-def _with_volumes(ties: DataFrame, members: DataFrame) -> DataFrame:
-    volumes = materialize(members.groupBy("community").agg(F.sum("strength").cast("double").alias("volume")))
+def _with_volumes(ties: DataFrame, volumes: DataFrame) -> DataFrame:
     return ties.join(volumes, "community").join(volumes.toDF("other", "other_volume"), "other")
 
 
-def _move(split: _Split, total: float, upward_only: bool = False, moving: float = 1.0, seed: int = 0) -> DataFrame:
-    """Move the share `moving` of the nodes, each to the community in which it adds most to the modularity."""
+def _move(split: _Split, total: float, is_allowed: Column) -> DataFrame:
+    """Put each node in its own or an allowed community, wherever it adds most to the modularity."""
     stays = F.col("community") == F.col("other")
-    allowed = F.pmod(F.xxhash64(F.lit(seed), "node"), F.lit(1 << 20)) < moving * (1 << 20)
-    if upward_only:
-        allowed = F.struct("other_volume", "other") > F.struct("volume", "community")
-    company = F.col("other_volume") - F.when(stays, F.col("strength")).otherwise(0)
-    gain = F.col("weight") - F.col("strength") * company / total
-    options = _with_volumes(split.ties, split.members).where(stays | allowed)
-    return options.groupBy("node", "strength").agg(F.max_by("other", F.struct(gain, stays, "other")).alias("community"))
+    others_volume = F.col("other_volume") - F.when(stays, F.col("strength")).otherwise(0)
+    gain = F.col("weight") - F.col("strength") * (others_volume / total)
+    best = F.max_by("other", F.struct(gain, stays, "other")).alias("community")
+    return _with_volumes(split.ties, split.volumes).where(stays | is_allowed).groupBy("node", "strength").agg(best)
 
 
-def _merge(split: _Split, total: float) -> DataFrame:
-    """Merge the pairs of communities that are each other's best partner. The best of all pairs is one."""
+def _mergers(split: _Split, total: float) -> DataFrame:
+    """`(community, into, gain)` for the communities that are each other's best partner, as the best pair is."""
     between = split.ties.where(F.col("community") != F.col("other")).groupBy("community", "other")
-    gain = F.col("weight") - F.col("volume") * F.col("other_volume") / total
-    pair = F.struct(
-        gain.alias("gain"), F.least("community", "other").alias("into"), F.greatest("community", "other").alias("from")
-    )
-    mutual = materialize(
-        _with_volumes(between.agg(F.sum("weight").alias("weight")), split.members)
+    gain = 2 * (F.col("weight") / total - (F.col("volume") / total) * (F.col("other_volume") / total))
+    ends = F.least("community", "other").alias("into"), F.greatest("community", "other").alias("community")
+    return (
+        _with_volumes(between.agg(F.sum("weight").alias("weight")), split.volumes)
         .where(gain > 0)
         .groupBy("community")
-        .agg(F.max(pair).alias("pair"))
-        .groupBy(F.col("pair.from").alias("community"), "pair.into")
-        .agg(F.count("*").alias("votes"))
-        .where(F.col("votes") == 2)
+        .agg(F.max(F.struct(gain.alias("gain"), *ends)).alias("choice"))
+        .groupBy("choice")
+        .count()
+        .where(F.col("count") == 2)
+        .select("choice.*")
     )
-    merged = split.members.join(mutual, "community", "left")
-    return merged.select("node", "strength", F.coalesce("into", "community").alias("community"))

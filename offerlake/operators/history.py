@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from offerlake.functions.arrays import first_where
-from offerlake.functions.pay import midpoint
+from offerlake.functions.pay import entry_for, midpoint
 from offerlake.functions.times import month_label, month_no, since_epoch
 from offerlake.operators.merge import any_null, newest_versions, own_identity, precedence
 from offerlake.operators.offers import accepted, computed_once, dated, is_storable, typed
@@ -51,10 +50,9 @@ def salary_changes(feed: DataFrame) -> DataFrame:
     # Most versions repeat the salary word for word, and those need no parsing.
     reworded = steps.where(F.col("salary") != F.col("before.salary"))
     new_entries = typed(reworded, "salary").withColumn("new", F.explode_outer("salary"))
-    same_contract = first_where(F.col("salary"), lambda entry: entry["contract"] == F.col("new.contract"))
     old_salaries = typed(new_entries.withColumn("salary", F.col("before.salary")), "salary")
     return (
-        computed_once(old_salaries, old=same_contract)
+        computed_once(old_salaries, old=entry_for(F.col("salary"), F.col("new.contract")))
         .where(F.upper("old.currency") == F.upper("new.currency"))
         .select(
             "arrival_id",

@@ -1,12 +1,13 @@
 """Finding offers that another company lists in nearly the same words.
 
-An offer's features are the words of its title and its technologies, and two offers are as similar as the
-Jaccard index of their features. Each offer needs only one partner, and none that has one is missed:
-
-1. Two short offers are similar exactly if they are left with the same features when each drops a few. So
-   each offer is filed under its slightly reduced feature sets, and takes a representative of another
-   company from the same file. No file is ever compared pair by pair, however many copies it holds.
-2. A long offer can drop too many combinations to list them. Those still without a partner are searched
+An offer's *wording* is the set of its title words and technologies, and two offers are as similar as the
+Jaccard index of their wordings. Each offer needs only one partner, and none that has one is missed:
+
+1. Offers with the same wording become one row. If they come from two companies, they are settled.
+2. Two short wordings are similar exactly if they become equal when each drops a few features. So each is
+   filed under its slightly reduced forms, and takes a representative of another company from the same
+   file. No file is ever compared pair by pair, however many near copies it holds.
+3. A long wording can drop too many combinations to list them. Those still without a partner are searched
    for by prefix filtering: similar sets must share two of their rarest features.
 """
 
@@ -16,11 +17,12 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerlake.functions.text import digest, words
+from offerlake.functions.text import digest, prefixed, words
 from offerlake.operators.offers import computed_once, technology_names, typed
 from offerlake.operators.skew import lookup
 from offerlake.session import materialize
 
+# A wording is short if it can't drop more features than this and stay similar.
 _MAX_DROPPED = 2
 
 
@@ -29,67 +31,70 @@ def near_duplicates(offers: DataFrame, min_similarity: float = 0.8, min_skills:
     threshold = Fraction(str(min_similarity))
     if not Fraction(1, 2) < threshold < 1:
         raise ValueError("min_similarity must lie between 0.5 and 1")
-    features = F.concat(
-        F.transform(F.sort_array(F.array_distinct(words("title"))), lambda word: F.concat(F.lit("word:"), word)),
-        F.transform("technologies", lambda name: F.concat(F.lit("skill:"), name)),
-    )
+    title_words = F.sort_array(F.array_distinct(words("title")))
+    features = F.concat(prefixed("word", title_words), prefixed("skill", F.col("technologies")))
     covered = materialize(
         computed_once(typed(offers, "tech_stack"), technologies=technology_names())
         .where(F.size("technologies") >= min_skills)
         .select("offer_id", F.xxhash64("company").alias("owner"), features.alias("features"))
-        .withColumn("wording", digest("owner", "features"))
+        .withColumn("wording", digest("features"))
     )
-    # A company's equal offers share their fate, so one of them stands for all.
-    wordings = materialize(
-        covered.groupBy("wording", "owner", "features")
-        .agg(F.min("offer_id").alias("id"))
-        .withColumn("size", F.size("features"))
+    wordings = materialize(_wordings(covered))
+
+    equal = wordings.where("is_settled").select("id", "wording", "witnesses", F.lit(1.0).alias("similarity"))
+    close = materialize(_best_partners(_by_reduced_forms(wordings, threshold), wordings, threshold))
+    remaining = _best_partners(_by_rare_pairs(wordings, close, threshold), wordings, threshold)
+    first, last = F.col("witnesses")[0], F.col("witnesses")[1]
+    partner = F.when(first["owner"] != F.col("owner"), first).otherwise(last)
+    matched = lookup(covered.drop("features"), equal.union(close).union(remaining), ["wording"])
+    return matched.select("offer_id", partner["offer_id"].alias("partner_id"), "similarity")
+
+
+def _wordings(covered: DataFrame) -> DataFrame:
+    """One row per wording, with two `witnesses` among its offers: the first and the last by company.
+
+    If any of the offers isn't from some given company, one of these two isn't. A wording of several
+    companies can be anyone's partner, so it gets an `owner` of its own.
+    """
+    offer = F.struct("owner", "offer_id")
+    first, last = F.min(offer), F.max(offer)
+    is_settled = first["owner"] != last["owner"]
+    return covered.groupBy("wording", "features").agg(
+        F.min("offer_id").alias("id"),
+        F.size("features").alias("size"),
+        F.array(first, last).alias("witnesses"),
+        is_settled.alias("is_settled"),
+        F.when(is_settled, F.xxhash64("wording")).otherwise(first["owner"]).alias("owner"),
     )
-    matched = materialize(_best_partners(_by_reduced_sets(wordings, threshold), wordings, threshold))
-    remaining = _best_partners(_by_rare_pairs(wordings, matched, threshold), wordings, threshold)
-    partners = matched.union(remaining).drop("id")
-    return lookup(covered.select("offer_id", "wording"), partners, ["wording"]).drop("wording")
-
-
-def _droppable(threshold: Fraction) -> Column:
-    """How many of its features a wording can lack in a similar one."""
-    spare = 1 - threshold
-    return F.floor(F.col("size") * spare.numerator / spare.denominator).cast("int")
-
-
-def _pair_hashes(hashes: Column) -> Column:
-    def with_later(first: Column, index: Column) -> Column:
-        return F.transform(F.slice(hashes, index + 2, F.size(hashes)), lambda second: first.bitwiseXOR(second))
-
-    return F.flatten(F.transform(hashes, with_later))
 
 
-def _by_reduced_sets(wordings: DataFrame, threshold: Fraction) -> DataFrame:
-    hashes = F.col("hashes")
+def _by_reduced_forms(wordings: DataFrame, threshold: Fraction) -> DataFrame:
+    hashes, zero = F.col("hashes"), F.lit(0).cast("long")
     # A set's hash is the XOR of its features' hashes, so dropping a feature is one more XOR.
     drops = F.array(
-        F.array(F.lit(0).cast("long")),
+        F.array(zero),
         F.when(_droppable(threshold) >= 1, hashes),
         F.when(_droppable(threshold) == _MAX_DROPPED, _pair_hashes(hashes)),
     )
+    member = ["id", "owner", "size", "is_settled"]
     filed = (
         wordings.withColumn("hashes", F.transform("features", lambda feature: F.xxhash64(feature)))
-        .withColumn("whole", F.aggregate(hashes, F.lit(0).cast("long"), lambda total, item: total.bitwiseXOR(item)))
-        .select("id", "owner", "size", "whole", F.posexplode(drops).alias("dropped", "drops"))
+        .withColumn("whole", F.aggregate(hashes, zero, lambda total, item: total.bitwiseXOR(item)))
+        .select(*member, "whole", F.posexplode(drops).alias("dropped", "drops"))
         .withColumn("drop", F.explode("drops"))
-        .select("id", "owner", "size", "dropped", F.col("whole").bitwiseXOR(F.col("drop")).alias("file"))
+        .select(*member, "dropped", F.col("whole").bitwiseXOR(F.col("drop")).alias("file"))
     )
-    shared = materialize(_in_mixed_files(filed))
-    # If any member of a file belongs to another company, its first or its last by owner does.
-    member = F.struct(F.col("owner").alias("partner_owner"), F.col("id").alias("partner_id"))
+    # As with witnesses, the first and the last member by owner can stand for a whole file.
+    candidate = F.struct(F.col("owner").alias("partner_owner"), F.col("id").alias("partner_id"))
     representatives = (
-        shared.groupBy("file", F.col("dropped").alias("partner_dropped"))
-        .agg(F.array_distinct(F.array(F.min(member), F.max(member))).alias("members"))
+        _in_useful_files(filed)
+        .groupBy("file", F.col("dropped").alias("partner_dropped"))
+        .agg(F.array_distinct(F.array(F.min(candidate), F.max(candidate))).alias("members"))
         .select("file", "partner_dropped", F.inline("members"))
     )
     common, combined = F.col("size") - F.col("dropped"), F.col("size") + F.col("partner_dropped")
     return (
-        lookup(shared, representatives, ["file"])
+        lookup(filed.where(~F.col("is_settled")), representatives, ["file"])
         .where((F.col("owner") != F.col("partner_owner")) & _reaches(common, combined, threshold))
         .select("id", "partner_id")
     )
@@ -97,24 +102,26 @@ def _by_reduced_sets(wordings: DataFrame, threshold: Fraction) -> DataFrame:
 
 def _by_rare_pairs(wordings: DataFrame, matched: DataFrame, threshold: Fraction) -> DataFrame:
     long_size = ceil((_MAX_DROPPED + 1) / (1 - threshold))
+    member = ["id", "owner", "size", "is_settled"]
     involved = wordings.where(F.col("size") >= ceil(long_size * threshold))
-    features = involved.select("id", "owner", "size", F.explode("features").alias("feature"))
+    features = involved.select(*member, F.explode("features").alias("feature"))
     rarity = features.groupBy("feature").agg(F.count("*").alias("uses"))
     rarest_first = F.sort_array(F.collect_list(F.struct("uses", F.xxhash64("feature").alias("hash"))))["hash"]
-    prefixes = (
+    filed = materialize(
         lookup(features, rarity, ["feature"])
-        .groupBy("id", "owner", "size")
+        .groupBy(*member)
         .agg(F.slice(rarest_first, 1, _droppable(threshold) + 2).alias("prefix"))
+        .join(matched.select("id", "similarity"), "id", "left")
+        .withColumn("is_settled", F.col("is_settled") | F.isnotnull("similarity"))
+        .select(*member, F.explode(_pair_hashes(F.col("prefix"))).alias("file"))
     )
-    filed = materialize(prefixes.select("id", "owner", "size", F.explode(_pair_hashes(F.col("prefix"))).alias("file")))
-    filed = _in_mixed_files(filed)
+    filed = _in_useful_files(filed)
 
-    # Pairs of two short wordings are settled, so a short one searches only among the long ones.
+    # Pairs of two short wordings have been dealt with, so a short one searches only among the long ones.
     is_long = F.col("size") >= long_size
-    searchers = filed.join(matched, "id", "left_anti").withColumn("among_long", F.explode(F.array_distinct(F.array(F.lit(True), ~is_long))))
-    others = filed.select(
-        "file", is_long.alias("among_long"), *[F.col(name).alias(f"partner_{name}") for name in ("id", "owner", "size")]
-    )
+    searched = F.explode(F.array_distinct(F.array(F.lit(True), ~is_long)))
+    searchers = filed.where(~F.col("is_settled")).withColumn("among_long", searched)
+    others = filed.select("file", is_long.alias("among_long"), *[F.col(n).alias(f"partner_{n}") for n in member])
     sizes_fit = _reaches(F.least("size", "partner_size"), F.greatest("size", "partner_size"), threshold)
     return (
         searchers.join(others, ["file", "among_long"])
@@ -123,27 +130,41 @@ def _by_rare_pairs(wordings: DataFrame, matched: DataFrame, threshold: Fraction)
     )
 
 
-def _in_mixed_files(filed: DataFrame) -> DataFrame:
-    """Only the rows whose file has members from several companies, which few files do."""
-    files = filed.groupBy("file").agg((F.min("owner") != F.max("owner")).alias("is_mixed"))
-    return lookup(filed, files.where("is_mixed").select("file"), ["file"], "left_semi")
+def _in_useful_files(filed: DataFrame) -> DataFrame:
+    """Only the rows of the few files that have several owners and a member in need of a partner."""
+    is_useful = (F.min("owner") != F.max("owner")) & ~F.bool_and("is_settled")
+    useful = filed.groupBy("file").agg(is_useful.alias("is_useful")).where("is_useful")
+    return lookup(filed, useful.select("file"), ["file"], "left_semi")
 
 
 def _best_partners(candidates: DataFrame, wordings: DataFrame, threshold: Fraction) -> DataFrame:
     """Each wording's most similar candidate, checked against the features themselves and not their hashes."""
-    partners = wordings.select(F.col("id").alias("partner_id"), F.col("features").alias("partner_features"))
+    partners = wordings.select("id", "features", "witnesses").toDF("partner_id", "partner_features", "witnesses")
     common = F.size(F.array_intersect("features", "partner_features"))
     combined = F.col("size") + F.size("partner_features") - common
     return (
         candidates.distinct()
         .join(partners, "partner_id")
-        .join(wordings, "id")
+        .join(wordings.drop("witnesses"), "id")
         .where(_reaches(common, combined, threshold))
         .groupBy("id", "wording")
-        .agg(F.max(F.struct((common / combined).alias("similarity"), "partner_id")).alias("best"))
-        .select("id", "wording", "best.partner_id", "best.similarity")
+        .agg(F.max(F.struct((common / combined).alias("similarity"), "witnesses")).alias("best"))
+        .select("id", "wording", "best.witnesses", "best.similarity")
     )
 
 
+def _droppable(threshold: Fraction) -> Column:
+    """How many of its features a wording can lack in a similar one."""
+    spare = 1 - threshold
+    return F.floor(F.col("size") * spare.numerator / spare.denominator).cast("int")
+
+
+def _pair_hashes(hashes: Column) -> Column:
+    def with_later(first: Column, index: Column) -> Column:
+        return F.transform(F.slice(hashes, index + 2, F.size(hashes)), lambda second: first.bitwiseXOR(second))
+
+    return F.flatten(F.transform(hashes, with_later))
+
+
 def _reaches(part: Column, whole: Column, threshold: Fraction) -> Column:
     return part.cast("long") * threshold.denominator >= whole.cast("long") * threshold.numerator

@@ -10,7 +10,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerlake.functions.pay import MAIN_CONTRACTS, is_priced, midpoint, parse_salary
+from offerlake.functions.pay import is_comparable, midpoint, parse_salary
 from offerlake.functions.skills import parse_tech_stack
 from offerlake.functions.times import parse_time
 from offerlake.schema import REQUIRED_COLUMNS
@@ -93,7 +93,7 @@ def pay_rows(offers: DataFrame, *keep: str) -> DataFrame:
     return (
         typed(offers, "salary")
         .select(*keep, F.explode_outer("salary").alias("entry"))
-        .where(is_priced(entry) & entry["contract"].isin(*MAIN_CONTRACTS))
+        .where(is_comparable(entry))
         .select(
             *keep,
             "entry.contract",

@@ -5,7 +5,7 @@ functions are native expressions over that struct.
 """
 
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, lru_cache
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -29,6 +29,7 @@ cloudpickle.register_pickle_by_value(markup)
 _PAGE_TYPE = """
     matched_fields array<string>, page_title string,
     title string, company string, location string, category string,
+    experience string, employment string, operating_mode string,
     salaries array<struct<range: string, terms: string>>,
     details array<struct<label: string, value: string>>,
     skills array<struct<name: string, level: string>>,
@@ -57,13 +58,14 @@ def scan_pages(
     prepared = pages.withColumns({"published_at": F.regexp_extract("html", _PUBLISHED_AT, 1), "_site": own_site})
     consumed = ["_site"] if keep_html else ["_site", "html"]
     page_type = DataType.fromDDL(_PAGE_TYPE)
-    arrow_type, by_site = to_arrow_type(page_type), selectors.by_tag() if selectors else {}
-    scan_page = markup.scan_page
+    arrow_type, fields_by_site = to_arrow_type(page_type), selectors.fields if selectors else {}
+    new_scanner = markup.PageScanner
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scanner_of = lru_cache(maxsize=64)(lambda name: new_scanner(fields_by_site.get(name, {})))
         for batch in batches:
             found = [
-                scan_page(html.as_py(), by_site.get(name, {})) if html.is_valid else None
+                scanner_of(name).scan(html.as_py()) if html.is_valid else None
                 for html, name in zip(batch["html"], batch["_site"].to_pylist())
             ]
             yield batch.drop_columns(consumed).append_column("page", pa.array(found, arrow_type))
@@ -104,7 +106,7 @@ def detail_fields() -> dict[str, Column]:
     def value_of(label: str) -> Column:
         return F.lower(trim(first_where(newest_first, lambda pair: trim(pair["label"]) == label)["value"]))
 
-    return {column: value_of(label) for column, label in DETAIL_LABELS.items()}
+    return {column: F.coalesce(value_of(label), trim(f"page.{column}")) for column, label in DETAIL_LABELS.items()}
 
 
 @cache

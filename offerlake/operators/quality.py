@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerlake.functions import json_values
+from offerlake.functions.json_values import object_of, parse
 from offerlake.functions.text import trim
 from offerlake.functions.times import parse_time
 from offerlake.operators.merge import newest_versions
@@ -21,7 +21,7 @@ def profile_columns(offers: DataFrame) -> DataFrame:
     """
     column, value = F.col("column_name"), F.col("value")
     no_time = (column == "date_add") & parse_time(value).isNull()
-    no_object = column.isin("salary", "tech_stack") & json_values.parse_members(value).isNull()
+    no_object = column.isin("salary", "tech_stack") & parse(value, object_of("any")).isNull()
     conditions = {
         "null_rows": value.isNull(),
         "empty_rows": value == "",

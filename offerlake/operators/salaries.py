@@ -5,8 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from offerlake.functions.arrays import first_where
-from offerlake.functions.pay import MAIN_CONTRACTS, midpoint
+from offerlake.functions.pay import MAIN_CONTRACTS, entry_for, midpoint
 from offerlake.functions.times import month_label, month_no
 from offerlake.operators.offers import computed_once, dated, pay_rows, skill_and_offer_rows, typed
 from offerlake.operators.skew import lookup, sliced_window, sum_before, whole_group
@@ -106,11 +105,8 @@ def salary_monthly_trend(offers: DataFrame) -> DataFrame:
 
 def b2b_premium(offers: DataFrame) -> DataFrame:
     """How B2B pay compares with permanent pay in the offers that quote both in one currency."""
-
-    def entry(contract: str) -> Column:
-        return first_where(F.col("salary"), lambda item: item["contract"] == contract)
-
-    quotes = computed_once(typed(offers, "salary"), b2b=entry("b2b"), permanent=entry("permanent"))
+    entries = {name: entry_for(F.col("salary"), name) for name in ("b2b", "permanent")}
+    quotes = computed_once(typed(offers, "salary"), **entries)
     b2b, permanent = midpoint(F.col("b2b")), midpoint(F.col("permanent"))
     return (
         quotes.where((b2b > 0) & (permanent > 0) & (F.upper("b2b.currency") == F.upper("permanent.currency")))

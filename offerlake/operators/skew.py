@@ -137,7 +137,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
         with_share = side.withColumn("_hash", F.xxhash64(*keys)).join(shares, "_hash", "left")
         return with_share.select(*side.columns, salt.alias("_salt"))
 
-    spread = salted(rows, F.pmod(F.xxhash64(*rows.columns), salts))
+    # Unlike a random number, this salt is the same when a task is repeated. Equal rows differ by partition.
+    spread = salted(rows, F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), salts))
     repeated = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
 

@@ -47,7 +47,8 @@ def technology_links(offers: DataFrame) -> DataFrame:
 def both_directions(pairs: DataFrame) -> DataFrame:
     """`pair_counts` as `(source, target, weight)`, once from each end."""
     first, second = F.col("technology_1"), F.col("technology_2")
-    return pairs.select(F.stack(F.lit(2), first, second, second, first).alias("source", "target"), F.col("offers").alias("weight"))
+    ends = F.stack(F.lit(2), first, second, second, first).alias("source", "target")
+    return pairs.select(ends, F.col("offers").alias("weight"))
 
 
 def technology_pairs(offers: DataFrame, min_offers: int = 5) -> DataFrame:

@@ -20,7 +20,7 @@ from offerlake.operators.skew import lookup
 from offerlake.plans.links import add_to_archive
 from offerlake.plans.warehouse import QUARANTINE_SCHEMA, Warehouse
 from offerlake.schema import PORTAL_COLUMNS
-from offerlake.session import in_parallel, materialize
+from offerlake.session import in_parallel, materialize, scratch_scope
 from offerlake.sources.files import PathOrTable, read_dump_files, read_lines, read_pages
 from offerlake.sources.offer_table import Merged, with_origin
 from offerlake.sources.selectors import SiteSelectors
@@ -48,6 +48,7 @@ class LoadResult:
         return dict(self.offers.groupBy("origin").count().collect())
 
 
+@scratch_scope()
 def ingest_dumps(
     warehouse: Warehouse,
     dumps: PathOrTable,
@@ -60,20 +61,23 @@ def ingest_dumps(
     :param whole_files: reject a file for a single bad record; otherwise only that record is lost.
     :param load_id: a name for this load. If the table already has it, the dumps aren't even read.
     """
-    if finished := warehouse.offers.finished_load(load_id):
+    if warehouse.offers.versions.has_load(load_id):
         logger.info("Load %s is already in the offer table", load_id)
-        return LoadResult(finished)
+        return LoadResult(warehouse.offers.unchanged())
     return _load(warehouse, [_stage_dumps(warehouse, dumps, portal, whole_files)], load_id=load_id)
 
 
+@scratch_scope()
 def ingest_saved_pages(
     warehouse: Warehouse, pages: PathOrTable, selectors: SiteSelectors, site: str = Portal.source
 ) -> LoadResult:
-    """Load a folder of offer pages saved from one site."""
-    _require_selectors(selectors)
+    """Load a folder of offer pages saved from one site. Without any selectors, stop and write nothing."""
+    if not _can_read_pages(selectors):
+        return LoadResult(warehouse.offers.unchanged())
     return _load(warehouse, [_stage_pages(warehouse, pages, selectors, site)])
 
 
+@scratch_scope()
 def ingest_linked_offers(
     warehouse: Warehouse,
     links: PathOrTable,
@@ -82,10 +86,10 @@ def ingest_linked_offers(
     saved_pages: PathOrTable | None = None,
 ) -> LoadResult:
     """Load the latest crawled page of each listed link, and archive it unless `saved_pages` has its slug."""
-    _require_selectors(selectors)
     return _load(warehouse, [_stage_links(warehouse, links, fetches, selectors, saved_pages)])
 
 
+@scratch_scope()
 def refresh_all_sources(
     warehouse: Warehouse,
     *,
@@ -102,8 +106,8 @@ def refresh_all_sources(
     `stored` is an offer table kept elsewhere so far; in an empty warehouse its offers keep their ids. Among
     equally new versions a stored one wins, then a dump's, a saved page's and a linked page's.
     """
-    if saved_pages is not None or links is not None:
-        _require_selectors(selectors)
+    if (saved_pages is not None or links is not None) and not _can_read_pages(selectors):
+        saved_pages = links = None
     if links is not None and fetches is None:
         raise ValueError("Links can only be loaded together with the crawler's fetches")
     stages = [
@@ -172,7 +176,7 @@ def _load(
     if stored is not None:
         incoming.append(with_origin(typed(stored), "stored", number="offer_id"))
     if not staged:
-        return LoadResult(warehouse.offers.merge(incoming[0] if incoming else warehouse.offers.read().limit(0)))
+        return LoadResult(warehouse.offers.merge(incoming[0]) if incoming else warehouse.offers.unchanged())
 
     verdicts = _union([candidates.select(QUARANTINE_SCHEMA.names) for candidates in staged])
     starts_file = F.isnotnull("origin_file") & (F.zeroifnull("origin_id") == 0)
@@ -197,6 +201,9 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
-def _require_selectors(selectors: SiteSelectors | None) -> None:
-    if selectors is None or not selectors.sites:
+def _can_read_pages(selectors: SiteSelectors | None) -> bool:
+    if selectors is None:
         raise ValueError("Pages can't be loaded without site selectors")
+    if not selectors.sites:
+        logger.error("The site configuration is empty, so no pages are loaded")
+    return bool(selectors.sites)

@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerlake.models import category, forecast, salary, suggestions
-from offerlake.models.holdout import Quality, split_at
+from offerlake.models.holdout import Quality, published_before
 from offerlake.models.profiles import Profiles, cluster_profiles
+from offerlake.operators.offers import typed
 from offerlake.plans.warehouse import Warehouse
-from offerlake.session import in_parallel
+from offerlake.session import scratch_scope
 
 logger = logging.getLogger(__name__)
 
@@ -28,37 +29,36 @@ class Scored(NamedTuple):
     model_path: str | None
 
 
+@scratch_scope()
 def predict_salary(warehouse: Warehouse, offers: DataFrame, cutoff: str) -> Scored:
     """Estimate the B2B pay of all offers that weren't learned from: later, undated and undisclosed ones."""
-    earlier, later = split_at(offers, cutoff)
-    path, model = _save_and_reload(warehouse, "salary", salary.train(earlier))
-    undisclosed = salary.predict(model, earlier).where(F.isnull("actual_salary"))
-    answers = warehouse.table("predicted_salaries").replace(salary.predict(model, later).union(undisclosed))
-    return _record(warehouse, "salary", Scored(answers, salary.quality(answers, earlier), path))
+    examples, is_known = salary.examples(offers), published_before(cutoff) & F.isnotnull("actual_salary")
+    path, model = _save_and_reload(warehouse, "salary", salary.train(examples.where(is_known)))
+    answers = warehouse.table("predicted_salaries").replace(salary.predict(model, examples.where(~is_known)))
+    return _record(warehouse, "salary", Scored(answers, salary.quality(answers, examples.where(is_known)), path))
 
 
+@scratch_scope()
 def classify_category(warehouse: Warehouse, offers: DataFrame, cutoff: str) -> Scored:
     """Predict the category of all offers that weren't learned from: later, undated and uncategorized ones."""
-    earlier, later = split_at(offers, cutoff)
-    path, model = _save_and_reload(warehouse, "category", category.train(earlier))
-    unseen = later.union(earlier.where(F.col("category") == ""))
-    answers = warehouse.table("predicted_categories").replace(category.predict(model, unseen))
-    return _record(warehouse, "category", Scored(answers, category.quality(answers, earlier), path))
+    examples, is_known = category.examples(offers), published_before(cutoff) & (F.col("category") != "")
+    path, model = _save_and_reload(warehouse, "category", category.train(examples.where(is_known)))
+    answers = warehouse.table("predicted_categories").replace(category.predict(model, examples.where(~is_known)))
+    return _record(warehouse, "category", Scored(answers, category.quality(answers, examples.where(is_known)), path))
 
 
+@scratch_scope()
 def suggest_skills(warehouse: Warehouse, offers: DataFrame, cutoff: str) -> Scored:
     """Hide one skill of each later or undated offer, and suggest what its list lacks."""
-    earlier, later = split_at(offers, cutoff)
-    trained, folder = suggestions.train(earlier), _model_folder("skills")
-    saves = [
-        lambda: warehouse.table(f"{folder}/rules").replace(trained.rules),
-        lambda: warehouse.table(f"{folder}/demand").replace(trained.demand),
-    ]
-    model = suggestions.SkillRules(*in_parallel(warehouse.spark, saves))
-    answers = warehouse.table("suggested_skills").replace(suggestions.suggest(model, suggestions.hide_one_skill(later)))
+    offers, is_known, folder = typed(offers), published_before(cutoff), _model_folder("skills")
+    trained = suggestions.train(offers.where(is_known))
+    saved = {name: warehouse.table(f"{folder}/{name}").replace(part) for name, part in trained._asdict().items()}
+    tested = suggestions.suggest(suggestions.SkillRules(**saved), suggestions.hide_one_skill(offers.where(~is_known)))
+    answers = warehouse.table("suggested_skills").replace(tested)
     return _record(warehouse, "skills", Scored(answers, suggestions.quality(answers), f"{warehouse.root}/{folder}"))
 
 
+@scratch_scope()
 def forecast_technology_demand(warehouse: Warehouse, offers: DataFrame, first_month: str) -> Scored:
     """Forecast the leading technologies' shares for three months from `first_month` (`YYYY-MM`) on."""
     answers = warehouse.table("technology_forecasts").replace(forecast.forecast_shares(offers, first_month))
@@ -68,7 +68,10 @@ def forecast_technology_demand(warehouse: Warehouse, offers: DataFrame, first_mo
 def cluster_offer_profiles(warehouse: Warehouse, offers: DataFrame) -> Profiles:
     """Cluster the offers by their skills, and publish each cluster's size and leading technologies."""
     profiles = cluster_profiles(offers)
-    return profiles._replace(clusters=warehouse.table("skill_profiles").replace(profiles.clusters))
+    clusters = warehouse.table("skill_profiles").replace(profiles.clusters)
+    for number, size, leaders in sorted(clusters.collect()):
+        logger.info("Profile %d has %d offers, led by %s", number, size, ", ".join(leaders))
+    return profiles._replace(clusters=clusters)
 
 
 def _model_folder(name: str) -> str:
@@ -83,7 +86,7 @@ def _save_and_reload(warehouse: Warehouse, name: str, model: PipelineModel) -> t
 
 def _record(warehouse: Warehouse, name: str, scored: Scored) -> Scored:
     measure, rows, model, baseline = scored.quality
-    logger.info("The %s model has a %s of %s against the baseline's %s, on %d rows", name, measure, model, baseline, rows)
+    logger.info("%s model, %s on %d rows: %s, baseline %s", name, measure, rows, model, baseline)
     row = warehouse.spark.range(1, numPartitions=1).select(
         F.lit(name).alias("model"),
         F.current_timestamp().alias("trained_at"),

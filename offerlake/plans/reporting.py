@@ -16,7 +16,7 @@ from offerlake.operators.sketches import roll_up_summaries, sighting_summaries
 from offerlake.plans.ingest import ingest_dumps
 from offerlake.plans.warehouse import Warehouse
 from offerlake.schema import OFFER_KEY
-from offerlake.session import in_parallel
+from offerlake.session import in_parallel, scratch_scope
 from offerlake.sources.files import PathOrTable, read_dump_files
 
 
@@ -30,6 +30,7 @@ class SavedFilterReports(NamedTuple):
     rejected_filters: DataFrame
 
 
+@scratch_scope()
 def market_report(warehouse: Warehouse, offers: DataFrame, selection: OfferFilter = OfferFilter()) -> MarketReport:
     """Publish the six charts of the selected offers, each in its own folder, and the facets of all offers."""
     steps = [
@@ -39,6 +40,7 @@ def market_report(warehouse: Warehouse, offers: DataFrame, selection: OfferFilte
     return MarketReport(*in_parallel(warehouse.spark, steps))
 
 
+@scratch_scope()
 def saved_filter_reports(warehouse: Warehouse, offers: DataFrame, filters: DataFrame) -> SavedFilterReports:
     """Publish the six charts for every saved filter, and the filters that can't be used with their reasons."""
     unusable = check_saved_filters(filters).where(F.isnotnull("reason"))

@@ -4,14 +4,13 @@ import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from offerlake.functions.times import year_month
 from offerlake.operators import history
 from offerlake.operators.merge import drop_older_duplicates
 from offerlake.operators.offers import accepted, rejected, typed
 from offerlake.plans.warehouse import Warehouse
-from offerlake.session import in_parallel
+from offerlake.session import in_parallel, scratch_scope
 from offerlake.sources.offer_table import Merged, with_origin
 from offerlake.sources.versioned import VersionedTable
 
@@ -64,6 +63,7 @@ def upsert_offers(warehouse: Warehouse, feed: DataFrame, stored: DataFrame | Non
     return merged
 
 
+@scratch_scope()
 def remove_older_duplicates(
     table: VersionedTable, row_id: str, offers: DataFrame | None = None, complete_only: bool = False
 ) -> Cleaned:
@@ -75,6 +75,7 @@ def remove_older_duplicates(
     return cleaned
 
 
+@scratch_scope()
 def write_offer_history(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     """Rebuild the `offer_history` table from the whole feed."""
     return warehouse.table("offer_history").replace(history.offer_history(feed))

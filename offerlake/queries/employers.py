@@ -5,12 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from offerlake.operators import companies
 from offerlake.operators.identity import identity_clusters
 from offerlake.operators.near_duplicates import near_duplicates
-from offerlake.sources.tables import offer_feed, stored_offers
+from offerlake.sources.tables import offer_feed, offers_to_parse, stored_offers
 
 
 def company_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """A summary of each company's stored offers."""
-    return companies.company_profiles(stored_offers(spark, data_dir))
+    return companies.company_profiles(offers_to_parse(spark, data_dir))
 
 
 def company_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,4 +26,4 @@ def offer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored offers that another company lists in nearly the same words."""
-    return near_duplicates(stored_offers(spark, data_dir))
+    return near_duplicates(offers_to_parse(spark, data_dir))

@@ -20,10 +20,12 @@ def expected_sql() -> dict[str, str]:
         direct = [table for table in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", tables[name]) if table in tables]
         return list(dict.fromkeys(needed for table in direct for needed in (*needs(table), table)))
 
+    def expand(call: re.Match) -> str:
+        return "(" + rules[call[1]].replace("$1", call[2]) + ")"
+
     def statement(name: str) -> str:
         parts = ",\n".join(f"{table} AS (\n{tables[table]}\n)" for table in (*needs(name), name))
-        call = rf"\b({'|'.join(rules)})\(([\w.]+)\)"
-        return re.sub(call, lambda match: f"({rules[match[1]].replace('$1', match[2])})", f"WITH {parts}\nSELECT * FROM {name}")
+        return re.sub(rf"\b({'|'.join(rules)})\(([\w.]+)\)", expand, f"WITH {parts}\nSELECT * FROM {name}")
 
     return {name: statement(name) for name in queries}
 

@@ -9,7 +9,7 @@ from offerlake.operators.adhoc import run_sql
 from offerlake.operators.filters import OfferFilter
 from offerlake.plans import reporting
 from offerlake.plans.warehouse import Warehouse
-from offerlake.sources.tables import offer_feed, read_table, stored_offers
+from offerlake.sources.tables import offer_feed, offers_to_parse, read_table, stored_offers
 
 REPORTING_PERIOD = OfferFilter(date_from="2022-01-01", date_to="2023-06-30")
 FLEXIBLE_WORK = replace(REPORTING_PERIOD, experiences=["junior", "mid", "senior"], operating_modes=["remote", "hybrid"])
@@ -37,12 +37,13 @@ SOURCES_AND_CONTRACTS = """
 
 def market_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six charts for `FLEXIBLE_WORK`, as published together with the facets."""
-    return reporting.market_report(Warehouse.temporary(spark), stored_offers(spark, data_dir), FLEXIBLE_WORK).charts
+    offers = offers_to_parse(spark, data_dir)
+    return reporting.market_report(Warehouse.temporary(spark), offers, FLEXIBLE_WORK).charts
 
 
 def saved_filter_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six charts for every usable filter in `report_filters`."""
-    offers, filters = stored_offers(spark, data_dir), read_table(spark, data_dir, "report_filters")
+    offers, filters = offers_to_parse(spark, data_dir), read_table(spark, data_dir, "report_filters")
     return reporting.saved_filter_reports(Warehouse.temporary(spark), offers, filters).charts
 
 
@@ -68,7 +69,7 @@ def preview_offers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def query_offers(spark: SparkSession, data_dir: str, statement: str = SOURCES_AND_CONTRACTS) -> DataFrame:
     """The result of any SQL over the typed offers; by default, a summary per source and contract types."""
-    return run_sql(stored_offers(spark, data_dir), statement)
+    return run_sql(offers_to_parse(spark, data_dir), statement)
 
 
 def facet_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from offerlake.models import positions
 from offerlake.plans import modelling
 from offerlake.plans.warehouse import Warehouse
-from offerlake.sources.tables import stored_offers
+from offerlake.sources.tables import offers_to_parse
 
 # The models learn from the offers published before this day.
 CUTOFF = "2023-07-01"
@@ -13,32 +13,33 @@ CUTOFF = "2023-07-01"
 
 def predict_salary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated B2B pay of new offers and of those that don't disclose it."""
-    return modelling.predict_salary(Warehouse.temporary(spark), stored_offers(spark, data_dir), CUTOFF).answers
+    return modelling.predict_salary(Warehouse.temporary(spark), offers_to_parse(spark, data_dir), CUTOFF).answers
 
 
 def classify_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted category of new offers and of those that have none."""
-    return modelling.classify_category(Warehouse.temporary(spark), stored_offers(spark, data_dir), CUTOFF).answers
+    return modelling.classify_category(Warehouse.temporary(spark), offers_to_parse(spark, data_dir), CUTOFF).answers
 
 
 def forecast_technology_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast and actual shares of the 50 leading technologies in the three months from `CUTOFF`."""
-    scored = modelling.forecast_technology_demand(Warehouse.temporary(spark), stored_offers(spark, data_dir), CUTOFF[:7])
+    offers = offers_to_parse(spark, data_dir)
+    scored = modelling.forecast_technology_demand(Warehouse.temporary(spark), offers, first_month=CUTOFF[:7])
     return scored.answers.drop("last_share")
 
 
 def cluster_offer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which of twelve skill profiles each offer belongs to, and how typical of it it is."""
-    return modelling.cluster_offer_profiles(Warehouse.temporary(spark), stored_offers(spark, data_dir)).assignments
+    return modelling.cluster_offer_profiles(Warehouse.temporary(spark), offers_to_parse(spark, data_dir)).assignments
 
 
 def suggest_skills(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five suggestions for each new offer's skill list, from which one skill was hidden."""
-    scored = modelling.suggest_skills(Warehouse.temporary(spark), stored_offers(spark, data_dir), CUTOFF)
+    scored = modelling.suggest_skills(Warehouse.temporary(spark), offers_to_parse(spark, data_dir), CUTOFF)
     return scored.answers.select("offer_id", "hidden_technology", "suggestions")
 
 
 def infer_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each offer's role according to its title, and its position with the gaps filled by that role."""
-    filled = positions.infer_positions(stored_offers(spark, data_dir))
+    filled = positions.infer_positions(offers_to_parse(spark, data_dir))
     return filled.select("offer_id", "title", "role", "position", "is_inferred")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from offerlake.operators import history, salaries, sketches
 from offerlake.plans import reporting
-from offerlake.sources.tables import offer_feed, stored_offers
+from offerlake.sources.tables import offer_feed, offers_to_parse
 
 
 def newest_offer_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,37 +14,37 @@ def newest_offer_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def avg_salary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average B2B and permanent pay of the stored offers, by seniority and currency."""
-    return salaries.average_salary(stored_offers(spark, data_dir))
+    return salaries.average_salary(offers_to_parse(spark, data_dir))
 
 
 def salary_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """`avg_salary` with one row per contract type."""
-    return salaries.average_salary_long(stored_offers(spark, data_dir))
+    return salaries.average_salary_long(offers_to_parse(spark, data_dir))
 
 
 def salary_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact pay quartiles per category and seniority."""
-    return salaries.salary_percentiles(stored_offers(spark, data_dir))
+    return salaries.salary_percentiles(offers_to_parse(spark, data_dir))
 
 
 def salary_by_technology(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each technology pays compared with the market."""
-    return salaries.salary_by_technology(stored_offers(spark, data_dir))
+    return salaries.salary_by_technology(offers_to_parse(spark, data_dir))
 
 
 def salary_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pay, and how often it is disclosed, month by month."""
-    return salaries.salary_monthly_trend(stored_offers(spark, data_dir))
+    return salaries.salary_monthly_trend(offers_to_parse(spark, data_dir))
 
 
 def b2b_premium(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much more B2B pays than permanent employment."""
-    return salaries.b2b_premium(stored_offers(spark, data_dir))
+    return salaries.b2b_premium(offers_to_parse(spark, data_dir))
 
 
 def salary_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The salary entries that distort the averages."""
-    return salaries.salary_outliers(stored_offers(spark, data_dir))
+    return salaries.salary_outliers(offers_to_parse(spark, data_dir))
 
 
 def salary_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,4 +54,4 @@ def salary_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_salary_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated low, middle and high pay of each technology."""
-    return sketches.pay_bands(stored_offers(spark, data_dir))
+    return sketches.pay_bands(offers_to_parse(spark, data_dir))

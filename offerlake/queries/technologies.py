@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from offerlake.operators import graphs, stacks, technologies
-from offerlake.sources.tables import stored_offers
+from offerlake.sources.tables import offers_to_parse
 
 # The two years that `rising_technologies` compares, by first and last month.
 EARLIER_YEAR = ("2021-10", "2022-09")
@@ -12,51 +12,51 @@ LATER_YEAR = ("2022-10", "2023-09")
 
 def technology_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offers per technology and required level."""
-    return technologies.technology_levels(stored_offers(spark, data_dir))
+    return technologies.technology_levels(offers_to_parse(spark, data_dir))
 
 
 def top_technologies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The levels of the 15 most requested technologies."""
-    return technologies.top_technologies(stored_offers(spark, data_dir))
+    return technologies.top_technologies(offers_to_parse(spark, data_dir))
 
 
 def top_technologies_per_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most requested technologies per category and seniority."""
-    return technologies.top_technologies_per_segment(stored_offers(spark, data_dir))
+    return technologies.top_technologies_per_segment(offers_to_parse(spark, data_dir))
 
 
 def technology_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each technology's demand, share and standing month by month."""
-    return technologies.technology_monthly_trend(stored_offers(spark, data_dir))
+    return technologies.technology_monthly_trend(offers_to_parse(spark, data_dir))
 
 
 def rising_technologies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The technologies that gained and lost the most share from `EARLIER_YEAR` to `LATER_YEAR`."""
-    return technologies.rising_technologies(stored_offers(spark, data_dir), EARLIER_YEAR, LATER_YEAR)
+    return technologies.rising_technologies(offers_to_parse(spark, data_dir), EARLIER_YEAR, LATER_YEAR)
 
 
 def technology_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most used spelling for each spelling of a technology."""
-    return technologies.technology_spellings(stored_offers(spark, data_dir))
+    return technologies.technology_spellings(offers_to_parse(spark, data_dir))
 
 
 def technology_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The technologies that are requested together, with their lift."""
-    return stacks.technology_pairs(stored_offers(spark, data_dir))
+    return stacks.technology_pairs(offers_to_parse(spark, data_dir))
 
 
 def frequent_stacks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The common sets of two to four technologies."""
-    return stacks.frequent_stacks(stored_offers(spark, data_dir))
+    return stacks.frequent_stacks(offers_to_parse(spark, data_dir))
 
 
 def technology_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each technology's PageRank in the network of technologies requested together."""
-    links = stacks.technology_links(stored_offers(spark, data_dir))
+    links = stacks.technology_links(offers_to_parse(spark, data_dir))
     return graphs.page_rank(links).withColumnRenamed("node", "technology")
 
 
 def technology_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ecosystems into which that network falls."""
-    links = stacks.technology_links(stored_offers(spark, data_dir))
+    links = stacks.technology_links(offers_to_parse(spark, data_dir))
     return graphs.communities(links).withColumnRenamed("node", "technology")

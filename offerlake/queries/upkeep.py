@@ -12,7 +12,7 @@ from offerlake.operators.quality import profile_columns
 from offerlake.plans import ingest, upkeep
 from offerlake.plans.warehouse import Warehouse
 from offerlake.schema import OFFER_COLUMNS, OFFER_KEY
-from offerlake.sources.tables import offer_feed, read_table, site_selectors, stored_offers
+from offerlake.sources.tables import offer_feed, offers_to_parse, read_table, site_selectors, stored_offers
 
 # `assign_offer_ids` loads the rows seen before this day first, and then the rest.
 SECOND_LOAD_FROM = "2023-01-01"
@@ -20,12 +20,12 @@ SECOND_LOAD_FROM = "2023-01-01"
 
 def read_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stored offers, typed."""
-    return typed(stored_offers(spark, data_dir))
+    return typed(offers_to_parse(spark, data_dir))
 
 
 def write_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stored offers as read back from a typed table with one folder per month."""
-    return upkeep.store_by_month(Warehouse.temporary(spark), stored_offers(spark, data_dir))
+    return upkeep.store_by_month(Warehouse.temporary(spark), offers_to_parse(spark, data_dir))
 
 
 def validate_offers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +49,7 @@ def refresh_all_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored offers after merging all dumps, saved pages and linked pages into them."""
     loaded = ingest.refresh_all_sources(
         Warehouse.temporary(spark),
-        stored=stored_offers(spark, data_dir),
+        stored=offers_to_parse(spark, data_dir),
         dumps=read_table(spark, data_dir, "dump_files"),
         saved_pages=read_table(spark, data_dir, "saved_pages"),
         links=read_table(spark, data_dir, "link_list"),
@@ -71,9 +71,11 @@ def assign_offer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, feed = Warehouse.temporary(spark, keep_json=True), offer_feed(spark, data_dir)
     is_early = F.col("seen_at") < F.lit(SECOND_LOAD_FROM).cast("timestamp_ntz")
     offer = F.struct(*OFFER_KEY, own_identity(OFFER_KEY, ["origin_id"])).alias("offer")
-    first = upkeep.upsert_offers(warehouse, feed.where(is_early)).offers.select(offer, F.col("offer_id").alias("first_id"))
-    final = upkeep.upsert_offers(warehouse, feed.where(~is_early)).offers.select(offer, "origin_id", "offer_id")
-    return final.join(first, "offer", "left").select(
+    first = upkeep.upsert_offers(warehouse, feed.where(is_early)).offers
+    final = upkeep.upsert_offers(warehouse, feed.where(~is_early)).offers
+    first_ids = first.select(offer, F.col("offer_id").alias("first_id"))
+    both = final.select(offer, "origin_id", "offer_id").join(first_ids, "offer", "left")
+    return both.select(
         F.col("origin_id").alias("arrival_id"),
         F.isnotnull("first_id").alias("in_first_run"),
         "first_id",

@@ -2,14 +2,16 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from offerlake.sources.filesystem import Location
+from offerlake.sources.filesystem import TemporaryFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -19,8 +21,12 @@ _DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     # Recording the Python call site of every column expression triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs compile more than the 100 classes that Spark keeps by default, and streams repeat them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+_scope: ContextVar[list[TemporaryFolder]] = ContextVar("scratch_scope")
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session with convenient defaults. No result depends on them: any other session will do."""
@@ -29,16 +35,29 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty folder that all executors can reach. It is removed when the application ends."""
-    folder = Location(spark, f"{_shared_root(spark)}/offerlake-{label}-{uuid.uuid4().hex}")
-    folder.make_temporary_folder()
+    """A new, empty folder that all executors can reach. It lasts until its scope or the application ends."""
+    folder = TemporaryFolder(spark, f"{_shared_root(spark)}/offerlake-{label}-{uuid.uuid4().hex}")
+    _scope.get([]).append(folder)
     return folder.path
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch space that a block or function took. Its results must not read from there."""
+    folders = []
+    token = _scope.set(folders)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in folders:
+            folder.remove()
+
+
 def write_scratch(rows: DataFrame) -> str:
     """Write the rows to a new scratch table and return its path."""
-    path = f"{scratch_folder(rows.sparkSession, 'stage')}/rows"
-    rows.write.parquet(path)
+    path = scratch_folder(rows.sparkSession, "rows")
+    rows.write.parquet(path, mode="append")
     return path
 
 
@@ -54,7 +73,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 def in_parallel(spark: SparkSession, steps: Sequence[Callable[[], Any]]) -> list:
     """Run independent steps at once, so that the last tasks of one don't leave the cluster idle."""
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
 
 

@@ -20,9 +20,6 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
-    def is_folder(self) -> bool:
-        return self._fs.isDirectory(self._path)
-
     def absolute_path(self) -> str:
         """The path from the root of its file system, without scheme or host."""
         return self._fs.makeQualified(self._path).toUri().getPath()
@@ -62,12 +59,20 @@ class Location:
         if target.exists() or not self._fs.rename(self._path, target._path):
             raise FileExistsError(f"Cannot move {self.path} to {target.path}: is another run writing there?")
 
-    def make_temporary_folder(self) -> None:
-        """Create this folder, which must be new, and have it removed when the application ends."""
+    def _glob(self, pattern: str):
+        return self._fs.globStatus((self / pattern)._path) or []
+
+
+class TemporaryFolder(Location):
+    """A folder that this run creates, and so may remove. That happens at the latest when the application ends."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
         if self.exists():
             raise FileExistsError(self.path)
         self._fs.mkdirs(self._path)
         self._fs.deleteOnExit(self._path)
 
-    def _glob(self, pattern: str):
-        return self._fs.globStatus((self / pattern)._path) or []
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)

@@ -21,6 +21,7 @@ PROVENANCE = ("origin", "origin_file", "origin_id")
 
 # New ids are interleaved between write tasks, so no task has to know how many rows the others hold.
 _MAX_WRITE_TASKS = 1 << 22
+_LARGEST_ID = (1 << 63) - 1
 
 
 def with_origin(rows: DataFrame, origin: str, file: str | None = None, number: str | None = None) -> DataFrame:
@@ -60,10 +61,9 @@ class OfferTable:
         """The offers, with their `offer_id`, `PROVENANCE`, `fetch_id` and `year_month`."""
         return self.versions.read()
 
-    def finished_load(self, load_id: str | None) -> Merged | None:
-        """The table as it is, if a load with this id has been committed."""
-        commit = self.versions.commit()
-        return Merged(self.versions.read(commit), commit.notes["last_old_id"]) if load_id in commit.loads else None
+    def unchanged(self) -> Merged:
+        """The table as it is, as the result of a load that had nothing to do."""
+        return Merged(self.read(), last_old_id=_LARGEST_ID)
 
     def merge(self, incoming: DataFrame, load_id: str | None = None) -> Merged:
         """Insert new offers, and replace known ones only with a strictly newer version.

@@ -1,25 +1,32 @@
 """The configuration that says which sites are supported and where their pages show each field."""
 
 import json
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from offerlake.functions.markup import Selectors
 from offerlake.sources.filesystem import Location
 
 # The configuration travels with every task, so it has to be small. This allows for about 4,000 sites.
 MAX_SELECTORS = 50_000
 
+# The entries of a configuration file that hold several fields, by what precedes each field's "tag" and "class".
+_GROUPED_ENTRIES = {
+    "salary": {"": "salary_block", "salary_": "salary_range", "contract_": "salary_contract"},
+    "details": {"": "detail_label", "child_": "detail_value"},
+    "technology_level": {"": "skill_block", "technology_": "skill_name", "level_": "skill_level"},
+}
+
 
 @dataclass(frozen=True)
 class SiteSelectors:
     """Site name -> field name -> (tag name, CSS class). Earlier sites win when a URL names several.
 
     The fields are `title`, `company`, `location`, `category`, `salary_block`, `salary_range`,
-    `salary_contract`, `detail_label`, `detail_value`, `skill_block`, `skill_name` and `skill_level`. An element
-    matches if it has the tag, and the CSS class is one of its classes or all of them in order.
+    `salary_contract`, `detail_label`, `detail_value`, `skill_block`, `skill_name` and `skill_level`. A site
+    that doesn't label them can also select `experience`, `employment` and `operating_mode` directly. An
+    element matches if it has the tag, and the CSS class is one of its classes or all of them in order.
     """
 
     fields: Mapping[str, Mapping[str, tuple[str, str]]] = field(default_factory=dict)
@@ -37,18 +44,19 @@ class SiteSelectors:
 
     @classmethod
     def from_file(cls, spark: SparkSession, path: str) -> "SiteSelectors":
-        """Load JSON such as `{"jobs.example.com": {"company": ["h2", "employer"]}}`."""
+        """Load JSON such as `{"jobs.example.com": {"company": {"tag": "h2", "class": "employer"}}}`.
+
+        Blocks and the elements inside them may be written as one entry; see `_GROUPED_ENTRIES`.
+        """
         sites = json.loads(Location(spark, path).read_text())
-        return cls({site: {name: tuple(pair) for name, pair in sites[site].items()} for site in sites})
+        return cls({site: dict(_entry_selectors(entries)) for site, entries in sites.items()})
 
     @property
     def sites(self) -> list[str]:
         return list(self.fields)
 
-    def by_tag(self) -> dict[str, Selectors]:
-        """Each site's selectors, in the form that a scan of a page looks them up."""
-        sites = {site: {} for site in self.fields}
-        for site, fields in self.fields.items():
-            for name, (tag, css_class) in fields.items():
-                sites[site].setdefault(tag.lower(), []).append((name, css_class))
-        return sites
+
+def _entry_selectors(entries: Mapping[str, Mapping[str, str]]) -> Iterator[tuple[str, tuple[str, str]]]:
+    for name, entry in entries.items():
+        for prefix, field_name in _GROUPED_ENTRIES.get(name, {"": name}).items():
+            yield field_name, (entry[f"{prefix}tag"], entry[f"{prefix}class"])

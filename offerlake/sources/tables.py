@@ -24,6 +24,11 @@ def stored_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "stored_offers")
 
 
+def offers_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`stored_offers` for a query that parses the JSON of every row, which takes far longer than reading it."""
+    return _use_all_cores(stored_offers(spark, data_dir))
+
+
 def offer_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sighting of an offer, unvalidated; `arrival_id` gives their order."""
     return read_table(spark, data_dir, "offer_feed")

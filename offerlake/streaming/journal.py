@@ -13,6 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from offerlake.session import scratch_scope
 from offerlake.sources.filesystem import Location
 
 _POLL_SECONDS = 0.2
@@ -59,6 +60,7 @@ class Journal:
             rows = committed.where(F.col("increment") == int(name.partition("=")[2])).drop("increment")
             # The folder of a micro-batch appears at once, and all its rows together when it commits.
             if not rows.isEmpty():
-                apply(rows, name)
+                with scratch_scope():
+                    apply(rows, name)
                 self._applied.create_file(name)
                 applied.add(name)

@@ -1,11 +1,14 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from offerlake.operators.skew import BROADCAST_BYTES, ROWS_PER_SLICE
 from offerlake.plans.warehouse import Warehouse
+from offerlake.queries.catalog import QUERIES
 from offerlake.session import build_session
+from tests.support import dicts
 
 
 @pytest.fixture(scope="session")
@@ -13,6 +16,7 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC and with daylight saving time, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "America/Los_Angeles",
@@ -48,3 +52,30 @@ def as_if_large(spark):
     yield
     for name in settings:
         spark.conf.unset(name)
+
+
+@pytest.fixture(scope="session")
+def _query_runs() -> dict:
+    return {}
+
+
+@pytest.fixture
+def run_query(request, spark, _query_runs):
+    """For a test that is parametrized by query `name`: run that query on a folder, giving its columns and rows.
+
+    On small tables a query mostly waits for planning, so the first case runs the queries of all cases at once.
+    """
+    test = request.node.function
+    names = [item.callspec.params["name"] for item in request.session.items if item.function is test]
+
+    def collect(name: str, folder: str) -> tuple[list[str], list[dict]]:
+        result = QUERIES[name](spark, folder)
+        return result.columns, dicts(result)
+
+    def run(folder: str) -> tuple[list[str], list[dict]]:
+        if test not in _query_runs:
+            with ThreadPoolExecutor(6) as pool:
+                _query_runs[test] = {name: pool.submit(collect, name, folder) for name in names}
+        return _query_runs[test].pop(request.node.callspec.params["name"]).result()
+
+    return run

@@ -107,5 +107,12 @@ def any_object(rng: random.Random, names: list[str], inner_names: list[str], dep
 
 def damaged(rng: random.Random, text: str) -> str:
     """The text, and now and then a broken form of it."""
-    broken = [text[: rng.randrange(len(text))], text + " x", text + text, f"{text},{text}", text + "]", text.replace('"', "'")]
+    broken = [
+        text[: rng.randrange(len(text))],
+        text + " x",
+        text + text,
+        f"{text},{text}",
+        text + "]",
+        text.replace('"', "'"),
+    ]
     return rng.choice(broken) if rng.random() < 0.15 else rng.choice([text, f" {text}\n"])

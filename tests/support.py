@@ -56,7 +56,9 @@ def skills(*names: str) -> dict:
 def arrow_table(schema: str, rows: Iterable[dict | tuple]) -> pa.Table:
     """Rows in the named input table's schema, or in one written out."""
     fields = to_arrow_schema(DataType.fromDDL(INPUT_SCHEMAS.get(schema, schema)))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
+    return pa.Table.from_pylist(
+        [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields
+    )
 
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[dict | tuple]) -> DataFrame:

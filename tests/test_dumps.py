@@ -89,7 +89,8 @@ def test_every_file_is_accounted_for(spark):
 
 
 def test_drift_tells_strings_from_what_they_spell(spark):
-    records = '[{"a": 1, "a": "1"}, {"a": "true"}, {"a": "[]"}, {"a": -1.5, "7": null}, {"a": {"b": []}, "7": false}, 3]'
+    records = '[{"a": 1, "a": "1"}, {"a": "true"}, {"a": "[]"},'
+    records += '{"a": -1.5, "7": null}, {"a": {"b": []}, "7": false}, 3]'
     assert tuples(dumps.field_drift(frame(spark, "dump_files", [("top.json", records)]))) == [
         ("", "7", "boolean", 1, 1, 0.2),
         ("", "7", "null", 1, 1, 0.2),
@@ -108,7 +109,8 @@ def test_random_dumps_are_read_as_the_standard_library_reads_them(spark):
         for name in ("employment_types", "skills"):
             items = ", ".join(made_up.any_object(rng, inner, inner[2:5], 0) for _ in range(rng.randrange(3)))
             members.append(f'"{name}": ' + rng.choice([f"[{items}]", f"[{items}]", made_up.any_json(rng, inner, 1)]))
-        members.append(f'"employment_types": [5, {{"salary": {made_up.any_json(rng, inner[2:5], 1)}}}]' if rng.random() < 0.3 else '"x": 1')
+        if rng.random() < 0.3:
+            members.append(f'"employment_types": [5, {{"salary": {made_up.any_json(rng, inner[2:5], 1)}}}]')
         return "{" + ", ".join(members) + "}" if rng.random() < 0.9 else made_up.any_json(rng, ["title"], 1)
 
     files = [

@@ -19,7 +19,9 @@ def evaluate(spark):
     """Apply a column function to texts, giving a dict from each text to its result."""
 
     def apply(function, texts) -> dict:
-        return dict(frame(spark, "text string", [(text,) for text in texts]).select("text", function(F.col("text"))).collect())
+        return dict(
+            frame(spark, "text string", [(text,) for text in texts]).select("text", function(F.col("text"))).collect()
+        )
 
     return apply
 
@@ -107,7 +109,14 @@ def test_validity_and_routing(evaluate):
 
 
 def test_midpoints(spark):
-    expected = {(10000, 15001): 12500, (10000.5, 15000.5): 12501, (-3, 0): -1, (-2.5, -0.5): -2, (9, 2): 5, (1e300, 1e300): 1e300}
+    expected = {
+        (10000, 15001): 12500,
+        (10000.5, 15000.5): 12501,
+        (-3, 0): -1,
+        (-2.5, -0.5): -2,
+        (9, 2): 5,
+        (1e300, 1e300): 1e300,
+    }
     entries = frame(spark, "pay_from double, pay_to double", expected)
     assert [row[0] for row in entries.select(midpoint(F.struct("*"))).collect()] == list(expected.values())
 
@@ -119,7 +128,19 @@ def test_binary_search(spark):
 
 
 def test_json_that_is_not_one_object_is_unreadable(evaluate):
-    texts = [None, "", "null", "[]", '[{"a": 1}]', '{"a": 1', '{"a": 1} x', "{},{}", "{'a': 1}", '{"a": NaN}', '{"a": 1,}']
+    texts = [
+        None,
+        "",
+        "null",
+        "[]",
+        '[{"a": 1}]',
+        '{"a": 1',
+        '{"a": 1} x',
+        "{},{}",
+        "{'a': 1}",
+        '{"a": NaN}',
+        '{"a": 1,}',
+    ]
     for parse in (parse_salary, parse_tech_stack):
         assert evaluate(parse, [*texts, " {} "]) == dict.fromkeys(texts) | {" {} ": []}
 

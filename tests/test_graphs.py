@@ -87,7 +87,9 @@ def test_communities_of_loosely_joined_cliques(spark):
 
 def test_communities_of_a_graph_on_which_simultaneous_moves_oscillate(spark):
     network = Network({(f"l{i}", f"r{j}"): 1 for i in range(5) for j in range(5)})
-    modularity, best_merge = network.modularity(dict(tuples(graphs.communities(network.links(spark)), "node", "community")))
+    modularity, best_merge = network.modularity(
+        dict(tuples(graphs.communities(network.links(spark)), "node", "community"))
+    )
     assert modularity > -1e-9 and best_merge <= 0.01
 
 

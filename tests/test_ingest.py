@@ -25,20 +25,29 @@ def write_files(folder: Path, files: dict[str, str]) -> Path:
 
 def fetch_log(spark, *fetches: tuple):
     """Each fetch is the last part of its URL, its day in January, its status and its html."""
-    rows = [(n, URL + name, datetime(2023, 1, day), status, html) for n, (name, day, status, html) in enumerate(fetches, 1)]
+    rows = [
+        (n, URL + name, datetime(2023, 1, day), status, html) for n, (name, day, status, html) in enumerate(fetches, 1)
+    ]
     return frame(spark, "page_fetches", rows + rows[:1])
 
 
 @pytest.fixture
 def dump_folder(tmp_path) -> Path:
-    files = {"05/b.json": dump({}, {"title": "Analyst"}), "04/again/a.json": dump({}), "bad.json": dump({"title": None})}
+    files = {
+        "05/b.json": dump({}, {"title": "Analyst"}),
+        "04/again/a.json": dump({}),
+        "bad.json": dump({"title": None}),
+    }
     return write_files(tmp_path / "dumps", files)
 
 
 def test_a_folder_of_dumps_is_loaded_and_reloaded_without_change(warehouse, dump_folder):
     loaded = ingest.ingest_dumps(warehouse, dump_folder)
     assert (loaded.files_loaded, loaded.rejected) == (2, {("dump", "no_title"): 1})
-    assert tuples(loaded.offers, "title", "origin_file") == [("Analyst", "05/b.json"), ("Data Engineer", "04/again/a.json")]
+    assert tuples(loaded.offers, "title", "origin_file") == [
+        ("Analyst", "05/b.json"),
+        ("Data Engineer", "04/again/a.json"),
+    ]
     assert tuples(ingest.ingest_dumps(warehouse, dump_folder).offers) == tuples(loaded.offers)
     assert warehouse.quarantine.read().count() == 1
 
@@ -70,11 +79,18 @@ def test_a_restart_after_loading_goes_on_with_the_reports(warehouse, dump_folder
     assert tuples(reporting.dumps_to_market_report(warehouse, dump_folder).charts) == charts
     assert warehouse.offers.versions.commit().version == 1
     write_files(dump_folder, {"bad.json": dump({"title": "Mended"})})
-    assert ("location", "łódź", None, None, 3) in tuples(reporting.dumps_to_market_report(warehouse, dump_folder).charts)
+    charts = tuples(reporting.dumps_to_market_report(warehouse, dump_folder).charts)
+    assert ("location", "łódź", None, None, 3) in charts
 
 
 def test_a_growing_page_folder_adds_each_page_once(warehouse, tmp_path):
-    files = {"b.html": page(), "a.txt": page(), "nowhere.html": page(location=None), "junk.html": "x", "sub/c.html": page("C")}
+    files = {
+        "b.html": page(),
+        "a.txt": page(),
+        "nowhere.html": page(location=None),
+        "junk.html": "x",
+        "sub/c.html": page("C"),
+    }
     folder = write_files(tmp_path / "pages", files)
     ingest.ingest_saved_pages(warehouse, folder, SELECTORS)
     write_files(folder, {"nowhere (copy).html": page(location=None)})
@@ -83,14 +99,26 @@ def test_a_growing_page_folder_adds_each_page_once(warehouse, tmp_path):
     assert tuples(warehouse.quarantine.read(), "origin_file", "reason") == [("junk.html", "missing_field")]
 
 
-def test_nothing_is_written_without_selectors(spark, warehouse):
+def test_nothing_is_written_without_selectors(spark, warehouse, caplog):
+    pages = frame(spark, "saved_pages", [("a.html", page())])
+    assert ingest.ingest_saved_pages(warehouse, pages, SiteSelectors()).offers.isEmpty()
+    assert [record.levelname for record in caplog.records] == ["ERROR"]
     with pytest.raises(ValueError, match="selectors"):
-        ingest.ingest_saved_pages(warehouse, frame(spark, "saved_pages", [("a.html", page())]), SiteSelectors())
+        ingest.refresh_all_sources(warehouse, saved_pages=pages)
     assert not Path(warehouse.root).exists()
 
 
 def test_links_are_routed_archived_and_merged(spark, warehouse, tmp_path):
-    lines = [f" {URL}a ", "", "no link", "https://other.example.org/", f"{URL}gone", f"{URL}junk", f"{URL}saved", f"{URL}a"]
+    lines = [
+        f" {URL}a ",
+        "",
+        "no link",
+        "https://other.example.org/",
+        f"{URL}gone",
+        f"{URL}junk",
+        f"{URL}saved",
+        f"{URL}a",
+    ]
     fetches = fetch_log(
         spark,
         ("a", 2, 200, page("Latest")),
@@ -102,9 +130,17 @@ def test_links_are_routed_archived_and_merged(spark, warehouse, tmp_path):
     )
     link_file = write_files(tmp_path, {"links.txt": "\n".join(lines)}) / "links.txt"
     for _ in range(2):
-        loaded = ingest.ingest_linked_offers(warehouse, link_file, fetches, SELECTORS, frame(spark, "saved_pages", [("saved.html", "")]))
-        assert tuples(loaded.offers, "title", "origin_id", "fetch_id", "link") == [("Latest", 1, 1, URL + "a"), ("Saved", 7, 6, URL + "saved")]
-        assert tuples(warehouse.archive.read(), "slug", "html") == [("latest", page("Latest")), ("no_title", "<p>expired</p>")]
+        loaded = ingest.ingest_linked_offers(
+            warehouse, link_file, fetches, SELECTORS, frame(spark, "saved_pages", [("saved.html", "")])
+        )
+        assert tuples(loaded.offers, "title", "origin_id", "fetch_id", "link") == [
+            ("Latest", 1, 1, URL + "a"),
+            ("Saved", 7, 6, URL + "saved"),
+        ]
+        assert tuples(warehouse.archive.read(), "slug", "html") == [
+            ("latest", page("Latest")),
+            ("no_title", "<p>expired</p>"),
+        ]
         reasons = [(3, "invalid_url"), (4, "unsupported_site"), (5, "not_fetched"), (6, "missing_field")]
         assert tuples(warehouse.quarantine.read(), "origin_id", "reason") == reasons
 
@@ -131,7 +167,9 @@ class TestLinkList:
 
     def test_the_old_list_is_kept_unchanged(self, spark, warehouse):
         link_list = warehouse.link_list()
-        links.rewrite_link_list(link_list, frame(spark, "link_notes", self.NOTES), previous=frame(spark, "link_list", self.OLD))
+        links.rewrite_link_list(
+            link_list, frame(spark, "link_notes", self.NOTES), previous=frame(spark, "link_list", self.OLD)
+        )
         written = "".join(part.read_text() for part in sorted(Path(link_list.current_path()).glob("part-*")))
         assert written == "https://a.example.com\nhttps://b.example.com.\n"
         (backup,) = link_list.backup_paths()
@@ -152,9 +190,14 @@ class TestLinkList:
 
     def test_the_backlog_is_written_as_a_list(self, spark, warehouse):
         listed = frame(spark, "link_list", enumerate([URL + name for name in ("new", "failed", "done", "new")]))
-        fetches = fetch_log(spark, ("failed", 1, 404, ""), ("failed", 2, None, None), ("done", 1, 200, ""), ("done", 2, 500, ""))
+        fetches = fetch_log(
+            spark, ("failed", 1, 404, ""), ("failed", 2, None, None), ("done", 1, 200, ""), ("done", 2, 500, "")
+        )
         backlog = links.write_crawl_backlog(warehouse.link_list(), listed, fetches, SELECTORS)
-        assert tuples(backlog, "first_line_no", "times_listed", "attempts", "last_status") == [(0, 2, 0, None), (1, 1, 2, None)]
+        assert tuples(backlog, "first_line_no", "times_listed", "attempts", "last_status") == [
+            (0, 2, 0, None),
+            (1, 1, 2, None),
+        ]
         assert tuples(warehouse.link_list().read()) == [(1, URL + "new"), (2, URL + "failed")]
 
 
@@ -172,7 +215,9 @@ def sources(data_dir) -> dict[str, list[dict]]:
     }
 
 
-@pytest.mark.parametrize("name, origin", [("ingest_dumps", "dump"), ("ingest_saved_pages", "file"), ("ingest_linked_offers", "url")])
+@pytest.mark.parametrize(
+    "name, origin", [("ingest_dumps", "dump"), ("ingest_saved_pages", "file"), ("ingest_linked_offers", "url")]
+)
 def test_loading_a_whole_table(spark, data_dir, sources, name, origin):
     offers = QUERIES[name](spark, data_dir)
     assert_same_rows(offers.drop("offer_id"), brute_force.merge_one_by_one(sources[origin]))

@@ -80,7 +80,9 @@ NAMES = {
 
 
 def test_forms_branches_and_typos_are_one_employer(spark):
-    offers = frame(spark, "company string", [(name,) for name, (rows, _) in NAMES.items() for _ in range(rows)] + [(None,)])
+    offers = frame(
+        spark, "company string", [(name,) for name, (rows, _) in NAMES.items() for _ in range(rows)] + [(None,)]
+    )
     aliases = companies.company_aliases(offers)
     assert dict(tuples(aliases, "company", "employer")) == {name: employer for name, (_, employer) in NAMES.items()}
     assert set(column(aliases.where("employer = 'Brightmoor Systems'"), "employer_rows")) == {47}

@@ -11,7 +11,6 @@ from pyspark.ml import PipelineModel
 
 from offerlake.models import forecast, positions, salary
 from offerlake.models.profiles import cluster_profiles
-from offerlake.operators.offers import typed
 from offerlake.plans import modelling
 from offerlake.queries import models
 from offerlake.queries.models import CUTOFF
@@ -24,7 +23,10 @@ ODD = {"title": "", "location": None, "date_add": None, "salary": "{", "tech_sta
 
 @pytest.fixture(scope="module")
 def stored(data_dir) -> list[dict]:
-    rows = [brute_force.typed_offer(row) | {"names": brute_force.technologies(row)} for row in read_rows(data_dir, "stored_offers")]
+    rows = [
+        brute_force.typed_offer(row) | {"names": brute_force.technologies(row)}
+        for row in read_rows(data_dir, "stored_offers")
+    ]
     return [row | {"is_earlier": (row["date_add"] or datetime.max) < datetime.fromisoformat(CUTOFF)} for row in rows]
 
 
@@ -50,7 +52,9 @@ class TestSalary:
     def test_it_beats_the_median(self, spark, data_dir, stored):
         training = {row["offer_id"]: b2b_pay(row) for row in stored if row["is_earlier"] and b2b_pay(row)}
         result = tuples(models.predict_salary(spark, data_dir))
-        assert [row[:2] for row in result] == sorted((r["offer_id"], b2b_pay(r)) for r in stored if r["offer_id"] not in training)
+        assert [row[:2] for row in result] == sorted(
+            (r["offer_id"], b2b_pay(r)) for r in stored if r["offer_id"] not in training
+        )
         assert all(0 < predicted < math.inf for _, _, predicted in result)
         known, baseline = [row[1:] for row in result if row[1]], median(training.values())
         assert median(abs(a - p) for a, p in known) < 0.6 * median(abs(a - baseline) for a, _ in known)
@@ -59,18 +63,23 @@ class TestSalary:
         table = offers({}, LATER | pay(b2b=(1, 1, "pln")), LATER | pay(b2b=(90000, 90000, "pln")), ODD)
         scored = modelling.predict_salary(warehouse, table, CUTOFF)
         assert column(scored.answers, "predicted_salary") == pytest.approx([12500] * 3)
-        assert salary.predict(PipelineModel.load(scored.model_path), typed(table)).count() == 4
+        assert salary.predict(PipelineModel.load(scored.model_path), salary.examples(table)).count() == 4
         assert tuples(warehouse.table("model_quality").read(), "model", "rows") == [("salary", 2)]
 
     def test_without_examples_it_predicts_null(self, warehouse, offers):
-        assert tuples(modelling.predict_salary(warehouse, offers(pay(), LATER), CUTOFF).answers) == [(1, None, None), (2, 12500, None)]
+        assert tuples(modelling.predict_salary(warehouse, offers(pay(), LATER), CUTOFF).answers) == [
+            (1, None, None),
+            (2, 12500, None),
+        ]
 
 
 class TestCategory:
     def test_it_beats_the_commonest_category(self, spark, data_dir, stored):
         training = {row["offer_id"]: row["category"] for row in stored if row["is_earlier"] and row["category"]}
         result = tuples(models.classify_category(spark, data_dir))
-        assert [row[:2] for row in result] == sorted((r["offer_id"], r["category"]) for r in stored if r["offer_id"] not in training)
+        assert [row[:2] for row in result] == sorted(
+            (r["offer_id"], r["category"]) for r in stored if r["offer_id"] not in training
+        )
         assert {row[2] for row in result} <= set(training.values())
         known, [(commonest, _)] = [row[1:] for row in result if row[1]], Counter(training.values()).most_common(1)
         assert mean(own != predicted for own, predicted in known) < 0.25 * mean(own != commonest for own, _ in known)
@@ -108,7 +117,8 @@ class TestForecast:
         assert [row[3] for row in rows] == pytest.approx([0.84, 0.96, 1], abs=0.005)
 
     def test_one_month_of_history_gives_its_share(self, offers):
-        assert column(forecast.forecast_shares(offers(skills("Go"), skills()), "2023-07"), "forecast_share") == [0.5] * 3
+        forecasts = forecast.forecast_shares(offers(skills("Go"), skills()), "2023-07")
+        assert column(forecasts, "forecast_share") == [0.5] * 3
 
 
 class TestProfiles:
@@ -136,12 +146,16 @@ class TestSuggestions:
         lists = {row["offer_id"]: row["names"] for row in stored if not row["is_earlier"] and len(row["names"]) >= 3}
         result = tuples(models.suggest_skills(spark, data_dir))
         assert [row[:2] for row in result] == sorted((offer, names[0]) for offer, names in lists.items())
-        assert all(len(set(found) & set(popular) - set(lists[offer][1:])) == len(found) == 5 for offer, _, found in result)
+        assert all(
+            len(set(found) & set(popular) - set(lists[offer][1:])) == len(found) == 5 for offer, _, found in result
+        )
         baseline = mean(names[0] in [name for name in popular if name not in names[1:]][:5] for names in lists.values())
         assert mean(hidden in found for _, hidden, found in result) > 1.8 * baseline
 
     def test_rules_come_first_and_popular_technologies_fill_up(self, warehouse, offers):
-        table = offers(skills("Go", "Rare"), *[skills("SQL")] * 3, LATER | skills("A", "Go", "X"), LATER | skills("A", "SQL", "X"))
+        table = offers(
+            skills("Go", "Rare"), *[skills("SQL")] * 3, LATER | skills("A", "Go", "X"), LATER | skills("A", "SQL", "X")
+        )
         answers = modelling.suggest_skills(warehouse, table, CUTOFF).answers
         assert tuples(answers, "offer_id", "suggestions") == [(5, ["Rare", "SQL"]), (6, ["Go", "Rare"])]
 
@@ -161,7 +175,9 @@ class TestPositions:
     }
 
     def test_titles_get_their_role(self, offers):
-        filled = positions.infer_positions(offers(*[{"title": title} for title in self.ROLES]), ["developer", "engineer", "manager"])
+        filled = positions.infer_positions(
+            offers(*[{"title": title} for title in self.ROLES]), ["developer", "engineer", "manager"]
+        )
         assert dict(tuples(filled, "title", "position")) == self.ROLES
 
     def test_stated_positions_stay_and_few_roles_cover_the_rest(self, spark, data_dir, stored):

@@ -7,14 +7,14 @@ import pytest
 from offerlake.queries.catalog import QUERIES
 from offerlake.queries.expected import expected_sql
 from offerlake.schema import OFFER_COLUMNS, REQUIRED_COLUMNS
-from tests.support import assert_same_rows, dicts, feed_rows, run_duckdb, stored_rows, write_tables
+from tests.support import assert_same_rows, feed_rows, run_duckdb, stored_rows, write_tables
 
 EXPECTED = expected_sql()
 
 
 @pytest.fixture(scope="module")
 def empty_tables(spark, tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("empty"), site_selectors=[("example.org", 1, "title", "div", "head")])
+    return write_tables(tmp_path_factory.mktemp("empty"))
 
 
 @pytest.fixture(scope="module")
@@ -37,12 +37,13 @@ def hollow_tables(spark, tmp_path_factory) -> str:
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_no_rows(spark, empty_tables, name):
-    assert QUERIES[name](spark, empty_tables).collect() == []
+def test_empty_tables_give_no_rows(run_query, empty_tables, name):
+    _, rows = run_query(empty_tables)
+    assert rows == []
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_hollow_rows(spark, hollow_tables, name):
-    rows = dicts(QUERIES[name](spark, hollow_tables))
+def test_hollow_rows(run_query, hollow_tables, name):
+    _, rows = run_query(hollow_tables)
     if name in EXPECTED:
         assert_same_rows(rows, run_duckdb(hollow_tables, EXPECTED[name]))

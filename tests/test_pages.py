@@ -5,10 +5,11 @@ from datetime import datetime
 
 import pytest
 
-from offerlake.functions.markup import scan_page
+from offerlake.functions.markup import PageScanner
 from offerlake.operators import pages
 from offerlake.queries.catalog import QUERIES
 from offerlake.schema import OFFER_KEY, PORTAL_COLUMNS
+from offerlake.sources.selectors import SiteSelectors
 from tests import brute_force, made_up
 from tests.made_up import SELECTORS, SITE, page
 from tests.support import assert_same_rows, frame, read_rows
@@ -41,7 +42,13 @@ def test_a_page_becomes_a_typed_offer(spark):
 
 def test_the_first_faulty_salary_block_decides(spark):
     good, single, lacking = ("10\xa0000 - 12&nbsp;000 zł", "x - B2B"), ("18 000 PLN", "x - B2B"), ("10 - 20 PLN", None)
-    cases = [[], [("10-20 EUR", "- b2b"), good], [good, single, lacking], [lacking, single], [("10 - 20 PLN", "x - Any contract")]]
+    cases = [
+        [],
+        [("10-20 EUR", "- b2b"), good],
+        [good, single, lacking],
+        [lacking, single],
+        [("10 - 20 PLN", "x - Any contract")],
+    ]
     found = [(o.salary_status, o.salary, o.status) for o in extract(spark, *[page(salaries=case) for case in cases])]
     assert found == [
         ("none", [], "ok"),
@@ -53,13 +60,31 @@ def test_the_first_faulty_salary_block_decides(spark):
 
 
 def test_a_label_without_a_value_ends_the_details(spark):
-    details = [("Experience", "Mid"), ("Experience", "Senior"), ("Operating mode", ""), ("Other", None), ("Employment Type", "B2B")]
+    details = [
+        ("Experience", "Mid"),
+        ("Experience", "Senior"),
+        ("Operating mode", ""),
+        ("Other", None),
+        ("Employment Type", "B2B"),
+    ]
     (offer,) = extract(spark, page(details=details))
-    assert (offer.experience, offer.operating_mode, offer.employment, offer.status) == ("senior", "", None, "missing_field")
+    assert (offer.experience, offer.operating_mode, offer.employment, offer.status) == (
+        "senior",
+        "",
+        None,
+        "missing_field",
+    )
+
+
+def test_a_site_may_select_a_detail_directly(spark):
+    selectors = SiteSelectors({SITE: made_up.FIELDS | {"experience": ("b", "grade")}})
+    rows = frame(spark, "html string", [(page(details=[]) + '<b class="grade"> Lead </b>',)])
+    assert pages.extract_offers(pages.scan_pages(rows, selectors, SITE)).first().experience == "Lead"
 
 
 def test_the_original_url_falls_back_in_order(spark):
-    meta, comment = '<meta property="og:url" content="">', "<!-- Saved from a tab --><p>Saved from x Saved from http://a&amp;b </p>"
+    meta = '<meta property="og:url" content="">'
+    comment = "<!-- Saved from a tab --><p>Saved from x Saved from http://a&amp;b </p>"
     heads = ['<link rel="canonical"><link rel="canonical" href="second">' + meta + comment, comment, ""]
     found = [(offer.link, offer.found_in) for offer in extract(spark, *[page(head=head) for head in heads])]
     assert found == [("", "og_url"), ("http://a&b", "saved_from"), (None, None)]
@@ -72,10 +97,12 @@ def test_unreadable_and_foreign_pages_fail_nothing(spark):
     assert extract(spark, page(), site="unknown.example.org")[0].title is None
 
 
-@pytest.mark.parametrize("piece", ["<a ", "<div>", "</i>", "<!--", '<a b="', "<script>", "<script ", '<div class="label">x</div>'])
+@pytest.mark.parametrize(
+    "piece", ["<a ", "<div>", "</i>", "<!--", '<a b="', "<script>", "<script ", '<div class="label">x</div>']
+)
 def test_scanning_time_is_linear_in_the_page(piece):
     started = time.monotonic()
-    scan_page("<b>" * 50_000 + piece * 50_000, SELECTORS.by_tag()[SITE])
+    PageScanner(made_up.FIELDS).scan("<b>" * 50_000 + piece * 50_000)
     assert time.monotonic() - started < 5
 
 
@@ -100,14 +127,20 @@ def saved(data_dir, sites) -> list[dict]:
     return brute_force.saved_page_offers(read_rows(data_dir, "saved_pages"), sites)
 
 
-@pytest.mark.parametrize("name", ["extract_offers", "extract_text_fields", "extract_details", "resolve_original_url", "page_slug"])
+@pytest.mark.parametrize(
+    "name", ["extract_offers", "extract_text_fields", "extract_details", "resolve_original_url", "page_slug"]
+)
 def test_one_row_per_saved_page(spark, data_dir, saved, name):
     assert_same_rows(QUERIES[name](spark, data_dir), saved)
 
 
 def test_salaries_of_the_saved_pages(spark, data_dir, saved):
     expected = [
-        dict(zip(("contract", "pay_from", "pay_to", "currency"), entry), file_name=p["file_name"], status=p["salary_status"])
+        dict(
+            zip(("contract", "pay_from", "pay_to", "currency"), entry),
+            file_name=p["file_name"],
+            status=p["salary_status"],
+        )
         for p in saved
         for entry in p["salary"] or [[None] * 4]
     ]
@@ -156,8 +189,12 @@ def test_selector_health(spark, data_dir, sites):
 
 
 def test_archiving_the_crawled_pages(spark, data_dir):
-    fetches = [f | brute_force.read_page(f["html"], {}) for f in brute_force.good_fetches(read_rows(data_dir, "page_fetches"))]
-    taken, copies = {row["file_name"] for row in read_rows(data_dir, "saved_pages")}, Counter(f["slug"] for f in fetches)
+    fetches = [
+        f | brute_force.read_page(f["html"], {}) for f in brute_force.good_fetches(read_rows(data_dir, "page_fetches"))
+    ]
+    taken, copies = {
+        row["file_name"] for row in read_rows(data_dir, "saved_pages")
+    }, Counter(f["slug"] for f in fetches)
     firsts = {fetch["slug"]: fetch for fetch in reversed(fetches) if fetch["slug"] + ".html" not in taken}
     expected = [fetch | {"skipped": copies[slug] - 1} for slug, fetch in firsts.items()]
     assert_same_rows(QUERIES["archive_pages"](spark, data_dir), expected)

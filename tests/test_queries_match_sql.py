@@ -2,9 +2,8 @@
 
 import pytest
 
-from offerlake.queries.catalog import QUERIES
 from offerlake.queries.expected import expected_sql
-from tests.support import assert_same_rows, dicts, run_duckdb
+from tests.support import assert_same_rows, run_duckdb
 
 EXPECTED = expected_sql()
 
@@ -30,15 +29,16 @@ SPLIT_WHEN_LARGE = [
 
 
 @pytest.mark.parametrize("name", EXPECTED)
-def test_query_matches_its_sql(spark, data_dir, name):
-    result, expected = QUERIES[name](spark, data_dir), run_duckdb(data_dir, EXPECTED[name])
-    assert result.columns == list(expected[0])
+def test_query_matches_its_sql(run_query, data_dir, name):
+    (columns, rows), expected = run_query(data_dir), run_duckdb(data_dir, EXPECTED[name])
+    assert columns == list(expected[0])
     if name in SORTED:
-        assert dicts(result) == expected
+        assert rows == expected
     else:
-        assert_same_rows(result, expected)
+        assert_same_rows(rows, expected)
 
 
 @pytest.mark.parametrize("name", SPLIT_WHEN_LARGE)
-def test_query_matches_its_sql_when_hot_keys_are_split(spark, data_dir, as_if_large, name):
-    assert_same_rows(QUERIES[name](spark, data_dir), run_duckdb(data_dir, EXPECTED[name]))
+def test_query_matches_its_sql_when_hot_keys_are_split(run_query, data_dir, as_if_large, name):
+    _, rows = run_query(data_dir)
+    assert_same_rows(rows, run_duckdb(data_dir, EXPECTED[name]))

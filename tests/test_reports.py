@@ -1,4 +1,5 @@
 from datetime import date, datetime
+from functools import partial
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -7,8 +8,10 @@ from offerlake.operators import demand, history, salaries, stacks, technologies
 from offerlake.operators.adhoc import run_sql
 from offerlake.operators.charts import CHARTS
 from offerlake.operators.filters import OfferFilter
+from offerlake.operators.offers import typed
 from offerlake.plans import reporting
 from offerlake.queries import market
+from offerlake.session import in_parallel, materialize
 from offerlake.sources.tables import stored_offers
 from tests.support import assert_same_rows, column, dicts, feed_rows, frame, pay, read_rows, skills, stored_rows, tuples
 
@@ -51,7 +54,7 @@ class TestFilters:
 
 
 class TestSalaries:
-    def test_averages_round_half_away_from_zero(self, offers):
+    def test_averages_are_rounded_half_away_from_zero(self, offers):
         table = offers(pay(b2b=(100, 101, "pln")), pay(b2b=("101", "101", "PLN")))
         assert tuples(salaries.average_salary(table)) == [("mid", "PLN", 101, None)]
 
@@ -75,16 +78,27 @@ class TestSalaries:
     def test_outliers_get_the_first_reason_that_applies(self, offers):
         ranges = [(100, 100)] * 5 + [(5, 0), (900, 800), (24, 24), (25, 25), (400, 400), (401, 401)]
         flagged = salaries.salary_outliers(offers(*[pay(b2b=(*bounds, "pln")) for bounds in ranges]))
-        assert tuples(flagged, "offer_id", "reason") == [(6, "not_positive"), (7, "swapped"), (8, "too_low"), (11, "too_high")]
+        assert tuples(flagged, "offer_id", "reason") == [
+            (6, "not_positive"),
+            (7, "swapped"),
+            (8, "too_low"),
+            (11, "too_high"),
+        ]
 
 
 class TestTechnologies:
     def test_an_offer_counts_once_for_a_family_of_spellings(self, offers):
         table = offers(skills("Node.js", "nodejs", "R"), skills("nodejs"))
-        assert tuples(technologies.technology_spellings(table)) == [("Node.js", 1, "nodejs", 2), ("R", 1, "R", 1), ("nodejs", 2, "nodejs", 2)]
+        assert tuples(technologies.technology_spellings(table)) == [
+            ("Node.js", 1, "nodejs", 2),
+            ("R", 1, "R", 1),
+            ("nodejs", 2, "nodejs", 2),
+        ]
 
     def test_an_empty_period_has_shares_of_zero(self, offers):
-        rising = technologies.rising_technologies(offers(skills("Go"), skills()), ("2020-01", "2020-12"), ("2023-01", "2023-01"))
+        rising = technologies.rising_technologies(
+            offers(skills("Go"), skills()), ("2020-01", "2020-12"), ("2023-01", "2023-01")
+        )
         assert tuples(rising) == [("up", 1, "Go", 0, 1, 0, 0.5)]
 
     def test_a_very_long_list_counts_in_full(self, offers):
@@ -100,7 +114,8 @@ class TestHistory:
     def test_snapshots_cover_empty_months_and_follow_changes(self, feed):
         senior = {"seen_at": datetime(2023, 3, 5), "date_add": "2023-03-01", "experience": "senior"}
         stale = {"seen_at": datetime(2023, 4, 1), "experience": "junior"}
-        assert tuples(history.month_end_snapshots(feed({}, senior, stale)), "snapshot_month", "experience", "fresh_offers") == [
+        snapshots = history.month_end_snapshots(feed({}, senior, stale))
+        assert tuples(snapshots, "snapshot_month", "experience", "fresh_offers") == [
             ("2023-01", "mid", 1),
             ("2023-02", "mid", 0),
             ("2023-03", "senior", 1),
@@ -108,8 +123,16 @@ class TestHistory:
         ]
 
     def test_an_offer_is_new_again_only_after_a_closed_day(self, feed):
-        days = history.open_offers_by_day(feed(*[{"seen_at": datetime(2023, 1, day)} for day in (1, 3, 6)]), open_days=2)
-        assert [(day.day, *counts) for _, day, *counts in tuples(days)] == [(1, 1, 1), (2, 1, 0), (3, 1, 0), (4, 1, 0), (6, 1, 1)]
+        days = history.open_offers_by_day(
+            feed(*[{"seen_at": datetime(2023, 1, day)} for day in (1, 3, 6)]), open_days=2
+        )
+        assert [(day.day, *counts) for _, day, *counts in tuples(days)] == [
+            (1, 1, 1),
+            (2, 1, 0),
+            (3, 1, 0),
+            (4, 1, 0),
+            (6, 1, 1),
+        ]
 
     def test_a_gap_of_exactly_720_hours_continues_a_spell(self, feed):
         times = [datetime(2023, 3, 1), datetime(2023, 3, 31), datetime(2023, 4, 30, 0, 0, 0, 1)]
@@ -152,15 +175,18 @@ def test_each_chart_has_its_own_folder_and_facets_are_unfiltered(warehouse, offe
 
 
 def test_saved_filters_give_the_reports_of_each_filter(spark, data_dir):
-    offers, expected = stored_offers(spark, data_dir), []
-    for saved in read_rows(data_dir, "report_filters"):
+    offers = materialize(typed(stored_offers(spark, data_dir)))
+
+    def reports_for(saved: dict) -> list[dict]:
         tag = {"filter_id": saved.pop("filter_id")}
         try:
             selection = OfferFilter(**saved)
         except ValueError:
-            continue
-        expected += [tag | row for row in single_reports(selection.apply(offers))]
-    assert_same_rows(market.saved_filter_reports(spark, data_dir), expected)
+            return []
+        return [tag | row for row in single_reports(selection.apply(offers))]
+
+    reports = in_parallel(spark, [partial(reports_for, saved) for saved in read_rows(data_dir, "report_filters")])
+    assert_same_rows(market.saved_filter_reports(spark, data_dir), [row for rows in reports for row in rows])
 
 
 def test_saved_filters_need_no_broadcast(request, spark, data_dir):

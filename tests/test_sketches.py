@@ -24,7 +24,9 @@ def test_distinct_estimates_are_close_at_every_level(spark, data_dir):
 
 
 def test_empty_and_missing_values_are_counted(spark):
-    feed = frame(spark, "offer_feed", feed_rows({"location": None}, {"location": None}, {"location": "", "company": ""}))
+    feed = frame(
+        spark, "offer_feed", feed_rows({"location": None}, {"location": None}, {"location": "", "company": ""})
+    )
     assert tuples(sketches.roll_up_summaries(sketches.sighting_summaries(feed)))[0] == (None, None, 3, 2, 2)
 
 

@@ -74,7 +74,9 @@ def test_one_key_is_looked_up_by_many_tasks(spark, rows, as_if_large):
 
 
 def test_top_cuts_ties_by_the_order_given(spark):
-    scores = frame(spark, "team string, name string, score int", [("a", "x", 1), ("a", "y", 2), ("a", "z", 2), ("b", "w", 0)])
+    scores = frame(
+        spark, "team string, name string, score int", [("a", "x", 1), ("a", "y", 2), ("a", "z", 2), ("b", "w", 0)]
+    )
     order = [F.desc("score"), "name"]
     assert tuples(skew.top(scores, 1, order), "name", "place") == [("y", 1)]
     assert tuples(skew.top(scores, 2, order, ["team"]), "name", "place") == [("w", 1), ("y", 1), ("z", 2)]

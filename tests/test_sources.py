@@ -5,8 +5,9 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from offerlake.session import CHECKPOINT_DIR, materialize
+from offerlake.session import CHECKPOINT_DIR, in_parallel, materialize, scratch_scope, write_scratch
 from offerlake.sources.files import read_dump_files, read_lines, read_pages
+from offerlake.sources.filesystem import Location
 from offerlake.sources.selectors import SiteSelectors
 from offerlake.sources.versioned import VersionedTable
 from tests.support import column, frame, tuples
@@ -44,13 +45,23 @@ def test_lines_are_numbered_across_blocks_and_files(spark, tmp_path):
 
 
 def test_selectors_come_from_a_table_or_a_file(spark, tmp_path):
-    table = frame(spark, "site_selectors", [("b", 1, "title", "h2", "x"), ("a", 2, "company", "p", "y z")])
-    (tmp_path / "sites.json").write_text(json.dumps({"b": {"title": ["h2", "x"]}, "a": {"company": ["p", "y z"]}}))
-    selectors = SiteSelectors.from_table(table)
+    rows = [("b", 1, "title", "h2", "x"), ("a", 2, "detail_label", "dt", "y z"), ("a", 2, "detail_value", "dd", "v")]
+    details = {"tag": "dt", "class": "y z", "child_tag": "dd", "child_class": "v"}
+    sites = {"b": {"title": {"tag": "h2", "class": "x"}}, "a": {"details": details}}
+    (tmp_path / "sites.json").write_text(json.dumps(sites))
+    selectors = SiteSelectors.from_table(frame(spark, "site_selectors", rows))
     assert selectors == SiteSelectors.from_file(spark, tmp_path / "sites.json")
     assert selectors.sites == ["b", "a"]
 
 
+def test_a_scope_frees_its_own_scratch_space_only(spark):
+    outside = Location(spark, write_scratch(spark.range(1)))
+    with scratch_scope():
+        (path,) = in_parallel(spark, [lambda: write_scratch(spark.range(1))])
+        assert Location(spark, path).exists()
+    assert outside.exists() and not Location(spark, path).exists()
+
+
 def test_scratch_tables_go_to_the_folder_that_the_session_names(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")

@@ -28,7 +28,10 @@ ROWS = feed_rows(
 RESULTS = {
     jobs.OfferUpserts: (["arrival_id"], [(3,), (5,), (6,)]),
     jobs.LiveTechnologyReport: (["technology", "total_offers"], [("New", 1), ("SQL", 3)]),
-    jobs.WeeklyPostings: (["week_start", "publications", "sightings"], [(date(2023, 1, 2), 2, 4), (date(2023, 1, 9), 1, 1)]),
+    jobs.WeeklyPostings: (
+        ["week_start", "publications", "sightings"],
+        [(date(2023, 1, 2), 2, 4), (date(2023, 1, 9), 1, 1)],
+    ),
     jobs.ListingSpells: (["first_seen", "sightings"], [(datetime(2020, 1, 1), 1), (datetime(2023, 1, 2), 3)]),
 }
 
@@ -125,17 +128,29 @@ def test_a_dump_folder_is_read_once_and_bad_records_cost_only_themselves(spark,
     (inbox / "may/a.json").write_text(dump({}))
     (inbox / "cut.json").write_text("[")
     assert tuples(start_loader().run(), "file_path", "record_no") == [("may/a.json", 0)]
-    assert tuples(start_loader().quarantine(), "file_path", "reason") == [("cut.json", "bad_file"), ("may/b.json", "no_title")]
+    assert tuples(start_loader().quarantine(), "file_path", "reason") == [
+        ("cut.json", "bad_file"),
+        ("may/b.json", "no_title"),
+    ]
 
 
 def test_a_fetch_that_is_logged_again_counts_once(deliver, start):
     url, time = "https://jobs.example.com/a", datetime(2023, 1, 1)
-    fetches = [(1, url, time, 200, page(location=None)), (2, url, time, 503, page()), (3, " " + url, time, 200, page()), (4, url, time, 200, "")]
+    fetches = [
+        (1, url, time, 200, page(location=None)),
+        (2, url, time, 503, page()),
+        (3, " " + url, time, 200, page()),
+        (4, url, time, 200, ""),
+    ]
     for _ in range(2):
         deliver(fetches, "page_fetches")
     job = start(jobs.FetchLoader, SELECTORS, table="page_fetches")
     assert column(job.run(), "fetch_id") == [1]
-    assert tuples(job.quarantine(), "fetch_id", "reason") == [(2, "failed_fetch"), (3, "invalid_url"), (4, "missing_field")]
+    assert tuples(job.quarantine(), "fetch_id", "reason") == [
+        (2, "failed_fetch"),
+        (3, "invalid_url"),
+        (4, "missing_field"),
+    ]
 
 
 def test_streaming_the_whole_crawl(spark, data_dir):
