@@ -1,14 +1,13 @@
 import os
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame
 
-from offerlake.operators.skew import BROADCAST_BYTES, ROWS_PER_SLICE
 from offerlake.plans.warehouse import Warehouse
-from offerlake.queries.catalog import QUERIES
 from offerlake.session import build_session
-from tests.support import dicts
+from tests.support import large_input_paths, run_queries_for
 
 
 @pytest.fixture(scope="session")
@@ -17,6 +16,9 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.default.parallelism": "3",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC and with daylight saving time, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "America/Los_Angeles",
@@ -45,37 +47,16 @@ def warehouse(spark, tmp_path) -> Warehouse:
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make small inputs take the paths of large ones: sliced windows, and salted joins without broadcasts."""
-    settings = {ROWS_PER_SLICE: "10", BROADCAST_BYTES: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    with large_input_paths(spark):
+        yield
 
 
 @pytest.fixture(scope="session")
-def _query_runs() -> dict:
-    return {}
+def results(request, spark, data_dir) -> dict[str, Future]:
+    return run_queries_for(request, spark, data_dir)
 
 
 @pytest.fixture
-def run_query(request, spark, _query_runs):
-    """For a test that is parametrized by query `name`: run that query on a folder, giving its columns and rows.
-
-    On small tables a query mostly waits for planning, so the first case runs the queries of all cases at once.
-    """
-    test = request.node.function
-    names = [item.callspec.params["name"] for item in request.session.items if item.function is test]
-
-    def collect(name: str, folder: str) -> tuple[list[str], list[dict]]:
-        result = QUERIES[name](spark, folder)
-        return result.columns, dicts(result)
-
-    def run(folder: str) -> tuple[list[str], list[dict]]:
-        if test not in _query_runs:
-            with ThreadPoolExecutor(6) as pool:
-                _query_runs[test] = {name: pool.submit(collect, name, folder) for name in names}
-        return _query_runs[test].pop(request.node.callspec.params["name"]).result()
-
-    return run
+def result(results, name) -> DataFrame:
+    """What the query that a test's `name` parameter stands for returns for `data_dir`."""
+    return results[name].result()

@@ -2,16 +2,21 @@
 
 import json
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import datetime
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
+from offerlake.operators.skew import BROADCAST_BYTES, ROWS_PER_SLICE
+from offerlake.queries.catalog import QUERIES
 from offerlake.schema import INPUT_SCHEMAS
 from offerlake.sources.tables import table_path
 
@@ -85,6 +90,38 @@ def run_duckdb(data_dir: str, statement: str) -> list[dict]:
         return [dict(zip(names, row)) for row in result.fetchall()]
 
 
+def run_queries_for(request, spark: SparkSession, data_dir: str) -> dict[str, Future]:
+    """Run the queries that are the `name` parameters of the selected tests that use the calling fixture.
+
+    On small tables a query mostly waits for planning, so several run at once.
+    """
+    tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
+
+    def run(name: str) -> DataFrame:
+        return QUERIES[name](spark, data_dir).checkpoint()
+
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, name) for name in dict.fromkeys(test.callspec.params["name"] for test in tests)}
+
+
+@contextmanager
+def large_input_paths(spark: SparkSession) -> Iterator[None]:
+    """Make small inputs take the paths of large ones: sliced windows, and salted joins without broadcasts."""
+    settings = {ROWS_PER_SLICE: "10", BROADCAST_BYTES: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
+def for_query(*names: str):
+    """Run a test once for each of these queries, whose outcome it gets from the `result` fixture."""
+    return pytest.mark.parametrize("name", names)
+
+
 def dicts(rows: DataFrame) -> list[dict]:
     return [row.asDict(recursive=True) for row in rows.collect()]
 

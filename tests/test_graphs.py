@@ -7,9 +7,8 @@ import pytest
 
 from offerlake.operators import graphs
 from offerlake.operators.identity import identity_clusters
-from offerlake.queries.catalog import QUERIES
 from tests import brute_force
-from tests.support import feed_rows, frame, read_rows, tuples
+from tests.support import feed_rows, for_query, frame, read_rows, tuples
 
 
 class Network:
@@ -52,8 +51,9 @@ def technologies(stored) -> Network:
     return Network(Counter(pair for row in stored for pair in permutations(brute_force.technologies(row), 2)))
 
 
-def test_centrality_of_the_technologies(spark, data_dir, technologies):
-    technologies.check_page_rank(QUERIES["technology_centrality"](spark, data_dir))
+@for_query("technology_centrality")
+def test_centrality_of_the_technologies(result, technologies):
+    technologies.check_page_rank(result)
 
 
 def test_page_rank_of_parts_that_mix_slowly(spark):
@@ -63,8 +63,9 @@ def test_page_rank_of_parts_that_mix_slowly(spark):
     network.check_page_rank(graphs.page_rank(network.links(spark)))
 
 
-def test_communities_are_as_good_as_the_categories(spark, data_dir, stored, technologies):
-    rows = tuples(QUERIES["technology_communities"](spark, data_dir))
+@for_query("technology_communities")
+def test_communities_are_as_good_as_the_categories(result, stored, technologies):
+    rows = tuples(result)
     assert [row[:2] for row in rows] == list(zip(technologies.nodes, technologies.matrix.sum(0)))
     community = {name: part for name, _, part in rows}
     assert all(part <= name and community[part] == part for name, part in community.items())

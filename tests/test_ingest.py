@@ -11,7 +11,7 @@ from offerlake.sources.filesystem import Location
 from offerlake.sources.selectors import SiteSelectors
 from tests import brute_force
 from tests.made_up import SELECTORS, dump, page
-from tests.support import assert_same_rows, column, dicts, frame, read_rows, stored_rows, tuples
+from tests.support import assert_same_rows, column, dicts, for_query, frame, read_rows, stored_rows, tuples
 
 URL = "https://jobs.example.com/"
 
@@ -218,23 +218,24 @@ def sources(data_dir) -> dict[str, list[dict]]:
 @pytest.mark.parametrize(
     "name, origin", [("ingest_dumps", "dump"), ("ingest_saved_pages", "file"), ("ingest_linked_offers", "url")]
 )
-def test_loading_a_whole_table(spark, data_dir, sources, name, origin):
-    offers = QUERIES[name](spark, data_dir)
-    assert_same_rows(offers.drop("offer_id"), brute_force.merge_one_by_one(sources[origin]))
-    assert len(set(column(offers, "offer_id")) - {None}) == offers.count()
+def test_loading_a_whole_table(result, sources, name, origin):
+    assert_same_rows(result.drop("offer_id"), brute_force.merge_one_by_one(sources[origin]))
+    assert len(set(column(result, "offer_id")) - {None}) == result.count()
 
 
-def test_extracting_all_linked_offers(spark, data_dir, sources):
-    extracted = QUERIES["extract_linked_offers"](spark, data_dir)
-    assert extracted.count() == QUERIES["read_links"](spark, data_dir).count()
-    assert_same_rows(extracted.where("reason IS NULL").drop("reason"), sources["url"])
+@for_query("extract_linked_offers")
+def test_extracting_all_linked_offers(result, spark, data_dir, sources):
+    assert result.count() == QUERIES["read_links"](spark, data_dir).count()
+    assert_same_rows(result.where("reason IS NULL").drop("reason"), sources["url"])
 
 
-def test_refreshing_from_all_tables(spark, data_dir, sources):
+@for_query("refresh_all_sources")
+def test_refreshing_from_all_tables(result, sources):
     arrivals = [{"position": None, "origin": origin} | row for origin, rows in sources.items() for row in rows]
-    assert_same_rows(QUERIES["refresh_all_sources"](spark, data_dir), brute_force.merge_one_by_one(arrivals))
+    assert_same_rows(result, brute_force.merge_one_by_one(arrivals))
 
 
-def test_reporting_straight_from_the_dumps(spark, data_dir):
+@for_query("dumps_to_market_report")
+def test_reporting_straight_from_the_dumps(result, spark, data_dir):
     expected = market_charts(QUERIES["ingest_dumps"](spark, data_dir))
-    assert_same_rows(QUERIES["dumps_to_market_report"](spark, data_dir), dicts(expected))
+    assert_same_rows(result, dicts(expected))

@@ -2,38 +2,45 @@
 
 import random
 import re
+from collections import defaultdict
 
+import numpy as np
 import pytest
 
 from offerlake.operators import companies
 from offerlake.operators.near_duplicates import near_duplicates
-from offerlake.queries.catalog import QUERIES
 from tests import brute_force
-from tests.support import column, frame, read_rows, skills, stored_rows, tuples
+from tests.support import column, for_query, frame, read_rows, skills, stored_rows, tuples
 
 
 def check_partners(result, rows: list[dict], threshold: float = 0.8) -> None:
     """Every offer with a partner is found, and every row names a true one."""
-    covered = {
-        row["offer_id"]: (row["company"], {*re.findall(r"[^\W_]+", row["title"].lower()), *[(n,) for n in names]})
+    covered = sorted(
+        (row["offer_id"], row["company"], {*re.findall(r"[^\W_]+", row["title"].lower()), *zip(names)})
         for row in rows
         if len(names := brute_force.technologies(row)) >= 3
-    }
-
-    def similarity(one: int, other: int) -> float:
-        (company, features), (other_company, other_features) = covered[one], covered[other]
-        common = len(features & other_features)
-        return common / (len(features) + len(other_features) - common) if company != other_company else 0
+    )
+    ids, company_names, wordings = zip(*covered)
+    owners, sizes = np.unique(company_names, return_inverse=True)[1], np.array([len(w) for w in wordings])
+    holders = defaultdict(lambda: np.zeros(len(ids), np.int16))
+    for position, wording in enumerate(wordings):
+        for feature in wording:
+            holders[feature][position] = 1
 
-    found = tuples(result)
-    expected = [one for one in sorted(covered) if any(similarity(one, other) >= threshold for other in covered)]
-    assert 0 < len(expected) < len(covered)
-    assert [row[0] for row in found] == expected
-    assert all(threshold <= value == similarity(one, other) for one, other, value in found)
+    found = {offer: (partner, similarity) for offer, partner, similarity in result.collect()}
+    assert 0 < len(found) == result.count() < len(ids) and set(found) <= set(ids)
+    for offer, owner, wording in zip(ids, owners, wordings):
+        common = sum(holders[feature] for feature in wording)
+        similarities = np.where(owners != owner, common / (sizes + len(wording) - common), 0)
+        assert (offer in found) == (similarities.max() >= threshold), offer
+        if offer in found:
+            partner, similarity = found[offer]
+            assert threshold <= similarity == similarities[ids.index(partner)]
 
 
-def test_near_duplicates_among_the_stored_offers(spark, data_dir):
-    check_partners(QUERIES["near_duplicate_offers"](spark, data_dir), read_rows(data_dir, "stored_offers"))
+@for_query("near_duplicate_offers")
+def test_near_duplicates_among_the_stored_offers(result, data_dir):
+    check_partners(result, read_rows(data_dir, "stored_offers"))
 
 
 @pytest.mark.parametrize("threshold, large", [(0.8, False), (0.8, True), (0.7, False)])
@@ -91,10 +98,11 @@ def test_forms_branches_and_typos_are_one_employer(spark):
     assert (len(renamed), renamed.count("Brightmoor Systems")) == (offers.count(), 47)
 
 
-def test_aliases_of_the_input_tables(spark, data_dir):
+@for_query("company_aliases")
+def test_aliases_of_the_input_tables(result, data_dir):
     # In these tables the first word of a name tells the employer.
     names = {row["company"] for table in ("stored_offers", "offer_feed") for row in read_rows(data_dir, table)} - {None}
-    employers = dict(tuples(QUERIES["company_aliases"](spark, data_dir), "company", "employer"))
+    employers = dict(tuples(result, "company", "employer"))
     brands = {name: re.search(r"\w+", name.lower())[0] for name in names}
     assert set(employers) == names
     assert all(brands[name] == brands[employer] for name, employer in employers.items())

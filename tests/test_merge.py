@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from offerlake.operators.merge import drop_older_duplicates, newest_versions
 from offerlake.plans import upkeep
 from offerlake.plans.warehouse import Warehouse
-from offerlake.queries.upkeep import SECOND_LOAD_FROM, assign_offer_ids
+from offerlake.queries.upkeep import SECOND_LOAD_FROM
 from offerlake.schema import OFFER_COLUMNS, OFFER_KEY
 from tests import brute_force
-from tests.support import assert_same_rows, column, feed_rows, frame, read_rows, stored_rows, tuples
+from tests.support import assert_same_rows, column, feed_rows, for_query, frame, read_rows, stored_rows, tuples
 
 JAN_1, JAN_2, MARCH = {"date_add": "2023-01-01"}, {"date_add": "2023-01-02"}, {"date_add": "2023-03-01"}
 UNDATED, NOWHERE = {"date_add": "recently"}, {"location": None}
@@ -117,11 +117,12 @@ def test_storing_by_month_twice_keeps_each_row_once(spark, warehouse):
     assert len({file.split("/")[-2] for file in offers.inputFiles()}) == 2
 
 
-def test_ids_survive_a_second_load(spark, data_dir):
+@for_query("assign_offer_ids")
+def test_ids_survive_a_second_load(result, data_dir):
     rows = [brute_force.typed_offer(row) for row in read_rows(data_dir, "offer_feed") if brute_force.is_storable(row)]
     early = [row | {"kept_id": row["seen_at"] < datetime.fromisoformat(SECOND_LOAD_FROM)} for row in rows]
     merged = brute_force.merge_one_by_one(sorted(early, key=lambda row: (not row["kept_id"], row["arrival_id"])))
-    result = assign_offer_ids(spark, data_dir).collect()
-    assert sorted(row[:2] for row in result) == sorted((row["arrival_id"], row["kept_id"]) for row in merged)
-    assert len({row.final_id for row in result} - {None}) == len(result)
-    assert all(row.first_id == (row.final_id if row.in_first_run else None) for row in result)
+    answers = result.collect()
+    assert sorted(row[:2] for row in answers) == sorted((row["arrival_id"], row["kept_id"]) for row in merged)
+    assert len({row.final_id for row in answers} - {None}) == len(answers)
+    assert all(row.first_id == (row.final_id if row.in_first_run else None) for row in answers)

@@ -12,10 +12,9 @@ from pyspark.ml import PipelineModel
 from offerlake.models import forecast, positions, salary
 from offerlake.models.profiles import cluster_profiles
 from offerlake.plans import modelling
-from offerlake.queries import models
 from offerlake.queries.models import CUTOFF
 from tests import brute_force
-from tests.support import column, frame, pay, read_rows, skills, stored_rows, tuples
+from tests.support import column, for_query, frame, pay, read_rows, skills, stored_rows, tuples
 
 LATER = {"date_add": "2023-08-01"}
 ODD = {"title": "", "location": None, "date_add": None, "salary": "{", "tech_stack": None, "experience": "unseen"}
@@ -49,14 +48,15 @@ def b2b_pay(row: dict) -> float | None:
 
 
 class TestSalary:
-    def test_it_beats_the_median(self, spark, data_dir, stored):
+    @for_query("predict_salary")
+    def test_it_beats_the_median(self, result, stored):
         training = {row["offer_id"]: b2b_pay(row) for row in stored if row["is_earlier"] and b2b_pay(row)}
-        result = tuples(models.predict_salary(spark, data_dir))
-        assert [row[:2] for row in result] == sorted(
+        answers = tuples(result)
+        assert [row[:2] for row in answers] == sorted(
             (r["offer_id"], b2b_pay(r)) for r in stored if r["offer_id"] not in training
         )
-        assert all(0 < predicted < math.inf for _, _, predicted in result)
-        known, baseline = [row[1:] for row in result if row[1]], median(training.values())
+        assert all(0 < predicted < math.inf for _, _, predicted in answers)
+        known, baseline = [row[1:] for row in answers if row[1]], median(training.values())
         assert median(abs(a - p) for a, p in known) < 0.6 * median(abs(a - baseline) for a, _ in known)
 
     def test_one_example_is_enough_and_the_answer_ignores_the_own_salary(self, warehouse, offers):
@@ -74,14 +74,15 @@ class TestSalary:
 
 
 class TestCategory:
-    def test_it_beats_the_commonest_category(self, spark, data_dir, stored):
+    @for_query("classify_category")
+    def test_it_beats_the_commonest_category(self, result, stored):
         training = {row["offer_id"]: row["category"] for row in stored if row["is_earlier"] and row["category"]}
-        result = tuples(models.classify_category(spark, data_dir))
-        assert [row[:2] for row in result] == sorted(
+        answers = tuples(result)
+        assert [row[:2] for row in answers] == sorted(
             (r["offer_id"], r["category"]) for r in stored if r["offer_id"] not in training
         )
-        assert {row[2] for row in result} <= set(training.values())
-        known, [(commonest, _)] = [row[1:] for row in result if row[1]], Counter(training.values()).most_common(1)
+        assert {row[2] for row in answers} <= set(training.values())
+        known, [(commonest, _)] = [row[1:] for row in answers if row[1]], Counter(training.values()).most_common(1)
         assert mean(own != predicted for own, predicted in known) < 0.25 * mean(own != commonest for own, _ in known)
 
     @pytest.mark.parametrize("training, expected", [([], None), ([{}], "data"), ([{"title": "", **skills()}], "data")])
@@ -91,7 +92,8 @@ class TestCategory:
 
 
 class TestForecast:
-    def test_it_beats_repeating_the_last_month(self, spark, data_dir, stored):
+    @for_query("forecast_technology_demand")
+    def test_it_beats_repeating_the_last_month(self, result, stored):
         months = defaultdict(list)
         for row in stored:
             months[row["date_add"] and f"{row['date_add']:%Y-%m}"].append(row["names"])
@@ -99,12 +101,12 @@ class TestForecast:
         def share(name: str, month: str) -> float:
             return mean(name in names for names in months[month])
 
-        result = tuples(models.forecast_technology_demand(spark, data_dir))
+        answers = tuples(result)
         leaders = sorted(by_demand([row for row in stored if row["is_earlier"]])[:50])
-        assert [row[:2] for row in result] == [(name, f"2023-0{month}") for name in leaders for month in (7, 8, 9)]
-        assert [row[2] for row in result] == pytest.approx([share(*row[:2]) for row in result])
-        naive = mean(abs(actual - share(name, "2023-06")) for name, _, actual, _ in result)
-        assert mean(abs(actual - predicted) for _, _, actual, predicted in result) < 0.9 * naive
+        assert [row[:2] for row in answers] == [(name, f"2023-0{month}") for name in leaders for month in (7, 8, 9)]
+        assert [row[2] for row in answers] == pytest.approx([share(*row[:2]) for row in answers])
+        naive = mean(abs(actual - share(name, "2023-06")) for name, _, actual, _ in answers)
+        assert mean(abs(actual - predicted) for _, _, actual, predicted in answers) < 0.9 * naive
 
     def test_a_clear_trend_goes_on_up_to_a_share_of_one(self, offers):
         history = [
@@ -122,10 +124,11 @@ class TestForecast:
 
 
 class TestProfiles:
-    def test_clusters_are_tight_and_distances_exact(self, spark, data_dir, stored):
+    @for_query("cluster_offer_profiles")
+    def test_clusters_are_tight_and_distances_exact(self, result, stored):
         vocabulary = by_demand(stored)[:100]
         vectors = {row["offer_id"]: [name in row["names"] for name in vocabulary] for row in stored}
-        ids, known, clusters, distances = map(np.array, zip(*tuples(models.cluster_offer_profiles(spark, data_dir))))
+        ids, known, clusters, distances = map(np.array, zip(*tuples(result)))
         assert list(ids) == sorted(offer for offer, vector in vectors.items() if any(vector))
         points = np.array([vectors[offer] for offer in ids], dtype=float)
         means = {cluster: points[clusters == cluster].mean(0) for cluster in set(clusters)}
@@ -141,16 +144,17 @@ class TestProfiles:
 
 
 class TestSuggestions:
-    def test_they_beat_the_most_requested_technologies(self, spark, data_dir, stored):
+    @for_query("suggest_skills")
+    def test_they_beat_the_most_requested_technologies(self, result, stored):
         popular = by_demand([row for row in stored if row["is_earlier"]])
         lists = {row["offer_id"]: row["names"] for row in stored if not row["is_earlier"] and len(row["names"]) >= 3}
-        result = tuples(models.suggest_skills(spark, data_dir))
-        assert [row[:2] for row in result] == sorted((offer, names[0]) for offer, names in lists.items())
+        answers = tuples(result)
+        assert [row[:2] for row in answers] == sorted((offer, names[0]) for offer, names in lists.items())
         assert all(
-            len(set(found) & set(popular) - set(lists[offer][1:])) == len(found) == 5 for offer, _, found in result
+            len(set(found) & set(popular) - set(lists[offer][1:])) == len(found) == 5 for offer, _, found in answers
         )
         baseline = mean(names[0] in [name for name in popular if name not in names[1:]][:5] for names in lists.values())
-        assert mean(hidden in found for _, hidden, found in result) > 1.8 * baseline
+        assert mean(hidden in found for _, hidden, found in answers) > 1.8 * baseline
 
     def test_rules_come_first_and_popular_technologies_fill_up(self, warehouse, offers):
         table = offers(
@@ -180,11 +184,12 @@ class TestPositions:
         )
         assert dict(tuples(filled, "title", "position")) == self.ROLES
 
-    def test_stated_positions_stay_and_few_roles_cover_the_rest(self, spark, data_dir, stored):
-        result = models.infer_positions(spark, data_dir).collect()
+    @for_query("infer_positions")
+    def test_stated_positions_stay_and_few_roles_cover_the_rest(self, result, stored):
+        answers = result.collect()
         stated = {row["offer_id"]: row["position"] for row in stored}
-        assert len(result) == len(stated)
-        assert all(row.position == (stated[row.offer_id] or row.role) for row in result)
-        roles = Counter(row.role for row in result)
+        assert len(answers) == len(stated)
+        assert all(row.position == (stated[row.offer_id] or row.role) for row in answers)
+        roles = Counter(row.role for row in answers)
         assert {"developer", "engineer", "analyst", "manager", "tester"} <= set(roles) and len(roles) <= 17
-        assert roles["other"] < 0.03 * len(result)
+        assert roles["other"] < 0.03 * len(answers)

@@ -7,14 +7,14 @@ import pytest
 from offerlake.queries.catalog import QUERIES
 from offerlake.queries.expected import expected_sql
 from offerlake.schema import OFFER_COLUMNS, REQUIRED_COLUMNS
-from tests.support import assert_same_rows, feed_rows, run_duckdb, stored_rows, write_tables
+from tests.support import assert_same_rows, feed_rows, for_query, run_duckdb, run_queries_for, stored_rows, write_tables
 
 EXPECTED = expected_sql()
 
 
 @pytest.fixture(scope="module")
-def empty_tables(spark, tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("empty"))
+def empty_results(request, spark, tmp_path_factory) -> dict:
+    return run_queries_for(request, spark, write_tables(tmp_path_factory.mktemp("empty")))
 
 
 @pytest.fixture(scope="module")
@@ -36,14 +36,18 @@ def hollow_tables(spark, tmp_path_factory) -> str:
     )
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_no_rows(run_query, empty_tables, name):
-    _, rows = run_query(empty_tables)
-    assert rows == []
+@pytest.fixture(scope="module")
+def hollow_results(request, spark, hollow_tables) -> dict:
+    return run_queries_for(request, spark, hollow_tables)
+
+
+@for_query(*QUERIES)
+def test_empty_tables_give_no_rows(empty_results, name):
+    assert empty_results[name].result().collect() == []
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_hollow_rows(run_query, hollow_tables, name):
-    _, rows = run_query(hollow_tables)
+@for_query(*QUERIES)
+def test_hollow_rows(hollow_results, hollow_tables, name):
+    result = hollow_results[name].result()
     if name in EXPECTED:
-        assert_same_rows(rows, run_duckdb(hollow_tables, EXPECTED[name]))
+        assert_same_rows(result, run_duckdb(hollow_tables, EXPECTED[name]))

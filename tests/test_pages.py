@@ -7,12 +7,11 @@ import pytest
 
 from offerlake.functions.markup import PageScanner
 from offerlake.operators import pages
-from offerlake.queries.catalog import QUERIES
 from offerlake.schema import OFFER_KEY, PORTAL_COLUMNS
 from offerlake.sources.selectors import SiteSelectors
 from tests import brute_force, made_up
 from tests.made_up import SELECTORS, SITE, page
-from tests.support import assert_same_rows, frame, read_rows
+from tests.support import assert_same_rows, for_query, frame, read_rows
 
 
 def extract(spark, *htmls: str | None, site: str = SITE) -> list:
@@ -127,14 +126,13 @@ def saved(data_dir, sites) -> list[dict]:
     return brute_force.saved_page_offers(read_rows(data_dir, "saved_pages"), sites)
 
 
-@pytest.mark.parametrize(
-    "name", ["extract_offers", "extract_text_fields", "extract_details", "resolve_original_url", "page_slug"]
-)
-def test_one_row_per_saved_page(spark, data_dir, saved, name):
-    assert_same_rows(QUERIES[name](spark, data_dir), saved)
+@for_query("extract_offers", "extract_text_fields", "extract_details", "resolve_original_url", "page_slug")
+def test_one_row_per_saved_page(result, saved, name):
+    assert_same_rows(result, saved)
 
 
-def test_salaries_of_the_saved_pages(spark, data_dir, saved):
+@for_query("extract_salaries")
+def test_salaries_of_the_saved_pages(result, saved):
     expected = [
         dict(
             zip(("contract", "pay_from", "pay_to", "currency"), entry),
@@ -144,19 +142,21 @@ def test_salaries_of_the_saved_pages(spark, data_dir, saved):
         for p in saved
         for entry in p["salary"] or [[None] * 4]
     ]
-    assert_same_rows(QUERIES["extract_salaries"](spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_skills_of_the_saved_pages(spark, data_dir, saved):
+@for_query("extract_tech_levels")
+def test_skills_of_the_saved_pages(result, saved):
     expected = [
         {"file_name": p["file_name"], "status": p["skills_status"], "technology": name, "skill_level": level}
         for p in saved
         for name, level in p["tech_stack"] or [(None, None)]
     ]
-    assert_same_rows(QUERIES["extract_tech_levels"](spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_reconciling_pages_with_the_store(spark, data_dir, saved):
+@for_query("reconcile_pages_with_store")
+def test_reconciling_pages_with_the_store(result, data_dir, saved):
     stored = sorted(map(brute_force.typed_offer, read_rows(data_dir, "stored_offers")), key=lambda row: row["offer_id"])
     newest = {tuple(row[name] for name in OFFER_KEY): row for row in brute_force.merge_one_by_one(stored)}
 
@@ -173,22 +173,23 @@ def test_reconciling_pages_with_the_store(spark, data_dir, saved):
         }
 
     expected = [offer | compare(offer) for offer in brute_force.storable(saved)]
-    assert_same_rows(QUERIES["reconcile_pages_with_store"](spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_selector_health(spark, data_dir, sites):
+@for_query("selector_health")
+def test_selector_health(result, data_dir, sites):
     hits = defaultdict(list)
     for fetch in brute_force.good_fetches(read_rows(data_dir, "page_fetches")):
         if site := brute_force.site_of(fetch["url"], sites):
             matched = brute_force.fetched_offer(fetch, sites)["matched_fields"]
             for field in sites[site]:
                 hits[site, f"{fetch['fetched_at']:%Y-%m}", field].append(field in matched)
-    result = QUERIES["selector_health"](spark, data_dir)
     expected = [(*key, len(found), sum(found), sum(found) / len(found)) for key, found in hits.items()]
     assert_same_rows(result, [dict(zip(result.columns, row)) for row in expected])
 
 
-def test_archiving_the_crawled_pages(spark, data_dir):
+@for_query("archive_pages")
+def test_archiving_the_crawled_pages(result, data_dir):
     fetches = [
         f | brute_force.read_page(f["html"], {}) for f in brute_force.good_fetches(read_rows(data_dir, "page_fetches"))
     ]
@@ -197,4 +198,4 @@ def test_archiving_the_crawled_pages(spark, data_dir):
     }, Counter(f["slug"] for f in fetches)
     firsts = {fetch["slug"]: fetch for fetch in reversed(fetches) if fetch["slug"] + ".html" not in taken}
     expected = [fetch | {"skipped": copies[slug] - 1} for slug, fetch in firsts.items()]
-    assert_same_rows(QUERIES["archive_pages"](spark, data_dir), expected)
+    assert_same_rows(result, expected)

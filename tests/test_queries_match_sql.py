@@ -3,7 +3,7 @@
 import pytest
 
 from offerlake.queries.expected import expected_sql
-from tests.support import assert_same_rows, run_duckdb
+from tests.support import assert_same_rows, dicts, for_query, large_input_paths, run_duckdb, run_queries_for
 
 EXPECTED = expected_sql()
 
@@ -28,17 +28,22 @@ SPLIT_WHEN_LARGE = [
 ]
 
 
-@pytest.mark.parametrize("name", EXPECTED)
-def test_query_matches_its_sql(run_query, data_dir, name):
-    (columns, rows), expected = run_query(data_dir), run_duckdb(data_dir, EXPECTED[name])
-    assert columns == list(expected[0])
+@pytest.fixture(scope="module")
+def split_results(request, spark, data_dir) -> dict:
+    with large_input_paths(spark):
+        return run_queries_for(request, spark, data_dir)
+
+
+@for_query(*EXPECTED)
+def test_query_matches_its_sql(result, data_dir, name):
+    expected = run_duckdb(data_dir, EXPECTED[name])
+    assert result.columns == list(expected[0])
     if name in SORTED:
-        assert rows == expected
+        assert dicts(result) == expected
     else:
-        assert_same_rows(rows, expected)
+        assert_same_rows(result, expected)
 
 
-@pytest.mark.parametrize("name", SPLIT_WHEN_LARGE)
-def test_query_matches_its_sql_when_hot_keys_are_split(run_query, data_dir, as_if_large, name):
-    _, rows = run_query(data_dir)
-    assert_same_rows(rows, run_duckdb(data_dir, EXPECTED[name]))
+@for_query(*SPLIT_WHEN_LARGE)
+def test_query_matches_its_sql_when_hot_keys_are_split(split_results, data_dir, name):
+    assert_same_rows(split_results[name].result(), run_duckdb(data_dir, EXPECTED[name]))

@@ -13,7 +13,19 @@ from offerlake.plans import reporting
 from offerlake.queries import market
 from offerlake.session import in_parallel, materialize
 from offerlake.sources.tables import stored_offers
-from tests.support import assert_same_rows, column, dicts, feed_rows, frame, pay, read_rows, skills, stored_rows, tuples
+from tests.support import (
+    assert_same_rows,
+    column,
+    dicts,
+    feed_rows,
+    for_query,
+    frame,
+    pay,
+    read_rows,
+    skills,
+    stored_rows,
+    tuples,
+)
 
 
 @pytest.fixture
@@ -162,9 +174,10 @@ def single_reports(offers) -> list[dict]:
     return [dict(zip(("report", "label", "detail", "contract", "amount"), row)) for row in rows]
 
 
-def test_the_market_report_equals_the_single_reports(spark, data_dir):
+@for_query("market_report")
+def test_the_market_report_equals_the_single_reports(result, spark, data_dir):
     expected = single_reports(market.FLEXIBLE_WORK.apply(stored_offers(spark, data_dir)))
-    assert_same_rows(market.market_report(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
 def test_each_chart_has_its_own_folder_and_facets_are_unfiltered(warehouse, offers):
@@ -174,7 +187,8 @@ def test_each_chart_has_its_own_folder_and_facets_are_unfiltered(warehouse, offe
     assert column(report.facets.where("facet = 'experience'"), "facet_value") == ["mid", "senior"]
 
 
-def test_saved_filters_give_the_reports_of_each_filter(spark, data_dir):
+@for_query("saved_filter_reports")
+def test_saved_filters_give_the_reports_of_each_filter(result, spark, data_dir):
     offers = materialize(typed(stored_offers(spark, data_dir)))
 
     def reports_for(saved: dict) -> list[dict]:
@@ -186,7 +200,7 @@ def test_saved_filters_give_the_reports_of_each_filter(spark, data_dir):
         return [tag | row for row in single_reports(selection.apply(offers))]
 
     reports = in_parallel(spark, [partial(reports_for, saved) for saved in read_rows(data_dir, "report_filters")])
-    assert_same_rows(market.saved_filter_reports(spark, data_dir), [row for rows in reports for row in rows])
+    assert_same_rows(result, [row for rows in reports for row in rows])
 
 
 def test_saved_filters_need_no_broadcast(request, spark, data_dir):

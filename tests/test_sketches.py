@@ -2,20 +2,20 @@ from collections import Counter, defaultdict
 
 from offerlake.operators import sketches
 from offerlake.operators.offers import pay_rows
-from offerlake.queries.catalog import QUERIES
 from offerlake.schema import OFFER_KEY
 from offerlake.sources.tables import stored_offers
 from tests import brute_force
-from tests.support import feed_rows, frame, read_rows, tuples
+from tests.support import feed_rows, for_query, frame, read_rows, tuples
 
 
-def test_distinct_estimates_are_close_at_every_level(spark, data_dir):
+@for_query("approx_distinct_offers")
+def test_distinct_estimates_are_close_at_every_level(result, data_dir):
     cells = defaultdict(list)
     for row in filter(brute_force.is_storable, read_rows(data_dir, "offer_feed")):
         for month in (f"{row['seen_at']:%Y-%m}", None):
             for category in (row["category"], None):
                 cells[month, category].append(tuple(row[name] for name in OFFER_KEY))
-    estimates = QUERIES["approx_distinct_offers"](spark, data_dir).collect()
+    estimates = result.collect()
     assert {row[:2]: row.sightings for row in estimates} == {cell: len(keys) for cell, keys in cells.items()}
     for row in estimates:
         keys = set(cells[row[:2]])
@@ -30,12 +30,13 @@ def test_empty_and_missing_values_are_counted(spark):
     assert tuples(sketches.roll_up_summaries(sketches.sighting_summaries(feed)))[0] == (None, None, 3, 2, 2)
 
 
-def test_pay_bands_are_within_a_percentile(spark, data_dir):
+@for_query("approx_salary_quantiles")
+def test_pay_bands_are_within_a_percentile(result, spark, data_dir):
     groups = defaultdict(list)
     for entry in pay_rows(stored_offers(spark, data_dir), "tech_stack").collect():
         for technology in brute_force.technologies(entry):
             groups[technology, entry.contract, entry.currency].append(entry.midpoint)
-    bands = QUERIES["approx_salary_quantiles"](spark, data_dir).collect()
+    bands = result.collect()
     assert {row[:3]: row.entries for row in bands} == {key: len(pay) for key, pay in groups.items() if len(pay) >= 10}
     for row in bands:
         for fraction, estimate in zip((0.1, 0.5, 0.9), row[4:]):
@@ -49,9 +50,10 @@ def assert_dominant(found: dict, counts: Counter) -> None:
     assert all(counts[title] >= 0.002 * rows and abs(counts[title] - found[title]) <= 0.001 * rows for title in found)
 
 
-def test_dominant_titles_of_the_feed(spark, data_dir):
+@for_query("approx_top_titles")
+def test_dominant_titles_of_the_feed(result, data_dir):
     titles = [row["title"].strip().lower() for row in read_rows(data_dir, "offer_feed") if row["title"] is not None]
-    assert_dominant(dict(QUERIES["approx_top_titles"](spark, data_dir).collect()), Counter(titles))
+    assert_dominant(dict(result.collect()), Counter(titles))
 
 
 def test_dominant_titles_stand_out_from_more_titles_than_the_sketch_holds(spark):

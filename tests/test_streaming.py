@@ -3,7 +3,6 @@ from datetime import date, datetime
 import pyarrow.parquet as pq
 import pytest
 
-from offerlake.queries.streams import ingest_fetches_stream
 from offerlake.sources.files import stream_dump_files
 from offerlake.sources.filesystem import Location
 from offerlake.sources.versioned import VersionedTable
@@ -12,7 +11,7 @@ from offerlake.streaming.folded import FoldedTable
 from offerlake.streaming.inputs import stream_table
 from tests import brute_force
 from tests.made_up import SELECTORS, dump, page
-from tests.support import arrow_table, assert_same_rows, column, feed_rows, read_rows, skills, tuples
+from tests.support import arrow_table, assert_same_rows, column, feed_rows, for_query, read_rows, skills, tuples
 
 ROWS = feed_rows(
     {"seen_at": datetime(2023, 1, 2), "date_add": "2023-01-02", **skills("Old", "SQL")},
@@ -153,11 +152,12 @@ def test_a_fetch_that_is_logged_again_counts_once(deliver, start):
     ]
 
 
-def test_streaming_the_whole_crawl(spark, data_dir):
+@for_query("ingest_fetches_stream")
+def test_streaming_the_whole_crawl(result, data_dir):
     sites = brute_force.selector_config(read_rows(data_dir, "site_selectors"))
     fetches = brute_force.good_fetches(read_rows(data_dir, "page_fetches"))
     offers = [brute_force.fetched_offer(fetch, sites) for fetch in fetches if brute_force.site_of(fetch["url"], sites)]
-    assert_same_rows(ingest_fetches_stream(spark, data_dir), brute_force.merge_one_by_one(brute_force.storable(offers)))
+    assert_same_rows(result, brute_force.merge_one_by_one(brute_force.storable(offers)))
 
 
 def test_segments_are_compacted_without_changing_the_result(spark, tmp_path):
