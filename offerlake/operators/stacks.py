@@ -6,7 +6,7 @@ same list are merged into one weighted row first.
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerlake.functions.text import digest
@@ -56,7 +56,8 @@ def technology_pairs(offers: DataFrame, min_offers: int = 5) -> DataFrame:
     lists = skill_lists(offers)
     singles = materialize(single_counts(lists).where(F.col("offers") >= min_offers))
     pairs = pair_counts(_only(lists, singles)).where(F.col("offers") >= min_offers)
-    lift = F.col("both_offers") / F.col("offers_a") * _all_offers(lists) / F.col("offers_b")
+    all_offers = lists.agg(F.sum("offers").cast("double")).scalar()
+    lift = F.col("both_offers") * all_offers / (F.col("offers_a").cast("double") * F.col("offers_b"))
     return (
         pairs.toDF("technology_a", "technology_b", "both_offers")
         .join(singles.toDF("technology_a", "offers_a"), "technology_a")
@@ -93,10 +94,6 @@ def frequent_stacks(offers: DataFrame, min_offers: int = 5, one_in: int = 500) -
     )
 
 
-def _all_offers(lists: DataFrame) -> Column:
-    return lists.agg(F.sum("offers")).scalar()
-
-
 def _only(lists: DataFrame, wanted: DataFrame) -> DataFrame:
     """The lists without the technologies that are too rare to be part of a frequent combination."""
     list_id = digest("technologies").alias("list_id")
