@@ -10,15 +10,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerlake.functions.arrays import first_where
+from offerlake.functions.arrays import first_where, let
 from offerlake.functions.text import SPACE, plain_words
 
 OTHER_ROLE = "other"
 
+# A job with one of these words has this role, whatever its noun.
+LEAD_WORDS = ("lead", "leader", "lider")
+LEAD_ROLE = "team lead"
+
 # Words that give a job's grade and say nothing about its role.
 GRADE_WORDS = ("i", "ii", "iii", "intern", "jr", "junior", "mid", "principal", "regular", "senior", "sr", "trainee")
 
-# Abbreviations, synonyms and Polish nouns for jobs, each with the English noun that stands for it.
+# Abbreviations, synonyms and Polish nouns for jobs, each with the English name that stands for it.
 ROLE_SYNONYMS = {
     "admin": "administrator",
     "analityk": "analyst",
@@ -27,6 +31,8 @@ ROLE_SYNONYMS = {
     "inzynier": "engineer",
     "kierownik": "manager",
     "konsultant": "consultant",
+    "master": "scrum master",
+    "owner": "product owner",
     "programista": "developer",
     "programmer": "developer",
     "projektant": "designer",
@@ -37,20 +43,26 @@ ROLE_SYNONYMS = {
 _ADDITIONS = rf"(?s)(?<=[^{SPACE}]){SPACE}*+(?:[(\[<\",|]|(?<={SPACE})[-–—]{SPACE}).*"
 
 
-def learn_roles(offers: DataFrame, max_roles: int = 16, min_share: float = 0.01) -> list[str]:
+def learn_roles(offers: DataFrame, max_roles: int = 15, min_share: float = 0.01) -> list[str]:
     """The title nouns that at least `min_share` as many employers use as the leading one, most used first."""
-    nouns = offers.select("company", "title").distinct().select(
-        "company", F.try_element_at(_job_words(F.col("title")), F.lit(-1)).alias("noun")
-    )
-    usage = nouns.dropna().groupBy("noun").agg(F.count_distinct("company").alias("employers"))
+    titles = offers.select("company", "title").distinct()
+    nouns = titles.select("company", F.explode(F.slice(_job_words(F.col("title")), -1, 1)).alias("noun"))
+    usage = nouns.groupBy("noun").agg(F.count_distinct("company").alias("employers"))
     leaders = usage.orderBy(F.desc("employers"), "noun").limit(max_roles).collect()
     return [row.noun for row in leaders if row.employers >= min_share * leaders[0].employers]
 
 
 def role_of(title: Column, roles: Sequence[str]) -> Column:
-    """The last role named in the job itself, else the first in the rest of the title, else `OTHER_ROLE`."""
-    candidates = F.concat(F.reverse(_job_words(title)), _role_words(title))
-    return F.coalesce(first_where(candidates, lambda word: word.isin(list(roles))), F.lit(OTHER_ROLE))
+    """`LEAD_ROLE`, else the last role named in the job itself, else the first in the title, else `OTHER_ROLE`."""
+
+    def first_role(candidates: Column) -> Column:
+        return first_where(candidates, lambda word: word.isin(list(roles)))
+
+    def role_in_job(job: Column) -> Column:
+        leads = F.arrays_overlap(job, F.lit(list(LEAD_WORDS)))
+        return F.when(leads, LEAD_ROLE).otherwise(first_role(F.reverse(job)))
+
+    return F.coalesce(let(_job_words(title), role_in_job), first_role(_role_words(title)), F.lit(OTHER_ROLE))
 
 
 def infer_positions(offers: DataFrame, roles: Sequence[str] | None = None) -> DataFrame:

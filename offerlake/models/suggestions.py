@@ -50,8 +50,9 @@ def suggest(model: SkillRules, requests: DataFrame) -> DataFrame:
     leaders = model.demand.orderBy(F.desc("offers"), "technology").limit(longest + SUGGESTIONS)
     popular = F.lit([row.technology for row in leaders.collect()]).cast("array<string>")
 
+    # Shuffling the requests by offer first saves shuffling their far more numerous candidates.
+    sources = requests.repartition("offer_id").select("offer_id", F.explode("visible").alias("source"))
     # A visible skill is its own candidate without a confidence, which rules it out below.
-    sources = requests.select("offer_id", F.explode("visible").alias("source"))
     rules = model.rules.unionByName(
         model.demand.select(F.col("technology").alias("source"), F.col("technology").alias("target")),
         allowMissingColumns=True,

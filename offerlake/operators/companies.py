@@ -101,6 +101,29 @@ def with_employer_names(offers: DataFrame, aliases: DataFrame) -> DataFrame:
     return named.select(*offers.columns)
 
 
+def offers_by_employer(offers: DataFrame) -> DataFrame:
+    """Per employer: its `spellings`, the offers that merging by exact name leaves, and its true `total_offers`.
+
+    An offer that is listed under two spellings counts once. As in every merge, a row without a location
+    is an offer of its own.
+    """
+    vacancy = ["title", "location", "category"]
+    keyed = offers.groupBy("company", *vacancy).agg(F.count("*").alias("rows"))
+    aliases = materialize(company_aliases(offers))
+    is_unmerged = F.isnull("location")
+    counts = (
+        lookup(materialize(keyed), aliases.select("company", "employer"), ["company"])
+        .groupBy("employer", *vacancy)
+        .agg(F.sum(F.when(is_unmerged, F.col("rows")).otherwise(1)).alias("listed"))
+        .groupBy("employer")
+        .agg(
+            F.sum("listed").alias("offers_by_name"),
+            F.sum(F.when(is_unmerged, F.col("listed")).otherwise(1)).alias("total_offers"),
+        )
+    )
+    return aliases.groupBy("employer").agg(F.count("*").alias("spellings")).join(counts, "employer")
+
+
 def _typos(cores: DataFrame, min_length: int, dominance: int) -> DataFrame:
     """`(core, meant_text)`. Names that are one slip apart become equal when each loses at most one character.
 

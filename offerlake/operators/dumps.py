@@ -66,7 +66,7 @@ def parse_dumps(files: DataFrame) -> DataFrame:
     is one, its `raw` text in that case, and `file_is_sound`. A file is judged before it is unnested, so
     that takes no shuffle.
     """
-    is_sound = F.size(F.array_compact("faults")) == 0
+    is_sound = F.array_size(F.array_compact("faults")) == 0
     elements = F.arrays_zip("records", "faults", "texts")
     record, is_bad_file = F.col("element.records"), F.isnull("file_is_sound")
     return (
@@ -74,6 +74,7 @@ def parse_dumps(files: DataFrame) -> DataFrame:
         .withColumn("records", _records())
         .withColumn("faults", _faults())
         .withColumn("file_is_sound", is_sound)
+        # Raw text is carried along only where something is rejected.
         .withColumn("texts", F.coalesce(F.when(~F.col("file_is_sound"), _element_texts()), F.array()))
         .withColumn("content", F.when(is_bad_file, F.col("content")))
         .select("file_path", "content", "file_is_sound", F.posexplode_outer(elements).alias("record_no", "element"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from offerlake.functions.pay import entry_for, midpoint
 from offerlake.functions.times import month_label, month_no, since_epoch
-from offerlake.operators.merge import any_null, newest_versions, own_identity, precedence
+from offerlake.operators.merge import any_null, is_newer, newest_versions, own_identity, precedence
 from offerlake.operators.offers import accepted, computed_once, dated, is_storable, typed
 from offerlake.operators.skew import following, max_before, previous, sliced_window, sum_before
 from offerlake.schema import OFFER_KEY
@@ -85,8 +85,8 @@ def upsert_outcomes(stored: DataFrame, feed: DataFrame) -> DataFrame:
     judged = sliced_window(
         contenders, OFFER_KEY, "turn", earlier=sum_before(F.lit(1)), newest=max_before(F.col("date_add"))
     )
-    is_newer = F.coalesce(F.col("date_add") > F.col("newest"), F.isnotnull("date_add"))
-    contested = F.when(F.col("earlier") == 0, "inserted").when(is_newer, "updated").otherwise("ignored")
+    replaces = is_newer(F.col("date_add"), F.col("newest"))
+    contested = F.when(F.col("earlier") == 0, "inserted").when(replaces, "updated").otherwise("ignored")
     uncontested = F.when(is_storable(), "inserted").otherwise("rejected")
     outcomes = (
         judged.where(F.isnotnull("arrival_id"))
@@ -184,3 +184,28 @@ def merge_spells(spells: DataFrame, gap_hours: int = SPELL_GAP_HOURS) -> DataFra
         .agg(*totals)
         .drop("hash", "spell_no")
     )
+
+
+def time_on_market(feed: DataFrame, gap_hours: int = SPELL_GAP_HOURS) -> DataFrame:
+    """Per category and number of whole `days`, the share of listing spells that last longer than that.
+
+    This is the Kaplan-Meier estimate. A spell that was seen within `gap_hours` of the feed's end may still
+    go on, so it counts as `at_risk` for as long as it has lasted, but not as `ended`. Leaving such spells
+    out, or taking them as over, would make offers look shorter-lived than they are.
+    """
+    sightings = keyed_sightings(feed)
+    feed_end = sightings.agg(F.max("seen_at")).scalar()
+    is_over = F.col("last_seen") + F.make_dt_interval(hours=F.lit(gap_hours)) < feed_end
+    lengths = (
+        merge_spells(as_spells(sightings), gap_hours)
+        .withColumns({"days": F.extract(F.lit("day"), F.col("last_seen") - F.col("first_seen")), "is_over": is_over})
+        .groupBy("category", "days")
+        .agg(F.count("*").alias("spells"), F.count_if("is_over").alias("ended"))
+    )
+    category = Window.partitionBy("category")
+    surviving = F.product(1 - F.col("ended") / F.col("at_risk")).over(category.orderBy("days"))
+    return (
+        lengths.withColumn("at_risk", F.sum("spells").over(category.orderBy(F.desc("days"))))
+        .where(F.col("ended") > 0)
+        .select("category", "days", "at_risk", "ended", surviving.alias("still_listed"))
+    )

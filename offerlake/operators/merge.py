@@ -1,6 +1,6 @@
 """Reducing versions of offers to the newest ones."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import reduce
 from operator import or_
 
@@ -25,6 +25,11 @@ def own_identity(key: Sequence[str], identity: Sequence[Column | str]) -> Column
     return F.when(any_null(key), F.struct(*identity))
 
 
+def is_newer(time: Column, than: Column) -> Column:
+    """Whether a version replaces a known one: it is dated, and the known one is undated or strictly older."""
+    return F.coalesce(time > than, time.isNotNull())
+
+
 def precedence(arrival: Sequence[Column | str]) -> Column:
     """Sorts the winning version first: dated before undated, later before earlier, then by arrival."""
     age = -since_epoch(F.col("date_add"))
@@ -36,7 +41,7 @@ def newest_versions(
     arrival: Sequence[Column | str] = ("arrival_id",),
     key: Sequence[str] = OFFER_KEY,
     identity: Sequence[Column | str] | None = None,
-    keep_smallest: Sequence[str] = (),
+    keep_smallest: Collection[str] = (),
 ) -> DataFrame:
     """Keep one row per key: the one with the latest `date_add`, whole, with its nulls.
 

@@ -38,8 +38,7 @@ _PAGE_TYPE = """
 
 # How pages write the publication time (in JSON inside a script's string), a pay range and its contract.
 _PUBLISHED_AT = r'\\"publishedAt\\":\\"([^\n]*?)\\"'
-_AMOUNT = rf"(\d[\d{SPACE}]*\d)"
-_PAY_RANGE = rf"^{_AMOUNT}{SPACE}*-{SPACE}*{_AMOUNT}{SPACE}*([{ALPHANUMERIC}_]+)"
+_PAY_RANGE = rf"^(\d[\d{SPACE}]*\d){SPACE}*-{SPACE}*(\d[\d{SPACE}]*\d){SPACE}*([{ALPHANUMERIC}_]+)"
 _CONTRACT = rf"-{SPACE}*([{ALPHANUMERIC}_]+)\z"
 
 # The offer columns that come from labelled details, each with its label.

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from offerlake.functions.json_values import object_of, parse
 from offerlake.functions.text import trim
 from offerlake.functions.times import parse_time
-from offerlake.operators.merge import newest_versions
+from offerlake.operators.merge import is_newer, newest_versions
 from offerlake.operators.offers import typed
 from offerlake.operators.pages import DETAIL_LABELS
 from offerlake.operators.skew import lookup
@@ -59,7 +59,7 @@ def reconcile(page_offers: DataFrame, stored: DataFrame) -> DataFrame:
     verdict = (
         F.when(F.isnull("offer_id"), "not_stored")
         .when(page_date.eqNullSafe(store_date), "same_date")
-        .when(store_date.isNull() | (page_date > store_date), "page_newer")
+        .when(is_newer(page_date, store_date), "page_newer")
         .otherwise("store_newer")
     )
     return lookup(pages, counterparts, OFFER_KEY, "left").select(

@@ -17,7 +17,7 @@ from offerlake.sources.filesystem import Location
 ROWS_PER_SLICE = "spark.offerlake.rowsPerSlice"
 BROADCAST_BYTES = "spark.offerlake.broadcastBytes"
 _DEFAULT_ROWS_PER_SLICE = 100_000
-_DEFAULT_BROADCAST_BYTES = 16 << 20
+_DEFAULT_BROADCAST_BYTES = 10 << 20
 
 # The most rows that a sample holds. It bounds everything that is derived from a sample and broadcast.
 _MAX_SAMPLE = 20_000

@@ -19,6 +19,11 @@ def company_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     return companies.company_aliases(names)
 
 
+def offers_by_employer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored offers per employer, before and after those under its different spellings are merged."""
+    return companies.offers_by_employer(stored_offers(spark, data_dir))
+
+
 def offer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vacancy that each row of the feed belongs to, through renamings and repostings."""
     return identity_clusters(offer_feed(spark, data_dir))

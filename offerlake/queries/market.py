@@ -147,6 +147,11 @@ def open_offers_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.open_offers_by_day(offer_feed(spark, data_dir))
 
 
+def time_on_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each category's offers in the feed that stay listed for longer than each number of days."""
+    return history.time_on_market(offer_feed(spark, data_dir))
+
+
 def approx_distinct_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct offers and employers in the feed, per month and category and rolled up."""
     return reporting.distinct_offer_estimates(Warehouse.temporary(spark), offer_feed(spark, data_dir))

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType, TimestampNTZType
 
 from offerlake.functions.times import year_month
-from offerlake.operators.merge import newest_versions, own_identity
+from offerlake.operators.merge import is_newer, newest_versions, own_identity
 from offerlake.operators.offers import typed
+from offerlake.operators.skew import lookup
 from offerlake.schema import OFFER_COLUMNS, OFFER_KEY, SALARY_TYPE, TECH_STACK_TYPE
+from offerlake.session import materialize, scratch_scope
 from offerlake.sources.versioned import VersionedTable
 
 # The kinds of input, in the order in which they arrive within one load.
@@ -19,6 +21,9 @@ ORIGINS = ("stored", "feed", "dump", "file", "url")
 # Where a row came from: the kind of input, the file if any, and its id, position or line number there.
 PROVENANCE = ("origin", "origin_file", "origin_id")
 
+# What tells apart the offers that never merge because their key has a null.
+_IDENTITY = (*PROVENANCE, "link")
+
 # New ids are interleaved between write tasks, so no task has to know how many rows the others hold.
 _MAX_WRITE_TASKS = 1 << 22
 _LARGEST_ID = (1 << 63) - 1
@@ -48,11 +53,13 @@ class Merged:
 
 
 class OfferTable:
+    """A `VersionedTable` of offers that changes by merging. It is created by its first merge.
+
+    :param key: the columns that identify an offer. A row with a null in one of them never merges.
+    :param keep_json: store `salary` and `tech_stack` as the text that arrived instead of typed.
+    """
+
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = OFFER_KEY, keep_json: bool = False):
-        """
-        :param key: the columns that identify an offer. A row with a null in one of them never merges.
-        :param keep_json: store `salary` and `tech_stack` as the text that arrived instead of typed.
-        """
         self.key = tuple(key)
         self._typed_columns = ("date_add",) if keep_json else ("date_add", "salary", "tech_stack")
         self.versions = VersionedTable(spark, path, _table_schema(self._typed_columns), "year_month")
@@ -65,42 +72,58 @@ class OfferTable:
         """The table as it is, as the result of a load that had nothing to do."""
         return Merged(self.read(), last_old_id=_LARGEST_ID)
 
+    @scratch_scope()
     def merge(self, incoming: DataFrame, load_id: str | None = None) -> Merged:
         """Insert new offers, and replace known ones only with a strictly newer version.
 
         `incoming` has valid offers and their `PROVENANCE`, which settles ties and lets an offer without a
         full key be recognized, so merging the same rows again changes nothing. The first load of a table
-        may bring `offer_id`s, which are kept. Only the months that hold an incoming key are rewritten.
+        may bring `offer_id`s, which are kept. Only the months in which an offer is replaced are rewritten.
         """
         base = self.versions.commit()
         stored = self.versions.read(base)
         last_old_id = max(base.notes.get("last_old_id", 0), _largest_id(stored if base.folders else incoming))
-        versions = self._as_table_rows(incoming.drop("offer_id") if base.folders else incoming, turn=1)
-        keep = []
+        rows, keep = self._winners(incoming), []
         if base.folders:
-            months = self._months_holding(stored, versions)
-            keep = self.versions.folders_outside(base, months)
-            rewritten = stored.where(F.coalesce("year_month", F.lit("")).isin([month or "" for month in months]))
-            versions = self._as_table_rows(rewritten, turn=0).union(versions)
-
-        arrival = ["turn", F.array_position(F.lit(list(ORIGINS)), F.col("origin")), "origin_file", "origin_id"]
-        winners = newest_versions(versions, arrival, self.key, [*PROVENANCE, "link"], keep_smallest=["offer_id"])
-        rows = winners.withColumn("year_month", year_month("date_add"))
+            changes = materialize(self._changes(stored, incoming, rows))
+            replaced = changes.where(F.isnotnull("offer_id"))
+            months = [row.old_month for row in replaced.select("old_month").distinct().collect()]
+            touched, keep = self.versions.split(base, months)
+            survivors = lookup(touched, replaced.select("offer_id"), ["offer_id"], "left_anti")
+            rows = survivors.unionByName(changes.drop("old_month"))
+
         numbered = {"offer_id": F.coalesce("offer_id", _unused_id(last_old_id))}
         offers = self.versions.write(rows, base, keep, load_id, in_writer=numbered, last_old_id=last_old_id)
         return Merged(offers, last_old_id)
 
-    def _as_table_rows(self, rows: DataFrame, turn: int) -> DataFrame:
-        present = set(rows.columns)
-        fields = [field for field in self.versions.schema if field.name != "year_month"]
-        columns = [f.name if f.name in present else F.lit(None).cast(f.dataType).alias(f.name) for f in fields]
-        return typed(rows, *self._typed_columns).select(*columns, F.lit(turn).alias("turn"))
-
-    def _months_holding(self, stored: DataFrame, incoming: DataFrame) -> list[str | None]:
-        # Only hashes are shuffled. A collision costs no more than the needless rewriting of a month.
-        offer = F.xxhash64(*self.key, own_identity(self.key, [*PROVENANCE, "link"])).alias("offer")
-        touched = stored.select(offer, "year_month").join(incoming.select(offer).distinct(), "offer", "left_semi")
-        return [row.year_month for row in touched.select("year_month").distinct().collect()]
+    def compact(self) -> None:
+        """Rewrite the table in well-sized files; every load adds some to the months of its new offers."""
+        base = self.versions.commit()
+        self.versions.write(self.versions.read(base), base, keep=[])
+
+    def _winners(self, incoming: DataFrame) -> DataFrame:
+        """The newest incoming version of each offer, in the table's columns. Only these have their JSON parsed."""
+        schema, present = self.versions.schema, set(incoming.columns)
+        absent = {field.name: F.lit(None).cast(field.dataType) for field in schema if field.name not in present}
+        versions = incoming.select([name for name in schema.names if name in present])
+        arrival = [F.array_position(F.lit(list(ORIGINS)), F.col("origin")), "origin_file", "origin_id"]
+        winners = newest_versions(versions, arrival, self.key, _IDENTITY, keep_smallest=present & {"offer_id"})
+        return typed(winners, *self._typed_columns).withColumns(absent | {"year_month": year_month("date_add")})
+
+    def _changes(self, stored: DataFrame, incoming: DataFrame, winners: DataFrame) -> DataFrame:
+        """The winners that are new, and those that replace a stored offer, with its id and its `old_month`."""
+        offer = F.struct(*self.key, own_identity(self.key, _IDENTITY))
+        # A load that is small beside the table picks out its rivals by hash, without shuffling the table.
+        wanted = incoming.select(F.xxhash64(offer).alias("hash")).distinct()
+        known = stored.select(offer, "offer_id", "date_add", "year_month", F.xxhash64(offer))
+        rivals = lookup(known.toDF("offer", "offer_id", "old_date", "old_month", "hash"), wanted, ["hash"], "left_semi")
+        return (
+            winners.drop("offer_id")
+            .withColumn("offer", offer)
+            .join(rivals, "offer", "left")
+            .where(F.isnull("offer_id") | is_newer(F.col("date_add"), F.col("old_date")))
+            .select(*self.versions.schema.names, "old_month")
+        )
 
 
 def _table_schema(typed_columns: Sequence[str]) -> StructType:

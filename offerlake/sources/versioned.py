@@ -90,10 +90,12 @@ class VersionedTable:
         written = self.commit(base.version + 1)
         return self.read(Commit(schema=written.schema, folders=written.folders[len(base.folders) :]))
 
-    def folders_outside(self, commit: Commit, partitions: Collection[str | None]) -> list[str]:
-        """The commit's folders that hold none of the partition values."""
-        names = {f"{self.partition_by}={value or _NULL_PARTITION}" for value in partitions}
-        return [folder for folder in commit.folders if folder.rpartition("/")[2] not in names]
+    def split(self, commit: Commit, partitions: Collection[str | None]) -> tuple[DataFrame, list[str]]:
+        """To rewrite some partitions: their rows, and the folders of all the others."""
+        endings = tuple(f"/{self.partition_by}={value or _NULL_PARTITION}" for value in partitions)
+        inside = [folder for folder in commit.folders if folder.endswith(endings)]
+        outside = [folder for folder in commit.folders if not folder.endswith(endings)]
+        return self.read(Commit(schema=commit.schema, folders=inside)), outside
 
     def write(
         self,

@@ -98,12 +98,32 @@ def test_forms_branches_and_typos_are_one_employer(spark):
     assert (len(renamed), renamed.count("Brightmoor Systems")) == (offers.count(), 47)
 
 
+def brand(company: str) -> str:
+    """In the input tables, the first word of a name tells the employer."""
+    return re.search(r"\w+", company.lower())[0]
+
+
 @for_query("company_aliases")
 def test_aliases_of_the_input_tables(result, data_dir):
-    # In these tables the first word of a name tells the employer.
     names = {row["company"] for table in ("stored_offers", "offer_feed") for row in read_rows(data_dir, table)} - {None}
     employers = dict(tuples(result, "company", "employer"))
-    brands = {name: re.search(r"\w+", name.lower())[0] for name in names}
+    brands = {name: brand(name) for name in names}
     assert set(employers) == names
     assert all(brands[name] == brands[employer] for name, employer in employers.items())
     assert len(set(employers.values())) == len(set(brands.values()))
+
+
+@for_query("offers_by_employer")
+def test_offers_under_several_spellings_count_once(result, data_dir):
+    by_brand = defaultdict(set)
+    for row in read_rows(data_dir, "stored_offers"):
+        place = row["offer_id"] if row["location"] is None else row["location"]
+        by_brand[brand(row["company"])].add((row["company"], row["title"], place, row["category"]))
+    expected = {
+        name: (
+            len({key[0] for key in keys}),
+            len(keys),
+            len({key[1:] for key in keys}),
+        ) for name, keys in by_brand.items()
+    }
+    assert {brand(row.employer): row[1:] for row in result.collect()} == expected

@@ -75,15 +75,19 @@ def test_stored_offers_keep_their_smallest_id_and_retired_ids_stay_unused(spark,
     assert new[0] > 9 and new[1] is None
 
 
-def test_a_merge_rewrites_only_the_months_of_its_keys(spark, warehouse):
+def test_a_merge_rewrites_only_the_months_of_replaced_offers(spark, warehouse):
     first = feed_rows(JAN_1, MARCH | {"title": "Other"}, UNDATED | {"title": "Undated"})
     upkeep.upsert_offers(warehouse, frame(spark, "offer_feed", first))
     before = set(warehouse.offers.versions.commit().folders)
-    second = feed_rows({"date_add": "2023-02-01"}, MARCH | {"title": "Undated"})
+    second = feed_rows({"date_add": "2023-02-01"}, MARCH | {"title": "Undated"}, MARCH | {"title": "Other"})
     offers = upkeep.upsert_offers(warehouse, frame(spark, "offer_feed", second)).offers
     assert [folder[-7:] for folder in before & set(warehouse.offers.versions.commit().folders)] == ["2023-03"]
     assert column(offers, "year_month") == ["2023-02", "2023-03", "2023-03"]
 
+    warehouse.offers.compact()
+    assert tuples(warehouse.offers.read()) == tuples(offers)
+    assert (len(offers.inputFiles()), len(warehouse.offers.read().inputFiles())) == (3, 2)
+
 
 def test_repeating_an_upsert_changes_nothing(spark, warehouse):
     feed = frame(spark, "offer_feed", feed_rows({}, NOWHERE, NOWHERE, {"source": None, "title": None}))

@@ -174,6 +174,7 @@ class TestPositions:
         "Engineer, Developer Tools": "engineer",
         "Developer Relations Manager": "manager",
         "Front-end - Engineer": "engineer",
+        "Lead Go Developer": "team lead",
         "Barista": "other",
         "": "other",
     }
