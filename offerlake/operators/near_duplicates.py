@@ -1,14 +1,15 @@
 """Finding offers that another company lists in nearly the same words.
 
 An offer's *wording* is the set of its title words and technologies, and two offers are as similar as the
-Jaccard index of their wordings. Each offer needs only one partner, and none that has one is missed:
+Jaccard index of their wordings. An offer is *settled* once it has one partner, so copies are never compared
+pair by pair, however many there are. Yet no offer that has a partner is missed:
 
 1. Offers with the same wording become one row. If they come from two companies, they are settled.
 2. Two short wordings are similar exactly if they become equal when each drops a few features. So each is
-   filed under its slightly reduced forms, and takes a representative of another company from the same
-   file. No file is ever compared pair by pair, however many near copies it holds.
-3. A long wording can drop too many combinations to list them. Those still without a partner are searched
-   for by prefix filtering: similar sets must share two of their rarest features.
+   filed under its slightly reduced forms, and takes a representative of another company from the same file.
+3. A long wording can drop too many combinations to list them. But similar sets must share two of their
+   rarest features, so these are filed under such pairs, and again try each file's representatives.
+4. Only those that are still unsettled look through the rest of their files.
 """
 
 from fractions import Fraction
@@ -20,11 +21,14 @@ from pyspark.sql import functions as F
 from offerlake.functions.text import digest, prefixed, words
 from offerlake.operators.offers import computed_once, technology_names, typed
 from offerlake.operators.skew import lookup
-from offerlake.session import materialize
+from offerlake.session import in_parallel, materialize
 
 # A wording is short if it can't drop more features than this and stay similar.
 _MAX_DROPPED = 2
 
+# What is known of a wording wherever it is filed.
+_MEMBER = ("id", "owner", "size", "is_settled")
+
 
 def near_duplicates(offers: DataFrame, min_similarity: float = 0.8, min_skills: int = 3) -> DataFrame:
     """`(offer_id, partner_id, similarity)` for each offer with enough skills and a partner in another company."""
@@ -39,14 +43,10 @@ def near_duplicates(offers: DataFrame, min_similarity: float = 0.8, min_skills:
         .select("offer_id", F.xxhash64("company").alias("owner"), features.alias("features"))
         .withColumn("wording", digest("features"))
     )
-    wordings = materialize(_wordings(covered))
-
-    equal = wordings.where("is_settled").select("id", "wording", "witnesses", F.lit(1.0).alias("similarity"))
-    close = materialize(_best_partners(_by_reduced_forms(wordings, threshold), wordings, threshold))
-    remaining = _best_partners(_by_rare_pairs(wordings, close, threshold), wordings, threshold)
+    matches = _Search(materialize(_wordings(covered)), threshold).matches()
     first, last = F.col("witnesses")[0], F.col("witnesses")[1]
     partner = F.when(first["owner"] != F.col("owner"), first).otherwise(last)
-    matched = lookup(covered.drop("features"), equal.union(close).union(remaining), ["wording"])
+    matched = lookup(covered.drop("features"), matches, ["wording"])
     return matched.select("offer_id", partner["offer_id"].alias("partner_id"), "similarity")
 
 
@@ -68,95 +68,119 @@ def _wordings(covered: DataFrame) -> DataFrame:
     )
 
 
-def _by_reduced_forms(wordings: DataFrame, threshold: Fraction) -> DataFrame:
-    hashes, zero = F.col("hashes"), F.lit(0).cast("long")
-    # A set's hash is the XOR of its features' hashes, so dropping a feature is one more XOR.
-    drops = F.array(
-        F.array(zero),
-        F.when(_droppable(threshold) >= 1, hashes),
-        F.when(_droppable(threshold) == _MAX_DROPPED, _pair_hashes(hashes)),
-    )
-    member = ["id", "owner", "size", "is_settled"]
-    filed = (
-        wordings.withColumn("hashes", F.transform("features", lambda feature: F.xxhash64(feature)))
-        .withColumn("whole", F.aggregate(hashes, zero, lambda total, item: total.bitwiseXOR(item)))
-        .select(*member, "whole", F.posexplode(drops).alias("dropped", "drops"))
-        .withColumn("drop", F.explode("drops"))
-        .select(*member, "dropped", F.col("whole").bitwiseXOR(F.col("drop")).alias("file"))
-    )
-    # As with witnesses, the first and the last member by owner can stand for a whole file.
+class _Search:
+    def __init__(self, wordings: DataFrame, threshold: Fraction):
+        self.wordings = wordings
+        self.threshold = threshold
+        self.long_size = ceil((_MAX_DROPPED + 1) / (1 - threshold))
+        # How many of its features a wording can lack in a similar one.
+        self.droppable = F.floor(F.col("size") * (1 - threshold).numerator / threshold.denominator).cast("int")
+
+    def matches(self) -> DataFrame:
+        """`(id, wording, witnesses, similarity)` for each wording with a partner; the witnesses are the partner's."""
+        equal = self.wordings.where("is_settled").select("id", "wording", "witnesses", F.lit(1.0).alias("similarity"))
+        close, by_pairs = in_parallel(self.wordings.sparkSession, [self._equal_when_reduced, self._file_by_rare_pairs])
+        found = materialize(self._best(close.union(_meet_representatives(by_pairs).select(close.columns))))
+        still_filed = (
+            by_pairs.join(found.select("id", "similarity"), "id", "left")
+            .withColumn("is_settled", F.col("is_settled") | F.isnotnull("similarity"))
+            .drop("similarity")
+        )
+        return equal.union(found).union(self._best(self._rest_of_files(still_filed)))
+
+    def _equal_when_reduced(self) -> DataFrame:
+        hashes, zero = F.col("hashes"), F.lit(0).cast("long")
+        # A set's hash is the XOR of its features' hashes, so dropping a feature is one more XOR.
+        drops = F.array(
+            F.array(zero),
+            F.when(self.droppable >= 1, hashes),
+            F.when(self.droppable == _MAX_DROPPED, _pair_hashes(hashes)),
+        )
+        filed = (
+            self.wordings.withColumn("hashes", F.transform("features", lambda feature: F.xxhash64(feature)))
+            .withColumn("whole", F.aggregate(hashes, zero, lambda total, item: total.bitwiseXOR(item)))
+            .select(*_MEMBER, "whole", F.posexplode(drops).alias("dropped", "drops"))
+            .withColumn("drop", F.explode("drops"))
+            .select(*_MEMBER, "dropped", F.col("whole").bitwiseXOR(F.col("drop")).alias("file"))
+        )
+        common, combined = F.col("size") - F.col("dropped"), F.col("size") + F.col("partner_dropped")
+        return _meet_representatives(filed, "dropped").where(self._reaches(common, combined)).select("id", "partner_id")
+
+    def _file_by_rare_pairs(self) -> DataFrame:
+        """The long wordings, and the short ones that could be similar to them."""
+        involved = self.wordings.where(F.col("size") >= ceil(self.long_size * self.threshold))
+        features = involved.select(*_MEMBER, F.explode("features").alias("feature"))
+        rarity = features.groupBy("feature").agg(F.count("*").alias("uses"))
+        rarest_first = F.sort_array(F.collect_list(F.struct("uses", F.xxhash64("feature").alias("hash"))))
+        shareable = F.filter("prefix", lambda feature: feature["uses"] > 1)["hash"]
+        return materialize(
+            lookup(features, rarity, ["feature"])
+            .groupBy(*_MEMBER)
+            .agg(F.slice(rarest_first, 1, self.droppable + 2).alias("prefix"))
+            .withColumn("hashes", shareable)
+            .select(*_MEMBER, F.explode(_pair_hashes(F.col("hashes"))).alias("file"))
+        )
+
+    def _rest_of_files(self, filed: DataFrame) -> DataFrame:
+        main_owners = (
+            filed.groupBy("file", "owner")
+            .agg(F.count("*").alias("members"), F.bool_and("is_settled").alias("is_settled"))
+            .groupBy("file")
+            .agg(F.max_by("owner", "members").alias("main_owner"), _is_useful_file().alias("is_useful"))
+        )
+        filed = materialize(lookup(filed, main_owners.where("is_useful"), ["file"]))
+        # A file has four sections. Short wordings have already met each other, and those of the file's main
+        # owner can't be each other's partners, so neither kind looks into its own sections.
+        is_short, is_main = F.col("size") < self.long_size, F.col("owner") == F.col("main_owner")
+        searchers = filed.where(~F.col("is_settled"))
+        for section, is_inside in {"short": is_short, "main": is_main}.items():
+            searchers = searchers.withColumn(section, F.explode(F.array_distinct(F.array(F.lit(False), ~is_inside))))
+        partner = [F.col(name).alias(f"partner_{name}") for name in _MEMBER]
+        others = filed.select("file", is_short.alias("short"), is_main.alias("main"), *partner)
+        sizes_fit = self._reaches(F.least("size", "partner_size"), F.greatest("size", "partner_size"))
+        return (
+            searchers.join(others, ["file", "short", "main"])
+            .where((F.col("owner") != F.col("partner_owner")) & sizes_fit)
+            .select("id", "partner_id")
+        )
+
+    def _best(self, candidates: DataFrame) -> DataFrame:
+        """Each wording's most similar candidate, checked against the features themselves and not their hashes."""
+        partners = self.wordings.select("id", "features", "witnesses")
+        common = F.size(F.array_intersect("features", "partner_features"))
+        combined = F.col("size") + F.size("partner_features") - common
+        return (
+            candidates.distinct()
+            .join(partners.toDF("partner_id", "partner_features", "witnesses"), "partner_id")
+            .join(self.wordings.drop("witnesses"), "id")
+            .where(self._reaches(common, combined))
+            .groupBy("id", "wording")
+            .agg(F.max(F.struct((common / combined).alias("similarity"), "witnesses")).alias("best"))
+            .select("id", "wording", "best.witnesses", "best.similarity")
+        )
+
+    def _reaches(self, part: Column, whole: Column) -> Column:
+        return part.cast("long") * self.threshold.denominator >= whole.cast("long") * self.threshold.numerator
+
+
+def _meet_representatives(filed: DataFrame, *kinds: str) -> DataFrame:
+    """Pair each unsettled member with its file's first and last member by owner, of each kind, unless its own."""
+    useful = filed.groupBy("file").agg(_is_useful_file().alias("is_useful")).where("is_useful").select("file")
     candidate = F.struct(F.col("owner").alias("partner_owner"), F.col("id").alias("partner_id"))
+    members = materialize(lookup(filed, useful, ["file"], "left_semi"))
     representatives = (
-        _in_useful_files(filed)
-        .groupBy("file", F.col("dropped").alias("partner_dropped"))
-        .agg(F.array_distinct(F.array(F.min(candidate), F.max(candidate))).alias("members"))
-        .select("file", "partner_dropped", F.inline("members"))
-    )
-    common, combined = F.col("size") - F.col("dropped"), F.col("size") + F.col("partner_dropped")
-    return (
-        lookup(filed.where(~F.col("is_settled")), representatives, ["file"])
-        .where((F.col("owner") != F.col("partner_owner")) & _reaches(common, combined, threshold))
-        .select("id", "partner_id")
-    )
-
-
-def _by_rare_pairs(wordings: DataFrame, matched: DataFrame, threshold: Fraction) -> DataFrame:
-    long_size = ceil((_MAX_DROPPED + 1) / (1 - threshold))
-    member = ["id", "owner", "size", "is_settled"]
-    involved = wordings.where(F.col("size") >= ceil(long_size * threshold))
-    features = involved.select(*member, F.explode("features").alias("feature"))
-    rarity = features.groupBy("feature").agg(F.count("*").alias("uses"))
-    rarest_first = F.sort_array(F.collect_list(F.struct("uses", F.xxhash64("feature").alias("hash"))))["hash"]
-    filed = materialize(
-        lookup(features, rarity, ["feature"])
-        .groupBy(*member)
-        .agg(F.slice(rarest_first, 1, _droppable(threshold) + 2).alias("prefix"))
-        .join(matched.select("id", "similarity"), "id", "left")
-        .withColumn("is_settled", F.col("is_settled") | F.isnotnull("similarity"))
-        .select(*member, F.explode(_pair_hashes(F.col("prefix"))).alias("file"))
-    )
-    filed = _in_useful_files(filed)
-
-    # Pairs of two short wordings have been dealt with, so a short one searches only among the long ones.
-    is_long = F.col("size") >= long_size
-    searched = F.explode(F.array_distinct(F.array(F.lit(True), ~is_long)))
-    searchers = filed.where(~F.col("is_settled")).withColumn("among_long", searched)
-    others = filed.select("file", is_long.alias("among_long"), *[F.col(n).alias(f"partner_{n}") for n in member])
-    sizes_fit = _reaches(F.least("size", "partner_size"), F.greatest("size", "partner_size"), threshold)
-    return (
-        searchers.join(others, ["file", "among_long"])
-        .where((F.col("owner") != F.col("partner_owner")) & sizes_fit)
-        .select("id", "partner_id")
+        members.groupBy("file", *[F.col(kind).alias(f"partner_{kind}") for kind in kinds])
+        .agg(F.array_distinct(F.array(F.min(candidate), F.max(candidate))).alias("ends"))
+        .select("*", F.inline("ends"))
+        .drop("ends")
     )
+    met = lookup(members.where(~F.col("is_settled")), representatives, ["file"])
+    return met.where(F.col("owner") != F.col("partner_owner"))
 
 
-def _in_useful_files(filed: DataFrame) -> DataFrame:
-    """Only the rows of the few files that have several owners and a member in need of a partner."""
-    is_useful = (F.min("owner") != F.max("owner")) & ~F.bool_and("is_settled")
-    useful = filed.groupBy("file").agg(is_useful.alias("is_useful")).where("is_useful")
-    return lookup(filed, useful.select("file"), ["file"], "left_semi")
-
-
-def _best_partners(candidates: DataFrame, wordings: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each wording's most similar candidate, checked against the features themselves and not their hashes."""
-    partners = wordings.select("id", "features", "witnesses").toDF("partner_id", "partner_features", "witnesses")
-    common = F.size(F.array_intersect("features", "partner_features"))
-    combined = F.col("size") + F.size("partner_features") - common
-    return (
-        candidates.distinct()
-        .join(partners, "partner_id")
-        .join(wordings.drop("witnesses"), "id")
-        .where(_reaches(common, combined, threshold))
-        .groupBy("id", "wording")
-        .agg(F.max(F.struct((common / combined).alias("similarity"), "witnesses")).alias("best"))
-        .select("id", "wording", "best.witnesses", "best.similarity")
-    )
-
-
-def _droppable(threshold: Fraction) -> Column:
-    """How many of its features a wording can lack in a similar one."""
-    spare = 1 - threshold
-    return F.floor(F.col("size") * spare.numerator / spare.denominator).cast("int")
+def _is_useful_file() -> Column:
+    """Whether a file has several owners and an unsettled member, as few files do."""
+    return (F.min("owner") != F.max("owner")) & ~F.bool_and("is_settled")
 
 
 def _pair_hashes(hashes: Column) -> Column:
@@ -164,7 +188,3 @@ def _pair_hashes(hashes: Column) -> Column:
         return F.transform(F.slice(hashes, index + 2, F.size(hashes)), lambda second: first.bitwiseXOR(second))
 
     return F.flatten(F.transform(hashes, with_later))
-
-
-def _reaches(part: Column, whole: Column, threshold: Fraction) -> Column:
-    return part.cast("long") * threshold.denominator >= whole.cast("long") * threshold.numerator

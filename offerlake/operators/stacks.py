@@ -18,7 +18,7 @@ MAX_STACK_SIZE = 4
 STACK_COLUMNS = tuple(f"technology_{position}" for position in range(1, MAX_STACK_SIZE + 1))
 
 # The combinations of a longer skill list than this are spread over several tasks.
-_LONG_LIST = 256
+_LONG_LIST = 16
 
 
 def skill_lists(offers: DataFrame) -> DataFrame:
@@ -95,14 +95,15 @@ def frequent_stacks(offers: DataFrame, min_offers: int = 5, one_in: int = 500) -
 
 
 def _only(lists: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The lists without the technologies that are too rare to be part of a frequent combination."""
+    """The lists without the technologies that are too rare to matter, which makes many more of them equal."""
     list_id = digest("technologies").alias("list_id")
     members = lists.select(list_id, "offers", "technologies").withColumn("technology", F.explode("technologies"))
     return materialize(
         lookup(members.drop("technologies"), wanted.select("technology"), ["technology"], "left_semi")
         .groupBy("list_id", "offers")
         .agg(F.sort_array(F.collect_list("technology")).alias("technologies"))
-        .drop("list_id")
+        .groupBy("technologies")
+        .agg(F.sum("offers").alias("offers"))
     )
 
 
@@ -110,7 +111,9 @@ def _first_members(lists: DataFrame) -> DataFrame:
     """One row per member of each list, as `technology_1`, with the `rest` of the list after it."""
     lists = lists.withColumnRenamed("technologies", "rest")
     is_long = F.size("rest") > _LONG_LIST
-    return _extend(lists.where(~is_long), 1).union(_extend(lists.where(is_long), 1).hint("rebalance"))
+    tasks = int(lists.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = _extend(lists.where(is_long), 1).repartition(tasks, "technology_1", "rest")
+    return _extend(lists.where(~is_long), 1).union(spread)
 
 
 def _extend(stacks: DataFrame, size: int) -> DataFrame:

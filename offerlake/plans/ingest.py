@@ -59,10 +59,10 @@ def ingest_dumps(
     """Load a folder tree of JSON dumps.
 
     :param whole_files: reject a file for a single bad record; otherwise only that record is lost.
-    :param load_id: a name for this load. If the table already has it, the dumps aren't even read.
+    :param load_id: a name for this load. If the warehouse already has it, the dumps aren't even read.
     """
-    if warehouse.offers.versions.has_load(load_id):
-        logger.info("Load %s is already in the offer table", load_id)
+    if warehouse.offers.versions.has_load(load_id) and warehouse.quarantine.has_load(load_id):
+        logger.info("Load %s is already in the warehouse", load_id)
         return LoadResult(warehouse.offers.unchanged())
     return _load(warehouse, [_stage_dumps(warehouse, dumps, portal, whole_files)], load_id=load_id)
 
@@ -181,10 +181,14 @@ def _load(
     verdicts = _union([candidates.select(QUARANTINE_SCHEMA.names) for candidates in staged])
     starts_file = F.isnotnull("origin_file") & (F.zeroifnull("origin_id") == 0)
     tally = verdicts.groupBy("origin", "reason").agg(F.count("*").alias("rows"), F.count_if(starts_file).alias("files"))
-    # The quarantine is committed first, so a load that the offer table knows is complete.
-    counts, _ = in_parallel(warehouse.spark, [tally.collect, lambda: _quarantine(warehouse, verdicts)])
+    steps = [
+        tally.collect,
+        lambda: _quarantine(warehouse, verdicts, load_id),
+        lambda: warehouse.offers.merge(_union(incoming), load_id),
+    ]
+    counts, _, merged = in_parallel(warehouse.spark, steps)
     result = LoadResult(
-        warehouse.offers.merge(_union(incoming), load_id),
+        merged,
         files_loaded=sum(row.files for row in counts if row.reason is None),
         rejected={(row.origin, row.reason): row.rows for row in counts if row.reason is not None},
     )
@@ -192,9 +196,9 @@ def _load(
     return result
 
 
-def _quarantine(warehouse: Warehouse, candidates: DataFrame) -> None:
+def _quarantine(warehouse: Warehouse, candidates: DataFrame, load_id: str | None = None) -> None:
     rejects = candidates.where(F.isnotnull("reason")).select(QUARANTINE_SCHEMA.names)
-    warehouse.quarantine.append_new(rejects, rejects.columns)
+    warehouse.quarantine.append_new(rejects, rejects.columns, load_id)
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:

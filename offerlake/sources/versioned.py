@@ -67,7 +67,8 @@ class VersionedTable:
         if schema is None:
             raise FileNotFoundError(f"No table has been committed to {self._commits.path}")
         if not commit.folders:
-            return self.spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).limit(0)
+            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
+            return self.spark.range(0).select(nulls).where(F.lit(False))
         reader = self.spark.read.schema(schema).option("basePath", self._data.path)
         return reader.parquet(*[f"{self._data.path}/{folder}" for folder in commit.folders]).select(schema.names)
 
@@ -80,14 +81,14 @@ class VersionedTable:
         base = self.commit()
         return self.write(rows, base, base.folders, load_id)
 
-    def append_new(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    def append_new(self, rows: DataFrame, key: Sequence[str], load_id: str | None = None) -> DataFrame:
         """Add the rows whose key the table doesn't hold, null equalling null, and return only those."""
         base = self.commit()
         if base.folders:
             known = self.read(base).select(F.struct(*key).alias("_key"))
             rows = rows.join(known, F.struct(*key) == F.col("_key"), "left_anti")
-        self.write(rows, base, base.folders)
-        written = self.commit(base.version + 1)
+        self.write(rows, base, base.folders, load_id)
+        written = self.commit()
         return self.read(Commit(schema=written.schema, folders=written.folders[len(base.folders) :]))
 
     def split(self, commit: Commit, partitions: Collection[str | None]) -> tuple[DataFrame, list[str]]:
@@ -128,6 +129,10 @@ class VersionedTable:
         self._commits.create_file(_commit_name(commit.version), json.dumps(asdict(commit)))
         return self.read(commit)
 
+    def size_of(self, folder: str) -> int:
+        """The bytes in one of a commit's folders."""
+        return (self._data / folder).size()
+
     def unused_folders(self) -> list[str]:
         """The data folders outside the latest version, which may be deleted once no job is using them."""
         used = set(self.commit().folders)

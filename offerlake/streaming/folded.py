@@ -1,6 +1,7 @@
 """A table that takes an increment at the cost of the increment, not of the table."""
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
@@ -12,7 +13,7 @@ class FoldedTable:
 
     `fold` must give the same result whether or not parts of its input have been folded before, as keeping
     the newest version or adding up counts does. Then an increment only has to be folded and appended as a
-    segment; reading folds the segments, and beyond `max_segments` they are compacted into one.
+    segment. Reading folds the segments, and at `max_segments` the smaller ones are folded into one.
     """
 
     def __init__(self, table: VersionedTable, fold: Callable[[DataFrame], DataFrame], max_segments: int = 16):
@@ -28,13 +29,21 @@ class FoldedTable:
     def add(self, rows: DataFrame, increment: str) -> None:
         """Add the rows, unless an increment of this name has been added."""
         base = self.table.commit()
-        if len(base.folders) < self.max_segments:
-            self.table.write(self.fold(rows), base, base.folders, increment)
-        else:
-            self.table.write(self.fold(self.table.read(base).unionByName(rows)), base, [], increment)
+        keep = base.folders
+        if len(keep) >= self.max_segments:
+            keep = self._large_segments(base.folders)
+            rows = self.table.read(replace(base, folders=base.folders[len(keep) :])).unionByName(rows)
+        self.table.write(self.fold(rows), base, keep, increment)
 
     def compact(self) -> None:
-        """Fold the segments into one, so that reading is a plain scan."""
+        """Fold all segments into one, so that reading is a plain scan."""
         base = self.table.commit()
         if len(base.folders) > 1:
             self.table.write(self.fold(self.table.read(base)), base, [])
+
+    def _large_segments(self, segments: list[str]) -> list[str]:
+        """The oldest segments that each outweigh all later ones together, and so aren't worth rewriting yet."""
+        sizes, count = [self.table.size_of(segment) for segment in segments], 0
+        while count < self.max_segments // 2 and sizes[count] > sum(sizes[count + 1 :]):
+            count += 1
+        return segments[:count]

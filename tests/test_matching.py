@@ -58,9 +58,16 @@ def test_no_partner_is_missed_at_any_length(request, spark, threshold, large):
     check_partners(near_duplicates(frame(spark, "stored_offers", rows), threshold), rows, threshold)
 
 
-def test_many_copies_of_one_offer_are_not_compared_in_pairs(spark):
-    rows = stored_rows(*[{"company": f"Agency {number}", **skills("A", "B", "C")} for number in range(30_000)])
-    assert near_duplicates(frame(spark, "stored_offers", rows)).groupBy("similarity").count().collect() == [(1, 30_000)]
+def test_large_families_of_copies_are_not_compared_in_pairs(spark):
+    # Each family would have more than a hundred million pairs.
+    size, long_list = 15_000, [f"T{number}" for number in range(25)]
+    copies = [{"company": f"Agency {n}", **skills("A", "B", "C")} for n in range(size)]
+    long_near_copies = [{"company": f"Agency {n}", "title": f"a{n} b{n}", **skills(*long_list)} for n in range(size)]
+    own_copies = [{"title": f"c{n} d{n}", **skills(*"DEFGHIJKLMNOPQRSTUVW")} for n in range(size)]
+    too_different = {"company": "Other", "title": "e f g h", **skills(*"DEFGHIJKLMNOPQRSTUVW")}
+    rows = stored_rows(*copies, *long_near_copies, *own_copies, too_different)
+    found = near_duplicates(frame(spark, "stored_offers", rows))
+    assert tuples(found.groupBy("similarity").count()) == [(25 / 29, size), (1, size)]
 
 
 # Made-up company names, with their numbers of rows and the employer that each must be mapped to.

@@ -118,7 +118,7 @@ class TestTechnologies:
         assert stacks.technology_pairs(table).groupBy("both_offers").count().collect() == [(5, 300 * 299 // 2)]
 
     def test_stacks_stop_at_four_technologies(self, offers):
-        found = stacks.frequent_stacks(offers(*[skills(*"ABCDEF")] * 5))
+        found = stacks.frequent_stacks(offers(*[skills(*"ABCDEF", f"rare {number}") for number in range(5)]))
         assert tuples(found.groupBy("stack_size").count()) == [(2, 15), (3, 20), (4, 15)]
 
 

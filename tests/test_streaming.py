@@ -160,12 +160,14 @@ def test_streaming_the_whole_crawl(result, data_dir):
     assert_same_rows(result, brute_force.merge_one_by_one(brute_force.storable(offers)))
 
 
-def test_segments_are_compacted_without_changing_the_result(spark, tmp_path):
-    table = FoldedTable(VersionedTable(spark, tmp_path), lambda rows: rows.distinct(), max_segments=2)
-    segments = []
-    for size in (1, 2, 3, 4):
-        table.add(spark.range(size), f"increment {size}")
-        segments.append(len(table.table.commit().folders))
+def test_small_segments_are_folded_and_a_large_one_is_left_alone(spark, tmp_path):
+    table = FoldedTable(VersionedTable(spark, tmp_path), lambda rows: rows.distinct(), max_segments=3)
+    versions = []
+    for size in range(10_000, 10_005):
+        table.add(spark.range(size - 2 if versions else 0, size), f"increment {size}")
+        versions.append(table.table.commit().folders)
         assert column(table.read(), "id") == list(range(size))
+    assert [len(segments) for segments in versions] == [1, 2, 3, 2, 3]
+    assert len({segments[0] for segments in versions}) == 1
     table.compact()
-    assert (segments, len(table.table.commit().folders), table.read().count()) == ([1, 2, 1, 2], 1, 4)
+    assert (len(table.table.commit().folders), table.read().count()) == (1, 10_004)
