@@ -18,13 +18,17 @@ from offerlake.functions.times import month_no
 from offerlake.models.holdout import Quality
 from offerlake.operators.demand import commonest_values
 from offerlake.operators.offers import technology_names, typed
+from offerlake.operators.salaries import exact_quantiles
 from offerlake.session import materialize
 
 CONTRACT, CURRENCY = "b2b", "PLN"
 
 _VOCABULARY = 400
 
-# Pay that is further than this factor from the median is an hourly or yearly figure, and isn't learned from.
+# With this, a trait needs a handful of offers to earn half of its apparent effect.
+_PENALTY = 3.0
+
+# Pay further than this factor from the median is an hourly or yearly figure, and gets next to no weight.
 _PLAUSIBLE_FACTOR = 5
 
 
@@ -46,23 +50,26 @@ def examples(offers: DataFrame) -> DataFrame:
 
 def train(known: DataFrame) -> PipelineModel:
     """Learn from dated `examples` with an actual salary. Without any, the model predicts null."""
-    summary = known.agg(F.percentile_approx("actual_salary", 0.5), F.percentile_approx("month", [0.0, 0.5, 1.0]))
-    median, months = summary.first()
-    if median is None:
+    first, middle, last = known.agg(F.min("month"), F.floor(F.avg("month")), F.max("month")).first()
+    if first is None:
         return PipelineModel([_add_column("double(NULL) AS predicted_salary")])
 
-    (first, middle, last), low, high = months, median / _PLAUSIBLE_FACTOR, median * _PLAUSIBLE_FACTOR
+    pay = known.select(F.lit(CURRENCY).alias("currency"), F.col("actual_salary").alias("midpoint"))
+    _, rows, median = exact_quantiles(pay, ["currency"], {"median": 0.5}).first()
+    low, high = median / _PLAUSIBLE_FACTOR, median * _PLAUSIBLE_FACTOR
     vocabulary = commonest_values(known.select(F.explode("traits")), _VOCABULARY)
     stages = [
         # An undated offer is placed in the middle, and the trend is carried on for a year at most.
         _add_column(f"least(greatest(coalesce(month, {middle}), {first}), {last + 12}) - {middle} AS trend"),
         CountVectorizerModel.from_vocabulary(vocabulary, "traits", "indicators"),
         VectorAssembler(inputCols=["indicators", "trend"], outputCol="features"),
-        LinearRegression(labelCol="log_pay", solver="normal", regParam=0.01),
+        LinearRegression(
+            labelCol="log_pay", weightCol="weight", solver="normal", regParam=_PENALTY / rows, standardization=False
+        ),
         _add_column(f"least(greatest(exp(prediction), {low}D), {high}D) AS predicted_salary"),
     ]
-    plausible = known.where(F.col("actual_salary").between(low, high))
-    return Pipeline(stages=stages).fit(plausible.withColumn("log_pay", F.log("actual_salary")))
+    weight = F.when(F.col("actual_salary").between(low, high), 1.0).otherwise(1e-6)
+    return Pipeline(stages=stages).fit(known.withColumns({"log_pay": F.log("actual_salary"), "weight": weight}))
 
 
 def predict(model: PipelineModel, unknown: DataFrame) -> DataFrame:

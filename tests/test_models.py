@@ -66,6 +66,11 @@ class TestSalary:
         assert salary.predict(PipelineModel.load(scored.model_path), salary.examples(table)).count() == 4
         assert tuples(warehouse.table("model_quality").read(), "model", "rows") == [("salary", 2)]
 
+    def test_examples_that_are_all_far_from_their_median_still_give_a_model(self, warehouse, offers):
+        table = offers(pay(b2b=(1, 1, "pln")), pay(b2b=(10**9, 10**9, "pln")), ODD)
+        (predicted,) = column(modelling.predict_salary(warehouse, table, CUTOFF).answers, "predicted_salary")
+        assert 0 < predicted < math.inf
+
     def test_without_examples_it_predicts_null(self, warehouse, offers):
         assert tuples(modelling.predict_salary(warehouse, offers(pay(), LATER), CUTOFF).answers) == [
             (1, None, None),
