@@ -61,6 +61,7 @@ def _cells() -> Column:
 
 
 def _charts(cells: DataFrame, per: Sequence[str]) -> DataFrame:
+    """Add up the cells, keep only the leading locations and technologies, and give each salary two rows."""
     report = F.col("report")
     averages = [
         F.round(F.avg(F.when(F.col("contract") == name, F.col("pay")))).alias(name) for name in MAIN_CONTRACTS
@@ -76,6 +77,7 @@ def _charts(cells: DataFrame, per: Sequence[str]) -> DataFrame:
         totals.where(is_cut)
         .withColumn("label_total", label_total)
         .withColumn("place", place)
+        # Only a constant limit lets Spark cut each partition before the shuffle.
         .where(F.col("place") <= max(TOP_LOCATIONS, TOP_TECHNOLOGIES))
         .where(F.col("place") <= F.when(report == "location", TOP_LOCATIONS).otherwise(TOP_TECHNOLOGIES))
         .select(*totals.columns)

@@ -4,6 +4,8 @@ Each takes a path, or a table that already holds the same files, so a job doesn'
 Like all of Spark's file sources, they pass over empty files and names that start with `_` or `.`.
 """
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from offerlake.operators.skew import lookup, sliced_window, sum_before
 from offerlake.session import materialize
 from offerlake.sources.filesystem import Location
 
+logger = logging.getLogger(__name__)
+
 PathOrTable = str | DataFrame
 
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
@@ -34,8 +38,12 @@ def read_pages(spark: SparkSession, pages: PathOrTable) -> DataFrame:
     """The files directly in a folder, of any extension, as `(file_name, html)`; null unless UTF-8."""
     if isinstance(pages, DataFrame):
         return pages.select("file_name", "html")
-    files = spark.read.format("binaryFile").load(str(pages), recursiveFileLookup=True)
-    named = files.select(_relative_path(Location(spark, pages)).alias("file_name"), _utf8_content().alias("html"))
+    folder = Location(spark, pages)
+    if hidden := folder.last_name("_*.htm*"):
+        logger.warning("Spark can't read pages such as %s/%s until they lose the leading _", folder.path, hidden)
+    # Without the recursive lookup, Spark would take subfolders for partitions of a table.
+    files = spark.read.format("binaryFile").load(folder.path, recursiveFileLookup=True)
+    named = files.select(_relative_path(folder).alias("file_name"), _utf8_content().alias("html"))
     return named.where(~F.col("file_name").contains("/"))
 
 

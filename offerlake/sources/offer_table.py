@@ -80,7 +80,7 @@ class OfferTable:
         full key be recognized, so merging the same rows again changes nothing. The first load of a table
         may bring `offer_id`s, which are kept. Only the months in which an offer is replaced are rewritten.
         """
-        base = self.versions.commit()
+        base = self.versions.snapshot()
         stored = self.versions.read(base)
         last_old_id = max(base.notes.get("last_old_id", 0), _largest_id(stored if base.folders else incoming))
         rows, keep = self._winners(incoming), []
@@ -98,7 +98,7 @@ class OfferTable:
 
     def compact(self) -> None:
         """Rewrite the table in well-sized files; every load adds some to the months of its new offers."""
-        base = self.versions.commit()
+        base = self.versions.snapshot()
         self.versions.write(self.versions.read(base), base, keep=[])
 
     def _winners(self, incoming: DataFrame) -> DataFrame:

@@ -28,8 +28,8 @@ _REMEMBERED_LOADS = 1000
 
 
 @dataclass(frozen=True)
-class Commit:
-    """One version of a table. Version 0 is the table before its first write."""
+class Snapshot:
+    """One version of a table, as its commit file states it. Version 0 is the table before its first write."""
 
     version: int = 0
     schema: dict | None = None
@@ -38,6 +38,10 @@ class Commit:
     loads: list[str] = field(default_factory=list)
     notes: dict = field(default_factory=dict)
 
+    def only(self, folders: list[str]) -> "Snapshot":
+        """The part of this version that is in some of its folders."""
+        return Snapshot(self.version, self.schema, folders)
+
 
 class VersionedTable:
     """A table for one writer at a time. Of two runs that start from one version, the later fails to commit."""
@@ -52,56 +56,56 @@ class VersionedTable:
         self._data = Location(spark, f"{path}/data")
         self._commits = Location(spark, f"{path}/commits")
 
-    def commit(self, version: int | None = None) -> Commit:
-        """The latest commit, or that of an earlier version."""
+    def snapshot(self, version: int | None = None) -> Snapshot:
+        """The table as of its latest commit, or of an earlier one."""
         name = self._commits.last_name("*.json") if version is None else _commit_name(version)
-        return Commit(**json.loads((self._commits / name).read_text())) if name else Commit()
+        return Snapshot(**json.loads((self._commits / name).read_text())) if name else Snapshot()
 
     def has_load(self, load_id: str | None) -> bool:
-        return load_id is not None and load_id in self.commit().loads
+        return load_id is not None and load_id in self.snapshot().loads
 
-    def read(self, commit: Commit | None = None) -> DataFrame:
-        """The rows of the latest or the given commit. Later writes don't affect the DataFrame."""
-        commit = commit or self.commit()
-        schema = StructType.fromJson(commit.schema) if commit.schema else self.schema
+    def read(self, snapshot: Snapshot | None = None) -> DataFrame:
+        """The rows of the latest or the given snapshot. Later writes don't affect the DataFrame."""
+        snapshot = snapshot or self.snapshot()
+        schema = StructType.fromJson(snapshot.schema) if snapshot.schema else self.schema
         if schema is None:
             raise FileNotFoundError(f"No table has been committed to {self._commits.path}")
-        if not commit.folders:
+        if not snapshot.folders:
             nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
             return self.spark.range(0).select(nulls).where(F.lit(False))
         reader = self.spark.read.schema(schema).option("basePath", self._data.path)
-        return reader.parquet(*[f"{self._data.path}/{folder}" for folder in commit.folders]).select(schema.names)
+        return reader.parquet(*[f"{self._data.path}/{folder}" for folder in snapshot.folders]).select(schema.names)
 
     def replace(self, rows: DataFrame, load_id: str | None = None) -> DataFrame:
         """Make the rows the table's whole content, and return them as read back."""
-        return self.write(rows, self.commit(), keep=[], load_id=load_id)
+        return self.write(rows, self.snapshot(), keep=[], load_id=load_id)
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> DataFrame:
         """Add the rows, and return the whole table."""
-        base = self.commit()
+        base = self.snapshot()
         return self.write(rows, base, base.folders, load_id)
 
     def append_new(self, rows: DataFrame, key: Sequence[str], load_id: str | None = None) -> DataFrame:
         """Add the rows whose key the table doesn't hold, null equalling null, and return only those."""
-        base = self.commit()
+        base = self.snapshot()
         if base.folders:
             known = self.read(base).select(F.struct(*key).alias("_key"))
             rows = rows.join(known, F.struct(*key) == F.col("_key"), "left_anti")
         self.write(rows, base, base.folders, load_id)
-        written = self.commit()
-        return self.read(Commit(schema=written.schema, folders=written.folders[len(base.folders) :]))
+        written = self.snapshot()
+        return self.read(written.only(written.folders[len(base.folders) :]))
 
-    def split(self, commit: Commit, partitions: Collection[str | None]) -> tuple[DataFrame, list[str]]:
+    def split(self, snapshot: Snapshot, partitions: Collection[str | None]) -> tuple[DataFrame, list[str]]:
         """To rewrite some partitions: their rows, and the folders of all the others."""
         endings = tuple(f"/{self.partition_by}={value or _NULL_PARTITION}" for value in partitions)
-        inside = [folder for folder in commit.folders if folder.endswith(endings)]
-        outside = [folder for folder in commit.folders if not folder.endswith(endings)]
-        return self.read(Commit(schema=commit.schema, folders=inside)), outside
+        inside = [folder for folder in snapshot.folders if folder.endswith(endings)]
+        outside = [folder for folder in snapshot.folders if not folder.endswith(endings)]
+        return self.read(snapshot.only(inside)), outside
 
     def write(
         self,
         rows: DataFrame,
-        base: Commit,
+        base: Snapshot,
         keep: Sequence[str],
         load_id: str | None = None,
         in_writer: Mapping[str, Column] | None = None,
@@ -119,23 +123,23 @@ class VersionedTable:
             rows = rows.select(self.schema.names)
         if keep and rows.schema.simpleString() != StructType.fromJson(base.schema).simpleString():
             raise ValueError(f"The rows don't have the columns of the table at {self._data.path}")
-        commit = Commit(
+        snapshot = Snapshot(
             version=base.version + 1,
             schema=rows.schema.jsonValue(),
             folders=[*keep, *self._write_folders(rows, in_writer or {})],
             loads=[*base.loads, load_id][-_REMEMBERED_LOADS:] if load_id else base.loads,
             notes=base.notes | notes,
         )
-        self._commits.create_file(_commit_name(commit.version), json.dumps(asdict(commit)))
-        return self.read(commit)
+        self._commits.create_file(_commit_name(snapshot.version), json.dumps(asdict(snapshot)))
+        return self.read(snapshot)
 
     def size_of(self, folder: str) -> int:
-        """The bytes in one of a commit's folders."""
+        """The bytes in one of a snapshot's folders."""
         return (self._data / folder).size()
 
     def unused_folders(self) -> list[str]:
         """The data folders outside the latest version, which may be deleted once no job is using them."""
-        used = set(self.commit().folders)
+        used = set(self.snapshot().folders)
         present = [folder for write in self._data.names("write=*") for folder in self._folders_of(write)]
         return [f"{self._data.path}/{folder}" for folder in present if folder not in used]
 

@@ -1,7 +1,6 @@
 """A table that takes an increment at the cost of the increment, not of the table."""
 
 from collections.abc import Callable
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
@@ -22,22 +21,22 @@ class FoldedTable:
         self.max_segments = max_segments
 
     def read(self) -> DataFrame:
-        commit = self.table.commit()
-        segments = self.table.read(commit)
-        return self.fold(segments) if len(commit.folders) > 1 else segments
+        snapshot = self.table.snapshot()
+        segments = self.table.read(snapshot)
+        return self.fold(segments) if len(snapshot.folders) > 1 else segments
 
     def add(self, rows: DataFrame, increment: str) -> None:
         """Add the rows, unless an increment of this name has been added."""
-        base = self.table.commit()
+        base = self.table.snapshot()
         keep = base.folders
         if len(keep) >= self.max_segments:
             keep = self._large_segments(base.folders)
-            rows = self.table.read(replace(base, folders=base.folders[len(keep) :])).unionByName(rows)
+            rows = self.table.read(base.only(base.folders[len(keep) :])).unionByName(rows)
         self.table.write(self.fold(rows), base, keep, increment)
 
     def compact(self) -> None:
         """Fold all segments into one, so that reading is a plain scan."""
-        base = self.table.commit()
+        base = self.table.snapshot()
         if len(base.folders) > 1:
             self.table.write(self.fold(self.table.read(base)), base, [])
 

@@ -77,7 +77,7 @@ def test_a_restart_after_loading_goes_on_with_the_reports(warehouse, dump_folder
     charts = tuples(reporting.dumps_to_market_report(warehouse, dump_folder).charts)
     assert ("salary", "senior", "PLN", "B2B", 23000) in charts
     assert tuples(reporting.dumps_to_market_report(warehouse, dump_folder).charts) == charts
-    assert warehouse.offers.versions.commit().version == 1
+    assert warehouse.offers.versions.snapshot().version == 1
     write_files(dump_folder, {"bad.json": dump({"title": "Mended"})})
     charts = tuples(reporting.dumps_to_market_report(warehouse, dump_folder).charts)
     assert ("location", "łódź", None, None, 3) in charts

@@ -78,10 +78,10 @@ def test_stored_offers_keep_their_smallest_id_and_retired_ids_stay_unused(spark,
 def test_a_merge_rewrites_only_the_months_of_replaced_offers(spark, warehouse):
     first = feed_rows(JAN_1, MARCH | {"title": "Other"}, UNDATED | {"title": "Undated"})
     upkeep.upsert_offers(warehouse, frame(spark, "offer_feed", first))
-    before = set(warehouse.offers.versions.commit().folders)
+    before = set(warehouse.offers.versions.snapshot().folders)
     second = feed_rows({"date_add": "2023-02-01"}, MARCH | {"title": "Undated"}, MARCH | {"title": "Other"})
     offers = upkeep.upsert_offers(warehouse, frame(spark, "offer_feed", second)).offers
-    assert [folder[-7:] for folder in before & set(warehouse.offers.versions.commit().folders)] == ["2023-03"]
+    assert [folder[-7:] for folder in before & set(warehouse.offers.versions.snapshot().folders)] == ["2023-03"]
     assert column(offers, "year_month") == ["2023-02", "2023-03", "2023-03"]
 
     warehouse.offers.compact()

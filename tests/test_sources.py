@@ -29,8 +29,10 @@ def test_dump_folders_are_read_recursively(spark, folder):
     assert tuples(read_dump_files(spark, f"file://{folder}/")) == expected
 
 
-def test_page_folders_are_read_without_recursion(spark, folder):
+def test_page_folders_are_read_without_recursion(spark, folder, caplog):
+    (folder / "_padded_title.html").write_text("<p>")
     assert tuples(read_pages(spark, folder)) == [("broken.htm", None), ("top.json", "[]")]
+    assert "_padded_title.html" in caplog.text
 
 
 def test_lines_are_numbered_across_blocks_and_files(spark, tmp_path):
@@ -79,7 +81,7 @@ class TestVersionedTable:
     def test_a_reader_keeps_its_version(self, spark, table):
         before = table.read()
         assert column(table.replace(before.select((F.col("id") * 10).alias("id"))), "id") == [0, 10, 20]
-        assert column(before, "id") == column(table.read(table.commit(1)), "id") == [0, 1, 2]
+        assert column(before, "id") == column(table.read(table.snapshot(1)), "id") == [0, 1, 2]
 
     def test_a_failed_write_leaves_the_table_as_it_was(self, spark, table):
         failing = spark.range(100).where(F.assert_true(F.col("id") < 99).isNull())
@@ -98,7 +100,7 @@ class TestVersionedTable:
         assert column(table.read(), "id") == [None, 0, 1, 2, 3]
 
     def test_the_later_of_two_writers_fails(self, spark, table):
-        base = table.commit()
+        base = table.snapshot()
         table.replace(spark.range(1))
         with pytest.raises(FileExistsError):
             table.write(spark.range(2), base, [])

@@ -165,9 +165,9 @@ def test_small_segments_are_folded_and_a_large_one_is_left_alone(spark, tmp_path
     versions = []
     for size in range(10_000, 10_005):
         table.add(spark.range(size - 2 if versions else 0, size), f"increment {size}")
-        versions.append(table.table.commit().folders)
+        versions.append(table.table.snapshot().folders)
         assert column(table.read(), "id") == list(range(size))
     assert [len(segments) for segments in versions] == [1, 2, 3, 2, 3]
     assert len({segments[0] for segments in versions}) == 1
     table.compact()
-    assert (len(table.table.commit().folders), table.read().count()) == (1, 10_004)
+    assert (len(table.table.snapshot().folders), table.read().count()) == (1, 10_004)
