@@ -4,6 +4,7 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from offerlake.operators.adhoc import run_sql
@@ -56,13 +57,13 @@ def report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Publish the six charts of the selected offers, and the values to select by."""
     selection = OfferFilter(args.date_from, args.date_to, **{name: getattr(args, name) for name in FACETS.values()})
     warehouse = Warehouse(spark, args.warehouse)
-    charts = reporting.market_report(warehouse, warehouse.offers.read(), selection).charts
+    charts = reporting.market_report(warehouse, _offers(warehouse), selection).charts
     return charts.orderBy(charts.columns)
 
 
 def sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run SQL over the warehouse's offers, which are named job_offers."""
-    return run_sql(Warehouse(spark, args.warehouse).offers.read(), args.statement)
+    return run_sql(_offers(Warehouse(spark, args.warehouse)), args.statement)
 
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -91,7 +92,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("offerlake").setLevel(logging.INFO)
     try:
         result = args.command(SparkSession.getActiveSession() or build_session(), args)
-    except (FileNotFoundError, ValueError) as error:
+    except (AnalysisException, FileNotFoundError, ValueError) as error:
         parser.exit(2, f"{parser.prog}: error: {error}\n")
     if result is not None and args.output:
         result.write.parquet(args.output)
@@ -153,6 +154,12 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _offers(warehouse: Warehouse) -> DataFrame:
+    if not warehouse.offers.versions.snapshot().version:
+        raise FileNotFoundError(f"No offers have been loaded into {warehouse.root}")
+    return warehouse.offers.read()
+
+
 def _parquet(spark: SparkSession, path: str | None, table: str) -> DataFrame | None:
     return spark.read.schema(INPUT_SCHEMAS[table]).parquet(path) if path else None
 

@@ -1,91 +1,60 @@
-"""The data of the six market charts, from one scan of the offers.
+"""The data of the six market charts in one layout.
 
 The charts are offers by `location` (the leading ones), `experience`, `operating_mode` and `year_month`,
-the levels of each leading `technology`, and the average `salary`. They hold the same numbers as the single
-reports in `demand`, `technologies` and `salaries`.
+the levels of each leading `technology`, and the average `salary`. Each reads only its own columns, so
+nothing is parsed twice and no copy of the selected offers is made.
 """
 
 from collections.abc import Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from offerlake.functions.pay import MAIN_CONTRACTS, is_comparable, midpoint
 from offerlake.functions.times import year_month
 from offerlake.operators.demand import TOP_LOCATIONS
 from offerlake.operators.filters import match_saved_filters
 from offerlake.operators.offers import typed
-from offerlake.operators.technologies import TOP_TECHNOLOGIES
+from offerlake.operators.salaries import average_salary_long
+from offerlake.operators.technologies import TOP_TECHNOLOGIES, level_counts
 from offerlake.schema import FACETS
-from offerlake.session import materialize
 
 CHARTS = ("location", "experience", "operating_mode", "year_month", "technology", "salary")
 
 
-def market_charts(offers: DataFrame) -> DataFrame:
+def market_charts(offers: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """One row per value in a chart: `report`, `label`, `detail`, `contract` and `amount`.
 
     `detail` is a technology's level or a salary's currency. `amount` counts offers, or is the average pay.
+    With `per`, there is a set of charts for each value of those columns.
     """
-    return _charts(typed(offers).select(F.inline(_cells())), [])
 
+    def counts(*columns: Column | str) -> DataFrame:
+        values = typed(offers, "date_add").unpivot(list(per), list(columns), "report", "label")
+        return values.groupBy(*per, "report", "label").agg(F.count("*").alias("amount"))
 
-def charts_per_saved_filter(offers: DataFrame, filters: DataFrame) -> DataFrame:
-    """`market_charts` for every usable saved filter, by `filter_id`. An offer is parsed once for all."""
-    prepared = typed(offers).select("date_add", *FACETS, _cells().alias("cells"))
-    return _charts(match_saved_filters(prepared, filters).select("filter_id", F.inline_outer("cells")), ["filter_id"])
-
-
-@cache
-def _cells() -> Column:
-    """The chart cells that a typed offer adds to."""
-    nothing = F.lit(None).cast("string")
-
-    def cell(report: str, label: Column, detail=nothing, contract=nothing, pay=nothing) -> Column:
-        fields = {"label": label, "detail": detail, "contract": contract, "pay": pay.cast("double")}
-        return F.struct(F.lit(report).alias("report"), *[value.alias(name) for name, value in fields.items()])
+    def as_chart(rows: DataFrame, report: str, *names: str) -> DataFrame:
+        return rows.toDF(*per, *names).withColumn("report", F.lit(report))
 
-    def skill_cell(skill: Column) -> Column:
-        return cell("technology", skill["technology"], skill["skill_level"].cast("string"))
+    levels = as_chart(level_counts(offers, per), "technology", "label", "detail", "amount")
+    charts = as_chart(average_salary_long(offers, per), "salary", "label", "detail", "contract", "amount")
+    for chart in (
+        _leading(counts("location"), TOP_LOCATIONS, per),
+        counts("experience", "operating_mode", year_month("date_add").alias("year_month")),
+        _leading(levels.withColumn("detail", F.col("detail").cast("string")), TOP_TECHNOLOGIES, per),
+    ):
+        charts = charts.unionByName(chart, allowMissingColumns=True)
+    return charts.select(*per, "report", "label", "detail", "contract", "amount")
 
-    def pay_cell(entry: Column) -> Column:
-        return cell("salary", F.col("experience"), F.upper(entry["currency"]), entry["contract"], midpoint(entry))
-
-    counted = [cell(name, F.col(name)) for name in ("location", "experience", "operating_mode")]
-    return F.concat(
-        F.array(*counted, cell("year_month", year_month("date_add"))),
-        F.coalesce(F.transform("tech_stack", skill_cell), F.array()),
-        F.coalesce(F.transform(F.filter("salary", is_comparable), pay_cell), F.array()),
-    )
 
+def charts_per_saved_filter(offers: DataFrame, filters: DataFrame) -> DataFrame:
+    """`market_charts` for every usable saved filter, by `filter_id`. An offer is parsed once for all of them."""
+    charted = typed(offers).select("date_add", *FACETS, "salary", "tech_stack")
+    return market_charts(match_saved_filters(charted, filters), ["filter_id"])
 
-def _charts(cells: DataFrame, per: Sequence[str]) -> DataFrame:
-    """Add up the cells, keep only the leading locations and technologies, and give each salary two rows."""
-    report = F.col("report")
-    averages = [
-        F.round(F.avg(F.when(F.col("contract") == name, F.col("pay")))).alias(name) for name in MAIN_CONTRACTS
-    ]
-    totals = materialize(
-        cells.groupBy(*per, "report", "label", "detail").agg(F.count("*").alias("offers"), *averages)
-    )
 
-    label_total = F.sum("offers").over(Window.partitionBy(*per, "report", "label"))
+def _leading(chart: DataFrame, count: int, per: Sequence[str]) -> DataFrame:
+    """All rows of the `count` labels with the largest amounts in total; ties go by label."""
+    label_total = F.sum("amount").over(Window.partitionBy(*per, "label"))
     place = F.dense_rank().over(Window.partitionBy(*per, "report").orderBy(F.desc("label_total"), "label"))
-    is_cut = report.isin("location", "technology")
-    leaders = (
-        totals.where(is_cut)
-        .withColumn("label_total", label_total)
-        .withColumn("place", place)
-        # Only a constant limit lets Spark cut each partition before the shuffle.
-        .where(F.col("place") <= max(TOP_LOCATIONS, TOP_TECHNOLOGIES))
-        .where(F.col("place") <= F.when(report == "location", TOP_LOCATIONS).otherwise(TOP_TECHNOLOGIES))
-        .select(*totals.columns)
-    )
-
-    def value(contract: str | None, amount: str) -> Column:
-        return F.struct(F.lit(contract).cast("string").alias("contract"), F.col(amount).cast("double").alias("amount"))
-
-    pay = F.array([value(label, name) for name, label in MAIN_CONTRACTS.items()])
-    values = F.when(report == "salary", pay).otherwise(F.array(value(None, "offers")))
-    return totals.where(~is_cut).union(leaders).select(*per, "report", "label", "detail", F.inline(values))
+    placed = chart.withColumn("label_total", label_total).withColumn("place", place)
+    return placed.where(F.col("place") <= count).select(*chart.columns)

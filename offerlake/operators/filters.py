@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlake.functions.times import parse_day
-from offerlake.operators.offers import typed
+from offerlake.operators.offers import typed, with_filterable_time
 from offerlake.operators.skew import lookup
 from offerlake.schema import FACETS
 
@@ -56,7 +56,8 @@ class OfferFilter:
             conditions.append(F.to_date("date_add") <= F.lit(last.isoformat()).cast("date"))
             if by_month:
                 conditions.append(F.col("year_month") <= last.isoformat()[:7])
-        return typed(offers, "date_add").where(reduce(and_, conditions, F.lit(True)))
+        timed = with_filterable_time(offers) if first or last else typed(offers, "date_add")
+        return timed.where(reduce(and_, conditions, F.lit(True)))
 
     def preview(self, offers: DataFrame, count: int = 20) -> DataFrame:
         """The first offers that pass, by `offer_id`."""

@@ -41,9 +41,15 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return computed.withColumns({name: F.col("_computed")[name] for name in columns}).drop("_computed")
 
 
+def with_filterable_time(offers: DataFrame) -> DataFrame:
+    """The offers with `date_add` as a time that is parsed once, however many conditions are put on it."""
+    is_text = dict(offers.dtypes)["date_add"] == "string"
+    return computed_once(offers, date_add=_parsed("date_add")) if is_text else offers
+
+
 def dated(offers: DataFrame) -> DataFrame:
     """The offers whose `date_add` is a time."""
-    return computed_once(typed(offers, "date_add"), date_add=F.col("date_add")).where(F.isnotnull("date_add"))
+    return with_filterable_time(offers).where(F.isnotnull("date_add"))
 
 
 def is_storable() -> Column:

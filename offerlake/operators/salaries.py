@@ -15,19 +15,19 @@ from offerlake.session import materialize
 PEER_GROUP = ("experience", "contract", "currency")
 
 
-def average_salary(offers: DataFrame) -> DataFrame:
-    """Mean B2B and permanent pay per seniority and currency, in whole units; null without an entry."""
+def average_salary(offers: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """Mean B2B and permanent pay by `per`, seniority and currency, in whole units; null without an entry."""
     means = [
         F.round(F.avg(F.when(F.col("contract") == name, F.col("midpoint")))).alias(f"avg_{name}_salary")
         for name in MAIN_CONTRACTS
     ]
-    return pay_rows(offers, "experience").groupBy("experience", "currency").agg(*means)
+    return pay_rows(offers, *per, "experience").groupBy(*per, "experience", "currency").agg(*means)
 
 
-def average_salary_long(offers: DataFrame) -> DataFrame:
+def average_salary_long(offers: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """`average_salary` with one row per contract type, null averages included, as a chart needs it."""
     averages = [F.col(f"avg_{name}_salary").alias(label) for name, label in MAIN_CONTRACTS.items()]
-    return average_salary(offers).unpivot(["experience", "currency"], averages, "contract", "salary")
+    return average_salary(offers, per).unpivot([*per, "experience", "currency"], averages, "contract", "salary")
 
 
 def exact_quantiles(entries: DataFrame, group: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from offerlake.functions.arrays import count_up_to
 from offerlake.session import materialize, write_scratch
@@ -138,7 +139,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
         return with_share.select(*side.columns, salt.alias("_salt"))
 
     # Unlike a random number, this salt is the same when a task is repeated. Equal rows differ by partition.
-    spread = salted(rows, F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), salts))
+    flat_columns = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
+    spread = salted(rows, F.pmod(F.xxhash64(F.spark_partition_id(), *flat_columns), salts))
     repeated = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
 

@@ -1,5 +1,7 @@
 """Which technologies offers ask for. Names are compared exactly, and every row counts, repeats too."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,9 +14,9 @@ from offerlake.session import materialize
 TOP_TECHNOLOGIES = 15
 
 
-def level_counts(offers: DataFrame) -> DataFrame:
-    """Offers per technology and required level. A null level is a group."""
-    return skill_rows(offers).groupBy("technology", "skill_level").agg(F.count("*").alias("total_offers"))
+def level_counts(offers: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """Offers by `per`, technology and required level. A null level is a group."""
+    return skill_rows(offers, *per).groupBy(*per, "technology", "skill_level").agg(F.count("*").alias("total_offers"))
 
 
 def with_technology_totals(counts: DataFrame) -> DataFrame:

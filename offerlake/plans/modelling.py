@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from offerlake.models import category, forecast, salary, suggestions
 from offerlake.models.holdout import Quality, published_before
 from offerlake.models.profiles import Profiles, cluster_profiles
-from offerlake.operators.offers import typed
+from offerlake.operators.offers import with_filterable_time
 from offerlake.plans.warehouse import Warehouse
 from offerlake.session import scratch_scope
 
@@ -50,7 +50,7 @@ def classify_category(warehouse: Warehouse, offers: DataFrame, cutoff: str) -> S
 @scratch_scope()
 def suggest_skills(warehouse: Warehouse, offers: DataFrame, cutoff: str) -> Scored:
     """Hide one skill of each later or undated offer, and suggest what its list lacks."""
-    offers, is_known, folder = typed(offers), published_before(cutoff), _model_folder("skills")
+    offers, is_known, folder = with_filterable_time(offers), published_before(cutoff), _model_folder("skills")
     trained = suggestions.train(offers.where(is_known))
     saved = {name: warehouse.table(f"{folder}/{name}").replace(part) for name, part in trained._asdict().items()}
     tested = suggestions.suggest(suggestions.SkillRules(**saved), suggestions.hide_one_skill(offers.where(~is_known)))

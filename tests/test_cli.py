@@ -49,7 +49,16 @@ def test_a_ready_made_query(run, data_dir):
     assert column(run("query", "top_locations", data_dir), "place") == list(range(1, 26))
 
 
-def test_mistakes_are_reported_without_a_traceback(run, tmp_path, capsys):
+@pytest.mark.parametrize(
+    "command, options, message",
+    [
+        ("report", ["--date-from", "yesterday"], "YYYY-MM-DD"),
+        ("report", [], "No offers have been loaded"),
+        ("load", ["--dumps", "/no/such/folder"], "does not exist"),
+        ("load", ["--pages", "pages"], "selectors"),
+    ],
+)
+def test_mistakes_are_reported_without_a_traceback(run, tmp_path, capsys, command, options, message):
     with pytest.raises(SystemExit, match="2"):
-        run("report", tmp_path, "--date-from", "yesterday")
-    assert "YYYY-MM-DD" in capsys.readouterr().err
+        run(command, tmp_path, *options, shown=True)
+    assert message in capsys.readouterr().err

@@ -9,7 +9,7 @@ from offerlake.operators.filters import OfferFilter
 from offerlake.operators.merge import newest_versions
 from offerlake.plans.upkeep import store_by_month
 from offerlake.queries.catalog import QUERIES
-from offerlake.sources.tables import offer_feed
+from offerlake.sources.tables import offer_feed, stored_offers
 from tests.support import frame, stored_rows
 
 
@@ -50,6 +50,11 @@ def test_no_filter_repeats_the_parsing_of_json(spark, data_dir, plan_of, name):
     assert not re.search("Condition : .*from_json", plan_of(QUERIES[name](spark, data_dir)))
 
 
+def test_the_charts_read_each_json_column_once(spark, data_dir, plan_of):
+    schemas = re.findall("ReadSchema: (.*)", plan_of(charts.market_charts(stored_offers(spark, data_dir))))
+    assert [sum(name in schema for schema in schemas) for name in ("salary", "tech_stack")] == [1, 1]
+
+
 def test_value_filters_reach_the_scan(spark, data_dir, plan_of):
     (pushed,) = re.findall("PushedFilters: (.*)", plan_of(QUERIES["filter_offers"](spark, data_dir)))
     assert set(re.findall(r"In\((\w+)", pushed)) == {"category", "location", "position", "experience", "operating_mode"}
