@@ -1,5 +1,7 @@
 """How many offers there are, by place, seniority, work mode and time. Every row counts, repeats too."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -50,21 +52,33 @@ def offers_by_month(offers: DataFrame) -> DataFrame:
 
 
 def demand_cube(offers: DataFrame) -> DataFrame:
-    """Offers and distinct employers for every subset of `CUBE_DIMENSIONS`, which `grouped_by` names."""
-    # The cube repeats each input row sixteen times, so it gets one row per cell and employer, not per offer.
-    cells = (
-        typed(offers, "date_add")
-        .withColumn("year_month", year_month("date_add"))
-        .groupBy(*CUBE_DIMENSIONS, "company")
+    """Offers and distinct employers for every subset of `CUBE_DIMENSIONS`, which `grouped_by` names.
+
+    A plain `cube` with a distinct count shuffles each row up to sixteen times. Here an employer's cells for
+    one location, or for all locations, are brought together first. They are few even for the largest
+    employer, and the other three dimensions are rolled up where they lie.
+    """
+
+    def with_and_without(rows: DataFrame, dimension: str) -> DataFrame:
+        both = rows.withColumn(f"by_{dimension}", F.explode(F.lit([True, False])))
+        return both.withColumn(dimension, F.when(F.col(f"by_{dimension}"), F.col(dimension)))
+
+    cell = [*CUBE_DIMENSIONS, *[f"by_{name}" for name in CUBE_DIMENSIONS]]
+    employers = (
+        with_and_without(typed(offers, "date_add").withColumn("year_month", year_month("date_add")), "location")
+        .groupBy(*CUBE_DIMENSIONS, "by_location", "company")
         .agg(F.count("*").alias("offers"))
+        .repartition("company", "location")
     )
-    subset = F.concat_ws(",", *[F.when(F.grouping(name) == 0, name) for name in CUBE_DIMENSIONS])
-    cube = cells.cube(*CUBE_DIMENSIONS).agg(
-        subset.alias("grouped_by"),
-        F.sum("offers").alias("total_offers"),
-        F.count_distinct("company").alias("companies"),
+    subset = F.concat_ws(",", *[F.when(F.col(f"by_{name}"), name) for name in CUBE_DIMENSIONS])
+    return (
+        reduce(with_and_without, ("category", "experience", "year_month"), employers)
+        .groupBy(*cell, "company")
+        .agg(F.sum("offers").alias("offers"))
+        .groupBy(*cell)
+        .agg(F.sum("offers").alias("total_offers"), F.count("company").alias("companies"))
+        .select(subset.alias("grouped_by"), *CUBE_DIMENSIONS, "total_offers", "companies")
     )
-    return cube.select("grouped_by", *CUBE_DIMENSIONS, "total_offers", "companies")
 
 
 def operating_mode_trend(offers: DataFrame) -> DataFrame:
