@@ -145,6 +145,15 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def narrow_to_keys(table: DataFrame, batch: DataFrame, key: Column) -> DataFrame:
+    """The table's rows whose key occurs in the batch, and by rare chance a few more.
+
+    Only hashes of the keys are compared, so even a sizeable batch is broadcast and the table isn't shuffled.
+    """
+    wanted = batch.select(F.xxhash64(key).alias("_key_hash")).distinct()
+    return lookup(table.withColumn("_key_hash", F.xxhash64(key)), wanted, ["_key_hash"], "left_semi").drop("_key_hash")
+
+
 def top(rows: DataFrame, count: int, order: Sequence[Column | str], per: Sequence[str] = ()) -> DataFrame:
     """The first `count` rows, overall or per group, numbered by `place` from 1.
 

@@ -10,7 +10,7 @@ from pyspark.sql.types import StringType, StructType, TimestampNTZType
 from offerlake.functions.times import year_month
 from offerlake.operators.merge import is_newer, newest_versions, own_identity
 from offerlake.operators.offers import typed
-from offerlake.operators.skew import lookup
+from offerlake.operators.skew import lookup, narrow_to_keys
 from offerlake.schema import OFFER_COLUMNS, OFFER_KEY, SALARY_TYPE, TECH_STACK_TYPE
 from offerlake.session import materialize, scratch_scope
 from offerlake.sources.versioned import VersionedTable
@@ -113,14 +113,11 @@ class OfferTable:
     def _changes(self, stored: DataFrame, incoming: DataFrame, winners: DataFrame) -> DataFrame:
         """The winners that are new, and those that replace a stored offer, with its id and its `old_month`."""
         offer = F.struct(*self.key, own_identity(self.key, _IDENTITY))
-        # A load that is small beside the table picks out its rivals by hash, without shuffling the table.
-        wanted = incoming.select(F.xxhash64(offer).alias("hash")).distinct()
-        known = stored.select(offer, "offer_id", "date_add", "year_month", F.xxhash64(offer))
-        rivals = lookup(known.toDF("offer", "offer_id", "old_date", "old_month", "hash"), wanted, ["hash"], "left_semi")
+        known = narrow_to_keys(stored, incoming, offer).select(offer, "offer_id", "date_add", "year_month")
         return (
             winners.drop("offer_id")
             .withColumn("offer", offer)
-            .join(rivals, "offer", "left")
+            .join(known.toDF("offer", "offer_id", "old_date", "old_month"), "offer", "left")
             .where(F.isnull("offer_id") | is_newer(F.col("date_add"), F.col("old_date")))
             .select(*self.versions.schema.names, "old_month")
         )

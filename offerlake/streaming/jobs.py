@@ -13,6 +13,7 @@ from offerlake.operators.history import as_spells, merge_spells
 from offerlake.operators.merge import newest_versions
 from offerlake.operators.offers import dated, is_storable, missing_columns, skill_rows, typed
 from offerlake.operators.pages import extract_offers, scan_pages
+from offerlake.operators.skew import narrow_to_keys
 from offerlake.operators.technologies import with_technology_totals
 from offerlake.schema import OFFER_COLUMNS, OFFER_KEY, PORTAL_COLUMNS
 from offerlake.session import materialize
@@ -123,7 +124,7 @@ class LiveTechnologyReport(StreamJob):
         arrived = rows.select(*self._COLUMNS)
         # The change is worked out from the offers as they were, so it is committed before they move on.
         if not self.counts.table.has_load(increment):
-            rivals = self.offers.table.read().join(arrived.select(*OFFER_KEY).distinct(), list(OFFER_KEY), "left_semi")
+            rivals = narrow_to_keys(self.offers.table.read(), arrived.dropna(subset=OFFER_KEY), F.struct(*OFFER_KEY))
             before = materialize(newest_versions(rivals))
             after = newest_versions(before.unionByName(arrived))
             signed = after.withColumn("total_offers", F.lit(1)).union(before.withColumn("total_offers", F.lit(-1)))
@@ -152,7 +153,7 @@ class WeeklyPostings(StreamJob):
 
     def apply(self, rows: DataFrame, increment: str) -> None:
         publication = F.struct(*self._PUBLICATION)
-        known = self.publications.table.read().select(publication.alias("known"))
+        known = narrow_to_keys(self.publications.table.read(), rows, publication).select(publication.alias("known"))
         arrived = materialize(
             dated(rows)
             .groupBy(*self._PUBLICATION)
