@@ -105,6 +105,12 @@ def test_forms_branches_and_typos_are_one_employer(spark):
     assert (len(renamed), renamed.count("Brightmoor Systems")) == (offers.count(), 47)
 
 
+def test_offers_merge_across_spellings_unless_they_have_no_location(spark):
+    changes = [{}, {}, {"company": "ACME Ltd."}, {"location": None}, {"location": None}, {"company": ""}]
+    counts = companies.offers_by_employer(frame(spark, "stored_offers", stored_rows(*changes)))
+    assert tuples(counts) == [("", 1, 1, 1), ("Acme", 2, 4, 3)]
+
+
 def brand(company: str) -> str:
     """In the input tables, the first word of a name tells the employer."""
     return re.search(r"\w+", company.lower())[0]

@@ -7,17 +7,19 @@ import pytest
 
 from offerlake.functions.markup import PageScanner
 from offerlake.operators import pages
+from offerlake.operators.crawl import selector_health
+from offerlake.operators.quality import reconcile
 from offerlake.schema import OFFER_KEY, PORTAL_COLUMNS
 from offerlake.sources.selectors import SiteSelectors
 from tests import brute_force, made_up
 from tests.made_up import SELECTORS, SITE, page
-from tests.support import assert_same_rows, for_query, frame, read_rows
+from tests.support import assert_same_rows, for_query, frame, read_rows, stored_rows, tuples
 
 
 def extract(spark, *htmls: str | None, site: str = SITE) -> list:
     rows = frame(spark, "number int, html string", enumerate(htmls))
     offers = pages.extract_offers(pages.scan_pages(rows, SELECTORS, site)).withColumns(pages.original_url())
-    return offers.orderBy("number").collect()
+    return offers.withColumn("slug", pages.page_slug()).orderBy("number").collect()
 
 
 def test_a_page_becomes_a_typed_offer(spark):
@@ -113,7 +115,36 @@ def test_tag_soup_is_read_as_a_full_parser_reads_it(spark):
     for html, offer in zip(htmls, offers):
         expected = brute_force.read_page(html, made_up.FIELDS)
         assert set(offer.page.matched_fields) == expected.pop("matched_fields"), html
-        assert {name: offer[name] for name in expected if name != "slug"} | {"slug": expected["slug"]} == expected, html
+        assert {name: offer[name] for name in expected} == expected, html
+
+
+def test_pages_are_compared_with_their_newest_stored_offer(spark):
+    same = {"company": "Acme & Co", "experience": "senior", "tech_stack": '{"SQL": 4.5, "Go": "0"}'}
+    stored = stored_rows(
+        same | {"date_add": None},
+        same | {"date_add": "2023-04-05 08:07:08.9+02:00"},
+        same | {"title": "Bare", "experience": "mid", "tech_stack": "{", "date_add": "recently"},
+        same | {"location": None},
+    )
+    htmls = [page(), page(published="soon"), page("Bare", skills=[("SQL", None)]), page(location=None), "", None]
+    scanned = pages.scan_pages(frame(spark, "saved_pages", zip("abcdef", htmls)), SELECTORS, SITE)
+    assert tuples(reconcile(pages.extract_offers(scanned), frame(spark, "stored_offers", stored))) == [
+        ("a", 2, "same_date", False, False),
+        ("b", 2, "store_newer", False, False),
+        ("c", 3, "page_newer", True, False),
+        ("d", None, "not_stored", None, None),
+    ]
+
+
+def test_selector_health_counts_each_good_fetch_once(spark):
+    selectors, url = SiteSelectors({SITE: {"company": ("h2", "firm"), "title": ("p", "gone")}}), f"https://{SITE}/a"
+    hit, hidden, may = '<h2 class="firm">', '<!-- <h2 class="firm"> -->', datetime(2023, 5, 1)
+    fetches = [(1, url, may, 200, hit), (1, url, may, 200, hit), (2, url, may, 301, hidden), (3, url, may, 404, hit)]
+    fetches += [(4, url, may, None, hit), (5, url, may, 200, None), (6, "https://other.example.org", may, 200, hit)]
+    assert tuples(selector_health(frame(spark, "page_fetches", fetches), selectors)) == [
+        (SITE, "2023-05", "company", 2, 1, 0.5),
+        (SITE, "2023-05", "title", 2, 0, 0),
+    ]
 
 
 @pytest.fixture(scope="module")

@@ -151,6 +151,11 @@ class TestHistory:
         spells = history.merge_spells(history.as_spells(feed(*[{"seen_at": time} for time in times])))
         assert tuples(spells, "first_seen", "last_seen", "sightings") == [(*times[:2], 2), (times[2], times[2], 1)]
 
+    def test_unfinished_spells_are_at_risk_but_do_not_end(self, feed):
+        seen = [("a", 1, 1), ("b", 1, 1), ("b", 1, 11), ("c", 6, 1), ("c", 6, 6)]
+        rows = feed(*[{"title": title, "seen_at": datetime(2023, month, day)} for title, month, day in seen])
+        assert tuples(history.time_on_market(rows)) == [("data", 0, 3, 1, pytest.approx(2 / 3)), ("data", 10, 1, 1, 0)]
+
 
 def test_own_sql_sees_typed_offers_and_raises_its_errors(offers):
     statement = "SELECT year_month, salary[0].pay_to FROM job_offers WHERE company = :name"

@@ -5,7 +5,7 @@ from offerlake.operators.offers import pay_rows
 from offerlake.schema import OFFER_KEY
 from offerlake.sources.tables import stored_offers
 from tests import brute_force
-from tests.support import feed_rows, for_query, frame, read_rows, tuples
+from tests.support import feed_rows, for_query, frame, pay, read_rows, skills, stored_rows, tuples
 
 
 @for_query("approx_distinct_offers")
@@ -37,13 +37,20 @@ def test_pay_bands_are_within_a_percentile(result, spark, data_dir):
         for technology in brute_force.technologies(entry):
             groups[technology, entry.contract, entry.currency].append(entry.midpoint)
     bands = result.collect()
-    assert {row[:3]: row.entries for row in bands} == {key: len(pay) for key, pay in groups.items() if len(pay) >= 10}
+    assert {row[:3]: row.entries for row in bands} == {key: len(v) for key, v in groups.items() if len(v) >= 10}
     for row in bands:
         for fraction, estimate in zip((0.1, 0.5, 0.9), row[4:]):
             assert sum(value < estimate for value in groups[row[:3]]) <= (fraction + 0.01) * row.entries + 1
             assert sum(value <= estimate for value in groups[row[:3]]) >= (fraction - 0.01) * row.entries - 1
 
 
+def test_pay_bands_need_enough_priced_entries(spark):
+    priced = [pay(b2b=(value, value, "pln")) | skills("Go", f"rare {value}") for value in range(1, 11)]
+    odd = [pay(b2b=(99, None, "pln")) | skills("Go"), pay(b2b=(99, 99, "pln")) | {"tech_stack": "{"}, {"salary": None}]
+    offers = frame(spark, "stored_offers", stored_rows(*priced, *odd))
+    assert tuples(sketches.pay_bands(offers)) == [("Go", "b2b", "PLN", 10, 1, 5, 9)]
+
+
 def assert_dominant(found: dict, counts: Counter) -> None:
     rows = counts.total()
     assert {title for title, count in counts.items() if count >= 0.003 * rows} <= set(found)

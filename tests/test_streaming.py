@@ -79,7 +79,8 @@ def test_a_stop_before_any_commit_loses_and_repeats_nothing(deliver, start, job,
     def stop_unless_allowed(folder: Location, *arguments):
         if not allowed:
             raise InterruptedError
-        create_file(folder, *allowed.pop() and arguments)
+        allowed.pop()
+        create_file(folder, *arguments)
 
     monkeypatch.setattr(Location, "create_file", stop_unless_allowed)
     with pytest.raises(InterruptedError):
