@@ -149,8 +149,10 @@ def _parser() -> argparse.ArgumentParser:
     streaming.add_argument("--increment-bytes", type=int, help="the most input to apply at once")
 
     querying = command(query, output)
-    querying.add_argument("name", choices=sorted(QUERIES), metavar="name", help="one of: %(choices)s")
-    querying.add_argument("data_dir")
+    querying.add_argument("name", choices=QUERIES, metavar="name", help="one of the queries below")
+    querying.add_argument("data_dir", help="the folder that holds the input tables")
+    querying.formatter_class = argparse.RawDescriptionHelpFormatter
+    querying.epilog = "\n".join(f"{name}\n    {function.__doc__}" for name, function in QUERIES.items())
     return parser
 
 

@@ -81,6 +81,8 @@ class OfferTable:
         may bring `offer_id`s, which are kept. Only the months in which an offer is replaced are rewritten.
         """
         base = self.versions.snapshot()
+        if tuple(base.notes.get("key", self.key)) != self.key:
+            raise ValueError(f"This table holds one offer per {base.notes['key']}, so it can't be merged by {self.key}")
         stored = self.versions.read(base)
         last_old_id = max(base.notes.get("last_old_id", 0), _largest_id(stored if base.folders else incoming))
         rows, keep = self._winners(incoming), []
@@ -93,7 +95,9 @@ class OfferTable:
             rows = survivors.unionByName(changes.drop("old_month"))
 
         numbered = {"offer_id": F.coalesce("offer_id", _unused_id(last_old_id))}
-        offers = self.versions.write(rows, base, keep, load_id, in_writer=numbered, last_old_id=last_old_id)
+        offers = self.versions.write(
+            rows, base, keep, load_id, in_writer=numbered, key=self.key, last_old_id=last_old_id
+        )
         return Merged(offers, last_old_id)
 
     def compact(self) -> None:

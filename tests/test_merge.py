@@ -89,6 +89,13 @@ def test_a_merge_rewrites_only_the_months_of_replaced_offers(spark, warehouse):
     assert (len(offers.inputFiles()), len(warehouse.offers.read().inputFiles())) == (3, 2)
 
 
+def test_a_table_refuses_a_merge_by_another_key(spark, warehouse):
+    feed = frame(spark, "offer_feed", feed_rows({}))
+    upkeep.upsert_offers(warehouse, feed)
+    with pytest.raises(ValueError, match="link"):
+        upkeep.upsert_offers(Warehouse(spark, warehouse.root, key=["link"]), feed)
+
+
 def test_repeating_an_upsert_changes_nothing(spark, warehouse):
     feed = frame(spark, "offer_feed", feed_rows({}, NOWHERE, NOWHERE, {"source": None, "title": None}))
     stored = frame(spark, "stored_offers", stored_rows(NOWHERE, JAN_2))
