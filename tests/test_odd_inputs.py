@@ -1,6 +1,8 @@
-"""Every query copes with tables that are empty, and with rows in which all that may be null is null."""
+"""The queries cope with empty tables, with rows in which all that may be null is null, and with many ties."""
 
-from datetime import datetime
+import json
+import random
+from datetime import datetime, timedelta
 
 import pytest
 
@@ -51,3 +53,66 @@ def test_hollow_rows(hollow_results, hollow_tables, name):
     result = hollow_results[name].result()
     if name in EXPECTED:
         assert_same_rows(result, run_duckdb(hollow_tables, EXPECTED[name]))
+
+
+def jumbled_offer(rng: random.Random) -> dict:
+    """A made-up offer drawn from so few, and such awkward, values that ties and gaps are the rule."""
+    bounds = [None, -101, 0, 7, 100, 101, "100", 99.5, "250.25", 1e9, "n/a"]
+    ranges = {
+        contract: {
+            "from": rng.choice(bounds),
+            "to": rng.choice(bounds),
+            "currency": rng.choice(["pln", "PLN", "", None]),
+        }
+        for contract in rng.sample(["b2b", "permanent", "B2B"], rng.choice([0, 1, 2, 3, 3]))
+    }
+    names = rng.sample(["SQL", "sql", "S.Q L", "", "-", "Go", "\uff21", "\U0001f680"], rng.randrange(7))
+    months = ["2021-10", "2021-12", "2022-01", "2022-09", "2022-12", "2023-01", "2023-07"]
+    choices = {
+        "title": ["a", "A", "a ", ""],
+        "company": ["x", "y", ""],
+        "location": [None, "", "velmarów", "\uff21", "\U0001f680"],
+        "category": ["java", ""],
+        "position": [None, "", "developer"],
+        "date_add": [
+            None,
+            "2023-02-30",
+            *[f"{month}-01{time}" for month in months for time in ("", "T00:30:00+01:00")],
+        ],
+        "salary": [json.dumps(ranges)] * 8 + [None, "[]", '{"b2b": 5}'],
+        "experience": ["mid", "senior"],
+        "operating_mode": ["remote", "remote", "", "hybrid"],
+        "tech_stack": [json.dumps({name: rng.choice([None, 0, 1, 5, 6, -1.5, "2", True]) for name in names}), "{"],
+        "link": [None, "", f"link {rng.randrange(400)}"],
+    }
+    return {name: rng.choice(values) for name, values in choices.items()}
+
+
+@pytest.fixture(scope="module")
+def jumbled_tables(spark, tmp_path_factory) -> str:
+    rng = random.Random(8)
+
+    def sighting() -> dict:
+        seen_at = datetime(2022, 1, 1) + timedelta(hours=rng.randrange(25) * 720 + rng.choice([0, 0, 1, 24]))
+        return jumbled_offer(rng) | {
+            "seen_at": seen_at,
+            "batch_id": rng.randrange(5),
+            "source": rng.choice([*"sss", None]),
+        }
+
+    return write_tables(
+        tmp_path_factory.mktemp("jumbled"),
+        stored_offers=stored_rows(*[jumbled_offer(rng) for _ in range(400)]),
+        offer_feed=rng.sample(feed_rows(*[sighting() for _ in range(1200)]), 1200),
+        report_filters=[{"filter_id": 1, "date_to": "2022-08-31", "locations": ["", None]}],
+    )
+
+
+@pytest.fixture(scope="module")
+def jumbled_results(request, spark, jumbled_tables) -> dict:
+    return run_queries_for(request, spark, jumbled_tables)
+
+
+@for_query(*[name for name, statement in EXPECTED.items() if "stored_offers" in statement or "offer_feed" in statement])
+def test_jumbled_offers(jumbled_results, jumbled_tables, name):
+    assert_same_rows(jumbled_results[name].result(), run_duckdb(jumbled_tables, EXPECTED[name]))
