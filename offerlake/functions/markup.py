@@ -1,6 +1,6 @@
 """Picks the raw texts that a site's selectors point to out of one HTML page.
 
-This is the library's only per-row Python, because where an element ends depends on all the tags before it.
+This is per-row Python, because where an element ends depends on all the tags before it.
 Everything that interprets the texts is a Spark expression in `operators.pages`.
 """
 
@@ -18,7 +18,7 @@ VOID_TAGS = frozenset("area base br col embed hr img input link meta param sourc
 SAVED_FROM = "Saved from"
 
 _REST_OF_TAG = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"|'[^']*+')?[^>=]*+)*+>?"""
-_MARKUP = re.compile(
+MARKUP = re.compile(
     rf"""(<(?: !--.*?(?:-->|\Z)
              | script(?![^\s/>]){_REST_OF_TAG}.*?(?:</script\s*>|\Z)
              | style(?![^\s/>]){_REST_OF_TAG}.*?(?:</style\s*>|\Z)
@@ -26,9 +26,10 @@ _MARKUP = re.compile(
              | [/!?][^>]*+>? ))""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
-_TAG_NAME = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)", re.ASCII)
+TAG_NAME = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)", re.ASCII)
 _ATTRIBUTE = re.compile(r"""([^\s/=>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""", re.ASCII)
 _HIDDEN_TEXT = re.compile(rf"(?is)<!--(.*?)(?:-->)?\Z|<script(?![^\s/>]){_REST_OF_TAG}(.*?)(?:</script\s*>)?\Z")
+_LONG_REFERENCE = re.compile("&#([0-9]{9,})")
 
 _START, _END, _EMPTY = range(3)
 
@@ -50,19 +51,19 @@ class PageScanner:
     def scan(self, html: str) -> dict:
         """The untrimmed texts and attributes that an offer is extracted from, with entities decoded."""
         # Runs of text and markup take turns in `parts`. An element is known by the index of its start tag.
-        parts = _MARKUP.split(html)
+        parts = MARKUP.split(html)
         found, parents, ends = self._find_elements(parts)
 
         def text(elements: Sequence[int], inside: int = -1) -> str | None:
             first = bisect_right(elements, inside)
             if first == len(elements) or elements[first] >= ends.get(inside, len(parts)):
                 return None
-            return "".join(map(unescape, parts[elements[first] + 1 : ends.get(elements[first]) : 2]))
+            return "".join(map(decode_references, parts[elements[first] + 1 : ends.get(elements[first]) : 2]))
 
         def pairs(block: str, one: str, other: str) -> list[tuple]:
             return [(text(found[one], element), text(found[other], element)) for element in found[block]]
 
-        links, metas = [(_attributes(parts[element]) for element in found[tag]) for tag in ("<link>", "<meta>")]
+        links, metas = [(attributes(parts[element]) for element in found[tag]) for tag in ("<link>", "<meta>")]
         return {
             "matched_fields": [field for field in self._fields if found[field]],
             "page_title": text(found["<title>"]),
@@ -101,22 +102,29 @@ class PageScanner:
 
     def _meaning(self, markup: str) -> tuple[int, str, list[str]]:
         """A piece of markup's kind, its tag name, and the names under which its element is wanted."""
-        match = _TAG_NAME.match(markup)
+        match = TAG_NAME.match(markup)
         if not match or (tag := match[2].lower()) in ("script", "style"):
             return _EMPTY, "", []
         if match[1]:
             return _END, tag, []
         names = [f"<{tag}>"] if tag in _ALWAYS_WANTED else []
         if wanted := [(name, css) for name, (wanted_tag, css) in self._fields.items() if wanted_tag.lower() == tag]:
-            classes = _attributes(markup).get("class", "").split()
+            classes = attributes(markup).get("class", "").split()
             names += [name for name, css in wanted if css in classes or css == " ".join(classes)]
-        is_empty = tag in VOID_TAGS or markup.endswith(('"/>', "'/>", " />", f"<{match[2]}/>"))
-        return _EMPTY if is_empty else _START, tag, names
+        return _EMPTY if tag in VOID_TAGS else _START, tag, names
 
 
-def _attributes(start_tag: str) -> dict[str, str]:
+def decode_references(text: str) -> str:
+    """Decode character references. A number of any length is safe: eight digits already name no character."""
+    if "&" not in text:
+        return text
+    return unescape(_LONG_REFERENCE.sub(lambda match: f"&#0{match[1].lstrip('0')[:8]}", text))
+
+
+def attributes(start_tag: str) -> dict[str, str]:
+    """The decoded values of a tag's attributes, by their names in lower case."""
     found = _ATTRIBUTE.findall(start_tag)[1:]
-    return {name.lower(): unescape(double or single or bare) for name, double, single, bare in found}
+    return {name.lower(): decode_references(double or single or bare) for name, double, single, bare in found}
 
 
 def _saved_notes(parts: list[str]) -> list[str]:
@@ -124,7 +132,7 @@ def _saved_notes(parts: list[str]) -> list[str]:
     texts = []
     for index, part in enumerate(parts):
         if index % 2 == 0:
-            texts.append(unescape(part))
+            texts.append(decode_references(part))
         elif SAVED_FROM in part and (hidden := _HIDDEN_TEXT.match(part)):
             texts.append(hidden[1] or hidden[2] or "")
     return [text for text in texts if SAVED_FROM in text]
