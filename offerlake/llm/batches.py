@@ -1,5 +1,6 @@
 """Regrouping Arrow batches inside a task, so that its memory doesn't depend on how Spark cut them."""
 
+import re
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
@@ -7,6 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+_WHITE_SPACE = re.compile(rb"\s")
+
 
 def by_bytes(batches: Iterable[pa.RecordBatch], column: str, limit: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """The same rows in slices whose text or binary column holds `limit` bytes, plus at most one row."""
@@ -55,3 +58,18 @@ def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     _, offsets, data = values.buffers()
     offsets = np.frombuffer(offsets, np.int64)[values.offset : values.offset + len(values) + 1]
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def word_blocks(data: bytes, limit: int = 1 << 16) -> Iterator[list[bytes]]:
+    """The runs between ASCII white space, in lists that each come from about `limit` bytes."""
+    start = 0
+    while start < len(data):
+        space = _WHITE_SPACE.search(data, start + limit)
+        end = space.start() if space else len(data)
+        if words := data[start:end].split():
+            yield words
+        start = end
+
+
+def utf8_values(texts: pa.Array) -> list[bytes]:
+    return texts.cast(pa.large_binary()).to_pylist()

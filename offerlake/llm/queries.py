@@ -1,14 +1,21 @@
 """Ready-made `(spark, data_dir)` queries: each applies one operator to its whole table and reports on every row."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlake.llm.decontamination import find_contamination
 from offerlake.llm.documents import total_length
+from offerlake.llm.embedding_duplicates import near_duplicate_vectors
+from offerlake.llm.identifiers import BASE_KINDS
+from offerlake.llm.licenses import scan_licenses
+from offerlake.llm.main_text import extract_main_text, train_extractor
+from offerlake.llm.personal_data import find_personal_data
 from offerlake.llm.piece_encoding import encode_documents
 from offerlake.llm.piece_model import load_piece_model
 from offerlake.llm.positional_index import PositionalIndex
+from offerlake.llm.quality import PASS_SCORE, QualityModel, is_held_out
 from offerlake.llm.repeated_passages import remove_repeated_passages
+from offerlake.llm.simhash import near_duplicate_groups
 from offerlake.llm.tables import read_table, read_texts
 from offerlake.llm.token_counts import count_tokens
 
@@ -21,31 +28,94 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document has a bare licence phrase, and the labels of all the licence wording in it."""
+    phrases = F.filter("matches", lambda match: match.is_phrase)
+    return scan_licenses(read_texts(spark, data_dir)).select(
+        "doc_id",
+        "n_words",
+        _count(phrases).alias("n_base"),
+        F.array_min(phrases["start"]).alias("first_word"),
+        F.array_max(phrases["start"]).alias("last_word"),
+        _listed(phrases["label"]).alias("base_labels"),
+        _listed(F.col("matches.label")).alias("labels"),
+        "score",
+    )
+
+
+def main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article on each page, as one line of text."""
+    pages, text = read_texts(spark, data_dir, "pages"), F.array_join("blocks", " ")
+    extracted = extract_main_text(pages, train_extractor(pages))
+    return extracted.select("page_id", "url", text.alias("text"), F.length(text).cast("long").alias("n_chars"))
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats an earlier passage of 100 bytes, and a digest of what is left."""
     return remove_repeated_passages(read_texts(spark, data_dir)).select(
         "doc_id",
         "n_bytes",
         total_length("removed").alias("n_removed"),
-        F.size("removed").cast("long").alias("n_spans"),
+        _count("removed").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is good, by a model that never saw the labels of the held-out fifth."""
+    docs = read_texts(spark, data_dir)
+    model = QualityModel.fit(docs, read_table(spark, data_dir, "labels").where(~is_held_out()))
+    scored = docs.select("doc_id", is_held_out().alias("held_out"), model.score().alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= PASS_SCORE).cast("int"))
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links at a cosine of 0.95 or more, and its group."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in a ten-word passage of the benchmark, and from how many items."""
     index = PositionalIndex.build(read_texts(spark, data_dir))
-    items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
+    items = _listed(F.col("item_ids").cast("array<string>"))
     return find_contamination(index, read_table(spark, data_dir, "benchmark")).select(
         "doc_id",
         "n_words",
         "n_hit",
-        F.size("item_ids").cast("long").alias("n_items"),
+        _count("item_ids").alias("n_items"),
         F.sha2(items, 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's validated entities by kind, and the places of those and of all other identifiers found."""
+
+    def written(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def of_kind(kind: str) -> Column:
+        return _count(F.filter(base, lambda span: span.kind == kind)).alias(f"n_{kind}")
+
+    docs, base = read_texts(spark, data_dir), F.filter("spans", lambda span: span.is_base)
+    digest, spans = F.sha2(written(base), 256).alias("base_sha256"), written(F.col("spans")).alias("spans")
+    return find_personal_data(docs).spans(docs).select("doc_id", *map(of_kind, BASE_KINDS), digest, spans)
+
+
+def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint over three-word shingles, and its group at a distance of three bits."""
+    fingerprint = F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint")
+    return near_duplicate_groups(read_texts(spark, data_dir)).select("doc_id", fingerprint, "component_id")
+
+
 def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether they decode to its text."""
     return encode_documents(read_texts(spark, data_dir), load_piece_model())
+
+
+def _count(values: str | Column) -> Column:
+    return F.size(values).cast("long")
+
+
+def _listed(names: Column) -> Column:
+    return F.array_join(F.sort_array(F.array_distinct(names)), ",")

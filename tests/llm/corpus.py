@@ -60,3 +60,12 @@ def write_corpus(folder, **tables: Iterable[tuple]) -> str:
     for name, schema in SCHEMAS.items():
         pq.write_table(arrow_table(schema, tables.get(name, [])), folder / f"{name}.parquet")
     return str(folder)
+
+
+def smallest_reachable(nodes: Iterable[int], edges: Iterable[tuple[int, int]]) -> dict[int, int]:
+    groups = {node: {node} for node in nodes}
+    for one, other in edges:
+        if groups[one] is not groups[other]:
+            groups[one] |= groups[other]
+            groups |= dict.fromkeys(groups[other], groups[one])
+    return {node: min(group) for node, group in groups.items()}
