@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from offerlake.functions.times import month_label, month_no, year_month
 from offerlake.operators.offers import dated, typed
-from offerlake.operators.skew import lookup, sliced_window, sum_before, top
+from offerlake.operators.skew import lookup, numbered, sliced_window, sum_before, top
 from offerlake.schema import FACETS
 from offerlake.session import materialize
 
@@ -88,12 +88,14 @@ def operating_mode_trend(offers: DataFrame) -> DataFrame:
         .groupBy("category", month_no("date_add").alias("month"), "operating_mode")
         .agg(F.count("*").alias("offers"))
     )
-    modes = counts.select("operating_mode").distinct().agg(F.collect_list("operating_mode")).scalar()
-    cells = (
+    modes = materialize(numbered(counts.select("operating_mode").distinct(), "operating_mode"))
+    places = (
         counts.groupBy("category", "month")
         .agg(F.sum("offers").alias("all_modes"))
-        .withColumn("modes", modes)
-        .select("category", "month", "all_modes", F.explode("modes").alias("operating_mode"))
+        .withColumn("place", F.explode(F.sequence(F.lit(1), F.lit(modes.count())).cast("array<long>")))
+    )
+    cells = (
+        lookup(places, modes, ["place"], is_stored=True)
         .join(counts, ["category", "month", "operating_mode"], "left")
         .withColumn("share", F.zeroifnull("offers") / F.col("all_modes"))
     )

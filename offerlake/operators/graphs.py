@@ -1,7 +1,7 @@
 """Algorithms on undirected graphs, as joins and aggregations.
 
-Every step is written to the shared scratch space. That cuts the lineage, and shows the planner the true
-size of both sides of each join: it broadcasts a small one, and otherwise splits the partitions of hubs.
+Every step is written to the shared scratch space. That cuts the lineage, and gives the true size of the
+table of nodes that is joined to the edges: a small one is broadcast, and otherwise the hubs are salted.
 """
 
 from itertools import count
@@ -34,19 +34,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
         contractions.append(merged)
         edges = materialize(
-            edges.join(merged.toDF("source", "one"), "source")
-            .join(merged.toDF("target", "other"), "target")
+            _attach(edges, merged.toDF("source", "one"), merged.toDF("target", "other"))
             .select(F.least("one", "other").alias("source"), F.greatest("one", "other").alias("target"))
             .where(source != target)
             .distinct()
         )
     for depth, merged in enumerate(reversed(contractions)):
-        resolved = merged.join(components.toDF("into", "component"), "into", "left")
-        components = resolved.select("node", F.coalesce("component", "into").alias("component"))
-        components = materialize(components) if depth else components
+        if depth:
+            resolved = lookup(merged, components.toDF("into", "component"), ["into"], "left", is_stored=True)
+            merged = materialize(resolved.select("node", F.coalesce("component", "into").alias("component")))
+        components = merged.toDF("node", "component")
     return components
 
 
+def _attach(rows: DataFrame, *stored: DataFrame) -> DataFrame:
+    """Join stored tables to the rows, each by its first column."""
+    for table in stored:
+        rows = lookup(rows, table, table.columns[:1], is_stored=True)
+    return rows
+
+
 def node_strengths(links: DataFrame) -> DataFrame:
     """Per `node` of `(source, target, weight)` links in both directions: its `neighbours` and `strength`."""
     return links.groupBy(F.col("source").alias("node")).agg(
@@ -82,7 +89,7 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.0009
     shrinkage, excess = (1 + sqrt(1 - damping**2)) / damping, 1 / tolerance
     while excess > 1:
         for _ in range(ceil(log(excess, shrinkage))):
-            received = links.join(scores.select(*outflow), "source").select(*inflow)
+            received = _attach(links, scores.select(*outflow)).select(*inflow)
             totals = received.unionByName(scores, allowMissingColumns=True).groupBy("node").agg(*carried)
             scores = materialize(totals.withColumns(updated).drop("inflow"))
         excess = _excess_residual(scores, teleport, damping, tolerance)
@@ -135,7 +142,7 @@ def communities(links: DataFrame, min_gain: float = 0.005) -> DataFrame:
         mergers = materialize(_mergers(split, total))
         if max(abs(change), mergers.agg(F.sum("gain")).first()[0] or 0) < min_gain:
             break
-        merged = split.members.join(mergers, "community", "left")
+        merged = lookup(split.members, mergers, ["community"], "left", is_stored=True)
         split = _assess(links, merged.withColumn("community", F.coalesce("into", "community")), total)
 
     names = split.members.groupBy("community").agg(F.min("node").alias("name"))
@@ -153,18 +160,18 @@ def _assess(links: DataFrame, members: DataFrame, total: float) -> _Split:
 
 def _ties(links: DataFrame, members: DataFrame) -> DataFrame:
     targets = members.select(F.col("node").alias("target"), F.col("community").alias("other"))
-    return (
-        links.join(targets, "target")
+    ties = (
+        _attach(links, targets)
         .select(F.col("source").alias("node"), "other", "weight")
         .union(members.select("node", "community", F.lit(0)))
         .groupBy("node", "other")
         .agg(F.sum("weight").alias("weight"))
-        .join(members, "node")
     )
+    return _attach(ties, members)
 
 
 def _with_volumes(ties: DataFrame, volumes: DataFrame) -> DataFrame:
-    return ties.join(volumes, "community").join(volumes.toDF("other", "other_volume"), "other")
+    return _attach(ties, volumes, volumes.toDF("other", "other_volume"))
 
 
 def _move(split: _Split, total: float, is_allowed: Column) -> DataFrame:

@@ -5,13 +5,14 @@ Samples are used here only to decide where work is split. Results are exact wher
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
 from offerlake.functions.arrays import count_up_to
-from offerlake.session import materialize, write_scratch
+from offerlake.session import materialize
 from offerlake.sources.filesystem import Location
 
 # Session settings: how many rows of one key a task should handle, and the largest table to broadcast.
@@ -115,17 +116,24 @@ def sliced_window(rows: DataFrame, keys: Sequence[str], order: str, **functions:
     )
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def can_broadcast(stored: DataFrame) -> bool:
+    """Whether a table that is read straight from files, as a materialized one is, is small enough to broadcast."""
+    spark, folders = stored.sparkSession, {unquote(file).rpartition("/")[0] for file in stored.inputFiles()}
+    limit = int(spark.conf.get(BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES)))
+    return sum(Location(spark, folder).size() for folder in folders) <= limit
+
+
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", is_stored: bool = False
+) -> DataFrame:
     """Join rows, among which a key may be very common, to a table with few rows per key.
 
-    The table is written out and measured. A small one is broadcast, and the rows aren't shuffled at all.
-    Otherwise each common key is salted over a number of tasks in proportion to its share of the rows.
-    `how` is `inner`, `left`, `left_semi` or `left_anti`.
+    The table is written out, unless it `is_stored` already, and measured. A small one is broadcast, and the rows
+    aren't shuffled at all. Otherwise each common key is salted over a number of tasks in proportion to its share
+    of the rows. `how` is `inner`, `left`, `left_semi` or `left_anti`.
     """
-    spark, keys = rows.sparkSession, list(keys)
-    path = write_scratch(table)
-    table = spark.read.schema(table.schema).parquet(path)
-    if Location(spark, path).size() <= int(spark.conf.get(BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES))):
+    keys, table = list(keys), table if is_stored else materialize(table)
+    if can_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
 
     sample = _sample(rows.select(F.xxhash64(*keys).alias("_hash")))
@@ -154,6 +162,13 @@ def narrow_to_keys(table: DataFrame, batch: DataFrame, key: Column) -> DataFrame
     return lookup(table.withColumn("_key_hash", F.xxhash64(key)), wanted, ["_key_hash"], "left_semi").drop("_key_hash")
 
 
+def numbered(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """All rows with their `place` from 1, in an order without ties. No task has to take them all."""
+    keyed = materialize(rows.withColumns({"_all": F.lit(0), "_order": F.struct(*order)}))
+    placed = sliced_window(keyed, ["_all"], "_order", earlier=sum_before(F.lit(1)))
+    return placed.select(*rows.columns, (F.col("earlier") + 1).alias("place"))
+
+
 def top(rows: DataFrame, count: int, order: Sequence[Column | str], per: Sequence[str] = ()) -> DataFrame:
     """The first `count` rows, overall or per group, numbered by `place` from 1.
 

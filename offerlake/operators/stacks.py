@@ -55,15 +55,13 @@ def technology_pairs(offers: DataFrame, min_offers: int = 5) -> DataFrame:
     """The pairs that at least `min_offers` list, with their lift: how much more often than by chance."""
     lists = skill_lists(offers)
     singles = materialize(single_counts(lists).where(F.col("offers") >= min_offers))
-    pairs = pair_counts(_only(lists, singles)).where(F.col("offers") >= min_offers)
+    pairs = materialize(pair_counts(_only(lists, singles)).where(F.col("offers") >= min_offers))
+    pairs = pairs.toDF("technology_a", "technology_b", "both_offers")
+    for end in "ab":
+        pairs = lookup(pairs, singles.toDF(f"technology_{end}", f"offers_{end}"), [f"technology_{end}"], is_stored=True)
     all_offers = lists.agg(F.sum("offers").cast("double")).scalar()
     lift = F.col("both_offers") * all_offers / (F.col("offers_a").cast("double") * F.col("offers_b"))
-    return (
-        pairs.toDF("technology_a", "technology_b", "both_offers")
-        .join(singles.toDF("technology_a", "offers_a"), "technology_a")
-        .join(singles.toDF("technology_b", "offers_b"), "technology_b")
-        .select("technology_a", "technology_b", "both_offers", "offers_a", "offers_b", lift.alias("lift"))
-    )
+    return pairs.select("technology_a", "technology_b", "both_offers", "offers_a", "offers_b", lift.alias("lift"))
 
 
 def frequent_stacks(offers: DataFrame, min_offers: int = 5, one_in: int = 500) -> DataFrame:
@@ -82,9 +80,9 @@ def frequent_stacks(offers: DataFrame, min_offers: int = 5, one_in: int = 500) -
         if levels:
             # A frequent stack is also frequent without its first member.
             ends = levels[-1].select(*STACK_COLUMNS[: size - 1]).toDF(*STACK_COLUMNS[1:size])
-            growing = growing.join(ends, ends.columns, "left_semi")
+            growing = lookup(growing, ends, ends.columns, "left_semi", is_stored=True)
         levels.append(materialize(_count(growing, size).where(is_frequent)))
-        growing = growing.join(levels[-1], list(STACK_COLUMNS[:size]), "left_semi")
+        growing = lookup(growing, levels[-1], STACK_COLUMNS[:size], "left_semi", is_stored=True)
     stacks = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), levels)
     return stacks.select(
         *STACK_COLUMNS,
