@@ -4,10 +4,12 @@
 `parse`, a document must be well formed to its end, and an odd member costs only itself.
 
 The leaves of a parsed document are *values*, to be read with `as_text` or `as_number`. Spark hands back a
-JSON string without its quotes, which makes the string "[1]" look like the list [1]. Where that could
-matter, such strings get a mark before parsing, and `as_text` takes it off again.
+JSON string without its quotes, which makes the string "[1]" look like the list [1], and it respells numbers such
+as 1.50. Where that could matter, such values get a mark before parsing, and `as_text` takes it off again.
 """
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
@@ -21,14 +23,27 @@ STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # A Unicode noncharacter: the standard sets these aside for a program's own use.
 _MARK = "\ufdd0"
+# What follows the mark tells its meaning: `!` for the character itself, `#` after a number that was put in quotes,
+# and anything else at the start of a misleading string.
+_MARKS = rf'({_MARK})!|"([^"{_MARK}]*){_MARK}#"|{_MARK}#?'
+_MARK_ITSELF = rf"{_MARK}|(?<!\\)(?:\\\\)*+\\u[fF][dD][dD]0"
 
 # An unescaped quote before something that starts another type, or before an escape that may spell such a
 # start. Nothing of the kind can follow a closing quote, so this always opens a string.
 _MISLEADING_QUOTE = r'"(?=[-0-9\[{]|true"|false"|\\u00(?:2[dD]|3\d|[57][bB]))(?<!\\")'
 
-# Spark writes very large and small numbers like 1.5E7, which in quotes is no number.
-_NUMBER = rf"^(?:{_MARK}?-?\d+(?:\.\d+)?|-?\d\.\d+E-?\d+)\z"
-_QUOTED_EXPONENT = r'E(?<=\dE)-?\d+"'
+# All up to the next number outside strings that has a fraction or an exponent, and then that number.
+_INEXACT_NUMBER = (
+    r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|-?\d++(?![.eE]))*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?\d++)?+)(?!\s*:)"
+)
+# Finds the few documents that can hold a number which Spark would spell in another way.
+_RESPELLED = r"[.eE](?<=\d.)(?:(?<!\.)[-+]?\d+|\d+0|\d{9,}|000\d+|(?<=\d{8}.)\d+)\s*[,\]}]"
+
+_NUMBER = rf"^(?:{_MARK}?-?\d+(?:\.\d+)?|[-+.\deE]+{_MARK}#)\z"
+
+# Two names that no input can know.
+_SENTINELS = [uuid.uuid4().hex[-12:] for _ in range(2)]
 
 
 def object_of(*values: str, **nested: DataType) -> StructType:
@@ -52,19 +67,21 @@ def parse(text: Column, shape: DataType, keep_types: bool = False) -> Column:
 
     :param keep_types: make the values fit for `type_name`, which takes a further pass over the text.
     """
-    marked = F.regexp_replace(text, _MISLEADING_QUOTE, f'"{_MARK}')
-    unambiguous = marked if keep_types else F.when(text.rlike(_QUOTED_EXPONENT), marked).otherwise(text)
+    marked = F.regexp_replace(F.regexp_replace(text, _MARK_ITSELF, "$0!"), _MISLEADING_QUOTE, f'"{_MARK}')
+    marked = F.regexp_replace(marked, _INEXACT_NUMBER, f'$1"$2{_MARK}#"')
+    needs_marks = text.rlike(_RESPELLED) | text.contains(_MARK) | text.contains("\\uf") | text.contains("\\uF")
+    unambiguous = marked if keep_types else F.when(needs_marks, marked).otherwise(text)
     return F.coalesce(_parse_fitting(unambiguous, shape), _reshape(_parse_fitting(marked, VALUE), shape))
 
 
 def as_text(value: Column) -> Column:
     """A string's content, or the JSON text of any other non-null value."""
-    return F.replace(value, F.lit(_MARK))
+    return F.when(value.contains(_MARK), F.regexp_replace(value, _MARKS, "$1$2")).otherwise(value)
 
 
 def as_number(value: Column) -> Column:
     """A JSON number, or a string of ASCII digits with an optional minus and fraction, as a double."""
-    return F.when(value.rlike(_NUMBER), as_text(value).try_cast("double"))
+    return F.when(value.rlike(_NUMBER), F.btrim(value, F.lit(f"{_MARK}#")).try_cast("double"))
 
 
 def type_name(value: Column) -> Column:
@@ -82,15 +99,16 @@ def type_name(value: Column) -> Column:
 def _parse_fitting(text: Column, shape: DataType) -> Column:
     """Null unless the text is exactly one JSON document, all of which fits the shape.
 
-    The text is parsed as the first element of an array that has to go on and end as it was written here.
+    The text is parsed as the first member of an object that has to go on and end as it was written here.
     """
-    wrapper = StructType().add("pair", ArrayType(shape)).add("fault", "string")
+    wrapper = StructType().add("pair", members_of(shape)).add("fault", "string")
     options = STRICT | {"columnNameOfCorruptRecord": "fault"}
-    wrapped = F.from_json(F.concat(F.lit('{"pair":['), text, F.lit(",null]}")), wrapper, options)
+    opening, closing = '{"pair":{"%s":' % _SENTINELS[0], ',"%s":null}}' % _SENTINELS[1]
+    wrapped = F.from_json(F.concat(F.lit(opening), text, F.lit(closing)), wrapper, options)
 
     def unwrap(parsed: Column) -> Column:
-        pair = parsed["pair"]
-        return F.when(parsed["fault"].isNull() & (F.size(pair) == 2) & F.get(pair, 1).isNull(), F.get(pair, 0))
+        is_whole = parsed["fault"].isNull() & (F.map_keys(parsed["pair"]) == F.lit(_SENTINELS))
+        return F.when(is_whole, F.get(F.map_values(parsed["pair"]), 0))
 
     return let(wrapped, unwrap)
 

@@ -91,6 +91,7 @@ def any_json(rng: random.Random, names: list[str], depth: int = 2) -> str:
         *["null", "true", "0", "3", "-7", "2.9", "12500.5", "1e3", "4000000000", '""', '"pln"', '"Żółw"', '"a\\"1"'],
         *['"3"', '"-2.5"', '"1e3"', '"1.5E7"', '" 3"', '"+3"', '".5"', '"3."', '"\\u0033"', '"true"', '"null"'],
         *['"[]"', '"{}"', '"{\\"from\\": 1}"', '"[{\\"name\\": \\"x\\"}]"', '"2023-01-01"', '"x\\\\"', '"-"'],
+        *["1.50", "12345678.5", "0.00001", "-2E+2", '"\ufdd0"', '"1\\uFDD0#"', '"\\\\ufdd0!"', '"1.50]"'],
     ]
     kind = rng.random() if depth else 0
     if kind < 0.5:
@@ -113,6 +114,8 @@ def damaged(rng: random.Random, text: str) -> str:
         text + text,
         f"{text},{text}",
         text + "]",
+        text + ",null]} x",
+        text + '},"pair":{"":' + text,
         text.replace('"', "'"),
     ]
     return rng.choice(broken) if rng.random() < 0.15 else rng.choice([text, f" {text}\n"])

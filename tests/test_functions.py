@@ -140,6 +140,9 @@ def test_json_that_is_not_one_object_is_unreadable(evaluate):
         "{'a': 1}",
         '{"a": NaN}',
         '{"a": 1,}',
+        '{"a": 1.50},null]} x',
+        '{1.50: 1.50}',
+        '{"a": 01.50}',
     ]
     for parse in (parse_salary, parse_tech_stack):
         assert evaluate(parse, [*texts, " {} "]) == dict.fromkeys(texts) | {" {} ": []}
