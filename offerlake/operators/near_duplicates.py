@@ -2,18 +2,17 @@
 
 An offer's *wording* is the set of its title words and technologies, and two offers are as similar as the
 Jaccard index of their wordings. An offer is *settled* once it has one partner, so copies are never compared
-pair by pair, however many there are. Yet no offer that has a partner is missed:
+pair by pair, however many there are. No partner is false, and only long wordings can miss one:
 
 1. Offers with the same wording become one row. If they come from two companies, they are settled.
 2. Two short wordings are similar exactly if they become equal when each drops a few features. So each is
    filed under its slightly reduced forms, and takes a representative of another company from the same file.
-3. A long wording can drop too many combinations to list them. But similar sets must share two of their
-   rarest features, so these are filed under such pairs, and again try each file's representatives.
-4. Only those that are still unsettled look through the rest of their files.
+3. A long wording can drop too many combinations to list them. It is also filed under bands of its MinHash
+   signature, and again tries each file's representatives. So it has at most two candidates per band.
 """
 
 from fractions import Fraction
-from math import ceil
+from math import ceil, log, log1p
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,8 +29,13 @@ _MAX_DROPPED = 2
 _MEMBER = ("id", "owner", "size", "is_settled")
 
 
-def near_duplicates(offers: DataFrame, min_similarity: float = 0.8, min_skills: int = 3) -> DataFrame:
-    """`(offer_id, partner_id, similarity)` for each offer with enough skills and a partner in another company."""
+def near_duplicates(
+    offers: DataFrame, min_similarity: float = 0.8, min_skills: int = 3, miss_rate: float = 0.001
+) -> DataFrame:
+    """`(offer_id, partner_id, similarity)` for each offer with enough skills and a partner in another company.
+
+    `miss_rate` is the chance that two long wordings of the least similarity share no band.
+    """
     threshold = Fraction(str(min_similarity))
     if not Fraction(1, 2) < threshold < 1:
         raise ValueError("min_similarity must lie between 0.5 and 1")
@@ -43,7 +47,7 @@ def near_duplicates(offers: DataFrame, min_similarity: float = 0.8, min_skills:
         .select("offer_id", F.xxhash64("company").alias("owner"), features.alias("features"))
         .withColumn("wording", digest("features"))
     )
-    matches = _Search(materialize(_wordings(covered)), threshold).matches()
+    matches = _Search(materialize(_wordings(covered)), threshold, miss_rate).matches()
     first, last = F.col("witnesses")[0], F.col("witnesses")[1]
     partner = F.when(first["owner"] != F.col("owner"), first).otherwise(last)
     matched = lookup(covered.drop("features"), matches, ["wording"])
@@ -69,9 +73,10 @@ def _wordings(covered: DataFrame) -> DataFrame:
 
 
 class _Search:
-    def __init__(self, wordings: DataFrame, threshold: Fraction):
+    def __init__(self, wordings: DataFrame, threshold: Fraction, miss_rate: float):
         self.wordings = wordings
         self.threshold = threshold
+        self.miss_rate = miss_rate
         self.long_size = ceil((_MAX_DROPPED + 1) / (1 - threshold))
         # How many of its features a wording can lack in a similar one.
         self.droppable = F.floor(F.col("size") * (1 - threshold).numerator / threshold.denominator).cast("int")
@@ -79,14 +84,8 @@ class _Search:
     def matches(self) -> DataFrame:
         """`(id, wording, witnesses, similarity)` for each wording with a partner; the witnesses are the partner's."""
         equal = self.wordings.where("is_settled").select("id", "wording", "witnesses", F.lit(1.0).alias("similarity"))
-        close, by_pairs = in_parallel(self.wordings.sparkSession, [self._equal_when_reduced, self._file_by_rare_pairs])
-        found = materialize(self._best(close.union(_meet_representatives(by_pairs).select(close.columns))))
-        still_filed = (
-            by_pairs.join(found.select("id", "similarity"), "id", "left")
-            .withColumn("is_settled", F.col("is_settled") | F.isnotnull("similarity"))
-            .drop("similarity")
-        )
-        return equal.union(found).union(self._best(self._rest_of_files(still_filed)))
+        close, banded = in_parallel(self.wordings.sparkSession, [self._equal_when_reduced, self._sharing_a_band])
+        return equal.union(self._best(materialize(close.union(banded).distinct())))
 
     def _equal_when_reduced(self) -> DataFrame:
         hashes, zero = F.col("hashes"), F.lit(0).cast("long")
@@ -106,52 +105,30 @@ class _Search:
         common, combined = F.col("size") - F.col("dropped"), F.col("size") + F.col("partner_dropped")
         return _meet_representatives(filed, "dropped").where(self._reaches(common, combined)).select("id", "partner_id")
 
-    def _file_by_rare_pairs(self) -> DataFrame:
-        """The long wordings, and the short ones that could be similar to them."""
+    def _sharing_a_band(self) -> DataFrame:
+        """The candidates of the long wordings, and of the short ones that could be similar to them."""
         involved = self.wordings.where(F.col("size") >= ceil(self.long_size * self.threshold))
-        features = involved.select(*_MEMBER, F.explode("features").alias("feature"))
-        rarity = features.groupBy("feature").agg(F.count("*").alias("uses"))
-        rarest_first = F.sort_array(F.collect_list(F.struct("uses", F.xxhash64("feature").alias("hash"))))
-        shareable = F.filter("prefix", lambda feature: feature["uses"] > 1)["hash"]
-        return materialize(
-            lookup(features, rarity, ["feature"])
-            .groupBy(*_MEMBER)
-            .agg(F.slice(rarest_first, 1, self.droppable + 2).alias("prefix"))
-            .withColumn("hashes", shareable)
-            .select(*_MEMBER, F.explode(_pair_hashes(F.col("hashes"))).alias("file"))
-        )
-
-    def _rest_of_files(self, filed: DataFrame) -> DataFrame:
-        main_owners = (
-            filed.groupBy("file", "owner")
-            .agg(F.count("*").alias("members"), F.bool_and("is_settled").alias("is_settled"))
-            .groupBy("file")
-            .agg(F.max_by("owner", "members").alias("main_owner"), _is_useful_file().alias("is_useful"))
-        )
-        filed = materialize(lookup(filed, main_owners.where("is_useful"), ["file"]))
-        # A file has four sections. Short wordings have already met each other, and those of the file's main
-        # owner can't be each other's partners, so neither kind looks into its own sections.
-        is_short, is_main = F.col("size") < self.long_size, F.col("owner") == F.col("main_owner")
-        searchers = filed.where(~F.col("is_settled"))
-        for section, is_inside in {"short": is_short, "main": is_main}.items():
-            searchers = searchers.withColumn(section, F.explode(F.array_distinct(F.array(F.lit(False), ~is_inside))))
-        partner = [F.col(name).alias(f"partner_{name}") for name in _MEMBER]
-        others = filed.select("file", is_short.alias("short"), is_main.alias("main"), *partner)
-        sizes_fit = self._reaches(F.least("size", "partner_size"), F.greatest("size", "partner_size"))
-        return (
-            searchers.join(others, ["file", "short", "main"])
-            .where((F.col("owner") != F.col("partner_owner")) & sizes_fit)
-            .select("id", "partner_id")
+        # Bands grow with the number of wordings, so that unrelated ones share a file as seldom at any size.
+        band_size = max(ceil(log(involved.count() + 1)), 4)
+        bands = ceil(log(self.miss_rate) / log1p(-(self.threshold**band_size)))
+        least = [F.min(F.xxhash64("seed", F.lit(row))) for row in range(band_size)]
+        filed = (
+            involved.repartition("id")
+            .select(*_MEMBER, F.explode("features").alias("feature"))
+            .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+            .withColumn("seed", F.xxhash64("feature", "band"))
+            .groupBy(*_MEMBER, "band")
+            .agg(F.xxhash64(*least).alias("file"))
         )
+        return _meet_representatives(materialize(filed.drop("band"))).select("id", "partner_id")
 
     def _best(self, candidates: DataFrame) -> DataFrame:
         """Each wording's most similar candidate, checked against the features themselves and not their hashes."""
-        partners = self.wordings.select("id", "features", "witnesses")
+        partners = self.wordings.selectExpr("id AS partner_id", "features AS partner_features", "witnesses")
         common = F.size(F.array_intersect("features", "partner_features"))
         combined = F.col("size") + F.size("partner_features") - common
         return (
-            candidates.distinct()
-            .join(partners.toDF("partner_id", "partner_features", "witnesses"), "partner_id")
+            lookup(candidates, partners, ["partner_id"], is_stored=True)
             .join(self.wordings.drop("witnesses"), "id")
             .where(self._reaches(common, combined))
             .groupBy("id", "wording")

@@ -8,13 +8,13 @@ import numpy as np
 import pytest
 
 from offerlake.operators import companies
-from offerlake.operators.near_duplicates import near_duplicates
+from offerlake.operators.near_duplicates import _Search, near_duplicates
 from tests import brute_force
 from tests.support import column, for_query, frame, read_rows, skills, stored_rows, tuples
 
 
-def check_partners(result, rows: list[dict], threshold: float = 0.8) -> None:
-    """Every offer with a partner is found, and every row names a true one."""
+def check_partners(result, rows: list[dict], threshold: float = 0.8, least_recall: float = 1) -> None:
+    """This share of the offers with a partner is found, and every row names a true one."""
     covered = sorted(
         (row["offer_id"], row["company"], {*re.findall(r"[^\W_]+", row["title"].lower()), *zip(names)})
         for row in rows
@@ -29,13 +29,15 @@ def check_partners(result, rows: list[dict], threshold: float = 0.8) -> None:
 
     found = {offer: (partner, similarity) for offer, partner, similarity in result.collect()}
     assert 0 < len(found) == result.count() < len(ids) and set(found) <= set(ids)
+    with_partner = 0
     for offer, owner, wording in zip(ids, owners, wordings):
         common = sum(holders[feature] for feature in wording)
         similarities = np.where(owners != owner, common / (sizes + len(wording) - common), 0)
-        assert (offer in found) == (similarities.max() >= threshold), offer
+        with_partner += similarities.max() >= threshold
         if offer in found:
             partner, similarity = found[offer]
             assert threshold <= similarity == similarities[ids.index(partner)]
+    assert len(found) >= least_recall * with_partner
 
 
 @for_query("near_duplicate_offers")
@@ -58,6 +60,18 @@ def test_no_partner_is_missed_at_any_length(request, spark, threshold, large):
     check_partners(near_duplicates(frame(spark, "stored_offers", rows), threshold), rows, threshold)
 
 
+def test_candidates_grow_linearly_when_long_lists_share_a_small_vocabulary(spark, monkeypatch):
+    candidates, best = [], _Search._best
+    monkeypatch.setattr(_Search, "_best", lambda search, pairs: candidates.append(pairs.count()) or best(search, pairs))
+    rng, vocabulary = random.Random(2), [f"t{number}" for number in range(60)]
+    for size in (2_000, 8_000):
+        lists = [rng.sample(vocabulary, 16) for _ in range(size)]
+        lists += [names[1:] + rng.sample(vocabulary, rng.randint(1, 4)) for names in lists[: size // 10]]
+        rows = stored_rows(*[{"company": f"Firm {n}", **skills(*names)} for n, names in enumerate(lists)])
+        check_partners(near_duplicates(frame(spark, "stored_offers", rows)), rows, least_recall=0.99)
+    assert candidates[0] < 4 * 2_000 and candidates[1] < 6 * candidates[0]
+
+
 def test_large_families_of_copies_are_not_compared_in_pairs(spark):
     # Each family would have more than a hundred million pairs.
     size, long_list = 15_000, [f"T{number}" for number in range(25)]
