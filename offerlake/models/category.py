@@ -1,53 +1,69 @@
 """Telling an offer's category from its title words and technologies, with multinomial naive Bayes.
 
-Training is one aggregation over the offers. The model has a fixed number of weights, which the categories
-share: the more of them there are, the smaller the vocabulary.
+Training is one aggregation over the offers, and the model is two tables. So every term and every category counts,
+however many there are. An offer chooses among the categories in which one of its terms was seen, and the commonest.
 """
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel, IndexToString, SQLTransformer, StringIndexerModel
-from pyspark.sql import DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerlake.functions.text import prefixed, words
 from offerlake.models.holdout import Quality
 from offerlake.operators.demand import commonest_values
 from offerlake.operators.offers import technology_names, typed
+from offerlake.operators.skew import lookup
 from offerlake.session import materialize
 
-_MAX_WEIGHTS = 2_000_000
-_MAX_VOCABULARY = 5_000
-_MAX_CATEGORIES = 5_000
+_SMOOTHING = 0.2
+
+
+class CategoryModel(NamedTuple):
+    # (term, category, gain): how much likelier, as a logarithm, the term is there than one never seen there.
+    # Each term also has a row without a category, by which an offer counts its known terms.
+    gains: DataFrame
+    # (category, log_prior, log_unseen)
+    categories: DataFrame
 
 
 def examples(offers: DataFrame) -> DataFrame:
     """What the model sees of each offer, beside its `date_add` and its own `category`."""
-    # Every offer has the empty term, so that the vocabulary is never empty.
-    terms = F.concat(F.array(F.lit("")), F.array_distinct(words("title")), prefixed("skill", technology_names()))
+    terms = F.concat(F.array_distinct(words("title")), prefixed("skill", technology_names()))
     return materialize(typed(offers).select("offer_id", "date_add", "category", terms.alias("terms")))
 
 
-def train(known: DataFrame) -> PipelineModel:
+def train(known: DataFrame) -> CategoryModel:
     """Learn from `examples` with a category. Without any, the model predicts null."""
-    categories = commonest_values(known.select("category"), _MAX_CATEGORIES + 1)
-    if len(categories) > _MAX_CATEGORIES:
-        raise ValueError(f"With more than {_MAX_CATEGORIES} values, the category column isn't a classification")
-    if not categories:
-        return PipelineModel([SQLTransformer(statement="SELECT *, string(NULL) AS predicted_category FROM __THIS__")])
-
-    size = min(_MAX_VOCABULARY, _MAX_WEIGHTS // len(categories))
-    vocabulary = commonest_values(known.select(F.explode("terms")), size)
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
-    labelled = StringIndexerModel.from_labels(categories, "category", "label").transform(vectorizer.transform(known))
-    classifier = NaiveBayes(smoothing=0.2, probabilityCol="", rawPredictionCol="").fit(labelled)
-    namer = IndexToString(inputCol="prediction", outputCol="predicted_category", labels=categories)
-    return PipelineModel([vectorizer, classifier, namer])
-
-
-def predict(model: PipelineModel, unknown: DataFrame) -> DataFrame:
+    count, is_term = F.col("count"), F.col("term") != ""
+    counts = materialize(known.select(_term_rows(), "category").groupBy("term", "category").count())
+    vocabulary = counts.where(is_term).select("term").distinct()
+    commonest = counts.where(~is_term).orderBy(count.desc(), "category").limit(1)
+    # A decimal adds up to the same score in any order, so equal offers always get equal answers.
+    gain = F.when(is_term, F.log1p(count / _SMOOTHING)).otherwise(0).cast("decimal(8,6)")
+    gains = counts.where(is_term).union(commonest).select("term", "category", gain.alias("gain"))
+
+    all_terms = F.zeroifnull(F.sum(F.when(is_term, count))) + _SMOOTHING * (vocabulary.count() + 1)
+    categories = counts.groupBy("category").agg(
+        F.log(F.max(count)).alias("log_prior"), F.log(_SMOOTHING / all_terms).alias("log_unseen")
+    )
+    return CategoryModel(gains.unionByName(vocabulary, allowMissingColumns=True), categories)
+
+
+def predict(model: CategoryModel, unknown: DataFrame) -> DataFrame:
     """`(offer_id, category, predicted_category)` for any `examples`."""
-    return model.transform(unknown).select("offer_id", "category", "predicted_category")
+    # Shuffling the offers first saves shuffling their far more numerous candidates.
+    terms = unknown.repartition("offer_id").select("offer_id", _term_rows())
+    score = F.col("log_prior") + F.col("known_terms") * F.col("log_unseen") + F.col("gain")
+    known_terms = F.sum(F.when(F.isnull("category"), F.col("terms")).otherwise(0)).over(Window.partitionBy("offer_id"))
+    candidates = (
+        lookup(terms, lookup(model.gains, model.categories, ["category"], "left"), ["term"])
+        .groupBy("offer_id", *model.categories.columns)
+        .agg(F.sum("gain").alias("gain"), F.count("*").alias("terms"))
+        .withColumn("known_terms", known_terms)
+    )
+    best = F.max(F.struct(score, "category"))["category"].alias("predicted_category")
+    return unknown.select("offer_id", "category").join(candidates.groupBy("offer_id").agg(best), "offer_id", "left")
 
 
 def quality(predictions: DataFrame, known: DataFrame) -> Quality:
@@ -56,3 +72,8 @@ def quality(predictions: DataFrame, known: DataFrame) -> Quality:
     answers = F.col("predicted_category"), F.lit(commonest)
     errors = [F.avg((answer != F.col("category")).cast("double")) for answer in answers]
     return Quality("error rate", *predictions.where(F.col("category") != "").agg(F.count("*"), *errors).first())
+
+
+def _term_rows() -> Column:
+    """An offer's terms, and the empty term, which stands for the offer itself."""
+    return F.explode(F.array_append("terms", "")).alias("term")

@@ -1,36 +1,47 @@
 """Estimating an offer's B2B pay from everything about it but its salary.
 
 This is a ridge regression of the logarithm of pay on indicators for the offer's seniority, category,
-location, work mode, title words and technologies, plus the month. The normal equations take one pass over
-the offers, and the model's size is fixed by `_VOCABULARY`.
+location, work mode, title words, technologies and month. Every trait has its own effect, however rare. Where
+several known offers have exactly the same traits, their median pay is the better estimate, and is taken instead.
 """
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizerModel, SQLTransformer, VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from math import log
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlake.functions.arrays import let
 from offerlake.functions.pay import entry_for, midpoint
-from offerlake.functions.text import prefixed, words
+from offerlake.functions.text import digest, prefixed, words
 from offerlake.functions.times import month_no
 from offerlake.models.holdout import Quality
-from offerlake.operators.demand import commonest_values
+from offerlake.models.ridge import fit_effects
 from offerlake.operators.offers import technology_names, typed
 from offerlake.operators.salaries import exact_quantiles
+from offerlake.operators.skew import lookup
 from offerlake.session import materialize
 
 CONTRACT, CURRENCY = "b2b", "PLN"
 
-_VOCABULARY = 400
-
 # With this, a trait needs a handful of offers to earn half of its apparent effect.
 _PENALTY = 3.0
 
-# Pay further than this factor from the median is an hourly or yearly figure, and gets next to no weight.
+# Pay further than this factor from the median is an hourly or yearly figure, and is left out of the regression.
 _PLAUSIBLE_FACTOR = 5
 
+# From this many offers with equal traits on, their median counts.
+_MIN_TWINS = 3
+
+
+class PayModel(NamedTuple):
+    # One row: (median, last_month) of the known offers.
+    overall: DataFrame
+    # (trait, entries, effect)
+    effects: DataFrame
+    # (twins, median): the pay of each set of traits that several offers have, by its digest.
+    twins: DataFrame
+
 
 def examples(offers: DataFrame) -> DataFrame:
     """What the model sees of each offer, with its `date_add` and, if it discloses it, its `actual_salary`."""
@@ -48,33 +59,35 @@ def examples(offers: DataFrame) -> DataFrame:
     return materialize(typed(offers).select("offer_id", "date_add", *columns))
 
 
-def train(known: DataFrame) -> PipelineModel:
+def train(known: DataFrame) -> PayModel:
     """Learn from dated `examples` with an actual salary. Without any, the model predicts null."""
-    first, middle, last = known.agg(F.min("month"), F.floor(F.avg("month")), F.max("month")).first()
-    if first is None:
-        return PipelineModel([_add_column("double(NULL) AS predicted_salary")])
-
-    pay = known.select(F.lit(CURRENCY).alias("currency"), F.col("actual_salary").alias("midpoint"))
-    _, rows, median = exact_quantiles(pay, ["currency"], {"median": 0.5}).first()
-    low, high = median / _PLAUSIBLE_FACTOR, median * _PLAUSIBLE_FACTOR
-    vocabulary = commonest_values(known.select(F.explode("traits")), _VOCABULARY)
-    stages = [
-        # An undated offer is placed in the middle, and the trend is carried on for a year at most.
-        _add_column(f"least(greatest(coalesce(month, {middle}), {first}), {last + 12}) - {middle} AS trend"),
-        CountVectorizerModel.from_vocabulary(vocabulary, "traits", "indicators"),
-        VectorAssembler(inputCols=["indicators", "trend"], outputCol="features"),
-        LinearRegression(
-            labelCol="log_pay", weightCol="weight", solver="normal", regParam=_PENALTY / rows, standardization=False
-        ),
-        _add_column(f"least(greatest(exp(prediction), {low}D), {high}D) AS predicted_salary"),
-    ]
-    weight = F.when(F.col("actual_salary").between(low, high), 1.0).otherwise(1e-6)
-    return Pipeline(stages=stages).fit(known.withColumns({"log_pay": F.log("actual_salary"), "weight": weight}))
-
-
-def predict(model: PipelineModel, unknown: DataFrame) -> DataFrame:
-    """`(offer_id, actual_salary, predicted_salary)` for any `examples`."""
-    return model.transform(unknown).select("offer_id", "actual_salary", "predicted_salary")
+    # Under a null digest, the same pass finds the median of all.
+    groups = F.explode(F.array(digest("traits"), F.lit(None))).alias("twins")
+    pay = known.select(groups, F.col("actual_salary").alias("midpoint"))
+    medians = materialize(exact_quantiles(pay, ["twins"], {"median": 0.5}))
+    median = medians.where(F.isnull("twins")).agg(F.max("median")).first()[0]
+
+    observed = known.select(_with_month(F.col("month")), F.log(F.col("actual_salary") / (median or 1)).alias("target"))
+    return PayModel(
+        overall=known.agg(F.lit(median).cast("double").alias("median"), F.max("month").alias("last_month")),
+        effects=fit_effects(observed.where(F.abs("target") <= log(_PLAUSIBLE_FACTOR)), _PENALTY, tolerance=0.05),
+        twins=medians.where(F.isnotnull("twins") & (F.col("entries") >= _MIN_TWINS)).drop("entries"),
+    )
+
+
+def predict(model: PayModel, unknown: DataFrame) -> DataFrame:
+    """`(offer_id, actual_salary, predicted_salary)` for any `examples`. Undated and later ones get the last month."""
+    median, last_month = model.overall.first()
+    offers = unknown.select("offer_id", "actual_salary", digest("traits").alias("twins"), "traits", "month")
+    traits = offers.withColumn("trait", F.explode(_with_month(F.least("month", F.lit(last_month))))).drop("traits")
+    effects = (
+        lookup(traits, model.effects.select("trait", "effect"), ["trait"], "left")
+        .groupBy("offer_id", "actual_salary", "twins")
+        .agg(F.zeroifnull(F.sum("effect")).alias("effect"))
+    )
+    factor = F.least(F.greatest(F.exp("effect"), F.lit(1 / _PLAUSIBLE_FACTOR)), F.lit(_PLAUSIBLE_FACTOR))
+    predicted = F.coalesce("median", F.round(factor * F.lit(median), 2)).alias("predicted_salary")
+    return lookup(effects, model.twins, ["twins"], "left").select("offer_id", "actual_salary", predicted)
 
 
 def quality(predictions: DataFrame, known: DataFrame) -> Quality:
@@ -86,5 +99,5 @@ def quality(predictions: DataFrame, known: DataFrame) -> Quality:
     return Quality("median absolute error", *figures)
 
 
-def _add_column(expression: str) -> SQLTransformer:
-    return SQLTransformer(statement=f"SELECT *, {expression} FROM __THIS__")
+def _with_month(month: Column) -> Column:
+    return F.array_append("traits", F.concat_ws(":", F.lit("month"), month)).alias("traits")

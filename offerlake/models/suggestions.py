@@ -2,6 +2,8 @@
 
 A rule says how often offers that list one technology also list another. A candidate's score is the sum of
 its rules' confidences over the visible skills, and the most requested technologies fill any places left.
+A list that many offers copy says little about other lists, so it is damped in the rules. Instead it completes
+the requests that lack just one of its members.
 """
 
 from typing import NamedTuple
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 
 from offerlake.models.holdout import Quality
 from offerlake.operators.offers import computed_once, technology_names, typed
-from offerlake.operators.skew import lookup
+from offerlake.operators.skew import lookup, numbered
 from offerlake.operators.stacks import both_directions, pair_counts, single_counts, skill_lists
 from offerlake.session import materialize
 
@@ -24,43 +26,48 @@ _PRIOR_OFFERS = 10
 class SkillRules(NamedTuple):
     # (source, target, confidence)
     rules: DataFrame
-    # (technology, offers)
+    # (source, target, confidence), where the source is the hash of a repeated list without the target.
+    completions: DataFrame
+    # (technology, offers, place)
     demand: DataFrame
 
 
-def train(offers: DataFrame, min_confidence: float = 0.03) -> SkillRules:
+def train(offers: DataFrame, min_confidence: float = 0.01) -> SkillRules:
     """Mine all rules that hold for at least the share `min_confidence` of the offers that they apply to."""
     lists = skill_lists(offers)
-    demand = materialize(single_counts(lists))
-    # A decimal adds up to the same score in any order, so equal skill lists always get equal suggestions.
-    confidence = (F.col("weight") / (F.col("offers") + _PRIOR_OFFERS)).cast("decimal(8,7)")
+    damped = lists.withColumn("offers", F.floor(F.log2("offers")) + 1)
+    links = both_directions(materialize(pair_counts(damped)))
     rules = (
-        both_directions(pair_counts(lists))
-        .join(demand.toDF("source", "offers"), "source")
-        .select("source", "target", confidence.alias("confidence"))
+        lookup(links, single_counts(damped).toDF("source", "offers"), ["source"])
+        .select("source", "target", _confidence(F.col("weight")))
         .where(F.col("confidence") >= min_confidence)
     )
-    return SkillRules(rules, demand)
+    members = lists.where(F.col("offers") > 1).withColumn("whole", _list_hash("technologies"))
+    completions = members.withColumn("target", F.explode("technologies")).select(
+        F.col("whole").bitwiseXOR(F.xxhash64("target")).alias("source"), "target", _confidence(F.col("offers"))
+    )
+    return SkillRules(rules, completions, numbered(single_counts(lists), -F.col("offers"), "technology"))
 
 
 def suggest(model: SkillRules, requests: DataFrame) -> DataFrame:
     """Add `suggestions`, best first, and the plain `most_requested` to rows of `(offer_id, visible)` skills."""
-    requests = materialize(requests)
-    longest = requests.agg(F.max(F.size("visible"))).first()[0] or 0
-    leaders = model.demand.orderBy(F.desc("offers"), "technology").limit(longest + SUGGESTIONS)
-    popular = F.lit([row.technology for row in leaders.collect()]).cast("array<string>")
-
     # Shuffling the requests by offer first saves shuffling their far more numerous candidates.
-    sources = requests.repartition("offer_id").select("offer_id", F.explode("visible").alias("source"))
+    requests = materialize(requests).repartition("offer_id")
     # A visible skill is its own candidate without a confidence, which rules it out below.
     rules = model.rules.unionByName(
         model.demand.select(F.col("technology").alias("source"), F.col("technology").alias("target")),
         allowMissingColumns=True,
     )
+    rules = rules.withColumn("source", F.xxhash64(F.lit("skill"), "source")).unionByName(model.completions)
+    # The whole list has as many votes as its skills have together.
+    voters = F.concat(
+        F.transform("visible", lambda name: F.xxhash64(F.lit("skill"), name)),
+        F.array_repeat(_list_hash("visible"), F.size("visible")),
+    )
     # Ties go by a hash: going by name would favour early names for no good reason.
     order = F.struct((-F.col("score")).alias("rank"), F.xxhash64("target").alias("tie"), "target")
     ranked = (
-        lookup(sources, rules, ["source"])
+        lookup(requests.select("offer_id", F.explode(voters).alias("source")), rules, ["source"])
         .groupBy("offer_id", "target")
         .agg(F.sum("confidence").alias("score"), F.bool_or(F.isnull("confidence")).alias("is_visible"))
         .where(~F.col("is_visible"))
@@ -68,14 +75,21 @@ def suggest(model: SkillRules, requests: DataFrame) -> DataFrame:
         .agg(F.slice(F.sort_array(F.collect_list(order))["target"], 1, SUGGESTIONS).alias("by_rules"))
     )
 
-    def first_unseen(names: Column) -> Column:
+    # Each request looks only as far down the most requested technologies as its own skills can push it.
+    places = F.explode(F.sequence(F.lit(1).cast("long"), F.size("visible") + SUGGESTIONS)).alias("place")
+    popular = (
+        lookup(requests.select("offer_id", places), model.demand, ["place"])
+        .groupBy("offer_id")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "technology")))["technology"].alias("popular"))
+    )
+
+    def first_unseen(*lists: str) -> Column:
+        names = F.concat(*[F.coalesce(name, F.array()) for name in lists])
         return F.slice(F.array_except(names, "visible"), 1, SUGGESTIONS)
 
-    return requests.join(ranked, "offer_id", "left").select(
-        *requests.columns,
-        first_unseen(F.concat(F.coalesce("by_rules", F.array()), popular)).alias("suggestions"),
-        first_unseen(popular).alias("most_requested"),
-    )
+    answers = first_unseen("by_rules", "popular").alias("suggestions"), first_unseen("popular").alias("most_requested")
+    joined = requests.join(ranked, "offer_id", "left").join(popular, "offer_id", "left")
+    return joined.select(*requests.columns, *answers)
 
 
 def hide_one_skill(offers: DataFrame, min_skills: int = 3) -> DataFrame:
@@ -92,3 +106,13 @@ def quality(answers: DataFrame) -> Quality:
         for name in ("suggestions", "most_requested")
     ]
     return Quality("hit rate", *answers.agg(F.count("*"), *hits).first())
+
+
+def _confidence(support: Column) -> Column:
+    """As a decimal, which adds up to the same score in any order, so equal skill lists get equal suggestions."""
+    return (support / (F.col("offers") + _PRIOR_OFFERS)).cast("decimal(8,7)").alias("confidence")
+
+
+def _list_hash(names: str) -> Column:
+    """The XOR of the members' hashes, so that leaving one out is one more XOR."""
+    return F.aggregate(names, F.lit(0).cast("long"), lambda total, name: total.bitwiseXOR(F.xxhash64(name)))

@@ -6,10 +6,10 @@ Each publishes its answers as a table and adds a row to `model_quality`.
 import logging
 import uuid
 from datetime import UTC, datetime
-from typing import NamedTuple
+from functools import partial
+from typing import NamedTuple, TypeVar
 
-from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlake.models import category, forecast, salary, suggestions
@@ -17,10 +17,14 @@ from offerlake.models.holdout import Quality, published_before
 from offerlake.models.profiles import Profiles, cluster_profiles
 from offerlake.operators.offers import with_filterable_time
 from offerlake.plans.warehouse import Warehouse
-from offerlake.session import scratch_scope
+from offerlake.session import in_parallel, scratch_scope
+from offerlake.sources.versioned import VersionedTable
 
 logger = logging.getLogger(__name__)
 
+# Every model is a named tuple of tables.
+Model = TypeVar("Model", bound=tuple)
+
 
 class Scored(NamedTuple):
     answers: DataFrame
@@ -50,12 +54,11 @@ def classify_category(warehouse: Warehouse, offers: DataFrame, cutoff: str) -> S
 @scratch_scope()
 def suggest_skills(warehouse: Warehouse, offers: DataFrame, cutoff: str) -> Scored:
     """Hide one skill of each later or undated offer, and suggest what its list lacks."""
-    offers, is_known, folder = with_filterable_time(offers), published_before(cutoff), _model_folder("skills")
-    trained = suggestions.train(offers.where(is_known))
-    saved = {name: warehouse.table(f"{folder}/{name}").replace(part) for name, part in trained._asdict().items()}
-    tested = suggestions.suggest(suggestions.SkillRules(**saved), suggestions.hide_one_skill(offers.where(~is_known)))
+    offers, is_known = with_filterable_time(offers), published_before(cutoff)
+    path, model = _save_and_reload(warehouse, "skills", suggestions.train(offers.where(is_known)))
+    tested = suggestions.suggest(model, suggestions.hide_one_skill(offers.where(~is_known)))
     answers = warehouse.table("suggested_skills").replace(tested)
-    return _record(warehouse, "skills", Scored(answers, suggestions.quality(answers), f"{warehouse.root}/{folder}"))
+    return _record(warehouse, "skills", Scored(answers, suggestions.quality(answers), path))
 
 
 @scratch_scope()
@@ -74,14 +77,17 @@ def cluster_offer_profiles(warehouse: Warehouse, offers: DataFrame) -> Profiles:
     return profiles._replace(clusters=clusters)
 
 
-def _model_folder(name: str) -> str:
-    return f"models/{name}/{datetime.now(UTC):%Y%m%d-%H%M%S}-{uuid.uuid4().hex[:8]}"
+def load_model(spark: SparkSession, path: str, kind: type[Model]) -> Model:
+    """The model of this kind, such as `salary.PayModel`, that a job saved at its `model_path`."""
+    return kind(*[VersionedTable(spark, f"{path}/{part}").read() for part in kind._fields])
 
 
-def _save_and_reload(warehouse: Warehouse, name: str, model: PipelineModel) -> tuple[str, PipelineModel]:
-    path = f"{warehouse.root}/{_model_folder(name)}"
-    model.save(path)
-    return path, PipelineModel.load(path)
+def _save_and_reload(warehouse: Warehouse, name: str, model: Model) -> tuple[str, Model]:
+    spark = warehouse.spark
+    path = f"{warehouse.root}/models/{name}/{datetime.now(UTC):%Y%m%d-%H%M%S}-{uuid.uuid4().hex[:8]}"
+    parts = model._asdict().items()
+    in_parallel(spark, [partial(VersionedTable(spark, f"{path}/{part}").replace, rows) for part, rows in parts])
+    return path, load_model(spark, path, type(model))
 
 
 def _record(warehouse: Warehouse, name: str, scored: Scored) -> Scored:

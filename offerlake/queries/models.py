@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from offerlake.models import positions
+from offerlake.models import factors, positions
 from offerlake.plans import modelling
 from offerlake.plans.warehouse import Warehouse
 from offerlake.sources.tables import offers_to_parse
@@ -16,6 +16,11 @@ def predict_salary(spark: SparkSession, data_dir: str) -> DataFrame:
     return modelling.predict_salary(Warehouse.temporary(spark), offers_to_parse(spark, data_dir), CUTOFF).answers
 
 
+def pay_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By what factor each technology, seniority, category, city, work mode, contract and month changes pay."""
+    return factors.pay_factors(offers_to_parse(spark, data_dir))
+
+
 def classify_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted category of new offers and of those that have none."""
     return modelling.classify_category(Warehouse.temporary(spark), offers_to_parse(spark, data_dir), CUTOFF).answers

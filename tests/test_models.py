@@ -1,15 +1,16 @@
 """Each model is judged on held-out offers, by figures that are worked out here without the library."""
 
 import math
+import random
 from collections import Counter, defaultdict
 from datetime import datetime
+from itertools import product
 from statistics import mean, median
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
 
-from offerlake.models import forecast, positions, salary
+from offerlake.models import forecast, positions, ridge, salary
 from offerlake.models.profiles import cluster_profiles
 from offerlake.plans import modelling
 from offerlake.queries.models import CUTOFF
@@ -39,9 +40,9 @@ def by_demand(rows: list[dict]) -> list[str]:
     return sorted(counts, key=lambda name: (-counts[name], name))
 
 
-def b2b_pay(row: dict) -> float | None:
+def b2b_pay(row: dict, wanted: str = "b2b") -> float | None:
     for contract, low, high, currency in row["salary"] or []:
-        if contract == "b2b" and None not in (low, high, currency) and currency.upper() == "PLN":
+        if contract == wanted and None not in (low, high, currency) and currency.upper() == "PLN":
             middle = math.floor((low + high) / 2 + (0 if low.is_integer() and high.is_integer() else 0.5))
             return middle if middle > 0 else None
     return None
@@ -63,9 +64,18 @@ class TestSalary:
         table = offers({}, LATER | pay(b2b=(1, 1, "pln")), LATER | pay(b2b=(90000, 90000, "pln")), ODD)
         scored = modelling.predict_salary(warehouse, table, CUTOFF)
         assert column(scored.answers, "predicted_salary") == pytest.approx([12500] * 3)
-        assert salary.predict(PipelineModel.load(scored.model_path), salary.examples(table)).count() == 4
+        model = modelling.load_model(warehouse.spark, scored.model_path, salary.PayModel)
+        assert salary.predict(model, salary.examples(table)).count() == 4
         assert tuples(warehouse.table("model_quality").read(), "model", "rows") == [("salary", 2)]
 
+    def test_the_rarest_of_many_traits_counts_and_equal_offers_get_their_median(self, warehouse, offers):
+        common = [skills(f"Common {number % 500}") for number in range(1000)]
+        copied = skills("Copied") | pay(b2b=(7777, 7777, "pln"))
+        known = [*common, *[copied] * 500, skills("Rare") | pay(b2b=(40000, 40000, "pln"))]
+        table = offers(*known, LATER | skills("Rare"), LATER | skills("Unseen"), LATER | copied)
+        (_, _, rare), (_, _, unseen), (_, _, copy) = tuples(modelling.predict_salary(warehouse, table, CUTOFF).answers)
+        assert rare > 1.2 * unseen and copy == 7777
+
     def test_examples_that_are_all_far_from_their_median_still_give_a_model(self, warehouse, offers):
         table = offers(pay(b2b=(1, 1, "pln")), pay(b2b=(10**9, 10**9, "pln")), ODD)
         (predicted,) = column(modelling.predict_salary(warehouse, table, CUTOFF).answers, "predicted_salary")
@@ -78,7 +88,46 @@ class TestSalary:
         ]
 
 
+def exact_effects(observations: list[tuple[list, float]], penalty: float) -> dict:
+    places = {trait: place for place, trait in enumerate({trait for traits, _ in observations for trait in traits})}
+    matrix, sums = penalty * np.eye(len(places)), np.zeros(len(places))
+    for traits, target in observations:
+        own = [places[trait] for trait in traits]
+        matrix[np.ix_(own, own)] += 1
+        sums[own] += target
+    return dict(zip(places, np.linalg.solve(matrix, sums)))
+
+
+class TestPayFactors:
+    @for_query("pay_factors")
+    def test_multipliers_solve_the_penalized_regression(self, result, stored):
+        observations = []
+        for row, contract in product(stored, ("b2b", "permanent")):
+            if row["date_add"] and (middle := b2b_pay(row, contract)):
+                values = {name: row[name] for name in ("experience", "category", "operating_mode", "location")}
+                values |= {"contract": contract, "year_month": f"{row['date_add']:%Y-%m}"}
+                traits = [*values.items(), *[("technology", name) for name in row["names"]]]
+                observations.append(([trait for trait in traits if trait[1] is not None], math.log(middle)))
+        centre, entries = mean(y for _, y in observations), Counter(t for traits, _ in observations for t in traits)
+        effects = exact_effects([(traits, y - centre) for traits, y in observations], 10)
+        assert {row[:2]: row[2] for row in result.collect()} == entries
+        assert {row[:2]: math.log(row[3]) for row in result.collect()} == pytest.approx(effects, abs=1e-4)
+
+    @pytest.mark.usefixtures("as_if_large")
+    def test_traits_beyond_the_dense_ones_reach_the_same_optimum(self, spark):
+        rng = random.Random(0)
+        rows = [([f"{rng.randrange(values)} of {values}" for values in (3, 4, 99)], rng.random()) for _ in range(300)]
+        effects = ridge.fit_effects(frame(spark, "traits array<string>, target double", rows), 10, 1e-3, dense_traits=8)
+        assert dict(tuples(effects, "trait", "effect")) == pytest.approx(exact_effects(rows, 10), abs=1e-3)
+
+
 class TestCategory:
+    def test_the_rarest_term_counts_among_thousands_of_categories(self, warehouse, offers):
+        known = [{"title": f"role{number}", "category": f"kind {number}", **skills()} for number in range(5001)]
+        table = offers(*known, *known[:5000], LATER | {"title": "role5000"}, LATER | {"title": "role7"})
+        answers = modelling.classify_category(warehouse, table, CUTOFF).answers
+        assert column(answers, "predicted_category") == ["kind 5000", "kind 7"]
+
     @for_query("classify_category")
     def test_it_beats_the_commonest_category(self, result, stored):
         training = {row["offer_id"]: row["category"] for row in stored if row["is_earlier"] and row["category"]}
@@ -161,6 +210,13 @@ class TestSuggestions:
         baseline = mean(names[0] in [name for name in popular if name not in names[1:]][:5] for names in lists.values())
         assert mean(hidden in found for _, hidden, found in answers) > 1.8 * baseline
 
+    def test_they_keep_their_margin_when_a_third_of_the_offers_are_one(self, spark, warehouse, data_dir):
+        rows = read_rows(data_dir, "stored_offers")
+        copied = next(row for row in rows if len(brute_force.technologies(row)) >= 4)
+        rows = [row if number % 3 else row | {"tech_stack": copied["tech_stack"]} for number, row in enumerate(rows)]
+        quality = modelling.suggest_skills(warehouse, frame(spark, "stored_offers", rows), CUTOFF).quality
+        assert quality.model >= 1.5 * quality.baseline
+
     def test_rules_come_first_and_popular_technologies_fill_up(self, warehouse, offers):
         table = offers(
             skills("Go", "Rare"), *[skills("SQL")] * 3, LATER | skills("A", "Go", "X"), LATER | skills("A", "SQL", "X")
