@@ -1,60 +1,101 @@
 """The data of the six market charts in one layout.
 
 The charts are offers by `location` (the leading ones), `experience`, `operating_mode` and `year_month`,
-the levels of each leading `technology`, and the average `salary`. Each reads only its own columns, so
-nothing is parsed twice and no copy of the selected offers is made.
+the levels of each leading `technology`, and the average `salary`. One scan of the offers feeds one aggregate,
+whose *cells* hold counts and sums. So cells can be added up further, and the charts follow from them.
 """
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from offerlake.functions.pay import MAIN_CONTRACTS, is_comparable, midpoint
 from offerlake.functions.times import year_month
 from offerlake.operators.demand import TOP_LOCATIONS
 from offerlake.operators.filters import match_saved_filters
 from offerlake.operators.offers import typed
-from offerlake.operators.salaries import average_salary_long
-from offerlake.operators.technologies import TOP_TECHNOLOGIES, level_counts
+from offerlake.operators.skew import lookup
+from offerlake.operators.technologies import TOP_TECHNOLOGIES
 from offerlake.schema import FACETS
+from offerlake.session import materialize
 
 CHARTS = ("location", "experience", "operating_mode", "year_month", "technology", "salary")
 
+# How many labels the charts show that don't show all.
+_LEADING = {"location": TOP_LOCATIONS, "technology": TOP_TECHNOLOGIES}
 
-def market_charts(offers: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+_CELL = ("report", "label", "detail")
+_MEASURES = ("offers", *(f"{contract}_{measure}" for contract in MAIN_CONTRACTS for measure in ("entries", "pay")))
+
+
+def market_charts(offers: DataFrame) -> DataFrame:
     """One row per value in a chart: `report`, `label`, `detail`, `contract` and `amount`.
 
     `detail` is a technology's level or a salary's currency. `amount` counts offers, or is the average pay.
-    With `per`, there is a set of charts for each value of those columns.
     """
+    return _lay_out(chart_cells(offers), [])
 
-    def counts(*columns: Column | str) -> DataFrame:
-        values = typed(offers, "date_add").unpivot(list(per), list(columns), "report", "label")
-        return values.groupBy(*per, "report", "label").agg(F.count("*").alias("amount"))
 
-    def as_chart(rows: DataFrame, report: str, *names: str) -> DataFrame:
-        return rows.toDF(*per, *names).withColumn("report", F.lit(report))
+def charts_per_saved_filter(offers: DataFrame, filters: DataFrame) -> DataFrame:
+    """`market_charts` for every usable saved filter, by `filter_id`.
 
-    levels = as_chart(level_counts(offers, per), "technology", "label", "detail", "amount")
-    charts = as_chart(average_salary_long(offers, per), "salary", "label", "detail", "contract", "amount")
-    for chart in (
-        _leading(counts("location"), TOP_LOCATIONS, per),
-        counts("experience", "operating_mode", year_month("date_add").alias("year_month")),
-        _leading(levels.withColumn("detail", F.col("detail").cast("string")), TOP_TECHNOLOGIES, per),
-    ):
-        charts = charts.unionByName(chart, allowMissingColumns=True)
-    return charts.select(*per, "report", "label", "detail", "contract", "amount")
+    No filter can tell apart the offers of one *segment*, which is a day and a value of each facet. So the offers
+    are reduced to cells per segment, and the filters meet only the segments.
+    """
+    segment = F.struct(F.to_date("date_add").alias("date_add"), *FACETS)
+    cells = materialize(chart_cells(typed(offers, "date_add").withColumn("segment", segment), ["segment"]))
+    passed = match_saved_filters(cells.select("segment").distinct().select("segment", "segment.*"), filters)
+    return charts_from_cells(lookup(cells, passed.select("segment", "filter_id"), ["segment"]), ["filter_id"])
 
 
-def charts_per_saved_filter(offers: DataFrame, filters: DataFrame) -> DataFrame:
-    """`market_charts` for every usable saved filter, by `filter_id`. An offer is parsed once for all of them."""
-    charted = typed(offers).select("date_add", *FACETS, "salary", "tech_stack")
-    return market_charts(match_saved_filters(charted, filters), ["filter_id"])
+def chart_cells(offers: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """The cells of all charts, for each value of the columns `per`."""
+    measures = [F.count("*")]
+    for contract in MAIN_CONTRACTS:
+        pay = F.when(F.col("contract") == contract, F.col("midpoint"))
+        measures += [F.count(pay), F.sum(pay)]
+    entries = typed(offers).select(*per, _chart_entries().alias("entries")).select(*per, F.inline_outer("entries"))
+    return entries.groupBy(*per, *_CELL).agg(*[measure.alias(name) for measure, name in zip(measures, _MEASURES)])
+
+
+def charts_from_cells(cells: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """Add up finer `chart_cells` to a set of charts for each value of the columns `per`."""
+    return _lay_out(cells.groupBy(*per, *_CELL).agg(*[F.sum(name).alias(name) for name in _MEASURES]), per)
+
+
+@cache
+def _chart_entries() -> Column:
+    """What a typed offer adds to the charts."""
+
+    def entry(report: str, label: Column, detail=None, contract=None, pay=None) -> Column:
+        texts = zip((report, label, detail, contract), (*_CELL, "contract"))
+        fields = [F.lit(value).cast("string").alias(name) for value, name in texts]
+        return F.struct(*fields, F.lit(pay).cast("double").alias("midpoint"))
+
+    def priced(pay: Column) -> Column:
+        return entry("salary", F.col("experience"), F.upper(pay["currency"]), pay["contract"], midpoint(pay))
+
+    plain = [entry(name, F.col(name)) for name in ("location", "experience", "operating_mode")]
+    skills = F.transform("tech_stack", lambda skill: entry("technology", skill["technology"], skill["skill_level"]))
+    lists = skills, F.transform(F.filter("salary", is_comparable), priced)
+    return F.concat(F.array(*plain, entry("year_month", year_month("date_add"))), *[F.nvl(x, F.array()) for x in lists])
+
+
+def _lay_out(cells: DataFrame, per: Sequence[str]) -> DataFrame:
+    report, place = F.col("report"), F.col("place")
+    # Labels lead by their offers in total, and ties go by label. In a chart that shows all, all share place 1.
+    total = F.when(report.isin(*_LEADING), F.sum("offers").over(Window.partitionBy(*per, report, "label")))
+    ranking = Window.partitionBy(*per, report).orderBy(F.desc("total"), F.when(F.isnotnull("total"), F.col("label")))
+    shown = cells.withColumn("total", total).withColumn("place", F.dense_rank().over(ranking))
+    shown = shown.where(place <= max(_LEADING.values()))
+    for name, count in _LEADING.items():
+        shown = shown.where((report != name) | (place <= count))
 
+    def value(contract: str | None, amount: Column) -> Column:
+        return F.struct(F.lit(contract).cast("string").alias("contract"), amount.cast("double").alias("amount"))
 
-def _leading(chart: DataFrame, count: int, per: Sequence[str]) -> DataFrame:
-    """All rows of the `count` labels with the largest amounts in total; ties go by label."""
-    label_total = F.sum("amount").over(Window.partitionBy(*per, "label"))
-    place = F.dense_rank().over(Window.partitionBy(*per, "report").orderBy(F.desc("label_total"), "label"))
-    placed = chart.withColumn("label_total", label_total).withColumn("place", place)
-    return placed.where(F.col("place") <= count).select(*chart.columns)
+    averages = [value(label, F.round(F.try_divide(f"{c}_pay", f"{c}_entries"))) for c, label in MAIN_CONTRACTS.items()]
+    values = F.when(report == "salary", F.array(*averages)).otherwise(F.array(value(None, F.col("offers"))))
+    return shown.select(*per, *_CELL, F.inline_outer(values))

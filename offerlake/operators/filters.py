@@ -84,8 +84,8 @@ def check_saved_filters(filters: DataFrame) -> DataFrame:
 def match_saved_filters(offers: DataFrame, filters: DataFrame) -> DataFrame:
     """One row per offer and usable saved filter that it passes: the offer's columns and `filter_id`.
 
-    `filters` has an id and the fields of `OfferFilter`. Each filter is filed under the categories it
-    names, or under "any", and an offer looks up only those two entries instead of meeting every filter.
+    `filters` has an id and the fields of `OfferFilter`. Each filter is filed under the categories it names, or
+    under "any". Every row meets the latter, so pass the distinct days and facets of many offers, not the offers.
     """
     any_category = F.array().cast("array<string>")
     named = F.transform(F.array_distinct(F.array_compact("categories")), lambda name: F.array(name))
