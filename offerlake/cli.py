@@ -15,7 +15,6 @@ from offerlake.plans.warehouse import Warehouse
 from offerlake.queries.catalog import QUERIES
 from offerlake.schema import FACETS, INPUT_SCHEMAS
 from offerlake.session import build_session
-from offerlake.sources.files import stream_dump_files
 from offerlake.sources.link_list import LinkList
 from offerlake.sources.selectors import SiteSelectors
 from offerlake.streaming import jobs
@@ -23,6 +22,7 @@ from offerlake.streaming.inputs import stream_table
 
 _FEED_JOBS = {
     "offers": jobs.OfferUpserts,
+    "charts": jobs.LiveMarketReport,
     "technologies": jobs.LiveTechnologyReport,
     "weekly": jobs.WeeklyPostings,
     "spells": jobs.ListingSpells,
@@ -67,16 +67,16 @@ def sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Apply the files that are new in an inbox folder to a streaming job's tables."""
+    """Apply the files that are new in an inbox folder to the warehouse's tables."""
+    warehouse = Warehouse(spark, args.warehouse)
     options = {"maxBytesPerTrigger": args.increment_bytes} if args.increment_bytes else {}
     if args.job == "dumps":
-        files = stream_dump_files(spark, args.inbox, **options)
-        job = jobs.DumpLoader(files, args.folder, Portal(args.source, args.link_prefix))
+        job = jobs.DumpFolderLoader(args.inbox, warehouse, Portal(args.source, args.link_prefix), args.increment_bytes)
     elif args.job == "fetches":
         fetches = stream_table(spark, args.inbox, "page_fetches", **options)
-        job = jobs.FetchLoader(fetches, args.folder, _selectors(spark, args.selectors))
+        job = jobs.FetchLoader(fetches, warehouse, _selectors(spark, args.selectors))
     else:
-        job = _FEED_JOBS[args.job](stream_table(spark, args.inbox, "offer_feed", **options), args.folder)
+        job = _FEED_JOBS[args.job](stream_table(spark, args.inbox, "offer_feed", **options), warehouse)
     return job.run(args.interval)
 
 
@@ -144,9 +144,9 @@ def _parser() -> argparse.ArgumentParser:
     streaming = command(stream, portal, output)
     streaming.add_argument("job", choices=["dumps", "fetches", *_FEED_JOBS])
     streaming.add_argument("inbox", help="where dump files arrive, or Parquet files of fetches or of the feed")
-    streaming.add_argument("folder", help="where the job keeps its tables and its progress")
+    streaming.add_argument("warehouse", help="the folder that holds the tables, and the job's progress")
     streaming.add_argument("--interval", help="keep running and look for input this often, as in '5 minutes'")
-    streaming.add_argument("--increment-bytes", type=int, help="the most input to apply at once")
+    streaming.add_argument("--increment-bytes", type=int, help="about how much input to apply at once")
 
     querying = command(query, output)
     querying.add_argument("name", choices=QUERIES, metavar="name", help="one of the queries below")

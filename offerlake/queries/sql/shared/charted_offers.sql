@@ -1,4 +1,4 @@
--- The typed offers of each selection that is charted: the market report's, each saved filter's, and the dumps'.
+-- The typed offers of each selection that is charted: the market report's, each saved filter's, the dumps', the feed's.
 SELECT 'market' AS selection, location, experience, operating_mode, date_add, salary, tech_stack
 FROM read_offers
 WHERE CAST(date_add AS DATE) BETWEEN DATE '2022-01-01' AND DATE '2023-06-30'
@@ -15,3 +15,11 @@ FROM read_offers JOIN report_filters
  AND (coalesce(len(operating_modes), 0) = 0 OR list_contains(operating_modes, operating_mode))
 UNION ALL
 SELECT 'dumps', location, experience, operating_mode, date_add, salary, tech_stack FROM dump_winners
+UNION ALL
+SELECT 'feed', location, experience, operating_mode, date_add,
+       (SELECT list({'contract': key, 'pay_from': as_number(low), 'pay_to': as_number(high), 'currency': currency})
+        FROM (SELECT key, value -> 'from' AS low, value -> 'to' AS high, value ->> 'currency' AS currency
+              FROM json_each(as_object(o.salary)))),
+       (SELECT list({'technology': key, 'skill_level': TRY_CAST(trunc(as_number(value)) AS INT)})
+        FROM json_each(as_object(o.tech_stack)))
+FROM upsert_offers o

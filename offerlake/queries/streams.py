@@ -2,15 +2,24 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from offerlake.session import scratch_folder
-from offerlake.sources.tables import site_selectors
+from offerlake.plans.ingest import load_candidates
+from offerlake.plans.warehouse import Warehouse
+from offerlake.sources.tables import offers_to_parse, site_selectors
 from offerlake.streaming import jobs
 from offerlake.streaming.inputs import replay_table
 
 
 def upsert_offers_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest version of each offer in the feed."""
-    return _replay(spark, data_dir, "offer_feed", jobs.OfferUpserts)
+    warehouse = Warehouse.temporary(spark, keep_json=True)
+    return jobs.OfferUpserts(replay_table(spark, data_dir, "offer_feed"), warehouse).run()
+
+
+def feed_to_market_report_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six charts after the feed has been streamed into a warehouse that holds the stored offers."""
+    warehouse = Warehouse.temporary(spark)
+    load_candidates(warehouse, [], stored=offers_to_parse(spark, data_dir))
+    return jobs.LiveMarketReport(replay_table(spark, data_dir, "offer_feed"), warehouse).run()
 
 
 def ingest_dumps_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,4 +48,4 @@ def listing_spells_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _replay(spark: SparkSession, data_dir: str, table: str, job: type[jobs.StreamJob], *arguments) -> DataFrame:
-    return job(replay_table(spark, data_dir, table), scratch_folder(spark, "stream"), *arguments).run()
+    return job(replay_table(spark, data_dir, table), Warehouse.temporary(spark), *arguments).run()

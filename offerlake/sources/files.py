@@ -1,50 +1,46 @@
 """Readers for folders of dumps and pages, and for text files.
 
 Each takes a path, or a table that already holds the same files, so a job doesn't care which it was given.
-Like all of Spark's file sources, they pass over empty files and names that start with `_` or `.`.
+Every file of a folder counts, whatever its name or size.
 """
 
-import logging
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlake.operators.skew import lookup, sliced_window, sum_before
 from offerlake.session import materialize
+from offerlake.sources import folders
 from offerlake.sources.filesystem import Location
 
-logger = logging.getLogger(__name__)
-
 PathOrTable = str | DataFrame
 
-_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
-
 
 def read_dump_files(spark: SparkSession, dumps: PathOrTable) -> DataFrame:
     """All files below a folder as `(file_path, content)`; the content is null unless it is UTF-8."""
     if isinstance(dumps, DataFrame):
         return dumps.select("file_path", "content")
-    files = spark.read.format("binaryFile").load(str(dumps), recursiveFileLookup=True)
-    return _as_dump_files(files, Location(spark, dumps))
-
-
-def stream_dump_files(spark: SparkSession, folder: str, **options) -> DataFrame:
-    """`read_dump_files` as a stream of new files. `options` are a file stream's, such as its rate limits."""
-    files = spark.readStream.load(str(folder), "binaryFile", _BINARY_FILES, recursiveFileLookup=True, **options)
-    return _as_dump_files(files, Location(spark, folder))
+    return folders.read_files(spark, dumps).toDF("file_path", "content")
 
 
 def read_pages(spark: SparkSession, pages: PathOrTable) -> DataFrame:
     """The files directly in a folder, of any extension, as `(file_name, html)`; null unless UTF-8."""
     if isinstance(pages, DataFrame):
         return pages.select("file_name", "html")
-    folder = Location(spark, pages)
-    if hidden := folder.last_name("_*.htm*"):
-        logger.warning("Spark can't read pages such as %s/%s until they lose the leading _", folder.path, hidden)
-    # Without the recursive lookup, Spark would take subfolders for partitions of a table.
-    files = spark.read.format("binaryFile").load(folder.path, recursiveFileLookup=True)
-    named = files.select(_relative_path(folder).alias("file_name"), _utf8_content().alias("html"))
-    return named.where(~F.col("file_name").contains("/"))
+    return folders.read_files(spark, pages, recursive=False).toDF("file_name", "html")
+
+
+def page_names(spark: SparkSession, pages: PathOrTable) -> DataFrame:
+    """The `file_name`s of `read_pages`, without reading any page."""
+    if isinstance(pages, DataFrame):
+        return pages.select("file_name")
+    return folders.list_files(spark, pages, recursive=False).select(F.col("path").alias("file_name"))
+
+
+def write_pages(pages: DataFrame, folder: str) -> DataFrame:
+    """Add `(file_name, html)` rows to a flat folder. Returns the names that lack their html or are impossible."""
+    is_writable = F.isnotnull("html") & folders.is_file_name(F.col("file_name"))
+    folders.write_files(pages.where(is_writable).select("file_name", "html"), folder)
+    return pages.where(~is_writable).select("file_name")
 
 
 def read_lines(spark: SparkSession, text: PathOrTable) -> DataFrame:
@@ -60,16 +56,3 @@ def read_lines(spark: SparkSession, text: PathOrTable) -> DataFrame:
     starts = sliced_window(blocks.withColumn("all", F.lit(0)), ["all"], "block", start=sum_before(F.col("size")))
     line_no = F.col("start") + F.col("id") - F.col("first_id") + 1
     return lookup(lines, starts, ["block"]).select(line_no.alias("line_no"), F.col("value").alias("line_text"))
-
-
-def _as_dump_files(files: DataFrame, folder: Location) -> DataFrame:
-    return files.select(_relative_path(folder).alias("file_path"), _utf8_content().alias("content"))
-
-
-def _relative_path(folder: Location) -> Column:
-    without_host = F.regexp_replace("path", "^[^/]*(//[^/]*)?", "")
-    return F.substr(without_host, F.lit(len(folder.absolute_path().rstrip("/")) + 2))
-
-
-def _utf8_content() -> Column:
-    return F.try_validate_utf8(F.col("content").cast("string"))

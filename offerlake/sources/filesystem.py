@@ -1,6 +1,7 @@
 """The few file operations that DataFrames don't offer, on any file system that Spark can read."""
 
 import uuid
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
@@ -20,9 +21,14 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
-    def absolute_path(self) -> str:
-        """The path from the root of its file system, without scheme or host."""
-        return self._fs.makeQualified(self._path).toUri().getPath()
+    def uri(self) -> str:
+        """The absolute, percent-encoded address, with its scheme."""
+        address = self._fs.makeQualified(self._path).toUri()
+        return f"{address.getScheme()}://{address.getAuthority() or ''}{quote(address.getPath())}"
+
+    def make_folder(self) -> None:
+        """Create this folder, unless it is there."""
+        self._fs.mkdirs(self._path)
 
     def size(self) -> int:
         """The bytes in this file, or in all files below this folder."""
@@ -70,7 +76,7 @@ class TemporaryFolder(Location):
         super().__init__(spark, path)
         if self.exists():
             raise FileExistsError(self.path)
-        self._fs.mkdirs(self._path)
+        self.make_folder()
         self._fs.deleteOnExit(self._path)
 
     def remove(self) -> None:

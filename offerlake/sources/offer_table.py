@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType, TimestampNTZType
 
 from offerlake.functions.times import year_month
-from offerlake.operators.merge import is_newer, newest_versions, own_identity
+from offerlake.operators.merge import is_newer, newest_versions, own_identity, precedence
 from offerlake.operators.offers import typed
 from offerlake.operators.skew import lookup, narrow_to_keys
 from offerlake.schema import OFFER_COLUMNS, OFFER_KEY, SALARY_TYPE, TECH_STACK_TYPE
@@ -16,7 +16,7 @@ from offerlake.session import materialize, scratch_scope
 from offerlake.sources.versioned import VersionedTable
 
 # The kinds of input, in the order in which they arrive within one load.
-ORIGINS = ("stored", "feed", "dump", "file", "url")
+ORIGINS = ("stored", "feed", "dump", "file", "url", "fetch")
 
 # Where a row came from: the kind of input, the file if any, and its id, position or line number there.
 PROVENANCE = ("origin", "origin_file", "origin_id")
@@ -56,11 +56,14 @@ class OfferTable:
     """A `VersionedTable` of offers that changes by merging. It is created by its first merge.
 
     :param key: the columns that identify an offer. A row with a null in one of them never merges.
-    :param keep_json: store `salary` and `tech_stack` as the text that arrived instead of typed.
+    :param keep_json: store `salary` and `tech_stack` as the text that arrived instead of typed. A table that
+        exists already keeps its form.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = OFFER_KEY, keep_json: bool = False):
         self.key = tuple(key)
+        if stored := VersionedTable(spark, path).snapshot().schema:
+            keep_json = StructType.fromJson(stored)["salary"].dataType == StringType()
         self._typed_columns = ("date_add",) if keep_json else ("date_add", "salary", "tech_stack")
         self.versions = VersionedTable(spark, path, _table_schema(self._typed_columns), "year_month")
 
@@ -73,12 +76,15 @@ class OfferTable:
         return Merged(self.read(), last_old_id=_LARGEST_ID)
 
     @scratch_scope()
-    def merge(self, incoming: DataFrame, load_id: str | None = None) -> Merged:
+    def merge(self, incoming: DataFrame, load_id: str | None = None, out_of_order: bool = False) -> Merged:
         """Insert new offers, and replace known ones only with a strictly newer version.
 
         `incoming` has valid offers and their `PROVENANCE`, which settles ties and lets an offer without a
         full key be recognized, so merging the same rows again changes nothing. The first load of a table
         may bring `offer_id`s, which are kept. Only the months in which an offer is replaced are rewritten.
+
+        :param out_of_order: the rows may have arrived before stored ones, as in a stream. So the provenance also
+            settles a tie with a stored offer, which otherwise stays.
         """
         base = self.versions.snapshot()
         if tuple(base.notes.get("key", self.key)) != self.key:
@@ -87,7 +93,7 @@ class OfferTable:
         last_old_id = max(base.notes.get("last_old_id", 0), _largest_id(stored if base.folders else incoming))
         rows, keep = self._winners(incoming), []
         if base.folders:
-            changes = materialize(self._changes(stored, incoming, rows))
+            changes = materialize(self._changes(stored, materialize(rows), out_of_order))
             replaced = changes.where(F.isnotnull("offer_id"))
             months = [row.old_month for row in replaced.select("old_month").distinct().collect()]
             touched, keep = self.versions.split(base, months)
@@ -110,23 +116,28 @@ class OfferTable:
         schema, present = self.versions.schema, set(incoming.columns)
         absent = {field.name: F.lit(None).cast(field.dataType) for field in schema if field.name not in present}
         versions = incoming.select([name for name in schema.names if name in present])
-        arrival = [F.array_position(F.lit(list(ORIGINS)), F.col("origin")), "origin_file", "origin_id"]
-        winners = newest_versions(versions, arrival, self.key, _IDENTITY, keep_smallest=present & {"offer_id"})
+        winners = newest_versions(versions, _arrival(), self.key, _IDENTITY, keep_smallest=present & {"offer_id"})
         return typed(winners, *self._typed_columns).withColumns(absent | {"year_month": year_month("date_add")})
 
-    def _changes(self, stored: DataFrame, incoming: DataFrame, winners: DataFrame) -> DataFrame:
+    def _changes(self, stored: DataFrame, winners: DataFrame, out_of_order: bool) -> DataFrame:
         """The winners that are new, and those that replace a stored offer, with its id and its `old_month`."""
         offer = F.struct(*self.key, own_identity(self.key, _IDENTITY))
-        known = narrow_to_keys(stored, incoming, offer).select(offer, "offer_id", "date_add", "year_month")
+        rank = precedence(_arrival())
+        known = narrow_to_keys(stored, winners, offer).select(offer, "offer_id", "date_add", "year_month", rank)
+        replaces = rank < F.col("old_rank") if out_of_order else is_newer(F.col("date_add"), F.col("old_date"))
         return (
             winners.drop("offer_id")
             .withColumn("offer", offer)
-            .join(known.toDF("offer", "offer_id", "old_date", "old_month"), "offer", "left")
-            .where(F.isnull("offer_id") | is_newer(F.col("date_add"), F.col("old_date")))
+            .join(known.toDF("offer", "offer_id", "old_date", "old_month", "old_rank"), "offer", "left")
+            .where(F.isnull("offer_id") | replaces)
             .select(*self.versions.schema.names, "old_month")
         )
 
 
+def _arrival() -> list[Column | str]:
+    return [F.array_position(F.lit(list(ORIGINS)), F.col("origin")).alias("origin"), "origin_file", "origin_id"]
+
+
 def _table_schema(typed_columns: Sequence[str]) -> StructType:
     types = {"date_add": TimestampNTZType(), "salary": SALARY_TYPE, "tech_stack": TECH_STACK_TYPE}
     schema = StructType().add("offer_id", "long")

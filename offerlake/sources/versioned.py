@@ -6,6 +6,7 @@ folders that make up the table:
 
     <table>/data/write=<id>/[<partition>=<value>/]*.parquet
     <table>/commits/<version>.json
+    <table>/loads/<digest of a load id>/
 
 Readers follow the latest commit and never see a partial write. Nothing is ever deleted.
 """
@@ -14,6 +15,7 @@ import json
 import uuid
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,8 +26,6 @@ from offerlake.sources.filesystem import Location
 # How Spark names the folder of a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-_REMEMBERED_LOADS = 1000
-
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -34,7 +34,7 @@ class Snapshot:
     version: int = 0
     schema: dict | None = None
     folders: list[str] = field(default_factory=list)
-    # The ids of the latest loads, by which a restarted job recognizes work that is already done.
+    # The id of the load that made this version, if any. The next write leaves a lasting marker for it.
     loads: list[str] = field(default_factory=list)
     notes: dict = field(default_factory=dict)
 
@@ -55,26 +55,30 @@ class VersionedTable:
         self.partition_by = partition_by
         self._data = Location(spark, f"{path}/data")
         self._commits = Location(spark, f"{path}/commits")
+        self._loads = Location(spark, f"{path}/loads")
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The table as of its latest commit, or of an earlier one."""
         name = self._commits.last_name("*.json") if version is None else _commit_name(version)
         return Snapshot(**json.loads((self._commits / name).read_text())) if name else Snapshot()
 
-    def has_load(self, load_id: str | None) -> bool:
-        return load_id is not None and load_id in self.snapshot().loads
+    def has_load(self, load_id: str | None, snapshot: Snapshot | None = None) -> bool:
+        """Whether a load of this name was ever committed, so that a restarted job can skip it."""
+        return bool(load_id) and (load_id in (snapshot or self.snapshot()).loads or self._marker(load_id).exists())
 
-    def read(self, snapshot: Snapshot | None = None) -> DataFrame:
-        """The rows of the latest or the given snapshot. Later writes don't affect the DataFrame."""
+    def read(self, snapshot: Snapshot | None = None, with_folder: bool = False) -> DataFrame:
+        """The rows of the latest or the given snapshot, if asked with their `folder`. Later writes don't affect it."""
         snapshot = snapshot or self.snapshot()
         schema = StructType.fromJson(snapshot.schema) if snapshot.schema else self.schema
         if schema is None:
             raise FileNotFoundError(f"No table has been committed to {self._commits.path}")
         if not snapshot.folders:
             nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
-            return self.spark.range(0).select(nulls).where(F.lit(False))
+            return self.spark.range(0).select(nulls + [F.lit("").alias("folder")] * with_folder).where(F.lit(False))
         reader = self.spark.read.schema(schema).option("basePath", self._data.path)
-        return reader.parquet(*[f"{self._data.path}/{folder}" for folder in snapshot.folders]).select(schema.names)
+        rows = reader.parquet(*[f"{self._data.path}/{folder}" for folder in snapshot.folders])
+        folder = F.regexp_extract("_metadata.file_path", ".*/(write=.*)/", 1).alias("folder")
+        return rows.select(schema.names + [folder] * with_folder)
 
     def replace(self, rows: DataFrame, load_id: str | None = None) -> DataFrame:
         """Make the rows the table's whole content, and return them as read back."""
@@ -95,6 +99,10 @@ class VersionedTable:
         written = self.snapshot()
         return self.read(written.only(written.folders[len(base.folders) :]))
 
+    def partitions(self, snapshot: Snapshot) -> set[str]:
+        """The values that a snapshot's folders are named after."""
+        return {folder.rpartition("=")[2] for folder in snapshot.folders}
+
     def split(self, snapshot: Snapshot, partitions: Collection[str | None]) -> tuple[DataFrame, list[str]]:
         """To rewrite some partitions: their rows, and the folders of all the others."""
         endings = tuple(f"/{self.partition_by}={value or _NULL_PARTITION}" for value in partitions)
@@ -117,7 +125,7 @@ class VersionedTable:
             a retry can't mix values from two attempts even if they aren't deterministic.
         :param notes: small facts to keep in the commit.
         """
-        if load_id in base.loads:
+        if self.has_load(load_id, base):
             return self.read(base)
         if self.schema:
             rows = rows.select(self.schema.names)
@@ -127,22 +135,23 @@ class VersionedTable:
             version=base.version + 1,
             schema=rows.schema.jsonValue(),
             folders=[*keep, *self._write_folders(rows, in_writer or {})],
-            loads=[*base.loads, load_id][-_REMEMBERED_LOADS:] if load_id else base.loads,
+            loads=[load_id] if load_id else [],
             notes=base.notes | notes,
         )
+        for earlier in base.loads:
+            self._marker(earlier).make_folder()
         self._commits.create_file(_commit_name(snapshot.version), json.dumps(asdict(snapshot)))
         return self.read(snapshot)
 
-    def size_of(self, folder: str) -> int:
-        """The bytes in one of a snapshot's folders."""
-        return (self._data / folder).size()
-
     def unused_folders(self) -> list[str]:
         """The data folders outside the latest version, which may be deleted once no job is using them."""
         used = set(self.snapshot().folders)
         present = [folder for write in self._data.names("write=*") for folder in self._folders_of(write)]
         return [f"{self._data.path}/{folder}" for folder in present if folder not in used]
 
+    def _marker(self, load_id: str) -> Location:
+        return self._loads / sha256(load_id.encode()).hexdigest()
+
     def _write_folders(self, rows: DataFrame, in_writer: Mapping[str, Column]) -> list[str]:
         write = f"write=w{uuid.uuid4().hex}"
         if self.partition_by:

@@ -1,97 +1,205 @@
-"""The streaming jobs. None depends on how its input is cut or ordered, or on where it was restarted."""
+"""The streaming jobs. None depends on how its input is cut or ordered, or on where it was restarted.
 
+Each merges its increments into ordinary tables of a warehouse, which batch loads, reports and SQL use as well.
+"""
+
+import time
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
 
-from offerlake.operators import crawl
+from offerlake.functions.times import year_month
+from offerlake.operators import charts, crawl
 from offerlake.operators.dumps import RECORD_ID, Portal, offer_fields, parse_dumps
-from offerlake.operators.history import as_spells, merge_spells
-from offerlake.operators.merge import newest_versions
-from offerlake.operators.offers import dated, is_storable, missing_columns, skill_rows, typed
+from offerlake.operators.history import SPELL_GAP_HOURS, as_spells, merge_spells
+from offerlake.operators.offers import dated, is_storable, missing_columns, typed
 from offerlake.operators.pages import extract_offers, scan_pages
-from offerlake.operators.skew import narrow_to_keys
-from offerlake.operators.technologies import with_technology_totals
+from offerlake.operators.technologies import level_counts, with_technology_totals
+from offerlake.plans.warehouse import Warehouse
 from offerlake.schema import OFFER_COLUMNS, OFFER_KEY, PORTAL_COLUMNS
-from offerlake.session import materialize
+from offerlake.session import in_parallel
+from offerlake.sources.folders import Inbox
+from offerlake.sources.offer_table import with_origin
 from offerlake.sources.selectors import SiteSelectors
 from offerlake.sources.versioned import VersionedTable
-from offerlake.streaming.folded import FoldedTable
 from offerlake.streaming.journal import Journal
 
 
 class StreamJob(ABC):
-    """A job with its journal, checkpoint and tables in one folder. A new job on that folder resumes it."""
+    """A job that keeps its tables and its progress in a warehouse. A new job on that warehouse resumes it."""
+
+    # Tells the job from the others in its warehouse.
+    name: str
 
-    def __init__(self, checked: DataFrame, folder: str):
+    def __init__(self, checked: DataFrame, warehouse: Warehouse):
         """`checked` is the input stream with a `reason` on every row that is set aside."""
-        self.spark, self.folder = checked.sparkSession, str(folder)
-        self.journal = Journal(checked, f"{self.folder}/journal")
+        self.warehouse = warehouse
+        self.journal = Journal(checked, f"{warehouse.root}/streams/{self.name}/journal")
+        self._quarantine = warehouse.table(f"streams/{self.name}/quarantine", checked.schema)
 
     def run(self, interval: str | None = None) -> DataFrame:
-        """Apply the input that is new since the last run and return the result; see `Journal.follow`."""
-        self.journal.follow(lambda rows, name: self.apply(rows.where(F.isnull("reason")), name), interval)
+        """Apply the input that is new since the last run, and return the result.
+
+        :param interval: keep running instead, and look for more input after each such pause, as in `"5 minutes"`.
+        """
+        pause = pd.Timedelta(interval or 0).total_seconds()
+        self.catch_up()
+        while interval:
+            time.sleep(pause)
+            self.catch_up()
         return self.result()
 
+    def catch_up(self) -> None:
+        """Apply all the input that is there now."""
+        self.journal.follow(self._take)
+
     def quarantine(self) -> DataFrame:
         """The rows that were set aside, once each, with their `reason`."""
-        return self.journal.read().where(F.isnotnull("reason")).drop("increment").distinct()
+        return self._quarantine.read()
 
     @abstractmethod
-    def apply(self, rows: DataFrame, increment: str) -> None:
+    def apply(self, rows: DataFrame, load_id: str) -> None:
         """Bring the tables up to date with an increment. Repeating the call must change nothing."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """What has been published so far. It can be read at any time, from any session."""
 
-    def _table(
-        self, name: str, schema: StructType, fold: Callable[[DataFrame], DataFrame], **options
-    ) -> FoldedTable:
-        return FoldedTable(VersionedTable(self.spark, f"{self.folder}/{name}", schema), fold, **options)
+    def _take(self, rows: DataFrame, increment: str) -> None:
+        load_id, rejected = f"{self.name}:{increment}", rows.where(F.isnotnull("reason")).distinct()
+        steps = [
+            lambda: self.apply(rows.where(F.isnull("reason")), load_id),
+            lambda: rejected.isEmpty() or self._quarantine.append_new(rejected, rows.columns, load_id),
+        ]
+        in_parallel(self.warehouse.spark, steps)
+
+
+class LiveReport:
+    """A published report that follows a table without reading all of it again.
+
+    It keeps partial sums for each data folder of the table, so a refresh reads only the folders that are new.
+
+    :param summarize: the partial sums of some rows, per value of the given columns.
+    :param finish: the report from all the partial sums.
+    """
+
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        name: str,
+        source: VersionedTable,
+        summarize: Callable[[DataFrame, list[str]], DataFrame],
+        finish: Callable[[DataFrame], DataFrame],
+    ):
+        self._source, self._summarize, self._finish = source, summarize, finish
+        sums = summarize(source.read(with_folder=True), ["folder"])
+        self._sums = warehouse.table(f"{name}_sums", sums.schema)
+        self.table = warehouse.table(name, finish(sums).schema)
+
+    def refresh(self) -> None:
+        source, base = self._source.snapshot(), self._sums.snapshot()
+        version = f"version {source.version}"
+        new = source.only(sorted(set(source.folders) - set(base.notes.get("summarized", []))))
+        sums = self._summarize(self._source.read(new, with_folder=True), ["folder"])
+        sums = sums.unionByName(self._sums.read(base).where(F.col("folder").isin(source.folders)))
+        self.table.replace(self._finish(self._sums.write(sums, base, [], version, summarized=source.folders)), version)
+
+
+class OfferUpserts(StreamJob):
+    """Merges a stream of `offer_feed` rows into the warehouse's offers."""
 
+    name = "offers"
 
-class _NewestVersions(StreamJob):
-    def __init__(self, checked: DataFrame, folder: str, columns: Sequence[str], arrival: Sequence[str]):
-        super().__init__(checked, folder)
-        self._columns = list(columns)
-        schema = self._versions(checked).schema
-        self.offers = self._table("offers", schema, lambda rows: newest_versions(rows, arrival))
+    def __init__(self, feed: DataFrame, warehouse: Warehouse):
+        super().__init__(_checked_feed(feed), warehouse)
 
-    def apply(self, rows: DataFrame, increment: str) -> None:
-        self.offers.add(self._versions(rows), increment)
+    def apply(self, rows: DataFrame, load_id: str) -> None:
+        self.warehouse.offers.merge(with_origin(rows, "feed", number="arrival_id"), load_id, out_of_order=True)
 
     def result(self) -> DataFrame:
-        return self.offers.read()
+        return self.warehouse.offers.read().select(F.col("origin_id").alias("arrival_id"), *OFFER_COLUMNS)
 
-    def _versions(self, rows: DataFrame) -> DataFrame:
-        return typed(rows.select(self._columns), "date_add")
 
+class _ReportedUpserts(OfferUpserts):
+    report: LiveReport
 
-class OfferUpserts(_NewestVersions):
-    """The newest version of each offer in a stream of `offer_feed` rows."""
+    def catch_up(self) -> None:
+        super().catch_up()
+        # Even without new input, a batch load may have changed the offers.
+        self.report.refresh()
 
-    def __init__(self, feed: DataFrame, folder: str):
-        super().__init__(_checked_feed(feed), folder, ["arrival_id", *OFFER_COLUMNS], ["arrival_id"])
+    def apply(self, rows: DataFrame, load_id: str) -> None:
+        super().apply(rows, load_id)
+        self.report.refresh()
+
+    def result(self) -> DataFrame:
+        return self.report.table.read()
+
+
+class LiveTechnologyReport(_ReportedUpserts):
+    """`OfferUpserts` that publishes the offers per technology and level after each increment."""
+
+    def __init__(self, feed: DataFrame, warehouse: Warehouse):
+        super().__init__(feed, warehouse)
+        self.report = LiveReport(warehouse, "live_technologies", warehouse.offers.versions, level_counts, self._finish)
+
+    @staticmethod
+    def _finish(sums: DataFrame) -> DataFrame:
+        return with_technology_totals(_add_up(sums, "total_offers"))
 
 
-class DumpLoader(_NewestVersions):
-    """The newest version of each offer in a stream of dump files. A bad record costs only itself."""
+class LiveMarketReport(_ReportedUpserts):
+    """`OfferUpserts` that publishes the six market charts after each increment."""
 
-    def __init__(self, files: DataFrame, folder: str, portal: Portal = Portal()):
+    def __init__(self, feed: DataFrame, warehouse: Warehouse):
+        super().__init__(feed, warehouse)
+        offers = warehouse.offers.versions
+        self.report = LiveReport(warehouse, "live_charts", offers, charts.chart_cells, charts.charts_from_cells)
+
+
+class DumpLoader(StreamJob):
+    """Merges a stream of dump files into the warehouse's offers. A bad record costs only itself."""
+
+    name = "dumps"
+
+    def __init__(self, files: DataFrame, warehouse: Warehouse, portal: Portal = Portal()):
         records = parse_dumps(files).where(F.isnotnull("record_no") | F.isnotnull("reason"))
-        columns = [*PORTAL_COLUMNS, *RECORD_ID]
-        checked = records.withColumns(offer_fields(portal)).select(*columns, "reason", "raw")
-        super().__init__(checked, folder, columns, RECORD_ID)
+        checked = records.withColumns(offer_fields(portal)).select(*PORTAL_COLUMNS, *RECORD_ID, "reason", "raw")
+        super().__init__(checked, warehouse)
+
+    def apply(self, rows: DataFrame, load_id: str) -> None:
+        self.warehouse.offers.merge(with_origin(rows, "dump", *RECORD_ID), load_id, out_of_order=True)
+
+    def result(self) -> DataFrame:
+        place = F.col("origin_file").alias("file_path"), F.col("origin_id").try_cast("int").alias("record_no")
+        return self.warehouse.offers.read().select(*PORTAL_COLUMNS, *place)
+
+
+class DumpFolderLoader(DumpLoader):
+    """`DumpLoader` for the files that arrive in a folder tree, in increments of about `increment_bytes`."""
+
+    name = "dump_folder"
+
+    def __init__(
+        self, folder: str, warehouse: Warehouse, portal: Portal = Portal(), increment_bytes: int | None = None
+    ):
+        self._inbox = Inbox(warehouse.spark, folder, f"{warehouse.root}/streams/{self.name}/ledger", increment_bytes)
+        super().__init__(self._inbox.stream().toDF("file_path", "content"), warehouse, portal)
+
+    def catch_up(self) -> None:
+        self._inbox.note_new_files()
+        super().catch_up()
 
 
-class FetchLoader(_NewestVersions):
-    """The newest version of each offer in a crawler's stream of `page_fetches`, for all supported sites."""
+class FetchLoader(StreamJob):
+    """Merges the offers in a crawler's stream of `page_fetches`, for all supported sites, into the warehouse's."""
 
-    def __init__(self, fetches: DataFrame, folder: str, selectors: SiteSelectors):
+    name = "fetches"
+
+    def __init__(self, fetches: DataFrame, warehouse: Warehouse, selectors: SiteSelectors):
         skipped = F.coalesce(F.when(~crawl.is_good_fetch(), "failed_fetch"), crawl.routing_fault())
         pages = (
             crawl.route_links(fetches, selectors)
@@ -100,104 +208,88 @@ class FetchLoader(_NewestVersions):
         )
         offers = extract_offers(scan_pages(pages, selectors), source="url", link=F.col("url"))
         reason = F.coalesce("skipped", F.nullif("status", F.lit("ok"))).alias("reason")
-        columns = ["fetch_id", *PORTAL_COLUMNS]
-        super().__init__(offers.select(*columns, "http_status", reason), folder, columns, ["fetch_id"])
-
-
-class LiveTechnologyReport(StreamJob):
-    """Offers per technology and level among the current offers of a feed.
+        super().__init__(offers.select("fetch_id", *OFFER_COLUMNS, "http_status", reason), warehouse)
 
-    The report isn't recomputed: an increment withdraws the skills of the versions that it replaces and
-    adds those of their successors.
-    """
-
-    _COLUMNS = (*OFFER_KEY, "date_add", "arrival_id", "tech_stack")
-
-    def __init__(self, feed: DataFrame, folder: str):
-        checked = typed(_checked_feed(feed), "date_add").select(*self._COLUMNS, "reason")
-        super().__init__(checked, folder)
-        self.offers = self._table("offers", checked.drop("reason").schema, newest_versions)
-        counts = DataType.fromDDL("technology string, skill_level int, total_offers bigint")
-        self.counts = self._table("counts", counts, _add_up("total_offers"), max_segments=1)
-
-    def apply(self, rows: DataFrame, increment: str) -> None:
-        arrived = rows.select(*self._COLUMNS)
-        # The change is worked out from the offers as they were, so it is committed before they move on.
-        if not self.counts.table.has_load(increment):
-            rivals = narrow_to_keys(self.offers.table.read(), arrived.dropna(subset=OFFER_KEY), F.struct(*OFFER_KEY))
-            before = materialize(newest_versions(rivals))
-            after = newest_versions(before.unionByName(arrived))
-            signed = after.withColumn("total_offers", F.lit(1)).union(before.withColumn("total_offers", F.lit(-1)))
-            self.counts.add(skill_rows(signed, "total_offers"), increment)
-        self.offers.add(arrived, increment)
+    def apply(self, rows: DataFrame, load_id: str) -> None:
+        self.warehouse.offers.merge(with_origin(rows, "fetch", number="fetch_id"), load_id, out_of_order=True)
 
     def result(self) -> DataFrame:
-        return with_technology_totals(self.counts.read())
+        return self.warehouse.offers.read().select("fetch_id", *PORTAL_COLUMNS)
 
 
 class WeeklyPostings(StreamJob):
     """Publications, and sightings of them, per week of publication and category.
 
-    A publication is an offer key with a publication time, however often the feed repeats it.
+    A publication is an offer key with a publication time, however often the feed repeats it. They are kept by
+    month, and an increment reads and rewrites only the months that it has rows for.
     """
 
-    _PUBLICATION = (*OFFER_KEY, "date_add")
-
-    def __init__(self, feed: DataFrame, folder: str):
-        checked = typed(_checked_feed(feed), "date_add").select("arrival_id", *self._PUBLICATION, "reason")
-        super().__init__(checked, folder)
-        known = checked.select(*self._PUBLICATION).schema
-        self.publications = self._table("publications", known, lambda rows: rows.distinct())
-        counts = DataType.fromDDL("week_start date, category string, publications bigint, sightings bigint")
-        self.counts = self._table("counts", counts, _add_up("publications", "sightings"), max_segments=1)
-
-    def apply(self, rows: DataFrame, increment: str) -> None:
-        publication = F.struct(*self._PUBLICATION)
-        known = narrow_to_keys(self.publications.table.read(), rows, publication).select(publication.alias("known"))
-        arrived = materialize(
-            dated(rows)
-            .groupBy(*self._PUBLICATION)
-            .agg(F.count("*").alias("sightings"))
-            .join(known, publication == F.col("known"), "left")
-            .select(*self._PUBLICATION, "sightings", F.isnull("known").alias("is_new"))
-        )
-        week_start, is_new = F.trunc(F.to_date("date_add"), "week"), F.col("is_new").cast("long")
-        # What is new depends on the publications as they were, so the counts are committed first.
-        self.counts.add(
-            arrived.select(week_start.alias("week_start"), "category", is_new.alias("publications"), "sightings"),
-            increment,
-        )
-        self.publications.add(arrived.where("is_new").select(*self._PUBLICATION), increment)
+    name = "weekly_postings"
+
+    def __init__(self, feed: DataFrame, warehouse: Warehouse):
+        checked = typed(_checked_feed(feed), "date_add").select("arrival_id", *OFFER_KEY, "date_add", "reason")
+        super().__init__(checked, warehouse)
+        self.publications = warehouse.table("publications", self._sightings(checked).schema, "year_month")
+        self.report = LiveReport(warehouse, "weekly_postings", self.publications, self._summarize, self._finish)
+
+    def apply(self, rows: DataFrame, load_id: str) -> None:
+        arrived, base = self._sightings(rows), self.publications.snapshot()
+        months = [month for (month,) in arrived.select("year_month").distinct().collect()]
+        known, keep = self.publications.split(base, months)
+        self.publications.write(_add_up(known.unionByName(arrived), "sightings"), base, keep, load_id)
+        self.report.refresh()
 
     def result(self) -> DataFrame:
-        return self.counts.read()
+        return self.report.table.read()
+
+    @staticmethod
+    def _sightings(rows: DataFrame) -> DataFrame:
+        once, month = F.lit(1).cast("long").alias("sightings"), year_month("date_add").alias("year_month")
+        return dated(rows).select(*OFFER_KEY, "date_add", once, month)
+
+    @staticmethod
+    def _summarize(publications: DataFrame, per: list[str]) -> DataFrame:
+        weeks = publications.groupBy(*per, F.trunc(F.to_date("date_add"), "week").alias("week_start"), "category")
+        return weeks.agg(F.count("*").alias("publications"), F.sum("sightings").alias("sightings"))
+
+    @staticmethod
+    def _finish(sums: DataFrame) -> DataFrame:
+        return _add_up(sums, "publications", "sightings")
 
 
 class ListingSpells(StreamJob):
-    """The unbroken periods in which each offer of a feed was listed; see `history.merge_spells`."""
+    """The unbroken periods in which each offer of a feed was listed; see `history.merge_spells`.
 
-    def __init__(self, feed: DataFrame, folder: str):
+    Spells are kept by the month of their end. Those that ended too long before an increment to join it aren't read.
+    """
+
+    name = "listing_spells"
+
+    def __init__(self, feed: DataFrame, warehouse: Warehouse):
         checked = _checked_feed(feed).select("arrival_id", *OFFER_KEY, "seen_at", "reason")
-        super().__init__(checked, folder)
-        self.spells = self._table("spells", as_spells(checked).schema, merge_spells)
+        super().__init__(checked, warehouse)
+        self.spells = warehouse.table("listing_spells", self._by_month(as_spells(checked)).schema, "last_month")
 
-    def apply(self, rows: DataFrame, increment: str) -> None:
-        self.spells.add(as_spells(rows), increment)
+    def apply(self, rows: DataFrame, load_id: str) -> None:
+        arrived, base = as_spells(rows), self.spells.snapshot()
+        reach = F.min("first_seen") - F.make_dt_interval(hours=F.lit(SPELL_GAP_HOURS))
+        if first_month := arrived.agg(year_month(reach)).first()[0]:
+            recent, keep = self.spells.split(base, [m for m in self.spells.partitions(base) if m >= first_month])
+            merged = merge_spells(recent.drop("last_month").unionByName(arrived))
+            self.spells.write(self._by_month(merged), base, keep, load_id)
 
     def result(self) -> DataFrame:
-        return self.spells.read()
+        return self.spells.read().drop("last_month")
+
+    @staticmethod
+    def _by_month(spells: DataFrame) -> DataFrame:
+        return spells.withColumn("last_month", year_month("last_seen"))
 
 
 def _checked_feed(feed: DataFrame) -> DataFrame:
     return feed.withColumn("reason", F.when(~is_storable(), F.concat(F.lit("missing "), missing_columns())))
 
 
-def _add_up(*counts: str) -> Callable[[DataFrame], DataFrame]:
-    """A fold that sums the counts per value of the other columns, and drops the rows that come to nothing."""
-
-    def fold(rows: DataFrame) -> DataFrame:
-        groups = rows.groupBy([name for name in rows.columns if name not in counts])
-        totals = groups.agg(*[F.sum(name).alias(name) for name in counts])
-        return totals.where(F.exists(F.array(*counts), lambda total: total != 0))
-
-    return fold
+def _add_up(rows: DataFrame, *counts: str) -> DataFrame:
+    """The sums of the counts, over all folders, per value of the other columns."""
+    return rows.groupBy(rows.drop("folder", *counts).columns).agg(*[F.sum(name).alias(name) for name in counts])

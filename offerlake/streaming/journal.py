@@ -5,10 +5,13 @@ as the offer table, and so it lives in tables, where it can also be queried, and
 
 A streaming query does the row-wise work and writes each micro-batch to a journal through Spark's
 exactly-once file sink. Each committed micro-batch is then handed to batch code, while the query goes on
-with the next. The journal also keeps the rejected rows, and any table can be rebuilt from it.
+with the next. Once it is applied, nothing reads it again.
 """
 
+import json
+from collections import defaultdict
 from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,46 +24,44 @@ _POLL_SECONDS = 0.2
 
 class Journal:
     def __init__(self, stream: DataFrame, folder: str):
-        # A micro-batch's timestamp is fixed in the checkpoint, so a repeated batch gets the same one.
-        self._stream = stream.withColumn("increment", F.unix_millis(F.current_timestamp()))
+        self._stream = stream
         root = Location(stream.sparkSession, folder)
         self._rows, self._checkpoint, self._applied = root / "rows", root / "checkpoint", root / "applied"
+        self._manifests_read: set[str] = set()
 
-    def read(self) -> DataFrame:
-        """All committed rows, with the `increment` that brought them."""
-        return self._stream.sparkSession.read.schema(self._stream.schema).parquet(self._rows.path)
-
-    def follow(self, apply: Callable[[DataFrame, str], None], interval: str | None = None) -> None:
-        """Call `apply(rows, increment_name)`, in order, for each increment that hasn't been applied yet.
+    def follow(self, apply: Callable[[DataFrame, str], None]) -> None:
+        """Call `apply(rows, increment_name)`, in order, for all the input that is there and hasn't been applied.
 
         After a stop, the increment that was under way is handed over again under the same name.
-
-        :param interval: keep running and look for input this often, as in `"5 minutes"`. By default, return
-            when all the input that is there now has been applied.
         """
-        trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = self._stream.writeStream.trigger(**trigger).option("checkpointLocation", self._checkpoint.path)
-        query = writer.start(self._rows.path, format="parquet", partitionBy="increment")
+        self._apply_committed(apply)
+        # A micro-batch's timestamp is fixed in the checkpoint, so a repeated batch gets the same one.
+        writer = self._stream.withColumn("increment", F.unix_millis(F.current_timestamp())).writeStream
+        writer = writer.trigger(availableNow=True).options(checkpointLocation=self._checkpoint.path, retention="30d")
+        query, finished = writer.start(self._rows.path, format="parquet", partitionBy="increment"), False
         try:
-            applied, last_seen, finished = set(self._applied.names("increment=*")), None, False
             while not finished:
                 finished = query.awaitTermination(_POLL_SECONDS)
-                progress = query.lastProgress
-                position = progress and (progress.batchId, progress.numInputRows)
-                if finished or position != last_seen:
-                    last_seen = position
-                    self._apply_pending(apply, applied)
+                self._apply_committed(apply)
         finally:
             query.stop()
 
-    def _apply_pending(self, apply: Callable[[DataFrame, str], None], applied: set[str]) -> None:
-        pending = [name for name in self._rows.names("increment=*") if name not in applied]
-        committed = self.read() if pending else None
-        for name in pending:
-            rows = committed.where(F.col("increment") == int(name.partition("=")[2])).drop("increment")
-            # The folder of a micro-batch appears at once, and all its rows together when it commits.
-            if not rows.isEmpty():
+    def spent_folders(self) -> list[str]:
+        """The increments that have been applied, and so may be deleted."""
+        names = self._rows.names("increment=*")
+        return [f"{self._rows.path}/{name}" for name in names if (self._applied / name).exists()]
+
+    def _apply_committed(self, apply: Callable[[DataFrame, str], None]) -> None:
+        """The sink commits a micro-batch by a manifest of its files. Failed tasks may have left others beside them."""
+        manifests, files = self._rows / "_spark_metadata", defaultdict(set)
+        unread = set(manifests.names("[0-9]*")) - self._manifests_read
+        for manifest in unread:
+            for line in (manifests / manifest).read_text().splitlines()[1:]:
+                path = unquote(json.loads(line)["path"])
+                files[path.split("/")[-2]].add(path)
+        for name in sorted(files):
+            if not (self._applied / name).exists():
                 with scratch_scope():
-                    apply(rows, name)
+                    apply(self._stream.sparkSession.read.schema(self._stream.schema).parquet(*files[name]), name)
                 self._applied.create_file(name)
-                applied.add(name)
+        self._manifests_read |= unread

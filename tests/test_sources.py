@@ -6,9 +6,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from offerlake.session import CHECKPOINT_DIR, in_parallel, materialize, scratch_scope, write_scratch
-from offerlake.sources.files import read_dump_files, read_lines, read_pages
+from offerlake.sources.files import read_dump_files, read_lines, read_pages, write_pages
 from offerlake.sources.filesystem import Location
 from offerlake.sources.selectors import SiteSelectors
+from offerlake.sources.tables import read_table
 from offerlake.sources.versioned import VersionedTable
 from tests.support import column, frame, tuples
 
@@ -29,10 +30,18 @@ def test_dump_folders_are_read_recursively(spark, folder):
     assert tuples(read_dump_files(spark, f"file://{folder}/")) == expected
 
 
-def test_page_folders_are_read_without_recursion(spark, folder, caplog):
-    (folder / "_padded_title.html").write_text("<p>")
-    assert tuples(read_pages(spark, folder)) == [("broken.htm", None), ("top.json", "[]")]
-    assert "_padded_title.html" in caplog.text
+def test_page_folders_are_read_without_recursion_whatever_the_names_and_sizes(spark, folder):
+    added = {".html": "a", "_padded_title.html": "<p>", "empty.html": "", "q?#[*]:.gz": "b"}
+    for name, html in added.items():
+        (folder / name).write_text(html)
+    assert dict(tuples(read_pages(spark, folder))) == added | {"broken.htm": None, "top.json": "[]"}
+
+
+def test_all_saved_pages_survive_the_trip_through_a_folder(spark, data_dir, tmp_path):
+    pages = read_table(spark, data_dir, "saved_pages")
+    assert tuples(write_pages(pages, tmp_path)) == tuples(pages.where("html IS NULL"), "file_name")
+    write_pages(pages.withColumn("html", F.concat("html", F.lit("never written"))), tmp_path)
+    assert tuples(read_pages(spark, tmp_path)) == tuples(pages.dropna())
 
 
 def test_lines_are_numbered_across_blocks_and_files(spark, tmp_path):
@@ -93,6 +102,17 @@ class TestVersionedTable:
         table.append(spark.range(1), load_id="monday")
         assert column(table.append(spark.range(1), load_id="monday"), "id") == [0, 0, 1, 2]
 
+    def test_a_load_is_remembered_after_any_number_of_others(self, spark, table, monkeypatch):
+        rows = table.append(spark.range(1), load_id="first")
+        base = table.snapshot()
+        with monkeypatch.context() as patch:
+            # The loads in between bring no rows, which saves a thousand Spark jobs.
+            patch.setattr(table, "_write_folders", lambda *_: [])
+            patch.setattr(table, "read", lambda snapshot: snapshot)
+            for number in range(1001):
+                base = table.write(rows, base, base.folders, f"load {number}")
+        assert column(table.append(spark.range(1), load_id="first"), "id") == [0, 0, 1, 2]
+
     def test_only_new_keys_are_appended(self, spark, table):
         rows = frame(spark, "id bigint", [(2,), (3,), (None,)])
         assert column(table.append_new(rows, ["id"]), "id") == [None, 3]

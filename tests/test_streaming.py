@@ -1,17 +1,32 @@
 from datetime import date, datetime
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from offerlake.sources.files import stream_dump_files
+from offerlake.operators.adhoc import run_sql
+from offerlake.operators.charts import market_charts
+from offerlake.plans import upkeep
+from offerlake.plans.warehouse import Warehouse
+from offerlake.schema import OFFER_COLUMNS
 from offerlake.sources.filesystem import Location
-from offerlake.sources.versioned import VersionedTable
 from offerlake.streaming import jobs
-from offerlake.streaming.folded import FoldedTable
 from offerlake.streaming.inputs import stream_table
 from tests import brute_force
 from tests.made_up import SELECTORS, dump, page
-from tests.support import arrow_table, assert_same_rows, column, feed_rows, for_query, read_rows, skills, tuples
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    column,
+    dicts,
+    feed_rows,
+    for_query,
+    frame,
+    read_rows,
+    skills,
+    stored_rows,
+    tuples,
+)
 
 ROWS = feed_rows(
     {"seen_at": datetime(2023, 1, 2), "date_add": "2023-01-02", **skills("Old", "SQL")},
@@ -50,11 +65,11 @@ def deliver(spark, inbox):
 
 
 @pytest.fixture
-def start(spark, inbox, tmp_path):
+def start(spark, inbox, warehouse):
     """Make a job anew, as a restarted application would."""
 
     def make(job: type[jobs.StreamJob], *arguments, table: str = "offer_feed") -> jobs.StreamJob:
-        return job(stream_table(spark, inbox, table, maxFilesPerTrigger=1), tmp_path / "job", *arguments)
+        return job(stream_table(spark, inbox, table, maxFilesPerTrigger=1), Warehouse(spark, warehouse.root), *arguments)
 
     return make
 
@@ -117,19 +132,62 @@ def test_a_running_job_publishes_each_increment(deliver, start):
     assert seen == [[1], [5]]
 
 
-def test_a_dump_folder_is_read_once_and_bad_records_cost_only_themselves(spark, inbox, tmp_path):
+def test_after_each_increment_the_warehouse_equals_a_batch_load(spark, deliver, start, warehouse):
+    stored = frame(spark, "stored_offers", stored_rows({"date_add": "2022-01-01"}, {"title": "Tied"}))
+    upkeep.upsert_offers(warehouse, frame(spark, "offer_feed", []), stored)
+    seen = []
+    # The earlier of two equally new arrivals comes late, and another row only ties with a stored offer.
+    for rows in ([ROWS[1], ROWS[2]], [ROWS[0], *feed_rows({"title": "Tied", "arrival_id": 0, **skills()})]):
+        deliver(rows)
+        seen += rows
+        charts, offers = start(jobs.LiveMarketReport).run(), warehouse.offers.read()
+        batch = upkeep.upsert_offers(Warehouse.temporary(spark), frame(spark, "offer_feed", seen), stored)
+        assert_same_rows(offers.select(*OFFER_COLUMNS, "origin", "origin_id"), dicts(batch.offers))
+        assert_same_rows(charts, dicts(market_charts(batch.offers)))
+        assert column(run_sql(offers, "SELECT offer_id FROM job_offers WHERE location <> ''"), "offer_id") == [1, 2]
+
+
+def test_applied_increments_are_never_read_again(deliver, start):
+    deliver(ROWS[:4])
+    job = start(jobs.OfferUpserts)
+    job.run()
+    (spent,) = job.journal.spent_folders()
+    for file in Path(spent).glob("*.parquet"):
+        file.write_text("deliberately corrupted")
+    deliver(ROWS[4:])
+    assert column(start(jobs.OfferUpserts).run(), "arrival_id") == [3, 5, 6]
+    assert column(job.quarantine(), "arrival_id") == [4]
+
+
+@pytest.mark.parametrize("job, table", [(jobs.WeeklyPostings, "publications"), (jobs.ListingSpells, "listing_spells")])
+def test_an_increment_does_not_read_the_months_that_it_cannot_change(deliver, start, warehouse, job, table):
+    deliver(feed_rows({"seen_at": datetime(2020, 1, 1), "date_add": "2020-01-01"}))
+    start(job).run()
+    (old,) = warehouse.table(table).snapshot().folders
+    for file in Path(warehouse.root, table, "data", old).glob("*.parquet"):
+        file.write_text("deliberately corrupted")
+    deliver(ROWS[:1])
+    start(job).run()
+    assert len(folders := warehouse.table(table).snapshot().folders) == 2 and old in folders
+
+
+def test_a_dump_folder_is_read_once_and_bad_records_cost_only_themselves(inbox, warehouse):
     def start_loader() -> jobs.DumpLoader:
-        return jobs.DumpLoader(stream_dump_files(spark, inbox), tmp_path / "job")
+        return jobs.DumpFolderLoader(inbox, warehouse, increment_bytes=300)
 
     (inbox / "may").mkdir()
     (inbox / "may/b.json").write_text(dump({"title": None}, {}))
     assert tuples(start_loader().run(), "file_path", "record_no") == [("may/b.json", 1)]
     (inbox / "may/b.json").write_text(dump({"title": "Never read"}))
-    (inbox / "may/a.json").write_text(dump({}))
+    (inbox / "may/_a.json").write_text(dump({}))
+    (inbox / "_old").mkdir()
+    (inbox / "_old/.c.json").write_text(dump({"title": "Hidden"}))
     (inbox / "cut.json").write_text("[")
-    assert tuples(start_loader().run(), "file_path", "record_no") == [("may/a.json", 0)]
+    (inbox / "empty.json").touch()
+    assert tuples(start_loader().run(), "file_path", "record_no") == [("_old/.c.json", 0), ("may/_a.json", 0)]
     assert tuples(start_loader().quarantine(), "file_path", "reason") == [
         ("cut.json", "bad_file"),
+        ("empty.json", "bad_file"),
         ("may/b.json", "no_title"),
     ]
 
@@ -141,6 +199,8 @@ def test_a_fetch_that_is_logged_again_counts_once(deliver, start):
         (2, url, time, 503, page()),
         (3, " " + url, time, 200, page()),
         (4, url, time, 200, ""),
+        # Deliberately malformed.
+        (5, url, time, 200, "<title>&#" + "1" * 5000),
     ]
     for _ in range(2):
         deliver(fetches, "page_fetches")
@@ -150,6 +210,7 @@ def test_a_fetch_that_is_logged_again_counts_once(deliver, start):
         (2, "failed_fetch"),
         (3, "invalid_url"),
         (4, "missing_field"),
+        (5, "missing_field"),
     ]
 
 
@@ -159,16 +220,3 @@ def test_streaming_the_whole_crawl(result, data_dir):
     fetches = brute_force.good_fetches(read_rows(data_dir, "page_fetches"))
     offers = [brute_force.fetched_offer(fetch, sites) for fetch in fetches if brute_force.site_of(fetch["url"], sites)]
     assert_same_rows(result, brute_force.merge_one_by_one(brute_force.storable(offers)))
-
-
-def test_small_segments_are_folded_and_a_large_one_is_left_alone(spark, tmp_path):
-    table = FoldedTable(VersionedTable(spark, tmp_path), lambda rows: rows.distinct(), max_segments=3)
-    versions = []
-    for size in range(10_000, 10_005):
-        table.add(spark.range(size - 2 if versions else 0, size), f"increment {size}")
-        versions.append(table.table.snapshot().folders)
-        assert column(table.read(), "id") == list(range(size))
-    assert [len(segments) for segments in versions] == [1, 2, 3, 2, 3]
-    assert len({segments[0] for segments in versions}) == 1
-    table.compact()
-    assert (len(table.table.snapshot().folders), table.read().count()) == (1, 10_004)
