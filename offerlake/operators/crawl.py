@@ -7,7 +7,9 @@ from offerlake.functions.text import trim
 from offerlake.functions.times import year_month
 from offerlake.functions.urls import first_url, is_valid_url, site_of
 from offerlake.operators.pages import extract_offers, page_slug, scan_pages
-from offerlake.schema import PORTAL_COLUMNS
+from offerlake.operators.skew import can_broadcast
+from offerlake.schema import OFFER_COLUMNS
+from offerlake.session import materialize
 from offerlake.sources.selectors import SiteSelectors
 
 
@@ -37,21 +39,34 @@ def is_good_fetch() -> Column:
     return F.isnotnull("http_status") & (F.col("http_status") < 400) & F.isnotnull("html")
 
 
-def linked_pages(links: DataFrame, fetches: DataFrame, selectors: SiteSelectors) -> DataFrame:
-    """The latest good fetch of each routed URL, with its offer, `status`, archive `slug` and `html`.
-
-    A URL is parsed once, however often it is listed or fetched.
-    """
-    latest = (
+def latest_fetch_ids(links: DataFrame, fetches: DataFrame) -> DataFrame:
+    """The `fetch_id` of the latest good fetch of each routed URL."""
+    return (
         fetches.where(is_good_fetch())
         .groupBy("url")
-        .agg(F.max_by(F.struct("fetch_id", "html"), F.struct("fetched_at", "fetch_id")).alias("fetch"))
+        .agg(F.max(F.struct("fetched_at", "fetch_id")).alias("latest"))
         .join(links.where(F.isnotnull("site")).select("url").distinct(), "url", "left_semi")
-        .select("url", "fetch.*")
+        .select("latest.fetch_id")
     )
-    scanned = scan_pages(route_links(latest, selectors), selectors, keep_html=True)
-    offers = extract_offers(scanned, source="url", link=F.col("url"))
-    return offers.select("url", "fetch_id", "status", *PORTAL_COLUMNS, page_slug().alias("slug"), "html")
+
+
+def linked_pages(links: DataFrame, fetches: DataFrame, selectors: SiteSelectors) -> DataFrame:
+    """The latest good fetch of each routed URL, with its offer, `status` and archive `slug`.
+
+    No page is shuffled. If the chosen fetches are too many to broadcast, it is cheaper to parse all pages where
+    they lie, and to choose among their offers.
+    """
+    chosen = materialize(latest_fetch_ids(links, fetches))
+
+    def offers_of(pages: DataFrame) -> DataFrame:
+        routed = route_links(pages.where(is_good_fetch()), selectors).where(F.isnotnull("site"))
+        scanned = scan_pages(routed.select("url", "fetch_id", "site", "html"), selectors)
+        offers = extract_offers(scanned, source="url", link=F.col("url"))
+        return offers.select("url", "fetch_id", "status", *OFFER_COLUMNS, page_slug().alias("slug"))
+
+    if can_broadcast(chosen):
+        return offers_of(fetches.join(F.broadcast(chosen), "fetch_id", "left_semi")).distinct()
+    return offers_of(fetches).join(chosen, "fetch_id", "left_semi").distinct()
 
 
 def crawl_backlog(links: DataFrame, fetches: DataFrame) -> DataFrame:
@@ -76,10 +91,13 @@ def crawl_backlog(links: DataFrame, fetches: DataFrame) -> DataFrame:
     return backlog.withColumn("attempts", F.zeroifnull("attempts")).drop("has_page")
 
 
-def first_page_per_slug(pages: DataFrame) -> DataFrame:
-    """Of the pages that share a `slug`, the one that was fetched first."""
-    first = F.min_by(F.struct("fetch_id", "url", "html"), "fetch_id")
-    return pages.groupBy("slug").agg(first.alias("page")).select("slug", "page.*")
+def first_fetch_per_slug(pages: DataFrame) -> DataFrame:
+    """Per `slug`, the smallest `fetch_id`, its `url`, and the number of other fetches, which are `skipped`."""
+    return pages.groupBy("slug").agg(
+        F.min("fetch_id").alias("fetch_id"),
+        F.min_by("url", "fetch_id").alias("url"),
+        (F.count_distinct("fetch_id") - 1).alias("skipped"),
+    )
 
 
 def slugs_in_use(saved_pages: DataFrame) -> DataFrame:

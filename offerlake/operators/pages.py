@@ -28,7 +28,7 @@ cloudpickle.register_pickle_by_value(markup)
 
 _PAGE_TYPE = """
     matched_fields array<string>, page_title string,
-    title string, company string, location string, category string,
+    title string, company string, location string, category string, position string,
     experience string, employment string, operating_mode string,
     salaries array<struct<range: string, terms: string>>,
     details array<struct<label: string, value: string>>,
@@ -51,7 +51,8 @@ def scan_pages(
     """Replace `html` by the `page` struct and the raw `published_at`; both are null without html.
 
     All pages are read with the selectors of `site`, or else each with those of its own `site` column. An
-    unknown site matches no element, and a malformed page gives whatever can be found in it.
+    unknown site matches no element, and a malformed page gives whatever can be found in it. Should a page defeat
+    the scanner all the same, its `page` is null, and no other page is affected.
     """
     own_site = F.col("site") if site is None and "site" in pages.columns else F.lit(site).cast("string")
     prepared = pages.withColumns({"published_at": F.regexp_extract("html", _PUBLISHED_AT, 1), "_site": own_site})
@@ -60,13 +61,17 @@ def scan_pages(
     arrow_type, fields_by_site = to_arrow_type(page_type), selectors.fields if selectors else {}
     new_scanner = markup.PageScanner
 
+    def scan_one(scanner: markup.PageScanner, html: str | None) -> dict | None:
+        try:
+            return None if html is None else scanner.scan(html)
+        except (ArithmeticError, LookupError, RecursionError, ValueError):
+            return None
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scanner_of = lru_cache(maxsize=64)(lambda name: new_scanner(fields_by_site.get(name, {})))
         for batch in batches:
-            found = [
-                scanner_of(name).scan(html.as_py()) if html.is_valid else None
-                for html, name in zip(batch["html"], batch["_site"].to_pylist())
-            ]
+            sites = batch["_site"].to_pylist()
+            found = [scan_one(scanner_of(name), html.as_py()) for html, name in zip(batch["html"], sites)]
             yield batch.drop_columns(consumed).append_column("page", pa.array(found, arrow_type))
 
     kept = [field for field in prepared.schema if field.name not in consumed]
@@ -150,7 +155,7 @@ def extract_offers(scanned: DataFrame, source: str = "file", link: Column | None
     )
     origin = {"link": original_url()["link"] if link is None else link, "source": F.lit(source)}
     offers = with_tech_stack(with_salary(scanned)).withColumns(text_fields() | detail_fields() | origin)
-    return offers.withColumn("status", status)
+    return offers.withColumns({"position": trim("page.position"), "status": status})
 
 
 @cache

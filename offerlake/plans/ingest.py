@@ -9,7 +9,7 @@ import logging
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlake.operators import crawl
@@ -19,7 +19,7 @@ from offerlake.operators.pages import extract_offers, scan_pages
 from offerlake.operators.skew import lookup
 from offerlake.plans.links import add_to_archive
 from offerlake.plans.warehouse import QUARANTINE_SCHEMA, Warehouse
-from offerlake.schema import PORTAL_COLUMNS
+from offerlake.schema import OFFER_COLUMNS
 from offerlake.session import in_parallel, materialize, scratch_scope
 from offerlake.sources.files import PathOrTable, read_dump_files, read_lines, read_pages
 from offerlake.sources.offer_table import Merged, with_origin
@@ -27,7 +27,7 @@ from offerlake.sources.selectors import SiteSelectors
 
 logger = logging.getLogger(__name__)
 
-_CANDIDATE_COLUMNS = (*QUARANTINE_SCHEMA.names, *PORTAL_COLUMNS)
+_CANDIDATE_COLUMNS = (*QUARANTINE_SCHEMA.names, *OFFER_COLUMNS)
 
 
 @dataclass(frozen=True)
@@ -64,7 +64,7 @@ def ingest_dumps(
     if warehouse.offers.versions.has_load(load_id) and warehouse.quarantine.has_load(load_id):
         logger.info("Load %s is already in the warehouse", load_id)
         return LoadResult(warehouse.offers.unchanged())
-    return _load(warehouse, [_stage_dumps(warehouse, dumps, portal, whole_files)], load_id=load_id)
+    return load_candidates(warehouse, [_stage_dumps(warehouse, dumps, portal, whole_files)], load_id=load_id)
 
 
 @scratch_scope()
@@ -74,7 +74,7 @@ def ingest_saved_pages(
     """Load a folder of offer pages saved from one site. Without any selectors, stop and write nothing."""
     if not _can_read_pages(selectors):
         return LoadResult(warehouse.offers.unchanged())
-    return _load(warehouse, [_stage_pages(warehouse, pages, selectors, site)])
+    return load_candidates(warehouse, [_stage_pages(warehouse, pages, selectors, site)])
 
 
 @scratch_scope()
@@ -86,7 +86,7 @@ def ingest_linked_offers(
     saved_pages: PathOrTable | None = None,
 ) -> LoadResult:
     """Load the latest crawled page of each listed link, and archive it unless `saved_pages` has its slug."""
-    return _load(warehouse, [_stage_links(warehouse, links, fetches, selectors, saved_pages)])
+    return load_candidates(warehouse, [_stage_links(warehouse, links, fetches, selectors, saved_pages)])
 
 
 @scratch_scope()
@@ -116,7 +116,7 @@ def refresh_all_sources(
         (links, lambda: _stage_links(warehouse, links, fetches, selectors, saved_pages)),
     ]
     staged = in_parallel(warehouse.spark, [stage for source, stage in stages if source is not None])
-    result = _load(warehouse, staged, stored)
+    result = load_candidates(warehouse, staged, stored)
     logger.info("Offers per origin: %s", result.offers_per_origin())
     return result
 
@@ -131,14 +131,20 @@ def quarantine_dumps(warehouse: Warehouse, dumps: PathOrTable) -> DataFrame:
 def dump_candidates(files: DataFrame, portal: Portal, whole_files: bool) -> DataFrame:
     """The loadable records of dump files, and the bad files and records with their text as `content`."""
     records = parse_dumps(files).where(is_loadable(whole_files) | F.isnotnull("reason"))
-    offers = records.withColumns(offer_fields(portal) | {"content": F.col("raw")})
+    offers = records.withColumns(offer_fields(portal) | {"content": F.col("raw"), "position": _no_text()})
     return with_origin(offers, "dump", "file_path", "record_no").select(*_CANDIDATE_COLUMNS)
 
 
+def page_candidates(scanned: DataFrame, *keep: str) -> DataFrame:
+    """One candidate per scanned page of a folder, with any further columns to keep."""
+    offers = extract_offers(scanned).withColumns({"reason": F.nullif("status", F.lit("ok")), "content": _no_text()})
+    return with_origin(offers, "file", "file_name").select(*_CANDIDATE_COLUMNS, *keep)
+
+
 def link_candidates(links: DataFrame, pages: DataFrame) -> DataFrame:
-    """One candidate per routed link, from its row of `crawl.linked_pages`, with the URL as `content`."""
+    """One candidate per routed link, from the materialized `crawl.linked_pages`, with the URL as `content`."""
     page_fault = F.nullif(F.coalesce("status", F.lit("not_fetched")), F.lit("ok"))
-    offers = lookup(links, pages.drop("slug", "html"), ["url"], "left").withColumns(
+    offers = lookup(links, pages.drop("slug"), ["url"], "left", is_stored=True).withColumns(
         {"reason": F.coalesce(crawl.routing_fault(), page_fault), "content": F.col("url")}
     )
     return with_origin(offers, "url", number="line_no").select(*_CANDIDATE_COLUMNS, "fetch_id")
@@ -149,10 +155,7 @@ def _stage_dumps(warehouse: Warehouse, dumps: PathOrTable, portal: Portal, whole
 
 
 def _stage_pages(warehouse: Warehouse, pages: PathOrTable, selectors: SiteSelectors, site: str) -> DataFrame:
-    offers = extract_offers(scan_pages(read_pages(warehouse.spark, pages), selectors, site)).withColumns(
-        {"reason": F.nullif("status", F.lit("ok")), "content": F.lit(None).cast("string")}
-    )
-    return materialize(with_origin(offers, "file", "file_name").select(*_CANDIDATE_COLUMNS))
+    return materialize(page_candidates(scan_pages(read_pages(warehouse.spark, pages), selectors, site)))
 
 
 def _stage_links(
@@ -164,14 +167,18 @@ def _stage_links(
 ) -> DataFrame:
     routed = materialize(crawl.route_links(crawl.listed_links(read_lines(warehouse.spark, links)), selectors))
     pages = materialize(crawl.linked_pages(routed, fetches, selectors))
-    steps = [lambda: materialize(link_candidates(routed, pages)), lambda: add_to_archive(warehouse, pages, saved_pages)]
+    steps = [
+        lambda: materialize(link_candidates(routed, pages)),
+        lambda: add_to_archive(warehouse, pages, fetches, saved_pages),
+    ]
     candidates, _ = in_parallel(warehouse.spark, steps)
     return candidates
 
 
-def _load(
+def load_candidates(
     warehouse: Warehouse, staged: list[DataFrame], stored: DataFrame | None = None, load_id: str | None = None
 ) -> LoadResult:
+    """Quarantine the materialized candidates that have a reason, and merge the others and any `stored` offers."""
     incoming = [candidates.where(F.isnull("reason")) for candidates in staged]
     if stored is not None:
         incoming.append(with_origin(typed(stored), "stored", number="offer_id"))
@@ -179,8 +186,8 @@ def _load(
         return LoadResult(warehouse.offers.merge(incoming[0]) if incoming else warehouse.offers.unchanged())
 
     verdicts = _union([candidates.select(QUARANTINE_SCHEMA.names) for candidates in staged])
-    starts_file = F.isnotnull("origin_file") & (F.zeroifnull("origin_id") == 0)
-    tally = verdicts.groupBy("origin", "reason").agg(F.count("*").alias("rows"), F.count_if(starts_file).alias("files"))
+    files = F.count_distinct("origin_file").alias("files")
+    tally = verdicts.groupBy("origin", "reason").agg(F.count("*").alias("rows"), files)
     steps = [
         tally.collect,
         lambda: _quarantine(warehouse, verdicts, load_id),
@@ -201,6 +208,10 @@ def _quarantine(warehouse: Warehouse, candidates: DataFrame, load_id: str | None
     warehouse.quarantine.append_new(rejects, rejects.columns, load_id)
 
 
+def _no_text() -> Column:
+    return F.lit(None).cast("string")
+
+
 def _union(parts: list[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 

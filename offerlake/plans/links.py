@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from offerlake.operators import crawl
 from offerlake.operators.pages import page_slug, scan_pages
+from offerlake.operators.skew import lookup
 from offerlake.plans.warehouse import Warehouse
 from offerlake.session import materialize
-from offerlake.sources.files import PathOrTable, read_lines, read_pages
+from offerlake.sources.files import PathOrTable, page_names, read_lines
 from offerlake.sources.link_list import LinkList
 from offerlake.sources.selectors import SiteSelectors
 
@@ -44,16 +45,21 @@ def archive_pages(warehouse: Warehouse, fetches: DataFrame, saved_pages: PathOrT
 
     Returns the pages added, each with the number of other fetches that were `skipped` for having its slug.
     """
-    good = fetches.where(crawl.is_good_fetch()).select("fetch_id", "url", "html")
-    pages = materialize(scan_pages(good, keep_html=True).select(page_slug().alias("slug"), *good.columns))
-    added = add_to_archive(warehouse, pages, saved_pages)
-    skipped = pages.groupBy("slug").agg((F.count_distinct("fetch_id") - 1).alias("skipped"))
-    return added.drop("html").join(skipped, "slug")
+    scanned = scan_pages(fetches.where(crawl.is_good_fetch()).select("fetch_id", "url", "html"))
+    return add_to_archive(warehouse, scanned.withColumn("slug", page_slug()), fetches, saved_pages)
 
 
-def add_to_archive(warehouse: Warehouse, pages: DataFrame, saved_pages: PathOrTable | None) -> DataFrame:
-    """Append the pages whose `slug` neither the archive nor a folder of saved pages has, and return them."""
-    fresh = crawl.first_page_per_slug(pages)
+def add_to_archive(
+    warehouse: Warehouse, slugs: DataFrame, fetches: DataFrame, saved_pages: PathOrTable | None
+) -> DataFrame:
+    """Archive the first `(slug, fetch_id, url)` of each slug that neither the archive nor a saved page has.
+
+    The choice is made without the pages, and only the html of the chosen ones is then taken from the fetches.
+    """
+    taken = warehouse.archive.read().select("slug")
     if saved_pages is not None:
-        fresh = fresh.join(crawl.slugs_in_use(read_pages(warehouse.spark, saved_pages)), "slug", "left_anti")
-    return warehouse.archive.append_new(fresh, ["slug"])
+        taken = taken.union(crawl.slugs_in_use(page_names(warehouse.spark, saved_pages)))
+    fresh = materialize(crawl.first_fetch_per_slug(slugs).join(taken, "slug", "left_anti"))
+    pages = lookup(fetches.select("fetch_id", "html"), fresh, ["fetch_id"], is_stored=True)
+    warehouse.archive.append(pages.dropDuplicates(["fetch_id"]))
+    return fresh

@@ -18,7 +18,7 @@ OFFER_COLUMNS = (
     "source",
 )
 
-# Dumps and pages never state a position.
+# Dumps never state a position, and pages only where a site has a selector for it.
 PORTAL_COLUMNS = tuple(name for name in OFFER_COLUMNS if name != "position")
 
 # An offer with a null in one of these columns cannot be stored.

@@ -25,8 +25,9 @@ class SiteSelectors:
 
     The fields are `title`, `company`, `location`, `category`, `salary_block`, `salary_range`,
     `salary_contract`, `detail_label`, `detail_value`, `skill_block`, `skill_name` and `skill_level`. A site
-    that doesn't label them can also select `experience`, `employment` and `operating_mode` directly. An
-    element matches if it has the tag, and the CSS class is one of its classes or all of them in order.
+    that doesn't label them can also select `experience`, `employment` and `operating_mode` directly, and any
+    site a `position`. An element matches if it has the tag, and the CSS class is one of its classes or all of
+    them in order.
     """
 
     fields: Mapping[str, Mapping[str, tuple[str, str]]] = field(default_factory=dict)
@@ -55,6 +56,10 @@ class SiteSelectors:
     def sites(self) -> list[str]:
         return list(self.fields)
 
+    def with_field(self, site: str, name: str, tag_name: str, css_class: str) -> "SiteSelectors":
+        """These selectors, with one more or with one changed."""
+        return SiteSelectors({**self.fields, site: {**self.fields.get(site, {}), name: (tag_name, css_class)}})
+
 
 def _entry_selectors(entries: Mapping[str, Mapping[str, str]]) -> Iterator[tuple[str, tuple[str, str]]]:
     for name, entry in entries.items():

@@ -5,6 +5,7 @@ import pytest
 
 from offerlake.operators.charts import market_charts
 from offerlake.plans import ingest, links, reporting
+from offerlake.plans.warehouse import Warehouse
 from offerlake.queries.catalog import QUERIES
 from offerlake.sources.files import read_lines
 from offerlake.sources.filesystem import Location
@@ -52,6 +53,20 @@ def test_a_folder_of_dumps_is_loaded_and_reloaded_without_change(warehouse, dump
     assert warehouse.quarantine.read().count() == 1
 
 
+def test_a_folder_with_hidden_and_empty_files_loads_like_the_same_table(spark, tmp_path):
+    files = {"_x.json": dump({"title": "X"}), "m/.y.json": dump({"title": "Y"}), "_dir/z.json": dump({"title": "Z"})}
+    files |= {"m/empty.json": ""}
+    for number, dumps in enumerate([write_files(tmp_path / "dumps", files), frame(spark, "dump_files", files.items())]):
+        warehouse = Warehouse(spark, tmp_path / str(number))
+        assert column(ingest.ingest_dumps(warehouse, dumps).offers, "title") == ["X", "Y", "Z"]
+        assert tuples(warehouse.quarantine.read()) == [("dump", "m/empty.json", None, "bad_file", "")]
+
+
+def test_a_file_counts_as_loaded_if_any_of_its_records_is(spark, warehouse):
+    files = frame(spark, "dump_files", [("a.json", dump({"title": None}, {}, {"title": "Other"}))])
+    assert ingest.ingest_dumps(warehouse, files, whole_files=False).files_loaded == 1
+
+
 def test_a_load_that_stops_before_its_commit_is_rerun(warehouse, dump_folder, monkeypatch):
     before = tuples(ingest.ingest_dumps(warehouse, dump_folder).offers)
     write_files(dump_folder, {"06/c.json": dump({"published_at": "2023-06-01"}), "06/d.json": "["})
@@ -108,7 +123,10 @@ def test_nothing_is_written_without_selectors(spark, warehouse, caplog):
     assert not Path(warehouse.root).exists()
 
 
-def test_links_are_routed_archived_and_merged(spark, warehouse, tmp_path):
+@pytest.mark.parametrize("large", [False, True])
+def test_links_are_routed_archived_and_merged(request, spark, warehouse, tmp_path, large):
+    if large:
+        request.getfixturevalue("as_if_large")
     lines = [
         f" {URL}a ",
         "",

@@ -5,10 +5,12 @@ from datetime import datetime
 
 import pytest
 
+from offerlake.functions import markup
 from offerlake.functions.markup import PageScanner
 from offerlake.operators import pages
 from offerlake.operators.crawl import selector_health
 from offerlake.operators.quality import reconcile
+from offerlake.plans.ingest import ingest_saved_pages
 from offerlake.schema import OFFER_KEY, PORTAL_COLUMNS
 from offerlake.sources.selectors import SiteSelectors
 from tests import brute_force, made_up
@@ -83,6 +85,29 @@ def test_a_site_may_select_a_detail_directly(spark):
     assert pages.extract_offers(pages.scan_pages(rows, selectors, SITE)).first().experience == "Lead"
 
 
+def test_a_site_may_select_a_position_and_a_slash_ends_no_element(spark, warehouse):
+    html = page(location=None) + '<span class="city"/>Lodz</span><b class="role"> Team Lead </b>'
+    selectors = SELECTORS.with_field(SITE, "position", "b", "role")
+    loaded = ingest_saved_pages(warehouse, frame(spark, "saved_pages", [("a.html", html)]), selectors)
+    assert tuples(loaded.offers, "location", "position") == [("lodz", "Team Lead")]
+
+
+def test_references_of_any_length_are_decoded(spark):
+    # Deliberately malformed numbers.
+    (offer,) = extract(spark, page(f"&#{'1' * 5000};&#{'0' * 5000}65;"))
+    assert (offer.status, offer.title) == ("ok", "�A")
+
+
+def test_a_page_that_defeats_the_scanner_costs_only_itself(spark, monkeypatch):
+    class Fragile(PageScanner):
+        def scan(self, html):
+            return super().scan(html) if html else int(html)
+
+    Fragile.__module__ = PageScanner.__module__
+    monkeypatch.setattr(markup, "PageScanner", Fragile)
+    assert [offer.status for offer in extract(spark, "", page())] == ["unreadable", "ok"]
+
+
 def test_the_original_url_falls_back_in_order(spark):
     meta = '<meta property="og:url" content="">'
     comment = "<!-- Saved from a tab --><p>Saved from x Saved from http://a&amp;b </p>"

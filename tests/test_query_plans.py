@@ -4,12 +4,14 @@ import re
 
 import pytest
 
+from offerlake import session
 from offerlake.operators import charts, demand
 from offerlake.operators.filters import OfferFilter
 from offerlake.operators.merge import newest_versions
 from offerlake.plans.upkeep import store_by_month
 from offerlake.queries.catalog import QUERIES
-from offerlake.sources.tables import offer_feed, stored_offers
+from offerlake.sources import tables
+from offerlake.sources.tables import offer_feed, read_table, stored_offers
 from tests.support import frame, stored_rows
 
 
@@ -50,9 +52,33 @@ def test_no_filter_repeats_the_parsing_of_json(spark, data_dir, plan_of, name):
     assert not re.search("Condition : .*from_json", plan_of(QUERIES[name](spark, data_dir)))
 
 
-def test_the_charts_read_each_json_column_once(spark, data_dir, plan_of):
-    schemas = re.findall("ReadSchema: (.*)", plan_of(charts.market_charts(stored_offers(spark, data_dir))))
-    assert [sum(name in schema for schema in schemas) for name in ("salary", "tech_stack")] == [1, 1]
+@pytest.fixture
+def written(spark, monkeypatch) -> list:
+    """The DataFrames that have been written to scratch space."""
+    found, write_scratch = [], session.write_scratch
+    monkeypatch.setattr(session, "write_scratch", lambda rows: found.append(rows) or write_scratch(rows))
+    return found
+
+
+def test_all_charts_come_from_one_scan(spark, data_dir, plan_of):
+    plan = plan_of(charts.market_charts(OfferFilter("2022-01-01").apply(stored_offers(spark, data_dir))))
+    assert steps(plan, "Scan parquet") == 1 and not re.search("Condition : .*from_json", plan)
+
+
+def test_saved_filters_meet_aggregated_cells_and_not_the_offers(spark, data_dir, plan_of, written):
+    filters = read_table(spark, data_dir, "report_filters")
+    result = charts.charts_per_saved_filter(stored_offers(spark, data_dir), filters)
+    (of_offers,) = [plan for plan in map(plan_of, [*written, result]) if "stored_offers" in plan]
+    assert steps(of_offers, "Scan parquet") == 1 and "partial_count" in of_offers and "Join" not in of_offers
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("name", ["archive_pages", "extract_linked_offers", "ingest_linked_offers"])
+def test_choosing_and_parsing_pages_moves_no_html(spark, data_root, plan_of, written, monkeypatch, name):
+    monkeypatch.setattr(tables, "_use_all_cores", lambda scan: scan)
+    QUERIES[name](spark, str(data_root / "sf0.001"))
+    assert written and not any("html" in rows.columns for rows in written)
+    assert not any(re.search(r"\) Exchange\nInput .*html", plan_of(rows)) for rows in written)
 
 
 def test_value_filters_reach_the_scan(spark, data_dir, plan_of):
