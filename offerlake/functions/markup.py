@@ -9,7 +9,9 @@ from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import lru_cache
+from hashlib import blake2b
 from html import unescape
+from itertools import accumulate
 
 # The HTML elements that never have content.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -37,7 +39,7 @@ _START, _END, _EMPTY = range(3)
 _ALWAYS_WANTED = ("title", "h1", "link", "meta")
 
 # The fields that are simply the text of their first element.
-_PLAIN_FIELDS = ("company", "location", "category", "experience", "employment", "operating_mode")
+_PLAIN_FIELDS = ("company", "location", "category", "position", "experience", "employment", "operating_mode")
 
 
 class PageScanner:
@@ -77,6 +79,32 @@ class PageScanner:
             "saved_notes": _saved_notes(parts) if SAVED_FROM in html or "&#" in html else [],
         }
 
+    def inventory(self, html: str, white_space: str) -> dict:
+        """The fields that a page `missed`, the texts of the `matched` ones and, after a miss, all `classed` elements.
+
+        Texts are trimmed and given as digests. Elements without text are left out.
+        """
+        parts = MARKUP.split(html)
+        found, _, ends = self._find_elements(parts)
+        runs = [decode_references(run) for run in parts[::2]]
+        whole, offsets = "".join(runs), list(accumulate(map(len, runs)))
+
+        @lru_cache(maxsize=1024)
+        def digest(start: int, end: int) -> bytes:
+            text = whole[start:end].strip(white_space).encode()
+            return text and blake2b(text, digest_size=16).digest()
+
+        def text_of(element: int) -> bytes:
+            return digest(offsets[element // 2], offsets[ends.get(element, len(parts)) // 2])
+
+        missed, classed = [field for field in self._fields if not found[field]], set()
+        for element in range(1, len(parts), 2) if missed else ():
+            kind, tag, _ = self._meaning(parts[element])
+            if kind == _START and (classes := attributes(parts[element]).get("class", "").split()):
+                classed.add((tag, " ".join(classes), text_of(element)))
+        matched = {(field, text_of(element)) for field in self._fields for element in found[field]}
+        return {"missed": missed, "matched": [m for m in matched if m[-1]], "classed": [c for c in classed if c[-1]]}
+
     def _find_elements(self, parts: list[str]) -> tuple[dict, dict, dict]:
         """The wanted elements by name, their parents, and the ends of the elements that have one."""
         found, parents, ends = defaultdict(list), {}, {}

@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from offerlake.functions.times import since_epoch
 from offerlake.operators.offers import typed
-from offerlake.operators.skew import sliced_window, whole_group
+from offerlake.operators.skew import lookup, sliced_window, whole_group
 from offerlake.schema import OFFER_KEY
 
 # Rows that agree on these columns are copies of one listing on one portal.
 LISTING_COLUMNS = ("title", "company", "category", "location", "source", "link", "operating_mode")
 
+# The optional columns that a page can supply afterwards.
+FILLABLE_COLUMNS = ("position", "salary", "tech_stack", "link")
+
 
 def any_null(columns: Sequence[str]) -> Column:
     return reduce(or_, [F.isnull(name) for name in columns])
@@ -79,3 +82,23 @@ def drop_older_duplicates(offers: DataFrame, row_id: str, complete_only: bool =
         .select(*offers.columns, (~any_null([*LISTING_COLUMNS, "date_add"])).alias("is_complete"))
     )
     return kept.where("is_complete") if complete_only else kept
+
+
+def fill_gaps(offers: DataFrame, pages: DataFrame) -> DataFrame:
+    """The typed offers, with each null among the `FILLABLE_COLUMNS` taken from the extracted page of that version.
+
+    An offer's page has status `ok`, the same key and the same time; of several, the first by `file_name` counts.
+    `filled_columns` lists what has been filled, in earlier runs too, so filling again changes nothing.
+    """
+    version = [*OFFER_KEY, "date_add"]
+    first_page = F.min_by(F.struct("file_name", *FILLABLE_COLUMNS), "file_name").alias("page")
+    sources = pages.where(F.col("status") == "ok").dropna(subset=version).groupBy(*version).agg(first_page)
+    earlier = F.split(F.col("filled_columns") if "filled_columns" in offers.columns else F.lit(""), ",")
+    filled = [
+        F.when((F.isnull(name) & F.isnotnull(f"page.{name}")) | F.array_contains(earlier, name), name)
+        for name in FILLABLE_COLUMNS
+    ]
+    values = {name: F.coalesce(name, f"page.{name}") for name in FILLABLE_COLUMNS}
+    notes = {"file_name": F.col("page.file_name"), "filled_columns": F.concat_ws(",", *filled)}
+    matched = lookup(typed(offers), sources, version, "left").select(*offers.columns, "page")
+    return matched.withColumns(values | notes).drop("page")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlake.functions.urls import is_valid_url
-from offerlake.operators import crawl
+from offerlake.operators import crawl, selector_proposals
 from offerlake.plans import ingest, links
 from offerlake.plans.warehouse import Warehouse
 from offerlake.schema import PORTAL_COLUMNS
@@ -62,10 +62,15 @@ def selector_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return crawl.selector_health(_fetches(spark, data_dir), site_selectors(spark, data_dir))
 
 
+def propose_selectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each selector that finds nothing in some pages, the one that would find the field's known texts there."""
+    return selector_proposals.propose_selectors(_fetches(spark, data_dir), site_selectors(spark, data_dir))
+
+
 def extract_linked_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each listed link, the offer on its latest page, or the `reason` why it gives none."""
     routed = materialize(route_urls(spark, data_dir))
-    fetched = crawl.linked_pages(routed, _fetches(spark, data_dir), site_selectors(spark, data_dir))
+    fetched = materialize(crawl.linked_pages(routed, _fetches(spark, data_dir), site_selectors(spark, data_dir)))
     return ingest.link_candidates(routed, fetched).select(_line_no(), "reason", "fetch_id", *PORTAL_COLUMNS)
 
 

@@ -6,10 +6,13 @@ from pyspark.sql import functions as F
 from offerlake.operators import pages
 from offerlake.operators.dumps import Portal
 from offerlake.operators.quality import reconcile
-from offerlake.plans import ingest
+from offerlake.plans import archive, ingest
 from offerlake.plans.warehouse import Warehouse
 from offerlake.schema import PORTAL_COLUMNS
-from offerlake.sources.tables import read_table, site_selectors, stored_offers
+from offerlake.sources.tables import offers_to_parse, read_table, site_selectors, stored_offers
+
+# The tag and class from which `backfill_from_pages` takes positions.
+POSITION_SELECTOR = ("div", "val-34t")
 
 
 def extract_offers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,6 +72,22 @@ def ingest_saved_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return loaded.offers.select("offer_id", *PORTAL_COLUMNS, F.col("origin_file").alias("file_name"))
 
 
+def backfill_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored offers after filling their missing positions, salaries, skills and links from their pages."""
+    selectors = site_selectors(spark, data_dir).with_field(Portal.source, "position", *POSITION_SELECTOR)
+    table, saved = Warehouse.temporary(spark).table("filled_offers"), read_table(spark, data_dir, "saved_pages")
+    return archive.backfill_from_pages(table, saved, selectors, offers=offers_to_parse(spark, data_dir))
+
+
+def rebuild_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of each saved or crawled page when all were written to one folder and loaded from there."""
+    crawled, rebuilt = Warehouse.temporary(spark), Warehouse.temporary(spark)
+    folder, saved = f"{crawled.root}/pages", read_table(spark, data_dir, "saved_pages")
+    unwritten = archive.export_archive(crawled, read_table(spark, data_dir, "page_fetches"), saved, folder)
+    account = archive.rebuild_from_archive(rebuilt, folder, site_selectors(spark, data_dir))
+    return account.unionByName(unwritten.withColumn("outcome", F.lit("no_file")), allowMissingColumns=True)
+
+
 def _readable(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "saved_pages").where(F.isnotnull("html"))
 

@@ -2,13 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from offerlake.operators import graphs, stacks, technologies
+from offerlake.operators import graphs, skill_gaps, stacks, technologies
 from offerlake.sources.tables import offers_to_parse
 
 # The two years that `rising_technologies` compares, by first and last month.
 EARLIER_YEAR = ("2021-10", "2022-09")
 LATER_YEAR = ("2022-10", "2023-09")
 
+# The job seeker of `skill_gap_report`: their level in each technology.
+SEEKER_PROFILE = {"Python": 4, "SQL": 4, "English": 4, "Git": 3, "Docker": 3, "PostgreSQL": 3, "Linux": 2}
+
 
 def technology_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offers per technology and required level."""
@@ -60,3 +63,8 @@ def technology_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ecosystems into which that network falls."""
     links = stacks.technology_links(offers_to_parse(spark, data_dir))
     return graphs.communities(links).withColumnRenamed("node", "technology")
+
+
+def skill_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The offers that `SEEKER_PROFILE` qualifies for, and those that each further technology or level would open."""
+    return skill_gaps.skill_gap_report(offers_to_parse(spark, data_dir), SEEKER_PROFILE)
