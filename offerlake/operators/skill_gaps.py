@@ -27,7 +27,8 @@ def skill_gap_report(offers: DataFrame, profile: Mapping[str, int], currency: st
     gaps = let(F.col("tech_stack"), lambda skills: F.when(F.size(skills) > 0, F.filter(skills, is_gap)))
     pay = let(entry_for(F.col("salary"), "b2b"), lambda e: F.when(F.upper(e["currency"]) == currency, midpoint(e)))
     gap = F.get("gaps", 0)
-    near = typed(computed_once(typed(offers, "tech_stack"), gaps=gaps).where(F.array_size("gaps") <= 1), "salary").select(
+    close = computed_once(typed(offers, "tech_stack"), gaps=gaps).where(F.array_size("gaps") <= 1)
+    near = typed(close, "salary").select(
         gap["technology"].alias("technology"),
         F.when(gap.isNotNull(), F.zeroifnull(gap["skill_level"])).alias("skill_level"),
         pay.alias("pay"),

@@ -69,7 +69,8 @@ def start(spark, inbox, warehouse):
     """Make a job anew, as a restarted application would."""
 
     def make(job: type[jobs.StreamJob], *arguments, table: str = "offer_feed") -> jobs.StreamJob:
-        return job(stream_table(spark, inbox, table, maxFilesPerTrigger=1), Warehouse(spark, warehouse.root), *arguments)
+        stream = stream_table(spark, inbox, table, maxFilesPerTrigger=1)
+        return job(stream, Warehouse(spark, warehouse.root), *arguments)
 
     return make
 
