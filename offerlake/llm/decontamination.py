@@ -21,13 +21,13 @@ def find_contamination(index: PositionalIndex, benchmark: DataFrame, window: int
     phrases = materialize(windows.select("terms").distinct().withColumn("phrase_id", F.monotonically_increasing_id()))
     matches = materialize(index.search(phrases, slop))
 
-    owners = lookup(windows, phrases, ["terms"]).select("phrase_id", "item_id")
+    owners = lookup(windows, phrases, ["terms"], is_stored=True).select("phrase_id", "item_id")
     items = (
         lookup(matches.select("phrase_id", *KEY).distinct(), owners, ["phrase_id"])
         .groupBy(*KEY)
         .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     )
-    findings = covered_runs(matches.select(*KEY, "start", "end").distinct()).join(items, KEY)
+    findings = covered_runs(matches).join(items, KEY)
     return lookup(index.documents(), findings, KEY, "left").select(
         "doc_id",
         *KEY,

@@ -16,19 +16,17 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
-def rank_of(identifier: str) -> Column:
-    """An id as a number that is never null: a null id ranks last."""
-    return F.coalesce(F.col(identifier).cast("long"), F.lit(_LAST_RANK))
-
-
-def id_of(rank: str | Column) -> Column:
-    """The id that has this rank."""
-    return F.nullif(rank, F.lit(_LAST_RANK))
+def key_columns() -> list[Column]:
+    """The `KEY` of a row with `doc_id` and `text`. A null id has the last rank, and alone has no negative digest."""
+    doc_id = F.col("doc_id").cast("long")
+    digest = F.shiftrightunsigned(F.xxhash64(doc_id, whole_text()), 1).bitwiseXOR(-doc_id.isNotNull().cast("long"))
+    return [F.coalesce(doc_id, F.lit(_LAST_RANK)).alias("doc_rank"), digest.alias("doc_digest")]
 
 
-def key_columns() -> list[Column]:
-    """The `KEY` of a row with `doc_id` and `text`."""
-    return [rank_of("doc_id").alias("doc_rank"), F.xxhash64(rank_of("doc_id"), whole_text()).alias("doc_digest")]
+def id_of(key: Column | None = None) -> Column:
+    """The `doc_id` that a struct of the `KEY` stands for; by default the row's own."""
+    key = F.struct(*KEY) if key is None else key
+    return F.when(key.doc_digest < 0, key.doc_rank).alias("doc_id")
 
 
 def plain_texts(docs: DataFrame) -> DataFrame:
@@ -54,9 +52,13 @@ def covered_runs(spans: DataFrame) -> DataFrame:
     run_starts = F.filter(starts, lambda start, i: (i == 0) | (start > F.get(ends, i - 1)))
     run_ends = F.filter(ends, lambda end, i: (i == F.size(ends) - 1) | (F.get(starts, i + 1) > end))
     runs = F.zip_with(run_starts, run_ends, lambda start, end: F.struct(start.alias("start"), end.alias("end")))
+    # A set keeps a group as small as its document, however often the row is repeated. Numbers make a cheap one.
+    packed = F.shiftleft(F.col("start").cast("long"), 32) + F.col("end")
+    halves = {"starts": lambda span: F.shiftright(span, 32), "ends": lambda span: span % 2**32}
     return (
         spans.groupBy(*KEY)
-        .agg(F.sort_array(F.collect_list("start")).alias("starts"), F.sort_array(F.collect_list("end")).alias("ends"))
+        .agg(F.collect_set(packed).alias("packed"))
+        .withColumns({name: F.sort_array(F.transform("packed", f).cast("array<int>")) for name, f in halves.items()})
         .select(*KEY, runs.alias("runs"))
     )
 

@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlake.llm.components import least_in_component, local_roots
-from offerlake.llm.documents import id_of, rank_of
 from offerlake.llm.tiles import assign_tiles, close_pairs, map_tiles
 from offerlake.operators.skew import lookup
 from offerlake.session import materialize
@@ -71,7 +70,8 @@ def near_duplicate_vectors(
         raise ValueError("The threshold must lie in (0, 1], and the miss rate in (0, 1)")
     vector = F.col("embedding")
     digest = F.when(_is_usable(vector), F.struct(F.xxhash64(vector), F.xxhash64(F.size(vector), vector)))
-    rows = embeddings.select(rank_of("vec_id").alias("rank"), digest.alias("digest"), vector)
+    rank = F.struct(F.isnull("vec_id").alias("is_null"), F.col("vec_id").cast("long").alias("vec_id"))
+    rows = embeddings.select(rank.alias("rank"), digest.alias("digest"), vector)
     distinct = materialize(
         rows.where(F.col("digest").isNotNull())
         .groupBy("digest", "embedding")
@@ -94,9 +94,9 @@ def near_duplicate_vectors(
     )
     first = F.coalesce("first", "rank")
     return lookup(rows.drop("embedding"), groups.where("n_links > 0"), ["digest"], "left").select(
-        id_of("rank").alias("vec_id"),
+        "rank.vec_id",
         F.zeroifnull("n_links").alias("n_links"),
-        id_of(first).alias("component_id"),
+        first.vec_id.alias("component_id"),
         (first == F.col("rank")).alias("kept"),
     )
 
@@ -126,7 +126,7 @@ def _verify(tiles: pa.RecordBatch, hasher: _Hasher, threshold: float) -> pa.Reco
     """For each vector with links that count in these tiles: their number, and an edge into their component."""
     found = []
     for block, units in _by_length(tiles):
-        pairs = close_pairs(block, lambda one, other: units[one] @ units[other].T >= threshold)
+        pairs = close_pairs(block, block["node"].to_numpy(), lambda a, b: units[a] @ units[b].T >= threshold)
         nodes, copies, tables = (block[name].to_numpy() for name in ("node", "copies", "table"))
         one, other = _first_collisions(pairs, tables, hasher(units))
         links = np.bincount(one, copies[other], len(nodes)) + np.bincount(other, copies[one], len(nodes))

@@ -50,7 +50,7 @@ class PositionalIndex:
     def documents(self) -> DataFrame:
         """`(doc_id, KEY, n_words)` for every indexed row."""
         ends = self.postings.where(F.col("term") == _END_OF_TEXT)
-        return ends.select(id_of("doc_rank").alias("doc_id"), *KEY, F.col("position").cast("long").alias("n_words"))
+        return ends.select(id_of(), *KEY, F.col("position").cast("long").alias("n_words"))
 
     def search(self, phrases: DataFrame, slop: int = 0) -> DataFrame:
         """`(phrase_id, doc_id, KEY, start, end)`: where phrases `(phrase_id, terms)` with distinct ids occur.
@@ -71,7 +71,7 @@ class PositionalIndex:
         promising = lookup(_of_terms(self.postings, others), matches.select(*KEY).distinct(), KEY, "left_semi")
         matches = _intersect(matches, others, promising, slop)
         span = F.col("first").alias("start"), (F.col("last") + 1).alias("end")
-        return matches.select("phrase_id", id_of("doc_rank").alias("doc_id"), *KEY, *span).distinct()
+        return matches.select("phrase_id", id_of(), *KEY, *span).distinct()
 
     def _by_rarity(self, phrases: DataFrame) -> DataFrame:
         """`(phrase_id, term, rarity, shift)`: each term's place by frequency, and its offset from the rarest."""

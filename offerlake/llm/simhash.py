@@ -38,10 +38,10 @@ def near_duplicate_groups(
     linked = least_in_component(distinct, link_fingerprints(distinct.select("node"), max_distance, tile_side))
     firsts = distinct.join(linked, "node", "left").select("node", F.coalesce("least", "value"))
     return lookup(fingerprinted, firsts.toDF("fingerprint", "first"), ["fingerprint"]).select(
-        id_of("doc_rank").alias("doc_id"),
+        id_of(),
         *KEY,
         "fingerprint",
-        id_of("first.doc_rank").alias("component_id"),
+        id_of(F.col("first")).alias("component_id"),
         (own == F.col("first")).alias("is_first"),
     )
 
@@ -49,11 +49,14 @@ def near_duplicate_groups(
 def keep_first_of_groups(docs: DataFrame, groups: DataFrame) -> DataFrame:
     """Exactly one row, with all its columns, of each of the documents' `near_duplicate_groups`."""
     is_first = F.col("is_first")
-    exceptions = groups.groupBy(*KEY, is_first).count().where(~is_first | (F.col("count") > 1)).drop("count")
-    packed = docs.select(F.struct("*").alias("row"), *key_columns())
-    marked = lookup(packed, exceptions, KEY, "left")
-    # Only a first document that stands in several rows has to be shuffled.
-    return marked.where(is_first.isNull()).union(marked.where(is_first).dropDuplicates(KEY)).select("row.*")
+    counted = groups.groupBy(*KEY, is_first).count()
+    exceptions = materialize(counted.where(~is_first | (F.col("count") > 1)).drop("count"))
+    marked = lookup(docs.select(F.struct("*").alias("row"), *key_columns()), exceptions, KEY, "left", is_stored=True)
+    kept = marked.where(is_first.isNull())
+    # Only a first document that stands in several rows has to meet its repeats.
+    if not exceptions.where(is_first).isEmpty():
+        kept = kept.union(marked.where(is_first).dropDuplicates(KEY))
+    return kept.select("row.*")
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
@@ -136,6 +139,6 @@ def _add_up(nodes: DataFrame, count, shape: tuple[int, int]) -> np.ndarray:
 def _verify(block: pa.RecordBatch, max_distance: int) -> pa.RecordBatch:
     nodes = block["node"].to_numpy()
     bits = nodes.view(np.uint64)
-    pairs = close_pairs(block, lambda one, other: np.bitwise_count(bits[one, None] ^ bits[other]) <= max_distance)
+    pairs = close_pairs(block, nodes, lambda a, b: np.bitwise_count(bits[a, None] ^ bits[b]) <= max_distance)
     centres = nodes[local_roots(len(nodes), *pairs)]
     return pa.record_batch({"source": nodes[nodes != centres], "target": centres[nodes != centres]})

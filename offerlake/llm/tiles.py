@@ -57,8 +57,8 @@ def map_tiles(tiled: DataFrame, verify: Callable[[pa.RecordBatch], pa.RecordBatc
     return tiled.repartition("tile").sortWithinPartitions("tile").mapInArrow(each_block, schema)
 
 
-def close_pairs(block: pa.RecordBatch, are_close: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
-    """The rows of the probes and of the members that share a tile and are close, where the probe's node is smaller.
+def close_pairs(block: pa.RecordBatch, order: np.ndarray, are_close: Callable[..., np.ndarray]) -> np.ndarray:
+    """The rows of the probes and of the members that share a tile and are close, where the probe is first in `order`.
 
     `are_close` gets the rows of a tile's probes and members, and answers with a matrix.
     """
@@ -70,5 +70,5 @@ def close_pairs(block: pa.RecordBatch, are_close: Callable[[np.ndarray, np.ndarr
         probes, members = all_probes[slice(*probes)], all_members[slice(*members)]
         probe, member = are_close(probes, members).nonzero()
         pairs.append((probes[probe], members[member]))
-    pairs, nodes = np.concatenate(pairs, axis=1), block["node"].to_numpy()
-    return pairs[:, nodes[pairs[0]] < nodes[pairs[1]]]
+    pairs = np.concatenate(pairs, axis=1)
+    return pairs[:, order[pairs[0]] < order[pairs[1]]]

@@ -50,7 +50,7 @@ def count_tokens(docs: DataFrame, model: PieceModel, chunk_chars: int = 32_768,
         counted.append(counts.where(F.col("n_tokens").isNotNull()))
         unaligned = counts.where(F.col("n_tokens").isNull())
         if unaligned.isEmpty():
-            return reduce(DataFrame.union, counted).select(id_of("doc_rank").alias("doc_id"), "n_bytes", "n_tokens")
+            return reduce(DataFrame.union, counted).select(id_of(), "n_bytes", "n_tokens")
         pending = lookup(texts, unaligned.select(*KEY).distinct(), KEY, "left_semi")
         overlap_chars *= _WIDENING
         chunk_chars = max(chunk_chars, 2 * overlap_chars)

@@ -42,7 +42,7 @@ ODD_ROWS = [
     (None, prose(907, 40)),
     (None, None),
     (-(2**63), "É\x00İ ß 😀 x ▁ <s> </s> <unk>\r\nK"),
-    (2**63 - 2, "one"),
+    (2**63 - 1, "one"),
 ]
 
 

@@ -25,12 +25,11 @@ def test_chains_hubs_and_scattered_links_over_several_rounds(spark):
 def test_tiles_are_bounded_and_hold_each_pair_once(spark):
     entries = [(0, node, node % 3 > 0, node % 2 > 0) for node in range(300) if node % 6]
     entries += [(1, 1, True, True), (2, 1, True, False), (2, 2, True, False)]
-    tiles = {}
-    for row in dicts(assign_tiles(frame(spark, "bucket long, node long, is_member boolean, is_probe boolean", entries), 40)):
+    tiles, schema = {}, "bucket long, node long, is_member boolean, is_probe boolean"
+    for row in dicts(assign_tiles(frame(spark, schema, entries), 40)):
         tiles.setdefault(row["tile"], []).append(row)
-    pairs = Counter(
-        (a["node"], b["node"]) for rows in tiles.values() for a in rows for b in rows if a["is_member"] and b["is_probe"]
-    )
+    together = [(a, b) for rows in tiles.values() for a in rows for b in rows]
+    pairs = Counter((a["node"], b["node"]) for a, b in together if a["is_member"] and b["is_probe"])
     assert pairs == Counter((a, b) for a in range(300) for b in range(300) if a % 3 and b % 2)
     assert max(map(len, tiles.values())) < 120
 

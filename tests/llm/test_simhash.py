@@ -37,7 +37,8 @@ def test_the_whole_table(spark, data_dir, corpus):
 
 def test_odd_rows_very_long_texts_and_a_family_of_near_copies(spark, tmp_path):
     family = [(n, f"{prose(0, 300)} {prose(n, n % 9)}") for n in range(10, 150)]
-    rows = [*ODD_ROWS, *family, (1, "Two\x0bWORDS"), (2, "two\xa0words"), (3, prose(1, 100_000)), (4, "x" * 70_000 + " y")]
+    rows = [*ODD_ROWS, *family, (1, "Two\x0bWORDS"), (2, "two\xa0words")]
+    rows += [(3, prose(1, 100_000)), (4, "x" * 70_000 + " y")]
     assert_same_rows(queries.simhash_duplicates(spark, write_corpus(tmp_path, documents=rows)), by_brute_force(rows))
 
 
@@ -49,7 +50,8 @@ def test_no_link_is_lost_with_skewed_bits_unequal_thresholds_and_small_tiles(spa
     rng = random.Random(distance)
     values = [rng.getrandbits(64) & rng.choice([2**64 - 1, 2**64 - 2**36]) for _ in range(300)]
     for _ in range(700):
-        values.append(rng.choice(values) ^ sum(1 << bit for bit in rng.sample(range(64), distance + rng.randint(-1, 1))))
+        flipped = rng.sample(range(64), distance + rng.randint(-1, 1))
+        values.append(rng.choice(values) ^ sum(1 << bit for bit in flipped))
     values = list(set(values))
     nodes = np.array(values, np.uint64).view(np.int64).tolist()
     found = link_fingerprints(frame(spark, "node long", zip(nodes)), distance, tile_side=16)
@@ -84,4 +86,4 @@ def test_exactly_one_row_of_each_group_stays(spark):
     docs = documents(spark, [*ODD_ROWS, (999, prose(904, 60).replace(" ", "\n")), (905, prose(905, 40) + " ")])
     kept = keep_first_of_groups(docs, near_duplicate_groups(docs))
     assert kept.columns == docs.columns
-    assert column(kept, "doc_id") == [None, -(2**63), 901, 904, 905, 905, 2**63 - 2]
+    assert column(kept, "doc_id") == [None, -(2**63), 901, 904, 905, 905, 2**63 - 1]
