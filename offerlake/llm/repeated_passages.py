@@ -91,14 +91,14 @@ def _later_copies(regions: DataFrame, depth: int, max_group: int) -> DataFrame:
 
         crowded = materialize(segments.groupBy("anchor").count().where(F.col("count") > max_group).select("anchor"))
         found.append(
-            lookup(segments, crowded, ["anchor"], "left_anti")
+            lookup(segments, crowded, ["anchor"], "left_anti", is_stored=True)
             .repartition("anchor")
             .sortWithinPartitions("anchor")
             .mapInArrow(partial(_previous_factors, depth=depth), _SPAN_SCHEMA)
         )
         if crowded.isEmpty():
             break
-        regions = lookup(segments, crowded, ["anchor"], "left_semi")
+        regions = lookup(segments, crowded, ["anchor"], "left_semi", is_stored=True)
     return reduce(DataFrame.union, [spans.select(*_SPAN.names) for spans in found])
 
 
@@ -125,8 +125,8 @@ def _pack_anchors(batches: Iterable[pa.RecordBatch], depth: int, width: int, buc
     The spans of an anchor that repeats inside the block need no comparison. They go to the negative buckets.
     """
     for anchors, spans, _ in _segment_blocks(batches, depth, width, with_data=False):
-        _, firsts, which, counts = np.unique(anchors, return_index=True, return_inverse=True, return_counts=True)
-        firsts, known = np.sort(firsts), _joined(spans[counts[which] > 1])
+        firsts, is_repeated = _repeats(anchors)
+        known = _joined(spans[is_repeated])
         bucket = np.concatenate([anchors[firsts] % buckets, -1 - known["doc_digest"] % buckets])
         anchors = np.concatenate([anchors[firsts], np.zeros(len(known), np.int64)])
         order = np.argsort(bucket, kind="stable")
@@ -136,13 +136,24 @@ def _pack_anchors(batches: Iterable[pa.RecordBatch], depth: int, width: int, buc
         yield pa.record_batch([bucket[bounds[:-1]], *packed], ["bucket", "anchors", "spans"])
 
 
-def _repeated_anchors(bucket: pa.Table) -> pa.Table:
-    spans = np.frombuffer(b"".join(bucket["spans"].to_pylist()), _SPAN)
-    if bucket["bucket"][0].as_py() >= 0:
-        anchors = np.frombuffer(b"".join(bucket["anchors"].to_pylist()), np.int64)
-        _, which, counts = np.unique(anchors, return_inverse=True, return_counts=True)
-        spans = spans[counts[which] > 1]
-    return pa.table(_columns(spans))
+def _repeated_anchors(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The spans of one bucket whose anchor repeats. Between batches, only one span per anchor is kept."""
+    anchors, spans = np.empty(0, np.int64), np.empty(0, _SPAN)
+    for batch in batches:
+        arrived = flat_bytes(batch["spans"])[0].view(_SPAN)
+        if key[0].as_py() < 0:
+            yield pa.record_batch(_columns(arrived))
+            continue
+        anchors, spans = np.append(anchors, flat_bytes(batch["anchors"])[0].view(np.int64)), np.append(spans, arrived)
+        firsts, is_repeated = _repeats(anchors)
+        yield pa.record_batch(_columns(spans[is_repeated]))
+        anchors, spans = anchors[firsts], spans[firsts]
+
+
+def _repeats(anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each distinct anchor first stands, in order, and whether each anchor stands more than once."""
+    _, firsts, which, counts = np.unique(anchors, return_index=True, return_inverse=True, return_counts=True)
+    return np.sort(firsts), counts[which] > 1
 
 
 def _cut_segments(batches: Iterable[pa.RecordBatch], depth: int, width: int) -> Iterator[pa.RecordBatch]:
