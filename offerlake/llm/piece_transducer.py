@@ -10,6 +10,7 @@ piece, and gives all other pairs an infinite weight.
 All texts of a batch are composed at once, as arrays, and a word that occurs several times only once.
 """
 
+from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -21,6 +22,7 @@ from offerlake.llm.batches import flat_bytes, offsets_of
 from offerlake.llm.piece_model import SPACE_MARK, PieceModel
 
 _NO_ARC = -1
+_FEW_STRETCHES = 16
 _SPACE = ord(" ")
 # The first code points that take two, three and four bytes in UTF-8.
 _UTF8_STEPS = (0x80, 0x800, 0x10000)
@@ -204,18 +206,15 @@ class PieceTransducer:
 
         here = cuts[:-1]
         so_far, previous = np.zeros(len(here)), last_piece[here]
-        while len(here):
-            arcs = lattice[here].ravel()
-            present = np.flatnonzero(arcs != _NO_ARC)
-            (source, extra), pieces = np.divmod(present, self._longest), arcs[present]
-            total = so_far[source] + self._weights[pieces]
-            if self._merge_order:
-                total += self._merge_order.weights(previous[source], pieces)
-            target = here[source] + extra + 1
+        while len(here) > _FEW_STRETCHES:
+            source, lengths, pieces, weights = self._leaving(lattice[here], previous)
+            total, target = so_far[source] + weights, here[source] + lengths
             better = np.flatnonzero(total < distance[target])
             distance[target[better]], last_piece[target[better]] = total[better], pieces[better]
             here = here[is_inside[here + 1]] + 1
             so_far, previous = distance[here], last_piece[here]
+        for start, end, *state in zip(here, cuts[np.searchsorted(cuts, here, side="right")], so_far, previous):
+            self._relax_alone(lattice[start:end], distance[start:].data, last_piece[start:].data, *state)
 
         is_on_path, here = np.zeros(len(lattice) + 1, bool), cuts[1:]
         while len(here):
@@ -224,6 +223,27 @@ class PieceTransducer:
             here = here[is_inside[here]]
         return np.flatnonzero(is_on_path), last_piece[is_on_path]
 
+    def _leaving(self, rows: np.ndarray, previous: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The row, length, piece and weight of each arc in some rows of the lattice, after the previous pieces."""
+        present = np.flatnonzero(rows != _NO_ARC)
+        (source, extra), pieces = np.divmod(present, self._longest), rows.ravel()[present]
+        order = self._merge_order.weights(previous[source], pieces) if self._merge_order else 0
+        return source, extra + 1, pieces, self._weights[pieces] + order
+
+    def _relax_alone(self, rows: np.ndarray, distance: memoryview, last_piece: memoryview, so_far, previous) -> None:
+        """Finish one long stretch, for which arrays don't pay. It is mostly a run, so its arcs repeat."""
+
+        @lru_cache(maxsize=4096)
+        def arcs(row: bytes, previous: int) -> list[tuple[int, int, float]]:
+            found = self._leaving(np.frombuffer(row, rows.dtype), np.array([previous]))
+            return [arc for arc in zip(*(values.tolist() for values in found[1:])) if arc[-1] < np.inf]
+
+        for here, row in enumerate(rows):
+            for length, piece, weight in arcs(row.tobytes(), previous):
+                if so_far + weight < distance[here + length]:
+                    distance[here + length], last_piece[here + length] = so_far + weight, piece
+            so_far, previous = distance[here + 1], last_piece[here + 1]
+
 
 def _as_text(data: bytes) -> str:
     try:

@@ -33,7 +33,7 @@ def test_the_whole_table_has_the_library_s_ids_and_decodes_to_itself(spark, data
 
 
 def test_odd_and_very_long_rows(spark, piece_model, library):
-    rows = [*ODD_ROWS, (1, prose(1, 100_000)), (2, "a" * 20_001), (3, " " * 3_003 + "x"), (4, "語言𓀀" * 20_000)]
+    rows = [*ODD_ROWS, (1, prose(1, 100_000)), (2, "a" * 500_001), (3, " " * 3_003 + "x"), (4, "語言𓀀" * 20_000)]
     assert_same_rows(encode_documents(documents(spark, rows), piece_model), encoded_by(library, rows))
 
 
