@@ -16,7 +16,8 @@ from offerlake.session import materialize
 # Rejecting a good document loses more than keeping a poor one, so a document passes from this score on.
 PASS_SCORE = 0.3
 
-_HIDDEN_UNITS, _STEPS, _BATCH_ROWS, _WEIGHT_DECAY = 32, 1_500, 256, 1e-3
+_HIDDEN_UNITS, _STEPS, _BATCH_ROWS = 32, 1_500, 256
+_INPUT_PENALTY, _WEIGHT_DECAY = 0.05, 1e-4
 # One labelled row in this many is kept from the network, to choose the temperature on.
 _CALIBRATION_EVERY = 5
 
@@ -58,8 +59,10 @@ class Network:
             inputs, hidden, logits = self._forward(features[rows])
             errors = (_sigmoid(logits) - targets[rows]) / _BATCH_ROWS
             hidden_errors = np.outer(errors, output_weights) * (hidden > 0)
+            # Penalizing the length of each input's weights, not its square, switches off inputs that are noise.
+            lengths = np.linalg.norm(hidden_weights, axis=1, keepdims=True) + 1e-3
             return [
-                inputs.T @ hidden_errors + _WEIGHT_DECAY * hidden_weights,
+                inputs.T @ hidden_errors + _INPUT_PENALTY / len(features) ** 0.5 * hidden_weights / lengths,
                 hidden_errors.sum(axis=0),
                 hidden.T @ errors + _WEIGHT_DECAY * output_weights,
                 errors.sum(keepdims=True),
@@ -105,11 +108,11 @@ class QualityModel:
         return cls(vectors, Network(features, examples["target"].to_numpy()))
 
     def score(self, text_column: str = "text") -> Column:
-        """The probability that a whole text is good. Null is scored like an empty text."""
+        """The probability that a whole text is good. One without words, as a null or empty one, scores 0."""
 
         def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for _, features in self.vectors.pool(pa.record_batch({"text": texts}) for texts in batches):
-                yield pa.array(self.network.probabilities(features))
+                yield pa.array(self.network.probabilities(features) * features.any(axis=1))
 
         return F.arrow_udf(scores, "double")(whole_text(text_column))
 

@@ -29,8 +29,8 @@ def test_held_out_accuracy_and_calibration(spark, data_root, data_set, least_acc
 def test_scores_ignore_held_out_labels_and_all_columns_but_the_text(spark, tmp_path_factory):
     def scores(flip_held_out, source):
         labels = [(n, bool(n % 4) ^ (flip_held_out * (crc32(b"%d" % n) % 5 == 0)), 0) for n, _ in MIXED]
-        rows = [(n, text, source, source, n) for n, text in MIXED]
-        folder = write_corpus(tmp_path_factory.mktemp("corpus"), documents=rows[:: 1 - 2 * flip_held_out], labels=labels)
+        rows = [(n, text, source, source, n) for n, text in MIXED][:: 1 - 2 * flip_held_out]
+        folder = write_corpus(tmp_path_factory.mktemp("corpus"), documents=rows, labels=labels)
         return [score for _, score in tuples(queries.quality_scores(spark, folder), "doc_id", "score")]
 
     assert scores(0, "one") == pytest.approx(scores(1, "other"))
@@ -43,7 +43,7 @@ def test_odd_documents_and_labels(spark):
     scored = tuples(docs.select("doc_id", model.score()))
     scores = dict(scored)
     assert len(scored) == docs.count() and all(0 <= score <= 1 for _, score in scored)
-    assert scores[901] == pytest.approx(scores[902]) == scores[903]
+    assert scores[901] == scores[902] == scores[903] == 0
     assert [scores[n] >= 0.3 for n, _ in MIXED] == [n % 4 > 0 for n, _ in MIXED]
 
 
@@ -54,7 +54,8 @@ def test_without_labels_nothing_is_rejected(spark):
 
 
 def test_words_in_the_same_contexts_get_similar_vectors(spark):
-    table = WordVectors.learn(documents(spark, enumerate(["a black cat sat", "a black dog sat", "we ran far off"]))).table
+    texts = ["a black cat sat", "a black dog sat", "we ran far off"]
+    table = WordVectors.learn(documents(spark, enumerate(texts))).table
     cat, dog, far = (table[crc32(word) % word_vectors.SLOTS].astype(float) for word in (b"cat", b"dog", b"far"))
     assert cat @ dog > 0.4 > cat @ far
 
