@@ -28,7 +28,9 @@ _BLOCK_TAGS = frozenset(
     tfoot th thead tr ul""".split()
 )
 # The elements whose text a browser doesn't show as part of the page.
-_UNSEEN_TAGS = frozenset("audio canvas datalist iframe noscript object select svg template textarea title video".split())
+_UNSEEN_TAGS = frozenset(
+    "audio canvas datalist iframe noscript object select svg template textarea title video".split()
+)
 # The open elements that a start tag ends, besides a paragraph.
 _IMPLIED_ENDS = {
     "li": ("li",),
@@ -100,14 +102,14 @@ class Forest:
             for tag, parent in zip(self.tags, self._parents)
         ]
         nodes = np.arange(len(self.tags))
-        measures = [64 * number + 32 * self.is_leaf + steps.clip(0, 31) for number, steps in enumerate(self._measures())]
+        measures = [64 * n + 32 * self.is_leaf + steps for n, steps in enumerate(self._measures())]
         return (
             np.concatenate([nodes.repeat([len(each) for each in named]), np.tile(nodes, len(measures))]),
             np.concatenate([np.fromiter(chain.from_iterable(named), np.int64), *measures]),
         )
 
     def _measures(self) -> list[np.ndarray]:
-        """In small whole steps: amount of text, shares of links, of the page and of sentences, and place by the title."""
+        """In small steps: the amount of text, its shares of links, page and sentences, and its place by the title."""
         chars = self.subtree_sums(self.chars)
         in_sentences = self.subtree_sums(len(text) * text.endswith(_SENTENCE_ENDS) for text in self.texts)
         is_title = np.array([tag.name == "h1" for tag in self.tags], np.int64)
@@ -188,8 +190,8 @@ class Forest:
         values = attributes(piece) if len(piece) > match.end() + 1 else {}
         is_unseen = name in _UNSEEN_TAGS or "hidden" in values or bool(_INVISIBLE_STYLE.search(values.get("style", "")))
         hints = _NAME_PART.findall(" ".join(values.get(attribute, "") for attribute in ("class", "id", "role")))
-        tag = self._known_tags[piece] = Tag(name, bool(match[1]), is_unseen, tuple(dict.fromkeys(map(str.lower, hints))))
-        return tag
+        self._known_tags[piece] = Tag(name, bool(match[1]), is_unseen, tuple(dict.fromkeys(map(str.lower, hints))))
+        return self._known_tags[piece]
 
 
 def _hashed(name: str) -> int:

@@ -1,5 +1,7 @@
 """Ready-made `(spark, data_dir)` queries: each applies one operator to its whole table and reports on every row."""
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,8 @@ from offerlake.llm.token_counts import count_tokens
 
 CONTEXT_TOKENS = 4096
 
+BENCHMARK_CONTAMINATION_SQL = Path(__file__).with_name("benchmark_contamination.sql").read_text("utf-8")
+
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it exceeds the context length."""
@@ -113,6 +117,23 @@ def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     return encode_documents(read_texts(spark, data_dir), load_piece_model())
 
 
+QUERIES = {
+    query.__name__: query
+    for query in (
+        token_counts,
+        license_scan,
+        main_text,
+        repeated_passages,
+        quality_scores,
+        embedding_duplicates,
+        benchmark_contamination,
+        personal_data,
+        simhash_duplicates,
+        piece_encoding,
+    )
+}
+
+
 def _count(values: str | Column) -> Column:
     return F.size(values).cast("long")
 

@@ -30,13 +30,13 @@ class TreeModel:
         for first in range(count):
             htmls, blocks = zip(*pages[first::count])
             forest = Forest(htmls)
-            batches.append((forest, *forest.features(), _true_states(forest, [set(each) for each in blocks])))
+            batches.append((forest, *forest.features(), _true_states(forest, [set(each) - {""} for each in blocks])))
         if not batches:
             return cls()
 
         # Only the few features that occur take part, which makes the steps cheap.
         seen = np.unique(np.concatenate([features for _, _, features, _ in batches]))
-        batches = [(forest, nodes, np.searchsorted(seen, features), states) for forest, nodes, features, states in batches]
+        batches = [(forest, nodes, np.searchsorted(seen, ids), states) for forest, nodes, ids, states in batches]
         compact, model = cls(len(seen)), cls()
         weights = [compact.node_weights, compact.edge_weights]
         minimize(weights, lambda step: compact._gradients(*batches[step % count]), _STEPS, rate=0.2)
@@ -82,7 +82,7 @@ class TreeModel:
 
 def _true_states(forest: Forest, main_blocks: list[set[str]]) -> np.ndarray:
     """Content is what holds main text, up to the innermost element that holds it all. Above that are wrappers."""
-    main = forest.subtree_sums(bool(text) and text in main_blocks[page] for text, page in zip(forest.texts, forest.pages))
+    main = forest.subtree_sums(text in main_blocks[page] for text, page in zip(forest.texts, forest.pages))
     holds_all = (main > 0) & (main == main[forest.roots[forest.pages]]) & ~forest.is_leaf & (forest.parents >= 0)
     states = np.where(main > 0, CONTENT, BOILERPLATE)
     states[forest.parents[holds_all]] = WRAPPER

@@ -3,6 +3,7 @@ import re
 from collections import defaultdict
 from hashlib import sha256
 
+import duckdb
 import pytest
 
 from offerlake.llm import queries
@@ -48,6 +49,15 @@ def test_the_whole_table(spark, data_dir, corpus):
     assert_same_rows(queries.benchmark_contamination(spark, data_dir), expected)
 
 
+def test_the_whole_table_as_its_sql_states_it(spark, data_root):
+    folder = data_root / "sf0.001"
+    with duckdb.connect() as database:
+        for name in ("documents", "benchmark"):
+            database.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+        expected = database.sql(queries.BENCHMARK_CONTAMINATION_SQL).df().to_dict("records")
+    assert_same_rows(queries.benchmark_contamination(spark, str(folder)), expected)
+
+
 def test_odd_documents_and_items(spark, tmp_path):
     items = [(2, prose(904, 25)), (10, prose(904, 12)), (10, "ONE"), (3, None), (4, "?!"), (None, prose(905, 3))]
     items += [(5, "é İ"), (6, "É İ"), (7, "never seen"), (2, prose(904, 25))]

@@ -20,8 +20,9 @@ LINKS = "<ul><li><a href=/>Home</a><li><a href=/n>News</a><li><a href=/c>Contact
 HAND_WRITTEN = [
     (
         f"""<header><h1>The Daily Example</h1><nav>{LINKS}</nav></header><div id="cookieBanner"><p>We use cookies to
-        improve this site.</p><button>OK</button></div><main><article><h1>Rain &amp; sun</h1><p>{ONE}<div class="ad-box">
-        Buy two boots now and get a third for free.</div><h2>Later</h2><p>Yes.<p>{TWO}</article><section id=comments>
+        improve this site.</p><button>OK</button></div><main><article><h1>Rain &amp; sun</h1><p>{ONE}
+        <div class="ad-box">Buy two boots now and get a third for free.</div>
+        <h2>Later</h2><p>Yes.<p>{TWO}</article><section id=comments>
         <h2>2 comments</h2><article class=comment><p>{OTHER} {OTHER}</article></section></main><aside><p>{OTHER}</aside>
         <footer><p>All rights reserved.</footer>""",
         f"Rain & sun {ONE} Later Yes. {TWO}",
@@ -101,7 +102,8 @@ def test_odd_very_long_and_very_deep_pages(spark, model):
 
 def test_a_site_s_own_labels_overrule_the_usual_layouts(spark):
     def page(seed):
-        return f"<div class=kopf><p>{prose(seed, 60)}.</div><aside>{prose(-seed - 99, 9)}</aside>", [prose(-seed - 99, 9)]
+        main = prose(seed + 99, 9)
+        return f"<div class=kopf><p>{prose(seed, 60)}.</div><aside>{main}</aside>", [main]
 
     labelled = frame(spark, "html string, main array<string>", [*map(page, range(60)), (None, None)])
     html, blocks = page(1000)

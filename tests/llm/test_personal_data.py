@@ -90,7 +90,8 @@ def test_patterns_from_seeds_discover_identifiers_that_induce_further_patterns(s
 
 
 def test_masking_joins_overlaps_and_keeps_everything_else(spark):
-    rows = [(1, "😀 a@b.co, 10.0.0.1@x.org or +1 555 010 9999."), (2, 'password = "made4test" ok'), (3, None), (4, "v1.2")]
+    rows = [(1, "😀 a@b.co, 10.0.0.1@x.org or +1 555 010 9999."), (2, 'password = "made4test" ok')]
+    rows += [(3, None), (4, "v1.2")]
     docs = documents(spark, rows + rows[:1])
     masked = find_personal_data(docs).mask(docs)
     assert masked.columns == docs.columns

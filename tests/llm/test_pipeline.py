@@ -1,4 +1,3 @@
-import inspect
 import re
 
 import pytest
@@ -7,22 +6,18 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from offerlake import session
 from offerlake.llm import queries
+from offerlake.llm.__main__ import main
 from offerlake.llm.piece_encoding import decode_documents
 from tests.llm.corpus import ODD_ROWS, documents, prose, write_corpus
 from tests.support import column, tuples
 
-QUERIES = [
-    function
-    for name, function in inspect.getmembers(queries, inspect.isfunction)
-    if function.__module__ == queries.__name__ and not name.startswith("_")
-]
-
 
 def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_path, piece_model):
     clean = [(n, prose(n, 80)) for n in range(100)]
     # Deliberately corrupted texts, copies, a benchmark passage and a made-up address.
     junk = [(n, prose(n, 80).replace(" ", "### ")) for n in range(100, 140)]
-    planted = [(200, clean[3][1]), (201, clean[4][1].replace(" ", "\n", 1)), (202, f"{prose(202, 60)} {prose(999, 12)}")]
+    planted = [(200, clean[3][1]), (201, clean[4][1].replace(" ", "\n", 1))]
+    planted += [(202, f"{prose(202, 60)} {prose(999, 12)}")]
     private = (203, f"{prose(203, 80)} kim@example.com")
     folder = write_corpus(
         tmp_path,
@@ -34,23 +29,29 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
     assert tuples(texts) == [*clean, (203, f"{prose(203, 80)} [EMAIL]")]
 
 
-def test_odd_rows_and_clashing_columns_pass_through_all_stages(spark, tmp_path):
+@pytest.mark.parametrize(("first_stage", "wordless"), [(0, []), (1, [901])])
+def test_odd_rows_and_clashing_columns_pass_through_all_stages(spark, tmp_path, first_stage, wordless):
     folder = write_corpus(tmp_path, benchmark=[(1, prose(906, 10)), (None, None)], labels=[(None, None, None)])
     docs = documents(spark, [*ODD_ROWS, (1, "a@b.co"), (2, prose(2, 50_000))]).withColumn("n_chars", F.lit(-1))
     columns = docs.columns
-    for _, stage in corpus_pipeline.STAGES[:-1]:
+    for _, stage in corpus_pipeline.STAGES[first_stage:-1]:
         docs = session.materialize(stage(spark, docs, folder))
         assert docs.columns == columns
     assert tuples(docs.where("n_chars >= 0"), "text", "n_chars", "spans") == [("[EMAIL]", 7, "spans")]
     encoded = corpus_pipeline.encode_pieces(spark, docs, folder)
-    assert column(encoded, "doc_id") == [None, -(2**63), 1, 2, 901, 904, 905, 2**63 - 2]
+    assert column(encoded, "doc_id") == [None, -(2**63), 1, 2, *wordless, 904, 905, 2**63 - 1]
 
 
-@pytest.mark.parametrize("query", [*QUERIES, corpus_pipeline.run], ids=lambda query: query.__name__)
+@pytest.mark.parametrize("query", [*queries.QUERIES.values(), corpus_pipeline.run], ids=lambda query: query.__name__)
 def test_empty_tables_give_empty_results(spark, tmp_path, query):
     assert query(spark, write_corpus(tmp_path)).collect() == []
 
 
+def test_a_query_runs_from_the_command_line(spark, tmp_path):
+    main(["license_scan", write_corpus(tmp_path, documents=[(1, "All rights reserved.")]), str(tmp_path / "out")])
+    assert column(spark.read.parquet(str(tmp_path / "out")), "labels") == ["reserved"]
+
+
 def test_decontamination_runs_no_python_in_any_of_its_jobs(spark, data_dir, monkeypatch):
     plans, writer = [], type(spark.range(0).write)
     write = writer.parquet
