@@ -4,6 +4,8 @@ Every stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the `
 tables. All but the last return the columns they were given. An empty table passes through every stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,11 +18,11 @@ from offerlake.llm.positional_index import PositionalIndex
 from offerlake.llm.quality import PASS_SCORE, QualityModel, is_held_out
 from offerlake.llm.simhash import keep_first_of_groups, near_duplicate_groups
 from offerlake.llm.tables import read_table, read_texts
-from offerlake.session import scratch_folder, scratch_scope
+from offerlake.session import build_session, scratch_folder, scratch_scope
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep what the classifier passes. A null text is judged like an empty one, and without labels all stay."""
+    """Keep what the classifier passes. Texts without words go, null ones too; without labels all others stay."""
     model = QualityModel.fit(docs, read_table(spark, sf_dir, "labels").where(~is_held_out()))
     return docs.where(model.score() >= PASS_SCORE)
 
@@ -64,3 +66,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             result.write.parquet(f"{folder}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder that holds the input tables")
+    parser.add_argument("output", help="a new folder for the token ids, as Parquet")
+    args = parser.parse_args()
+    run(build_session(), args.data_dir).write.parquet(args.output)
