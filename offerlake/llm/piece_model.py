@@ -18,7 +18,10 @@ class PieceModel:
 
     serialized: bytes
     is_bpe: bool
-    # Whether a space is put before every text that isn't empty.
+    # How texts are normalized: by compiled rewriting rules, if any, by dropping spaces at the ends and after
+    # other spaces, and by putting a space before every text that isn't empty.
+    character_map: bytes
+    squeezes_spaces: bool
     adds_prefix: bool
     # The id of every ordinary piece, spelled with plain spaces.
     ids: dict[str, int]
@@ -46,12 +49,8 @@ def load_piece_model(path: str | Path | None = None) -> PieceModel:
     unsupported = {
         "a type other than BPE or unigram": trainer.model_type not in (TrainerSpec.BPE, TrainerSpec.UNIGRAM),
         "no byte fallback": not trainer.byte_fallback,
-        "a character map": normalizer.precompiled_charsmap or proto.denormalizer_spec.precompiled_charsmap,
-        "removed, unescaped or trailing spaces": (
-            normalizer.remove_extra_whitespaces
-            or not normalizer.escape_whitespaces
-            or trainer.treat_whitespace_as_suffix
-        ),
+        "a character map for decoding": proto.denormalizer_spec.precompiled_charsmap,
+        "unescaped or trailing spaces": not normalizer.escape_whitespaces or trainer.treat_whitespace_as_suffix,
         "user-defined or unused pieces": any(p.type in (kinds.USER_DEFINED, kinds.UNUSED) for p in proto.pieces),
         "characters that are no piece themselves": not {" ", *"".join(ids)} <= ids.keys(),
     }
@@ -62,6 +61,8 @@ def load_piece_model(path: str | Path | None = None) -> PieceModel:
     return PieceModel(
         serialized=serialized,
         is_bpe=trainer.model_type == TrainerSpec.BPE,
+        character_map=normalizer.precompiled_charsmap,
+        squeezes_spaces=normalizer.remove_extra_whitespaces,
         adds_prefix=normalizer.add_dummy_prefix,
         ids=ids,
         scores=[piece.score for piece in proto.pieces],

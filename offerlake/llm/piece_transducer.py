@@ -19,7 +19,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from offerlake.llm.batches import flat_bytes, offsets_of
-from offerlake.llm.piece_model import SPACE_MARK, PieceModel
+from offerlake.llm.piece_model import PieceModel
+from offerlake.llm.piece_normalizer import Normalizer
 
 _NO_ARC = -1
 _FEW_STRETCHES = 16
@@ -98,7 +99,8 @@ class PieceTransducer:
 
     def __init__(self, model: PieceModel):
         size = len(model.scores)
-        self._adds_prefix, self._longest = model.adds_prefix, model.longest_piece
+        self._normalize, self._longest = Normalizer(model), model.longest_piece
+        self._adds_prefix, self._squeezes_spaces = model.adds_prefix, model.squeezes_spaces
         self._merge_order = MergeOrder(model) if model.is_bpe else None
         self._splits_at_words = not any(" " in piece.lstrip(" ") for piece in model.ids)
 
@@ -122,7 +124,7 @@ class PieceTransducer:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The piece ids of texts that aren't null."""
-        words, first_words = self._normalize(texts)
+        words, first_words = self._split(self._normalize(texts))
         words = words.dictionary_encode()
         ids = self._encode_words(words.dictionary).take(words.indices)
         return pa.ListArray.from_arrays(ids.offsets.take(first_words), ids.values)
@@ -134,9 +136,12 @@ class PieceTransducer:
         data, offsets = flat_bytes(self._surfaces.take(ids))
         bounds = offsets_of(id_lists.value_lengths().fill_null(0).to_numpy())
         starts, ends = offsets[bounds[:-1]], offsets[bounds[1:]]
-        if self._adds_prefix:
-            filled = np.flatnonzero(starts < ends)
-            starts[filled] += self._starts_with_space[ids[np.searchsorted(offsets, starts[filled], side="right") - 1]]
+        # The first piece loses its space. Where spaces are squeezed, so do the next as long as nothing is written.
+        blank = np.flatnonzero((starts < ends) & (self._adds_prefix or self._squeezes_spaces))
+        while len(blank):
+            first = np.searchsorted(offsets, starts[blank], side="right") - 1
+            starts[blank] += self._starts_with_space[ids[first]]
+            blank = blank[self._squeezes_spaces & (starts[blank] == offsets[first + 1]) & (starts[blank] < ends[blank])]
 
         # A control token writes nothing, but the bytes around it don't form one character.
         controls = offsets[np.flatnonzero(np.diff(offsets) == 0)]
@@ -146,11 +151,8 @@ class PieceTransducer:
         )
         return pa.array(texts, pa.string())
 
-    def _normalize(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """The normalized texts as words, across which no piece reaches, and the offsets of the texts in them."""
-        texts = pc.replace_substring(texts.cast(pa.string()), SPACE_MARK, " ")
-        if self._adds_prefix:
-            texts = pc.if_else(pc.equal(texts, ""), texts, pc.binary_join_element_wise("", texts, " "))
+    def _split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The texts as words, across which no piece reaches, and the offsets of the texts in them."""
         data, offsets = flat_bytes(texts)
         is_bound = np.zeros(len(data) + 1, bool)
         if self._splits_at_words:

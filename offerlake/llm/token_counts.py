@@ -43,6 +43,8 @@ def count_tokens(docs: DataFrame, model: PieceModel, chunk_chars: int = 32_768,
     """
     if chunk_chars < 1 or overlap_chars < 1:
         raise ValueError("Chunks and overlaps need at least one character")
+    if model.character_map or model.squeezes_spaces:
+        raise ValueError("Stable boundaries can be proven only for a model that doesn't rewrite its texts")
     texts = pending = keyed_texts(docs)
     counted = []
     while True:

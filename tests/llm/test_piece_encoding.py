@@ -4,7 +4,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from offerlake.llm import queries
@@ -72,6 +72,24 @@ def test_without_a_merge_order_the_weights_decide(piece_model, tmp_path):
     assert found.to_pylist() == SentencePieceProcessor(model_proto=proto.SerializeToString()).encode(texts)
 
 
+@pytest.mark.parametrize("rules", ["identity", "nmt_nfkc_cf"])
+@pytest.mark.parametrize(("squeezes", "prefix"), [(True, True), (True, False), (False, False)])
+def test_other_normalizers(piece_model, tmp_path, rules, squeezes, prefix):
+    proto, rng = ModelProto.FromString(piece_model.serialized), random.Random(0)
+    proto.normalizer_spec.ParseFromString(SentencePieceNormalizer(rule_name=rules).serialized_normalizer_spec())
+    normalizer = proto.normalizer_spec
+    normalizer.escape_whitespaces, normalizer.remove_extra_whitespaces = True, squeezes
+    normalizer.add_dummy_prefix = prefix
+    (tmp_path / "other.model").write_bytes(proto.SerializeToString())
+    library = SentencePieceProcessor(model_proto=proto.SerializeToString())
+    transducer = PieceTransducer(load_piece_model(tmp_path / "other.model"))
+
+    texts = ["".join(rng.choices("  \t\n▁aeÉß\u0301\u200bﬁ①Ａ㍿ｶﾞ´\x01\x00😀", k=rng.randint(0, 8))) for _ in range(3000)]
+    assert transducer.encode(pa.array(texts)).to_pylist() == library.encode(texts)
+    lists = [rng.choices([0, 1, *map(piece_model.ids.get, [" ", "  ", " a", "a"])], k=4) for _ in range(1000)]
+    assert transducer.decode(pa.array(lists)).to_pylist() == library.decode(lists)
+
+
 def test_a_model_that_would_not_be_reproduced_is_refused(piece_model, tmp_path):
     proto = ModelProto.FromString(piece_model.serialized)
     proto.trainer_spec.byte_fallback = False
