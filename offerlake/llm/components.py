@@ -15,13 +15,13 @@ from offerlake.session import materialize
 def least_in_component(items: DataFrame, edges: DataFrame, edges_per_task: int = 250_000) -> DataFrame:
     """`(node, least)` for the linked nodes: the least `value` among the `(node, value)` items that each can reach.
 
-    Nodes are longs, and `(source, target)` edges go both ways. In each round every task contracts its share of the
+    Nodes are longs, and `(source, target)` edges go both ways. In each pass every task contracts its share of the
     edges into stars. A node that lies in the stars of several tasks links their centres, and those links are the
-    next round's edges. So a hub is spread over tasks, and shuffled as one row from each.
+    next pass's edges. So a hub is spread over tasks, and shuffled as one row from each.
     """
     contractions, edges = [], materialize(edges.select("source", "target"))
     while total := edges.count():
-        # A new random order of the nodes in each round keeps long chains from shrinking one link at a time.
+        # A new random order of the nodes in each pass keeps long chains from shrinking one link at a time.
         order = [F.xxhash64(F.lit(len(contractions)), end).alias(f"{end}_order") for end in edges.columns]
         shares = edges.coalesce(ceil(total / edges_per_task)).select("*", *order)
         stars = materialize(shares.mapInArrow(_Contraction(edges_per_task), "node long, centre long, order long"))

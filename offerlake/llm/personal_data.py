@@ -68,10 +68,10 @@ class PersonalData:
         return rows.select(row.alias("row")).select("row.*")
 
 
-def find_personal_data(docs: DataFrame, min_confidence: float = 0.8, max_rounds: int = 5) -> PersonalData:
-    """Bootstrap over all documents until no more patterns reach `min_confidence`, or for `max_rounds`.
+def find_personal_data(docs: DataFrame, min_confidence: float = 0.8, max_passes: int = 5) -> PersonalData:
+    """Bootstrap over all documents until no more patterns reach `min_confidence`, or for `max_passes`.
 
-    Every round trusts what the one before it found, so their number limits how far the meaning can drift.
+    Every pass trusts what the one before it found, so their number limits how far the meaning can drift.
     """
     texts = keyed_texts(docs).where(F.col("text").rlike(TELLTALE))
     found = texts.mapInArrow(_find_mentions, from_arrow_schema(_MENTIONS))
@@ -83,7 +83,7 @@ def find_personal_data(docs: DataFrame, min_confidence: float = 0.8, max_rounds:
 
     patterns, trusted = docs.sparkSession.createDataFrame([], "pattern string, kind string, confidence double"), 0
     instances = _score_instances(graph.withColumns({"kind": F.col("seed"), "confidence": F.lit(None).cast("double")}))
-    for _ in range(max_rounds):
+    for _ in range(max_passes):
         patterns = materialize(_score_patterns(graph, instances).where(F.col("confidence") >= min_confidence))
         if trusted == (trusted := patterns.count()):
             break

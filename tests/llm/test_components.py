@@ -12,7 +12,7 @@ from tests.support import dicts, frame, tuples
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_chains_hubs_and_scattered_links_over_several_rounds(spark):
+def test_chains_hubs_and_scattered_links_over_several_passes(spark):
     rng = random.Random(0)
     edges = [(n, n + 1) for n in range(300)] + [(1000, n) for n in range(700, 1000)]
     edges += [(rng.randrange(2000, 2300), rng.randrange(2300, 2600)) for _ in range(250)]

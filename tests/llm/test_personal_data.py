@@ -83,7 +83,7 @@ def test_patterns_from_seeds_discover_identifiers_that_induce_further_patterns(s
         return {(span["kind"], text[span["start"] : span["end"]]) for text, span in spans}
 
     local_numbers = {("phone", f"22 555 01 {n:02}") for n in range(15)}
-    assert discovered(find_personal_data(docs, max_rounds=1)) == local_numbers
+    assert discovered(find_personal_data(docs, max_passes=1)) == local_numbers
     found = find_personal_data(docs)
     assert discovered(found) == local_numbers | {("phone", "71 555 99 99")}
     assert {"call me at <number>", "front desk : <number>"} <= set(column(found.patterns, "pattern"))

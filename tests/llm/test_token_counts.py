@@ -16,7 +16,7 @@ def counted_whole(library, rows):
 
 @pytest.fixture
 def overlaps(monkeypatch) -> list[int]:
-    """The overlap of each round."""
+    """The overlap of each pass."""
     seen, count_in_chunks = [], token_counts._count_in_chunks
 
     def recording(texts, model, size, overlap):
@@ -31,7 +31,7 @@ def test_the_whole_table_counts_as_the_library_does(spark, data_dir, corpus, lib
     assert_same_rows(queries.token_counts(spark, data_dir), counted_whole(library, corpus))
 
 
-def test_prose_is_spliced_in_the_first_round(spark, piece_model, library, overlaps):
+def test_prose_is_spliced_in_the_first_pass(spark, piece_model, library, overlaps):
     every_length = [(length, prose(1, 200)[:length]) for length in range(150, 420)]
     rows = [*ODD_ROWS, *every_length, (1, prose(2, 30_000)), (2, "𓀀é😀" * 500)]
     counts = count_tokens(documents(spark, rows), piece_model, chunk_chars=100, overlap_chars=64)
