@@ -28,6 +28,9 @@ _IDENTITY = (*PROVENANCE, "link")
 _MAX_WRITE_TASKS = 1 << 22
 _LARGEST_ID = (1 << 63) - 1
 
+# A month to which this many loads have added a folder is rewritten as one.
+_FOLDERS_PER_MONTH = 16
+
 
 def with_origin(rows: DataFrame, origin: str, file: str | None = None, number: str | None = None) -> DataFrame:
     """Add the `PROVENANCE` columns, taking the file and the number from the named columns."""
@@ -96,6 +99,7 @@ class OfferTable:
             changes = materialize(self._changes(stored, materialize(rows), out_of_order))
             replaced = changes.where(F.isnotnull("offer_id"))
             months = [row.old_month for row in replaced.select("old_month").distinct().collect()]
+            months += [month for month, count in self.versions.partitions(base).items() if count >= _FOLDERS_PER_MONTH]
             touched, keep = self.versions.split(base, months)
             survivors = lookup(touched, replaced.select("offer_id"), ["offer_id"], "left_anti")
             rows = survivors.unionByName(changes.drop("old_month"))

@@ -13,6 +13,7 @@ Readers follow the latest commit and never see a partial write. Nothing is ever
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from hashlib import sha256
@@ -99,9 +100,9 @@ class VersionedTable:
         written = self.snapshot()
         return self.read(written.only(written.folders[len(base.folders) :]))
 
-    def partitions(self, snapshot: Snapshot) -> set[str]:
-        """The values that a snapshot's folders are named after."""
-        return {folder.rpartition("=")[2] for folder in snapshot.folders}
+    def partitions(self, snapshot: Snapshot) -> Counter[str]:
+        """The values that a snapshot's folders are named after, each with its number of folders."""
+        return Counter(folder.rpartition("=")[2] for folder in snapshot.folders)
 
     def split(self, snapshot: Snapshot, partitions: Collection[str | None]) -> tuple[DataFrame, list[str]]:
         """To rewrite some partitions: their rows, and the folders of all the others."""

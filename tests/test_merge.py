@@ -9,6 +9,7 @@ from offerlake.plans import upkeep
 from offerlake.plans.warehouse import Warehouse
 from offerlake.queries.upkeep import SECOND_LOAD_FROM
 from offerlake.schema import OFFER_COLUMNS, OFFER_KEY
+from offerlake.sources import offer_table
 from tests import brute_force
 from tests.support import assert_same_rows, column, feed_rows, for_query, frame, read_rows, stored_rows, tuples
 
@@ -89,6 +90,14 @@ def test_a_merge_rewrites_only_the_months_of_replaced_offers(spark, warehouse):
     assert (len(offers.inputFiles()), len(warehouse.offers.read().inputFiles())) == (3, 2)
 
 
+def test_a_month_does_not_gather_a_folder_for_every_load(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(offer_table, "_FOLDERS_PER_MONTH", 2)
+    for title in "abc":
+        upkeep.upsert_offers(warehouse, frame(spark, "offer_feed", feed_rows({"title": title})))
+    assert len(warehouse.offers.versions.snapshot().folders) == 1
+    assert column(warehouse.offers.read(), "title") == ["a", "b", "c"]
+
+
 def test_a_table_refuses_a_merge_by_another_key(spark, warehouse):
     feed = frame(spark, "offer_feed", feed_rows({}))
     upkeep.upsert_offers(warehouse, feed)
