@@ -60,6 +60,8 @@ def add_to_archive(
     if saved_pages is not None:
         taken = taken.union(crawl.slugs_in_use(page_names(warehouse.spark, saved_pages)))
     fresh = materialize(crawl.first_fetch_per_slug(slugs).join(taken, "slug", "left_anti"))
-    pages = lookup(fetches.select("fetch_id", "html"), fresh, ["fetch_id"], is_stored=True)
+    # New pages come from the end of the log, so this lets the scan skip most of it.
+    recent = fetches.where(F.col("fetch_id") >= fresh.agg(F.min("fetch_id")).scalar())
+    pages = lookup(recent.select("fetch_id", "html"), fresh, ["fetch_id"], is_stored=True)
     warehouse.archive.append(pages.dropDuplicates(["fetch_id"]))
     return fresh

@@ -60,7 +60,7 @@ def read_files(spark: SparkSession, folder: str, recursive: bool = True) -> Data
 def write_files(files: DataFrame, folder: str) -> None:
     """Add `(name, text)` rows to a flat folder as UTF-8. A file appears whole, and never replaces another.
 
-    Every name must pass `is_file_name`, and no text may be null.
+    The names must be distinct and pass `is_file_name`, and no text may be null.
     """
     name, text = (F.col(column) for column in files.columns)
     checked = F.when(is_file_name(name), name).otherwise(F.raise_error(F.concat(F.lit("Not a file name: "), name)))
@@ -88,7 +88,10 @@ def is_file_name(name: Column) -> Column:
 
 
 class Inbox:
-    """A folder tree in which files arrive. New ones are noted in a ledger, and a stream reads what is noted."""
+    """A folder tree in which files arrive. New ones are noted in a ledger, and a stream reads what is noted.
+
+    A file is read only once, so it has to arrive whole, as it does when it is moved there.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, ledger: str, increment_bytes: int | None = None):
         self.spark, self.folder, self.increment_bytes = spark, str(folder), increment_bytes

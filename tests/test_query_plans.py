@@ -5,6 +5,7 @@ import re
 import pytest
 
 from offerlake import session
+from offerlake.models import suggestions
 from offerlake.operators import charts, demand
 from offerlake.operators.filters import OfferFilter
 from offerlake.operators.merge import newest_versions
@@ -12,7 +13,7 @@ from offerlake.plans.upkeep import store_by_month
 from offerlake.queries.catalog import QUERIES
 from offerlake.sources import tables
 from offerlake.sources.tables import offer_feed, read_table, stored_offers
-from tests.support import frame, stored_rows
+from tests.support import column, frame, skills, stored_rows
 
 
 @pytest.fixture
@@ -81,6 +82,17 @@ def test_choosing_and_parsing_pages_moves_no_html(spark, data_root, plan_of, wri
     assert not any(re.search(r"\) Exchange\nInput .*html", plan_of(rows)) for rows in written)
 
 
+def test_work_modes_are_not_gathered_in_one_place(spark, data_dir, plan_of):
+    assert not re.search("collect_list|Subquery", plan_of(QUERIES["operating_mode_trend"](spark, data_dir)))
+
+
+def test_a_long_skill_list_does_not_put_the_vocabulary_into_every_row(spark, plan_of):
+    names = [f"Technology {number}" for number in range(40)]
+    model = suggestions.train(frame(spark, "stored_offers", stored_rows(skills(*names))))
+    answers = suggestions.suggest(model, frame(spark, "offer_id long, visible array<string>", [(1, names[1:])]))
+    assert "Technology 1" not in plan_of(answers) and column(answers, "suggestions") == [names[:1]]
+
+
 def test_value_filters_reach_the_scan(spark, data_dir, plan_of):
     (pushed,) = re.findall("PushedFilters: (.*)", plan_of(QUERIES["filter_offers"](spark, data_dir)))
     assert set(re.findall(r"In\((\w+)", pushed)) == {"category", "location", "position", "experience", "operating_mode"}
