@@ -10,7 +10,7 @@ PART_TAGS = {
     "form": ["form"],
     "comments": ["section"],
     "comment": ["article", "li"],
-    "wrapper": ["main", "section", "td"],
+    "wrapper": ["main", "section", "td", "form"],
 }
 PART_NAMES = {
     "article": "article post entry story content main-content article-body post-content entry-content text".split(),
@@ -23,7 +23,7 @@ PART_NAMES = {
     "form": "newsletter subscribe signup search login".split(),
     "comments": "comments comment-list discussion replies responses".split(),
     "comment": "comment comment-body comment-content reply".split(),
-    "wrapper": "page wrapper container layout row column content main".split(),
+    "wrapper": "page wrapper container layout row column content main has-sidebar".split(),
 }
 
 # The tags and names of the parts that never belong to an article. A header may, because it can hold the title.

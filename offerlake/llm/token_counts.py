@@ -43,8 +43,8 @@ def count_tokens(docs: DataFrame, model: PieceModel, chunk_chars: int = 32_768,
     """
     if chunk_chars < 1 or overlap_chars < 1:
         raise ValueError("Chunks and overlaps need at least one character")
-    if model.character_map or model.squeezes_spaces:
-        raise ValueError("Stable boundaries can be proven only for a model that doesn't rewrite its texts")
+    if not model.is_bpe or model.character_map or model.squeezes_spaces:
+        raise ValueError("Stable boundaries can be proven only for a BPE model that doesn't rewrite its texts")
     texts = pending = keyed_texts(docs)
     counted = []
     while True:
@@ -124,8 +124,9 @@ class _ChunkEncoder:
         offsets = offsets_of(self._widths[ids]) - self._prefix
         shared = text[overlap_at : overlap_at + self._overlap].replace(SPACE_MARK, " ")
         # The proof needs the text on both sides, unless the document ends there.
-        last = len(shared) - self._longest if len(shared) == self._overlap else len(shared)
-        first = min(self._longest, last) if last == len(shared) else self._longest
+        first, last = self._longest, self._overlap - self._longest
+        if len(shared) < self._overlap:
+            first, last = min(first, len(shared)), len(shared)
         inside = np.unique(offsets[(offsets >= overlap_at + first) & (offsets <= overlap_at + last)]).tolist()
         stable = islice((at for at in inside if not self._is_spanned(shared, at - overlap_at)), _OFFERED_BOUNDARIES)
         return [(start + at, int(np.searchsorted(offsets, at, side="right")) - 1) for at in stable]

@@ -44,6 +44,11 @@ HAND_WRITTEN = [
         <script>"</p>"</script><!-- note -->end.</p></article>""",
         f"Forms {ONE} unbroken line end.",
     ),
+    (
+        f"""<form id=site><div class="layout with-sidebar"><div class=menu>{LINKS}</div><div class=story><h1>Wrapped
+        </h1><p>{ONE}<p>{TWO}</div><div class=sidebar><p>{OTHER}</div></div></form>""",
+        f"Wrapped {ONE} {TWO}",
+    ),
     (f"<p>{ONE}</p>", ONE),
     (ONE, ONE),
     ("<html><body><p>Hello world</p></body></html>", "Hello world"),
