@@ -8,7 +8,7 @@ JSON string without its quotes, which makes the string "[1]" look like the list
 as 1.50. Where that could matter, such values get a mark before parsing, and `as_text` takes it off again.
 """
 
-import uuid
+import secrets
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,7 +26,7 @@ _MARK = "\ufdd0"
 # What follows the mark tells its meaning: `!` for the character itself, `#` after a number that was put in quotes,
 # and anything else at the start of a misleading string.
 _MARKS = rf'({_MARK})!|"([^"{_MARK}]*){_MARK}#"|{_MARK}#?'
-_MARK_ITSELF = rf"{_MARK}|(?<!\\)(?:\\\\)*+\\u[fF][dD][dD]0"
+_MARK_ITSELF = rf"[\\{_MARK}](?:(?<={_MARK})|(?<!\\\\)(?:\\\\)*+u[fF][dD][dD]0)"
 
 # An unescaped quote before something that starts another type, or before an escape that may spell such a
 # start. Nothing of the kind can follow a closing quote, so this always opens a string.
@@ -38,12 +38,12 @@ _INEXACT_NUMBER = (
     r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?\d++)?+)(?!\s*:)"
 )
 # Finds the few documents that can hold a number which Spark would spell in another way.
-_RESPELLED = r"[.eE](?<=\d.)(?:(?<!\.)[-+]?\d+|\d+0|\d{9,}|000\d+|(?<=\d{8}.)\d+)\s*[,\]}]"
+_RESPELLED = r"[.eE](?<=\d.)(?:(?<!\.)[-+]?\d{1,3}|\d+0|\d{9,}|000\d+|(?<=\d{8}.)\d+)\s*[,\]}]"
 
 _NUMBER = rf"^(?:{_MARK}?-?\d+(?:\.\d+)?|[-+.\deE]+{_MARK}#)\z"
 
-# Two names that no input can know.
-_SENTINELS = [uuid.uuid4().hex[-12:] for _ in range(2)]
+# A member name that no input can know.
+_SENTINEL = secrets.token_urlsafe(6)
 
 
 def object_of(*values: str, **nested: DataType) -> StructType:
@@ -99,16 +99,16 @@ def type_name(value: Column) -> Column:
 def _parse_fitting(text: Column, shape: DataType) -> Column:
     """Null unless the text is exactly one JSON document, all of which fits the shape.
 
-    The text is parsed as the first member of an object that has to go on and end as it was written here.
+    The text is parsed as the first member of an object whose only other member has to be the sentinel.
     """
-    wrapper = StructType().add("pair", members_of(shape)).add("fault", "string")
+    wrapper = StructType().add(_SENTINEL, members_of(shape)).add("fault", "string")
     options = STRICT | {"columnNameOfCorruptRecord": "fault"}
-    opening, closing = '{"pair":{"%s":' % _SENTINELS[0], ',"%s":null}}' % _SENTINELS[1]
+    opening, closing = '{"%s":{"":' % _SENTINEL, ',"%s":null}}' % _SENTINEL
     wrapped = F.from_json(F.concat(F.lit(opening), text, F.lit(closing)), wrapper, options)
 
     def unwrap(parsed: Column) -> Column:
-        is_whole = parsed["fault"].isNull() & (F.map_keys(parsed["pair"]) == F.lit(_SENTINELS))
-        return F.when(is_whole, F.get(F.map_values(parsed["pair"]), 0))
+        pair = parsed[_SENTINEL]
+        return F.when(parsed["fault"].isNull() & (F.size(pair) == 2) & F.map_contains_key(pair, _SENTINEL), pair[""])
 
     return let(wrapped, unwrap)
 
