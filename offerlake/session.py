@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from offerlake.sources.filesystem import TemporaryFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -54,6 +55,17 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of each query in a block when it ends, not at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def write_scratch(rows: DataFrame) -> str:
     """Write the rows to a new scratch table and return its path."""
     path = scratch_folder(rows.sparkSession, "rows")
