@@ -1,7 +1,10 @@
 """Regrouping Arrow batches inside a task, so that its memory doesn't depend on how Spark cut them."""
 
+import ctypes
 import re
-from collections.abc import Iterable, Iterator
+import sys
+from collections.abc import Callable, Iterable, Iterator
+from functools import wraps
 from itertools import pairwise
 
 import numpy as np
@@ -11,6 +14,23 @@ import pyarrow.compute as pc
 _WHITE_SPACE = re.compile(rb"\s")
 
 
+def frees_memory(task: Callable[..., Iterator]) -> Callable[..., Iterator]:
+    """Make a function of batches hand its memory back to the system when it ends.
+
+    Spark keeps a Python worker for later tasks. Left alone, an idle one holds on to the most that it ever needed,
+    which its executor then lacks in stages that fill the JVM's heap.
+    """
+
+    @wraps(task)
+    def run(batches, **options):
+        yield from task(batches, **options)
+        pa.default_memory_pool().release_unused()
+        if sys.platform == "linux" and hasattr(library := ctypes.CDLL(None), "malloc_trim"):
+            library.malloc_trim(0)
+
+    return run
+
+
 def by_bytes(batches: Iterable[pa.RecordBatch], column: str, limit: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """The same rows in slices whose text or binary column holds `limit` bytes, plus at most one row."""
     for batch in batches:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from offerlake.llm.batches import by_bytes, utf8_values
+from offerlake.llm.batches import by_bytes, frees_memory, utf8_values
 from offerlake.llm.documents import plain_texts
 from offerlake.llm.template_automata import TemplateAutomaton, words_of
 
@@ -48,6 +48,7 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] | None = None)
     automaton = TemplateAutomaton([template.markup for template in templates])
     meanings = [(template.label, template.is_phrase) for template in templates]
 
+    @frees_memory
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in by_bytes(batches, "text"):
             counts, found = zip(*(automaton.scan(words_of(text)) for text in utf8_values(block["text"])))

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerlake.llm.batches import by_bytes
+from offerlake.llm.batches import by_bytes, frees_memory
 from offerlake.llm.documents import whole_text
 from offerlake.llm.page_layouts import example_pages
 from offerlake.llm.page_trees import Forest
@@ -23,6 +23,7 @@ def extract_main_text(pages: DataFrame, model: TreeModel) -> DataFrame:
     text they hold, which may be none.
     """
 
+    @frees_memory
     def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in by_bytes(batches, "html"):
             forest = Forest(block["html"].to_pylist())

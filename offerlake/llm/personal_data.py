@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from offerlake.llm.batches import by_bytes
+from offerlake.llm.batches import by_bytes, frees_memory
 from offerlake.llm.documents import KEY, key_columns, keyed_texts
 from offerlake.llm.identifiers import BASE_KINDS, KINDS, TELLTALE, mentions
 from offerlake.operators.skew import lookup
@@ -134,13 +134,15 @@ def _collect_spans(found: DataFrame) -> DataFrame:
     )
 
 
+@frees_memory
 def _find_mentions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in by_bytes(batches, "text"):
         rows = [row | mention._asdict() for row in block.to_pylist() for mention in mentions(row["text"])]
         yield pa.RecordBatch.from_pylist(rows, _MENTIONS)
 
 
-def _mask(texts: pa.Array, span_lists: pa.Array) -> pa.Array:
+@frees_memory
+def _mask(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     def masked(text: str, spans: list[dict]) -> str:
         parts, done = [], 0
         for span in spans:
@@ -149,5 +151,6 @@ def _mask(texts: pa.Array, span_lists: pa.Array) -> pa.Array:
             done = max(done, span["end"])
         return "".join([*parts, text[done:]])
 
-    pairs = zip(texts.to_pylist(), span_lists.to_pylist())
-    return pa.array([masked(text, spans) if spans else None for text, spans in pairs], pa.string())
+    for texts, span_lists in batches:
+        pairs = zip(texts.to_pylist(), span_lists.to_pylist())
+        yield pa.array([masked(text, spans) if spans else None for text, spans in pairs], pa.string())

@@ -7,7 +7,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerlake.llm.batches import by_bytes
+from offerlake.llm.batches import by_bytes, frees_memory
 from offerlake.llm.documents import plain_texts
 from offerlake.llm.piece_model import PieceModel
 from offerlake.llm.piece_transducer import PieceTransducer
@@ -25,6 +25,7 @@ def encode_documents(docs: DataFrame, model: PieceModel) -> DataFrame:
     """
     transducer = PieceTransducer(model)
 
+    @frees_memory
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in by_bytes(batches, "text", _BLOCK_BYTES):
             ids = transducer.encode(block["text"])
@@ -43,6 +44,7 @@ def decode_documents(encoded: DataFrame, model: PieceModel) -> DataFrame:
     """
     transducer = PieceTransducer(model)
 
+    @frees_memory
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), _DECODE_ROWS):

@@ -1,13 +1,14 @@
 """A quality classifier: pooled word vectors, a two-layer network, and a temperature that calibrates its output."""
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from typing import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from offerlake.llm.batches import frees_memory
 from offerlake.llm.documents import plain_texts, whole_text
 from offerlake.llm.training import bounded_sample, minimize
 from offerlake.llm.word_vectors import POOLED_SIZE, WordVectors
@@ -96,6 +97,7 @@ class QualityModel:
         targets = labels.select("doc_id", "quality").dropna().groupBy("doc_id").agg(F.avg("quality").alias("target"))
         targets = bounded_sample(materialize(targets.join(docs.select("doc_id").distinct(), "doc_id")), max_labelled)
 
+        @frees_memory
         def featurize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block, features in vectors.pool(batches):
                 yield block.select(["doc_id", "target"]).append_column("features", pa.array(list(features)))
@@ -110,6 +112,7 @@ class QualityModel:
     def score(self, text_column: str = "text") -> Column:
         """The probability that a whole text is good. One without words, as a null or empty one, scores 0."""
 
+        @frees_memory
         def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for _, features in self.vectors.pool(pa.record_batch({"text": texts}) for texts in batches):
                 yield pa.array(self.network.probabilities(features) * features.any(axis=1))

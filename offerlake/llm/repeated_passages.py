@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerlake.llm.batches import flat_bytes, offsets_of, ranges, run_bounds, whole_groups
+from offerlake.llm.batches import flat_bytes, frees_memory, offsets_of, ranges, run_bounds, whole_groups
 from offerlake.llm.documents import KEY, covered_runs, keyed_texts
 from offerlake.llm.suffix_arrays import anchored_segments, longest_previous_factors
 from offerlake.operators.skew import lookup
@@ -119,6 +119,7 @@ def _outside(data: Column, runs: Column) -> Column:
     return F.array_join(gaps, "").cast("binary")
 
 
+@frees_memory
 def _pack_anchors(batches: Iterable[pa.RecordBatch], depth: int, width: int, buckets: int) -> Iterator[pa.RecordBatch]:
     """One row per block of text and bucket, holding each anchor once.
 
@@ -156,6 +157,7 @@ def _repeats(anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.sort(firsts), counts[which] > 1
 
 
+@frees_memory
 def _cut_segments(batches: Iterable[pa.RecordBatch], depth: int, width: int) -> Iterator[pa.RecordBatch]:
     """The segments of regions. Those that repeat one of the same block are settled: they have no anchor or data."""
     for anchors, spans, data in _segment_blocks(batches, depth, width, with_data=True):
@@ -165,6 +167,7 @@ def _cut_segments(batches: Iterable[pa.RecordBatch], depth: int, width: int) ->
         yield pa.record_batch({**_columns(copies), **nothing})
 
 
+@frees_memory
 def _previous_factors(batches: Iterable[pa.RecordBatch], depth: int) -> Iterator[pa.RecordBatch]:
     """The spans of the windows whose longest previous factor is the whole window."""
     for block in whole_groups(batches, "anchor", _SORT_ROWS):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from offerlake.llm import pigeonhole
-from offerlake.llm.batches import by_bytes, utf8_values, word_blocks
+from offerlake.llm.batches import by_bytes, frees_memory, utf8_values, word_blocks
 from offerlake.llm.components import least_in_component, local_roots
 from offerlake.llm.documents import KEY, id_of, key_columns, keyed_texts
 from offerlake.llm.pigeonhole import BITS, ProbePlanner
@@ -66,6 +66,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     joined by spaces, or all of them if there are fewer; repeats count.
     """
 
+    @frees_memory
     def each_block(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in by_bytes(batches, "text"):
             found = b"".join(_fingerprint(text, shingle_words) for text in utf8_values(block["text"]))
@@ -78,6 +79,7 @@ def link_fingerprints(nodes: DataFrame, max_distance: int, tile_side: int) -> Da
     """`(source, target)` edges that connect the same distinct fingerprints `node` as all their links would."""
     planner = _plan_probes(nodes, max_distance)
 
+    @frees_memory
     def entries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for columns in planner.entries(batch["node"].to_numpy()):

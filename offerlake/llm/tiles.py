@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerlake.llm.batches import offsets_of, run_bounds, whole_groups
+from offerlake.llm.batches import frees_memory, offsets_of, run_bounds, whole_groups
 from offerlake.operators.skew import lookup
 
 _BLOCK_ROWS = 2_000
@@ -51,6 +51,7 @@ def assign_tiles(entries: DataFrame, side: int) -> DataFrame:
 def map_tiles(tiled: DataFrame, verify: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
     """Shuffle the entries by tile, and apply a function to blocks of whole tiles."""
 
+    @frees_memory
     def each_block(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return map(verify, whole_groups(batches, "tile", _BLOCK_ROWS))
 

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from offerlake.llm.batches import by_bytes, utf8_values, word_blocks
+from offerlake.llm.batches import by_bytes, frees_memory, utf8_values, word_blocks
 from offerlake.llm.documents import plain_texts
 
 SLOTS, DIMENSIONS = 1 << 15, 64
@@ -90,6 +90,7 @@ def _index_places() -> np.ndarray:
     return np.stack([plus, (plus + gap) % half], axis=1) + np.array([0, half])[:, None, None]
 
 
+@frees_memory
 def _count_contexts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     places, sums = _index_places(), np.zeros(SLOTS * DIMENSIONS, np.int64)
     for block in by_bytes(batches, "text"):
@@ -101,6 +102,7 @@ def _count_contexts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     yield _as_blocks({number: block for number, block in enumerate(sums.reshape(_BLOCKS, -1)) if block.any()})
 
 
+@frees_memory
 def _add_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals = {}
     for batch in batches:
