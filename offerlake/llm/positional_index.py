@@ -11,7 +11,7 @@ from offerlake.operators.skew import lookup
 from offerlake.session import materialize, scratch_folder
 
 _POSTINGS_SCHEMA = "doc_rank long, doc_digest long, position int, term string"
-_SEPARATORS = "".join(character for character in map(chr, range(128)) if not character.isalnum())
+_WORD = r"[\p{Alnum}\P{ASCII}]++"
 
 # Follows the last word of every document, so its postings list the documents with their lengths.
 _END_OF_TEXT = ""
@@ -19,8 +19,7 @@ _END_OF_TEXT = ""
 
 def words(text: Column) -> Column:
     """The runs of ASCII letters, digits and non-ASCII characters, with A-Z in lower case."""
-    spaced = F.translate(text, ascii_uppercase + _SEPARATORS, ascii_lowercase + " " * len(_SEPARATORS))
-    return F.array_remove(F.split(spaced, " "), "")
+    return F.transform(F.regexp_extract_all(text, F.lit(_WORD), 0), _as_term)
 
 
 @dataclass(frozen=True)
@@ -37,8 +36,8 @@ class PositionalIndex:
     def build(cls, docs: DataFrame, path: str | None = None) -> "PositionalIndex":
         """Index the documents into a new folder, by default in the scratch space."""
         path = path or f"{scratch_folder(docs.sparkSession, 'index')}/postings"
-        terms = F.posexplode(F.concat(words(F.col("text")), F.array(F.lit(_END_OF_TEXT))))
-        postings = keyed_texts(docs).select(*KEY, terms.alias("position", "term"))
+        spelled = F.posexplode(F.regexp_extract_all("text", F.lit(rf"{_WORD}|\z"), 0)).alias("position", "term")
+        postings = keyed_texts(docs).select(*KEY, spelled).withColumn("term", _as_term(F.col("term")))
         # A hash groups the terms as well as their spelling does, and can be sorted by radix.
         postings.sortWithinPartitions(F.hash("term")).write.parquet(path)
         return cls.open(docs.sparkSession, path)
@@ -64,17 +63,17 @@ class PositionalIndex:
         """
         steps, rarity = self._by_rarity(phrases), F.col("rarity")
         place = [F.col("position").alias(name) for name in ("pivot", "first", "last")]
-        rarest = lookup(self.postings, steps.where(rarity == 0), ["term"])
-        matches = materialize(rarest.select("phrase_id", *KEY, *place))
+        rare = materialize(_of_terms(self.postings, steps.where(rarity <= 1)))
+        matches = lookup(rare, steps.where(rarity == 0), ["term"], is_stored=True).select("phrase_id", *KEY, *place)
         second, others = steps.where(rarity == 1), steps.where(rarity > 1)
-        matches = _intersect(matches, second, _of_terms(self.postings, second), slop)
+        matches = _intersect(matches, second, _of_terms(rare, second), slop)
         promising = lookup(_of_terms(self.postings, others), matches.select(*KEY).distinct(), KEY, "left_semi")
         matches = _intersect(matches, others, promising, slop)
         span = F.col("first").alias("start"), (F.col("last") + 1).alias("end")
         return matches.select("phrase_id", id_of(), *KEY, *span).distinct()
 
     def _by_rarity(self, phrases: DataFrame) -> DataFrame:
-        """`(phrase_id, term, rarity, shift)`: each term's place by frequency, and its offset from the rarest."""
+        """`(phrase_id, term, rarity, shift)`: each term's place by frequency and its offset from the rarest."""
         terms = materialize(phrases.select("phrase_id", F.posexplode("terms").alias("offset", "term")))
         counted = lookup(terms, _of_terms(self.postings, terms).groupBy("term").count(), ["term"], "left")
         rarest_first = Window.partitionBy("phrase_id").orderBy(F.asc_nulls_first("count"), "offset")
@@ -83,6 +82,12 @@ class PositionalIndex:
         return materialize(counted.select("phrase_id", "term", rarity.alias("rarity"), shift.alias("shift")))
 
 
+def _as_term(word: Column) -> Column:
+    """`lower` is much the faster, but beyond ASCII it would change more than A-Z."""
+    is_ascii = F.octet_length(word) == F.length(word)
+    return F.when(is_ascii, F.lower(word)).otherwise(F.translate(word, ascii_uppercase, ascii_lowercase))
+
+
 def _of_terms(postings: DataFrame, terms: DataFrame) -> DataFrame:
     return lookup(postings, terms.select("term").distinct(), ["term"], "left_semi")
 
@@ -92,7 +97,7 @@ def _intersect(matches: DataFrame, steps: DataFrame, postings: DataFrame, slop:
     plans = materialize(steps.groupBy("phrase_id").agg(F.collect_list(F.struct("term", "shift")).alias("steps")))
     place = F.col("pivot") + F.col("shift")
     confirmed = (
-        lookup(matches, plans, ["phrase_id"])
+        lookup(matches, plans, ["phrase_id"], is_stored=True)
         .select(*matches.columns, F.size("steps").alias("needed"), F.inline("steps"))
         .withColumn("position", F.explode(F.sequence(place - slop, place + slop)))
         .join(postings, [*KEY, "position", "term"], "left_semi")
@@ -104,5 +109,5 @@ def _intersect(matches: DataFrame, steps: DataFrame, postings: DataFrame, slop:
         )
         .where(F.col("found") == F.col("needed"))
     )
-    without_steps = lookup(matches, plans.select("phrase_id"), ["phrase_id"], "left_anti")
+    without_steps = lookup(matches, plans.select("phrase_id"), ["phrase_id"], "left_anti", is_stored=True)
     return materialize(confirmed.select(*matches.columns).unionByName(without_steps))
