@@ -3,12 +3,16 @@
 Equal vectors are merged first. Only ids are shuffled to find the buckets in which a vector has company, and the
 vector itself is sent to those alone. A pair counts in the first table in which it collides, so links are counted
 once without ever being listed.
+
+A large family of near copies would fill a bucket in every table. But vectors within half the threshold's angle of
+one centre are all linked, by the triangle inequality. Such a *clique* is counted by its size, and its members are
+compared only with other vectors.
 """
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from math import acos, ceil, log, log1p, log2, pi
+from math import acos, ceil, cos, log, log1p, log2, pi
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +25,8 @@ from offerlake.operators.skew import lookup
 from offerlake.session import materialize
 
 _HASH_ROWS = 1_000
+# Cliques are looked for in buckets with more vectors than this.
+_CROWD = 32
 
 
 @dataclass(frozen=True)
@@ -78,12 +84,8 @@ def near_duplicate_vectors(
         .agg(F.min("rank").alias("value"), F.count("*").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-
     hasher = _Hasher(Hyperplanes.for_search(distinct.count(), threshold, miss_rate))
-    vectors = distinct.select("node", "copies", "embedding")
-    tiled = assign_tiles(_bucket_entries(vectors, hasher), tile_side).join(vectors, "node")
-    verify = partial(_verify, hasher=hasher, threshold=threshold)
-    found = materialize(map_tiles(tiled, verify, "source long, target long, links long"))
+    found = materialize(_link(distinct.select("node", "copies", "embedding"), hasher, threshold, tile_side))
 
     counts = found.groupBy(F.col("source").alias("node")).agg(F.sum("links").alias("links"))
     linked = least_in_component(distinct, found.where("source != target").select("source", "target").distinct())
@@ -108,27 +110,76 @@ def _is_usable(vector: Column) -> Column:
     return is_finite & ((low != 0) | (high != 0)) & ~F.exists(vector, F.isnull)
 
 
-def _bucket_entries(vectors: DataFrame, hasher: _Hasher) -> DataFrame:
-    def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), _HASH_ROWS):
-                for block, units in _by_length(batch.slice(start, _HASH_ROWS)):
-                    yield pa.record_batch({"node": block["node"], "signatures": pa.array(list(hasher(units)))})
+def _link(vectors: DataFrame, hasher: _Hasher, threshold: float, tile_side: int) -> DataFrame:
+    """`(source, target, links)`: edges that span the components, and counts that add up to each source's links."""
+    signed = materialize(vectors.mapInArrow(partial(_sign, hasher=hasher), "node long, length int, signs array<long>"))
+    cliques = materialize(_cliques(_bucket_entries(signed), vectors, threshold))
+    totals = cliques.groupBy("clique").agg(F.min("node").alias("target"), F.sum("copies").alias("total"))
+    inside = lookup(cliques, totals, ["clique"]).select("node", "target", F.col("total") - F.col("copies"))
+
+    # In each bucket, the largest clique is only looked at. Its members don't look for partners themselves.
+    entries = _bucket_entries(signed.join(cliques.drop("copies"), "node", "left"))
+    sizes = entries.dropna().groupBy("bucket", "clique").count()
+    largest = sizes.groupBy("bucket").agg(F.max_by("clique", "count").alias("largest"))
+    is_probe = ~(F.col("clique") == F.col("largest")).eqNullSafe(True)
+    roles = {
+        "is_member": F.lit(True),
+        "is_probe": is_probe,
+        "order": F.when(is_probe, F.col("node")).otherwise(2**63 - 1),
+        "clique": F.coalesce("clique", -1 - F.col("node")),
+    }
+    tiled = assign_tiles(lookup(entries, largest, ["bucket"], "left").withColumns(roles).drop("largest"), tile_side)
+    verify = partial(_verify, hasher=hasher, threshold=threshold)
+    return map_tiles(tiled.join(vectors, "node"), verify, "source long, target long, links long").union(inside)
+
+
+def _sign(batches: Iterable[pa.RecordBatch], hasher: _Hasher) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, len(batch), _HASH_ROWS):
+            for block, units in _by_length(batch.slice(start, _HASH_ROWS)):
+                lengths, signs = block["embedding"].value_lengths(), pa.array(list(hasher(units)))
+                yield pa.record_batch({"node": block["node"], "length": lengths, "signs": signs})
 
-    signed = materialize(vectors.mapInArrow(sign, "node long, signatures array<long>"))
-    roles = [F.lit(True).alias(role) for role in ("is_member", "is_probe")]
-    return signed.select("node", F.posexplode("signatures").alias("table", "signature")).select(
-        F.xxhash64("table", "signature").alias("bucket"), "node", "table", *roles
+
+def _bucket_entries(signed: DataFrame) -> DataFrame:
+    entries = signed.select("*", F.posexplode("signs").alias("table", "signature"))
+    return entries.withColumn("bucket", F.xxhash64("length", "table", "signature")).drop("length", "signs", "signature")
+
+
+def _cliques(entries: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
+    """`(node, copies, clique)`. Vectors gather by who leads most of their crowded buckets; the central ones stay."""
+
+    def dot(one: str, other: str) -> Column:
+        return F.aggregate(F.zip_with(one, other, lambda a, b: a * b), F.lit(0.0), lambda total, part: total + part)
+
+    leaders = entries.groupBy("bucket").agg(F.when(F.count("*") > _CROWD, F.min("node")).alias("leader")).dropna()
+    gathered = materialize(
+        lookup(entries, leaders, ["bucket"])
+        .groupBy("node")
+        .agg(F.mode("leader", deterministic=True).alias("clique"))
+        .join(vectors, "node")
+        .withColumn("scale", F.greatest(F.array_max("embedding"), -F.array_min("embedding")).cast("double"))
+        .select("node", "copies", "clique", F.transform("embedding", lambda x: x / F.col("scale")).alias("vector"))
+    )
+    centres = (
+        gathered.select("clique", F.posexplode("vector").alias("place", "value"))
+        .groupBy("clique", "place")
+        .agg(F.avg("value").alias("value"))
+        .groupBy("clique")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "value")))["value"].alias("centre"))
     )
+    # The margin leaves pairs that rounding could decide to the exact comparison.
+    least = (cos(acos(threshold) / 2) + 1e-9) * F.sqrt(dot("vector", "vector") * dot("centre", "centre"))
+    return lookup(gathered, centres, ["clique"]).where(dot("vector", "centre") > least).drop("vector", "centre")
 
 
 def _verify(tiles: pa.RecordBatch, hasher: _Hasher, threshold: float) -> pa.RecordBatch:
     """For each vector with links that count in these tiles: their number, and an edge into their component."""
     found = []
     for block, units in _by_length(tiles):
-        pairs = close_pairs(block, block["node"].to_numpy(), lambda a, b: units[a] @ units[b].T >= threshold)
-        nodes, copies, tables = (block[name].to_numpy() for name in ("node", "copies", "table"))
-        one, other = _first_collisions(pairs, tables, hasher(units))
+        nodes, copies, tables, cliques = (block[name].to_numpy() for name in ("node", "copies", "table", "clique"))
+        pairs = close_pairs(block, block["order"].to_numpy(), lambda a, b: units[a] @ units[b].T >= threshold)
+        one, other = _first_collisions(pairs[:, cliques[pairs[0]] != cliques[pairs[1]]], tables, hasher(units))
         links = np.bincount(one, copies[other], len(nodes)) + np.bincount(other, copies[one], len(nodes))
         columns = [nodes, nodes[local_roots(len(nodes), one, other)], links.astype(np.int64)]
         found.append(pa.record_batch([column[links > 0] for column in columns], ["source", "target", "links"]))

@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from offerlake.llm import queries
+from offerlake.llm import embedding_duplicates, queries
 from offerlake.llm.embedding_duplicates import near_duplicate_vectors
 from tests.llm.corpus import smallest_reachable, with_clashing_columns
 from tests.support import assert_same_rows, column, frame, read_rows, tuples
@@ -17,7 +17,8 @@ def by_brute_force(vectors):
 
 
 def test_the_whole_table(spark, data_dir):
-    vectors = np.array([row["embedding"] for row in sorted(read_rows(data_dir, "embeddings"), key=lambda r: r["vec_id"])])
+    rows = sorted(read_rows(data_dir, "embeddings"), key=lambda row: row["vec_id"])
+    vectors = np.array([row["embedding"] for row in rows])
     assert_same_rows(queries.embedding_duplicates(spark, data_dir), by_brute_force(vectors))
 
 
@@ -25,7 +26,9 @@ def test_the_whole_table(spark, data_dir):
 def test_large_groups_of_copies_and_a_chain_in_small_tiles(spark):
     rng = np.random.default_rng(0)
     others = rng.normal(size=(200, 32))
-    near_copies, copies = others[0] + 0.1 * rng.normal(size=(150, 32)), np.tile(others[0], (150, 1))
+    # A family that is tight in the middle and fades out beyond the threshold.
+    near_copies = others[0] + np.geomspace(0.02, 0.4, 300)[:, None] * rng.normal(size=(300, 32))
+    copies = np.tile(others[0], (150, 1))
     angles = np.arange(12) * 0.25
     chain = np.pad(np.stack([np.cos(angles), np.sin(angles)], axis=1), [(0, 0), (0, 30)])
     vectors = rng.permutation(np.concatenate([others, near_copies, copies, chain, 3 * others[:20]]))
@@ -33,6 +36,21 @@ def test_large_groups_of_copies_and_a_chain_in_small_tiles(spark):
     assert_same_rows(found, by_brute_force(vectors))
 
 
+def test_a_family_with_a_third_of_the_rows_is_not_compared_in_pairs(spark, monkeypatch):
+    tiled_rows, map_tiles = [], embedding_duplicates.map_tiles
+
+    def counting(tiled, *arguments):
+        tiled_rows.append(tiled.count())
+        return map_tiles(tiled, *arguments)
+
+    monkeypatch.setattr(embedding_duplicates, "map_tiles", counting)
+    vectors = np.random.default_rng(2).normal(size=(15_000, 64))
+    vectors[:5000] = vectors[0] + 0.07 * vectors[:5000]
+    found = near_duplicate_vectors(frame(spark, SCHEMA, enumerate(vectors.tolist())))
+    assert tuples(found.where("n_links > 0").groupBy("n_links", "component_id").count()) == [(4999, 0, 5000)]
+    assert tiled_rows[0] < 10 * len(vectors)
+
+
 def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
     rng, rows = np.random.default_rng(1), []
     for cosine in [0.9500001] * 500 + [0.9499999] * 500:
@@ -50,4 +68,4 @@ def test_odd_vectors_and_ids(spark):
     found = tuples(near_duplicate_vectors(with_clashing_columns(frame(spark, SCHEMA, rows))))
     assert found[2:16] == [(number, 0, number, True) for number in range(14)]
     assert found[:2] == [(None, 0, None, True), (None, 2, 20, False)]
-    assert found[16:] == [(20, 2, 20, True), (21, 2, 20, False), (22, 0, 22, True), (23, 1, 23, True), (23, 1, 23, True)]
+    assert found[16:] == [(20, 2, 20, True), (21, 2, 20, False), (22, 0, 22, True), *[(23, 1, 23, True)] * 2]
