@@ -25,7 +25,7 @@ from offerlake.llm.batches import flat_bytes, frees_memory, offsets_of, ranges,
 from offerlake.llm.documents import KEY, covered_runs, keyed_texts
 from offerlake.llm.suffix_arrays import anchored_segments, longest_previous_factors
 from offerlake.operators.skew import lookup
-from offerlake.session import materialize
+from offerlake.session import freeing_shuffles, materialize
 
 # The widths of the anchors, as shares of a window. At full width, all segments of an anchor are equal.
 _ANCHOR_SHARES = (0.5, 0.8, 0.95, 1.0)
@@ -52,9 +52,10 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 100, max_group: i
     `max_group` is the most segments of one anchor that a task takes; it doesn't change the result.
     """
     texts = keyed_texts(docs).select("doc_id", *KEY, F.col("text").cast("binary").alias("data"))
-    repeats = _later_copies(_suspect_regions(texts, min_bytes), min_bytes, max_group)
+    with freeing_shuffles(docs.sparkSession):
+        runs = materialize(covered_runs(_later_copies(_suspect_regions(texts, min_bytes), min_bytes, max_group)))
     removed = F.coalesce("runs", F.array())
-    return lookup(texts, covered_runs(repeats), KEY, "left").select(
+    return lookup(texts, runs, KEY, "left", is_stored=True).select(
         "doc_id",
         F.length("data").cast("long").alias("n_bytes"),
         removed.alias("removed"),
