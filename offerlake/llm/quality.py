@@ -111,11 +111,13 @@ class QualityModel:
 
     def score(self, text_column: str = "text") -> Column:
         """The probability that a whole text is good. One without words, as a null or empty one, scores 0."""
+        # Only these travel with the tasks. The class itself refers to modules that executors needn't have.
+        vectors, network = self.vectors, self.network
 
         @frees_memory
         def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for _, features in self.vectors.pool(pa.record_batch({"text": texts}) for texts in batches):
-                yield pa.array(self.network.probabilities(features) * features.any(axis=1))
+            for _, features in vectors.pool(pa.record_batch({"text": texts}) for texts in batches):
+                yield pa.array(network.probabilities(features) * features.any(axis=1))
 
         return F.arrow_udf(scores, "double")(whole_text(text_column))
 

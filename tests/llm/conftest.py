@@ -1,10 +1,26 @@
+import re
+
 import pytest
+from pyspark.serializers import CloudPickleSerializer
 from sentencepiece import SentencePieceProcessor
 
 from offerlake.llm.piece_model import load_piece_model
 from tests.support import read_rows
 
 
+@pytest.fixture(autouse=True)
+def executors_do_not_need_the_package(monkeypatch):
+    """Fails a test whose tasks refer to a module that doesn't travel with them."""
+    dumps = CloudPickleSerializer.dumps
+
+    def checked(serializer, value) -> bytes:
+        pickled = dumps(serializer, value)
+        assert not re.findall(rb"offerlake\.(?!llm|functions\.markup)[a-z_.]+", pickled)
+        return pickled
+
+    monkeypatch.setattr(CloudPickleSerializer, "dumps", checked)
+
+
 @pytest.fixture(scope="session")
 def piece_model():
     return load_piece_model()
