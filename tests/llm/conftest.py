@@ -15,7 +15,9 @@ def executors_do_not_need_the_package(monkeypatch):
 
     def checked(serializer, value) -> bytes:
         pickled = dumps(serializer, value)
-        assert not re.findall(rb"offerlake\.(?!llm|functions\.markup)[a-z_.]+", pickled)
+        # The markup module travels too, and carries the name of its package.
+        outside = set(re.findall(rb"offerlake\.(?!llm)[a-z_.]+", pickled))
+        assert outside <= {b"offerlake.functions.markup", b"offerlake.functions"}
         return pickled
 
     monkeypatch.setattr(CloudPickleSerializer, "dumps", checked)
