@@ -21,7 +21,7 @@ BROADCAST_BYTES = "spark.offerlake.broadcastBytes"
 _DEFAULT_ROWS_PER_SLICE = 100_000
 _DEFAULT_BROADCAST_BYTES = 10 << 20
 
-# The most rows that a sample holds. It bounds everything that is derived from a sample and broadcast.
+# The most rows that are taken from a sample and broadcast, and so the most slices that one key is cut into.
 _MAX_SAMPLE = 20_000
 
 
@@ -136,14 +136,13 @@ def lookup(
     if can_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
 
-    sample = _sample(rows.select(F.xxhash64(*keys).alias("_hash")))
-    if sample is None:
+    shares = materialize(_common_keys(rows, keys))
+    if shares.isEmpty():
         return rows.join(table, keys, how)
-    shares = F.broadcast(materialize(sample.groupBy("_hash").agg(F.count("*").alias("_salts"))))
     salts = F.coalesce("_salts", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        with_share = side.withColumn("_hash", F.xxhash64(*keys)).join(shares, "_hash", "left")
+        with_share = side.withColumn("_hash", F.xxhash64(*keys)).join(F.broadcast(shares), "_hash", "left")
         return with_share.select(*side.columns, salt.alias("_salt"))
 
     # Unlike a random number, this salt is the same when a task is repeated. Equal rows differ by partition.
@@ -179,10 +178,21 @@ def top(rows: DataFrame, count: int, order: Sequence[Column | str], per: Sequenc
     return candidates.withColumn("place", place).where(F.col("place") <= count)
 
 
+def _rows_per_slice(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(ROWS_PER_SLICE, str(_DEFAULT_ROWS_PER_SLICE)))
+
+
+def _common_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `_hash` of the commonest keys that fill several slices, and about how many as `_salts`. It takes one pass."""
+    sample = rows.select(F.xxhash64(*keys).alias("_hash")).sample(1 / _rows_per_slice(rows), seed=0)
+    slices = sample.groupBy("_hash").count().where(F.col("count") > 1)
+    commonest = slices.orderBy(F.desc("count"), "_hash").limit(_MAX_SAMPLE)
+    return commonest.select("_hash", F.least("count", F.lit(_MAX_SAMPLE)).alias("_salts"))
+
+
 def _sample(rows: DataFrame) -> DataFrame | None:
     """About one row per slice, or None if all the rows together fit in one."""
-    rows_per_slice = int(rows.sparkSession.conf.get(ROWS_PER_SLICE, str(_DEFAULT_ROWS_PER_SLICE)))
-    total = rows.count()
+    rows_per_slice, total = _rows_per_slice(rows), rows.count()
     if total <= rows_per_slice:
         return None
     return rows.sample(min(1 / rows_per_slice, 0.9 * _MAX_SAMPLE / total), seed=0).limit(_MAX_SAMPLE)

@@ -73,6 +73,18 @@ def test_one_key_is_looked_up_by_many_tasks(spark, rows, as_if_large):
     assert largest_task_share(skew.lookup(rows, table, ["key"])) < 0.35
 
 
+def test_a_lookup_finds_its_common_keys_in_one_pass(spark, rows, as_if_large):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    skew.lookup(rows.mapInArrow(counting, rows.schema), frame(spark, "key string", [("hot",)]), ["key"])
+    assert computed.value == rows.count()
+
+
 def test_top_cuts_ties_by_the_order_given(spark):
     scores = frame(
         spark, "team string, name string, score int", [("a", "x", 1), ("a", "y", 2), ("a", "z", 2), ("b", "w", 0)]
