@@ -13,6 +13,7 @@ from xxhash import xxh64_intdigest
 from offerlake.llm import pigeonhole
 from offerlake.llm.batches import by_bytes, frees_memory, utf8_values, word_blocks
 from offerlake.llm.components import least_in_component, local_roots
+from offerlake.llm.crowded_buckets import split_crowded
 from offerlake.llm.documents import KEY, id_of, key_columns, keyed_texts
 from offerlake.llm.pigeonhole import BITS, ProbePlanner
 from offerlake.llm.tiles import assign_tiles, close_pairs, map_tiles
@@ -88,8 +89,8 @@ def link_fingerprints(nodes: DataFrame, max_distance: int, tile_side: int) -> Da
 
     placed = nodes.mapInArrow(entries, "part long, value long, node long, is_member boolean, is_probe boolean")
     placed = materialize(placed.withColumn("bucket", F.xxhash64("part", "value")).drop("part", "value"))
-    verify = partial(_verify, max_distance=max_distance)
-    return map_tiles(assign_tiles(placed, tile_side), verify, "source long, target long")
+    tiled = assign_tiles(split_crowded(placed, max_distance, tile_side), tile_side)
+    return map_tiles(tiled, partial(_verify, max_distance=max_distance), "source long, target long")
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> bytes:

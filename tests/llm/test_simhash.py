@@ -1,5 +1,6 @@
 import random
 import re
+from collections import Counter, defaultdict
 from itertools import product
 
 import numpy as np
@@ -7,10 +8,13 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from offerlake.llm import pigeonhole, queries
+from offerlake.llm.crowded_buckets import split_crowded
 from offerlake.llm.simhash import keep_first_of_groups, link_fingerprints, near_duplicate_groups
 from tests.llm.corpus import ODD_ROWS, documents, prose, smallest_reachable, write_corpus
 from tests.support import assert_same_rows, column, frame, tuples
 
+ENTRIES = "bucket long, node long, is_member boolean, is_probe boolean"
+
 
 def fingerprint_of(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]+", lambda run: run[0].lower(), text or ""))
@@ -59,6 +63,26 @@ def test_no_link_is_lost_with_skewed_bits_unequal_thresholds_and_small_tiles(spa
     assert smallest_reachable(nodes, tuples(found)) == smallest_reachable(nodes, expected)
 
 
+def test_splitting_a_family_s_bucket_keeps_every_link_and_few_other_pairs(spark):
+    rng, unsteady = random.Random(0), 0xFFF0_0000_0003_F03F
+    values = list({rng.getrandbits(64) & unsteady | 1 << 40 for _ in range(3000)})
+    nodes = np.array(values, np.uint64).view(np.int64).tolist()
+    entries = [(0, node, True, True) for node in nodes] + [(1, 5, True, False)]
+    split = tuples(split_crowded(frame(spark, ENTRIES, entries), max_distance=3, tile_side=8))
+    buckets = defaultdict(set)
+    for bucket, node, _, _ in split:
+        buckets[node].add(bucket)
+    links = [(nodes[one], nodes[other]) for one, other in all_links(values, 3) if one < other]
+    assert len(links) > 300 and all(buckets[one] & buckets[other] for one, other in links)
+    assert sum(size**2 for size in Counter(row[0] for row in split).values()) < len(nodes) ** 2 / 40
+    assert (1, 5, True, False) in split
+
+
+def test_a_bucket_that_no_split_would_thin_out_stays_whole(spark):
+    entries = [(0, node, True, True) for node in range(256)]
+    assert tuples(split_crowded(frame(spark, ENTRIES, entries), max_distance=3, tile_side=8)) == entries
+
+
 def test_the_allocation_is_the_cheapest_that_the_principle_allows():
     costs = np.random.default_rng(0).random((3, 5, 40)).cumsum(axis=1)
     for cost, chosen in zip(costs.transpose(2, 0, 1), pigeonhole.allocate(costs).T):
