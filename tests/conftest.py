@@ -4,9 +4,10 @@ from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from offerlake.plans.warehouse import Warehouse
-from offerlake.session import build_session
+from offerlake.session import build_session, scratch_folder
 from tests.support import large_input_paths, run_queries_for
 
 
@@ -51,6 +52,25 @@ def as_if_large(spark):
         yield
 
 
+@pytest.fixture
+def losing_shuffles(spark, monkeypatch):
+    """All shuffle output is lost, as with its executor, when half the partitions of each scratch table are written."""
+
+    def write_in_halves(rows: DataFrame) -> str:
+        path, lineage = scratch_folder(spark, "rows"), rows._jdf.queryExecution().toRdd()
+        planned = DataFrame(spark._jsparkSession.internalCreateDataFrame(lineage, rows._jdf.schema(), False), spark)
+        planned.where(F.spark_partition_id() % 2 == 0).write.parquet(path, mode="append")
+        spark._jsc.sc().env().mapOutputTracker().removeOutputsOnExecutor(spark.conf.get("spark.executor.id"))
+        planned.where(F.spark_partition_id() % 2 == 1).write.parquet(path, mode="append")
+        return path
+
+    monkeypatch.setattr("offerlake.session.write_scratch", write_in_halves)
+    # Small shuffles would otherwise be read by one task, which leaves nothing for the second half.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 @pytest.fixture(scope="session")
 def results(request, spark, data_dir) -> dict[str, Future]:
     return run_queries_for(request, spark, data_dir)
