@@ -1,5 +1,6 @@
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,6 +9,7 @@ from offerlake import session
 from offerlake.llm import queries
 from offerlake.llm.__main__ import main
 from offerlake.llm.piece_encoding import decode_documents
+from offerlake.llm.tables import BATCH_BYTES, use_small_batches
 from tests.llm.corpus import ODD_ROWS, documents, prose, write_corpus
 from tests.support import column, tuples
 
@@ -47,6 +49,19 @@ def test_empty_tables_give_empty_results(spark, tmp_path, query):
     assert query(spark, write_corpus(tmp_path)).collect() == []
 
 
+@pytest.mark.parametrize(("chosen", "megabytes"), [(None, 3), ("5m", 5)])
+def test_texts_reach_python_in_small_batches_unless_the_session_names_a_size(spark, chosen, megabytes):
+    def sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    own = spark.newSession()
+    if chosen:
+        own.conf.set(BATCH_BYTES, chosen)
+    use_small_batches(own)
+    texts = own.range(1000, numPartitions=1).select(F.repeat(F.lit("x"), 10_000))
+    assert round(max(column(texts.mapInArrow(sizes, "size long"), "size")) / 2**20) == megabytes
+
+
 def test_a_query_runs_from_the_command_line(spark, tmp_path):
     main(["license_scan", write_corpus(tmp_path, documents=[(1, "All rights reserved.")]), str(tmp_path / "out")])
     assert column(spark.read.parquet(str(tmp_path / "out")), "labels") == ["reserved"]
