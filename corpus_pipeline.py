@@ -17,18 +17,20 @@ from offerlake.llm.piece_model import load_piece_model
 from offerlake.llm.positional_index import PositionalIndex
 from offerlake.llm.quality import PASS_SCORE, QualityModel, is_held_out
 from offerlake.llm.simhash import keep_first_of_groups, near_duplicate_groups
-from offerlake.llm.tables import read_table, read_texts
+from offerlake.llm.tables import read_table, read_texts, use_small_batches
 from offerlake.session import build_session, scratch_folder, scratch_scope
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep what the classifier passes. Texts without words go, null ones too; without labels all others stay."""
+    use_small_batches(spark)
     model = QualityModel.fit(docs, read_table(spark, sf_dir, "labels").where(~is_held_out()))
     return docs.where(model.score() >= PASS_SCORE)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each SimHash group, with its smallest id. Texts without words are one group."""
+    use_small_batches(spark)
     return keep_first_of_groups(docs, near_duplicate_groups(docs, shingle_words=3, max_distance=3))
 
 
@@ -40,11 +42,13 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace identifiers by their kind, and recount `n_chars` where that changed a text. Every row stays."""
+    use_small_batches(spark)
     return find_personal_data(docs).mask(docs, length_column="n_chars" if "n_chars" in docs.columns else None)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """`(doc_id, token_ids, n_tokens, round_trip)` for every row. Null and empty texts have no tokens."""
+    use_small_batches(spark)
     return encode_documents(docs, load_piece_model())
 
 
