@@ -2,13 +2,15 @@
 
 An offer's *wording* is the set of its title words and technologies, and two offers are as similar as the
 Jaccard index of their wordings. An offer is *settled* once it has one partner, so copies are never compared
-pair by pair, however many there are. No partner is false, and only long wordings can miss one:
+pair by pair, however many there are. No partner is false, and no offer that has one is missed:
 
 1. Offers with the same wording become one row. If they come from two companies, they are settled.
 2. Two short wordings are similar exactly if they become equal when each drops a few features. So each is
    filed under its slightly reduced forms, and takes a representative of another company from the same file.
 3. A long wording can drop too many combinations to list them. It is also filed under bands of its MinHash
-   signature, and again tries each file's representatives. So it has at most two candidates per band.
+   signature, and again tries each file's representatives. That settles families of near copies cheaply.
+4. Similar sets share one of their rarest features. So what is still unsettled is compared exactly, in tiles, with
+   the wordings that share such a feature, unless their companies, sizes or unshared features rule them out.
 """
 
 from fractions import Fraction
@@ -18,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlake.functions.text import digest, prefixed, words
+from offerlake.operators import set_tiles
 from offerlake.operators.offers import computed_once, technology_names, typed
 from offerlake.operators.skew import lookup
 from offerlake.session import in_parallel, materialize
@@ -34,7 +37,8 @@ def near_duplicates(
 ) -> DataFrame:
     """`(offer_id, partner_id, similarity)` for each offer with enough skills and a partner in another company.
 
-    `miss_rate` is the chance that two long wordings of the least similarity share no band.
+    `miss_rate` is the chance that two long wordings of the least similarity share no band. It only decides how
+    much is left to the exact comparison, not which offers are found.
     """
     threshold = Fraction(str(min_similarity))
     if not Fraction(1, 2) < threshold < 1:
@@ -78,6 +82,8 @@ class _Search:
         self.threshold = threshold
         self.miss_rate = miss_rate
         self.long_size = ceil((_MAX_DROPPED + 1) / (1 - threshold))
+        # The long wordings, and the short ones that could be similar to them.
+        self.involved = wordings.where(F.col("size") >= ceil(self.long_size * threshold))
         # How many of its features a wording can lack in a similar one.
         self.droppable = F.floor(F.col("size") * (1 - threshold).numerator / threshold.denominator).cast("int")
 
@@ -85,7 +91,9 @@ class _Search:
         """`(id, wording, witnesses, similarity)` for each wording with a partner; the witnesses are the partner's."""
         equal = self.wordings.where("is_settled").select("id", "wording", "witnesses", F.lit(1.0).alias("similarity"))
         close, banded = in_parallel(self.wordings.sparkSession, [self._equal_when_reduced, self._sharing_a_band])
-        return equal.union(self._best(materialize(close.union(banded).distinct())))
+        found = materialize(self._best(materialize(close.union(banded).distinct())))
+        rest = self._sharing_a_rare_feature(materialize(self._shareable_features(found)))
+        return equal.union(found).union(self._best(materialize(rest.distinct())))
 
     def _equal_when_reduced(self) -> DataFrame:
         hashes, zero = F.col("hashes"), F.lit(0).cast("long")
@@ -107,13 +115,12 @@ class _Search:
 
     def _sharing_a_band(self) -> DataFrame:
         """The candidates of the long wordings, and of the short ones that could be similar to them."""
-        involved = self.wordings.where(F.col("size") >= ceil(self.long_size * self.threshold))
         # Bands grow with the number of wordings, so that unrelated ones share a file as seldom at any size.
-        band_size = max(ceil(log(involved.count() + 1)), 4)
+        band_size = max(ceil(log(self.involved.count() + 1)), 4)
         bands = ceil(log(self.miss_rate) / log1p(-(self.threshold**band_size)))
         least = [F.min(F.xxhash64("seed", F.lit(row))) for row in range(band_size)]
         filed = (
-            involved.repartition("id")
+            self.involved.repartition("id")
             .select(*_MEMBER, F.explode("features").alias("feature"))
             .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
             .withColumn("seed", F.xxhash64("feature", "band"))
@@ -122,6 +129,61 @@ class _Search:
         )
         return _meet_representatives(materialize(filed.drop("band"))).select("id", "partner_id")
 
+    def _shareable_features(self, found: DataFrame) -> DataFrame:
+        """The wordings with enough features that an unsettled pair could share, and their `hashes`, rarest first."""
+        features = (
+            self.involved.join(found.select("id", "similarity"), "id", "left")
+            .withColumn("is_settled", F.col("is_settled") | F.isnotnull("similarity"))
+            .select(*_MEMBER, F.explode("features").alias("feature"))
+            .select(*_MEMBER, F.xxhash64("feature").alias("hash"))
+        )
+        rarity = features.groupBy("hash").agg(F.count("*").alias("uses"), _is_useful_file().alias("is_useful"))
+        return (
+            lookup(features, rarity.where("is_useful"), ["hash"])
+            .groupBy(*_MEMBER)
+            .agg(F.sort_array(F.collect_list(F.struct("uses", "hash")))["hash"].alias("hashes"))
+            .where(self._reaches(F.size("hashes"), F.col("size")))
+        )
+
+    def _sharing_a_rare_feature(self, shareable: DataFrame) -> DataFrame:
+        """At least one partner for each unsettled wording that has any."""
+        members = materialize(self._file_by_rare_features(shareable))
+        sections = members.groupBy("file", "bucket", F.col("traits").alias("partner_traits")).agg(
+            F.min("size").alias("partner_size"), F.max("reach").alias("partner_reach")
+        )
+        searchers = materialize(
+            lookup(members.where(~F.col("is_settled")).drop("bucket"), sections, ["file"])
+            .where(F.col("traits").bitwiseAND(F.col("partner_traits")) == 0)
+            .where((F.col("partner_size") <= F.col("reach")) & (F.col("size") <= F.col("partner_reach")))
+            .select("bucket", "id")
+        )
+        return set_tiles.closest_members(searchers, members.select("bucket", "id"), shareable, float(self.threshold))
+
+    def _file_by_rare_features(self, shareable: DataFrame) -> DataFrame:
+        """Each wording under every feature that could be the rarest that it shares with a partner.
+
+        The two then share none of the rarer ones, so the partner's size is at most the wording's `reach` there.
+        """
+        spare = self.droppable - (F.col("size") - F.size("hashes"))
+        rarest = F.posexplode(F.slice("hashes", 1, F.greatest(spare + 1, F.lit(0)))).alias("rarer", "file")
+        common, ratio = (F.size("hashes") - F.col("rarer")).cast("long"), 1 + 1 / self.threshold
+        reach = F.floor(common * ratio.numerator / ratio.denominator) - F.col("size")
+        filed = shareable.select("*", rarest).select(*_MEMBER, "file", reach.alias("reach"))
+        main_owners = (
+            filed.groupBy("file", "owner")
+            .agg(F.count("*").alias("members"), F.bool_and("is_settled").alias("is_settled"))
+            .groupBy("file")
+            .agg(F.max(F.struct("members", "owner"))["owner"].alias("main_owner"), _is_useful_file().alias("is_useful"))
+        )
+        # Two members with a trait in common needn't meet: short ones have met already, those of the main owner
+        # can't be partners, and the smaller of two partners reaches at least its own size.
+        traits = [F.col("size") < self.long_size, F.col("owner") == F.col("main_owner"), F.col("reach") < F.col("size")]
+        return (
+            lookup(filed, main_owners.where("is_useful"), ["file"])
+            .withColumn("traits", sum(trait.cast("int") * 2**bit for bit, trait in enumerate(traits)))
+            .select(*filed.columns, "traits", F.xxhash64("file", "traits").alias("bucket"))
+        )
+
     def _best(self, candidates: DataFrame) -> DataFrame:
         """Each wording's most similar candidate, checked against the features themselves and not their hashes."""
         partners = self.wordings.selectExpr("id AS partner_id", "features AS partner_features", "witnesses")

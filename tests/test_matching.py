@@ -7,14 +7,14 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from offerlake.operators import companies
+from offerlake.operators import companies, set_tiles
 from offerlake.operators.near_duplicates import _Search, near_duplicates
 from tests import brute_force
 from tests.support import column, for_query, frame, read_rows, skills, stored_rows, tuples
 
 
-def check_partners(result, rows: list[dict], threshold: float = 0.8, least_recall: float = 1) -> None:
-    """This share of the offers with a partner is found, and every row names a true one."""
+def check_partners(result, rows: list[dict], threshold: float = 0.8) -> None:
+    """Every offer with a partner is found, and every row names a true one."""
     covered = sorted(
         (row["offer_id"], row["company"], {*re.findall(r"[^\W_]+", row["title"].lower()), *zip(names)})
         for row in rows
@@ -37,7 +37,7 @@ def check_partners(result, rows: list[dict], threshold: float = 0.8, least_recal
         if offer in found:
             partner, similarity = found[offer]
             assert threshold <= similarity == similarities[ids.index(partner)]
-    assert len(found) >= least_recall * with_partner
+    assert len(found) == with_partner
 
 
 @for_query("near_duplicate_offers")
@@ -61,14 +61,16 @@ def test_no_partner_is_missed_at_any_length(request, spark, threshold, large):
 
 
 def test_candidates_grow_linearly_when_long_lists_share_a_small_vocabulary(spark, monkeypatch):
-    candidates, best = [], _Search._best
-    monkeypatch.setattr(_Search, "_best", lambda search, pairs: candidates.append(pairs.count()) or best(search, pairs))
+    candidates, passes, best = [], [], _Search._best
+    monkeypatch.setattr(_Search, "_best", lambda search, pairs: passes.append(pairs.count()) or best(search, pairs))
     rng, vocabulary = random.Random(2), [f"t{number}" for number in range(60)]
     for size in (2_000, 8_000):
         lists = [rng.sample(vocabulary, 16) for _ in range(size)]
         lists += [names[1:] + rng.sample(vocabulary, rng.randint(1, 4)) for names in lists[: size // 10]]
         rows = stored_rows(*[{"company": f"Firm {n}", **skills(*names)} for n, names in enumerate(lists)])
-        check_partners(near_duplicates(frame(spark, "stored_offers", rows)), rows, least_recall=0.99)
+        check_partners(near_duplicates(frame(spark, "stored_offers", rows)), rows)
+        candidates.append(sum(passes))
+        passes.clear()
     assert candidates[0] < 4 * 2_000 and candidates[1] < 6 * candidates[0]
 
 
@@ -84,6 +86,35 @@ def test_large_families_of_copies_are_not_compared_in_pairs(spark):
     assert tuples(found.groupBy("similarity").count()) == [(25 / 29, size), (1, size)]
 
 
+def test_a_pair_is_found_inside_a_large_family_that_is_just_too_different(spark, monkeypatch):
+    searchers, closest = [], set_tiles.closest_members
+    monkeypatch.setattr(set_tiles, "closest_members", lambda *args: searchers.append(args[0].count()) or closest(*args))
+    # Made-up offers. The family's are 20/28 similar to each other and 20/26 to the pair, which is 20/24 similar.
+    titles = ["p q", "r s", *[f"a{n} b{n} c{n} d{n}" for n in range(15_000)]]
+    same_skills = skills(*[f"T{number}" for number in range(20)])
+    rows = stored_rows(*[{"company": f"Firm {n}", "title": title, **same_skills} for n, title in enumerate(titles)])
+    first, second = (row["offer_id"] for row in rows[:2])
+    found = near_duplicates(frame(spark, "stored_offers", rows))
+    assert tuples(found) == [(first, second, 20 / 24), (second, first, 20 / 24)]
+    assert sum(searchers) < 10
+
+
+@pytest.mark.parametrize("threshold", [0.6, 0.8, 0.9])
+def test_no_partner_depends_on_the_bands_or_on_where_tiles_are_cut(spark, monkeypatch, threshold):
+    no_pairs = spark.createDataFrame([], "id long, partner_id long")
+    monkeypatch.setattr(_Search, "_sharing_a_band", lambda search: no_pairs)
+    monkeypatch.setattr(set_tiles, "_SIDE", 3)
+    monkeypatch.setattr(set_tiles, "_HASHES_AT_ONCE", 16)
+    rng, vocabulary, changes = random.Random(3), [f"t{number}" for number in range(150)], []
+    for size in [*range(6, 50)] * 2 + [100] * 3:
+        original, edits = rng.sample(vocabulary, size), range(int(size * (1 - threshold)) + 2)
+        for _ in range(4):
+            title = " ".join(f"w{rng.randrange(2_000)}" for _ in range(rng.choice(edits)))
+            changes.append({"title": title, "company": rng.choice("AABC"), **skills(*original[rng.choice(edits) :])})
+    rows = stored_rows(*changes)
+    check_partners(near_duplicates(frame(spark, "stored_offers", rows), threshold), rows, threshold)
+
+
 # Made-up company names, with their numbers of rows and the employer that each must be mapped to.
 NAMES = {
     "Brightmoor Systems": (40, "Brightmoor Systems"),
