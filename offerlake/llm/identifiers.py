@@ -48,7 +48,6 @@ _CANDIDATE = regex.compile(
     r"(?<![\w@])(?:\(?[0-9]++(?:[ ().-]{1,2}[0-9]++)++(*SKIP)(?![\w@])"
     r"|[^\W0-9]*+(?:[.+/-][^\W0-9]++)*+(*SKIP)(?:(?<=\w)[.+/-])?[0-9@]\w*+(?:[.@+/-]\w++)*+)"
 )
-_MIN_CANDIDATE_CHARS = 6
 
 _CONTEXT_CHARS = 48
 _CONTEXT_TOKEN = regex.compile(r"\w+|[^\w\s]")
@@ -73,7 +72,7 @@ def mentions(text: str) -> Iterator[Mention]:
                 is_seeded[match.start() : match.end()] = b"\1" * len(match[0])
                 yield Mention(*match.span(), kind, match[0], _patterns(text, *match.span()))
     for match in _CANDIDATE.finditer(text):
-        if len(match[0]) >= _MIN_CANDIDATE_CHARS and is_seeded.find(1, *match.span()) < 0:
+        if is_seeded.find(1, *match.span()) < 0:
             yield Mention(*match.span(), None, match[0], _patterns(text, *match.span()))
 
 

@@ -89,6 +89,17 @@ def test_patterns_from_seeds_discover_identifiers_that_induce_further_patterns(s
     assert {"call me at <number>", "front desk : <number>"} <= set(column(found.patterns, "pattern"))
 
 
+def test_confidence_and_not_length_decides_about_short_identifiers(spark):
+    # Made-up numbers. The 5 stands mostly among other words, so one trusted pattern doesn't make it an identifier.
+    texts = ["call me at 55501", "call me at 112", "call me at 5", "Order number 55502 was sent"]
+    texts += [f"{prose(n, 3)} call me at +48 601 234 {n:03}" for n in range(60)]
+    texts += [f"{prose(n, 3)} 5 {prose(n + 1, 3)}" for n in range(30)]
+    docs = documents(spark, enumerate(texts))
+    masked = [text for _, text in tuples(find_personal_data(docs).mask(docs), "doc_id", "text")]
+    assert masked[:4] == ["call me at [PHONE]", "call me at [PHONE]", *texts[2:4]]
+    assert masked[-30:] == texts[-30:]
+
+
 def test_masking_joins_overlaps_and_keeps_everything_else(spark):
     rows = [(1, "😀 a@b.co, 10.0.0.1@x.org or +1 555 010 9999."), (2, 'password = "made4test" ok')]
     rows += [(3, None), (4, "v1.2")]
