@@ -1,7 +1,7 @@
 """Compiles templates in SPDX's markup into one nondeterministic automaton over words.
 
     <<beginOptional>>wording that may be missing<<endOptional>>
-    <<var;name="holder";match=".+">>                  any one to `MAX_REPLACED_WORDS` words; `.*` also allows none
+    <<var;name="holder";match=".+">>                  any one or more words; `.*` also allows none
     <<var;name="year";match=".{1,2}">>                any one or two words
     <<var;name="verb";match="licensed|made available">>   one of these wordings
 
@@ -14,11 +14,10 @@ from itertools import chain
 
 from offerlake.llm.batches import word_blocks
 
-MAX_REPLACED_WORDS = 20
-
-# A region is a word, `_ANY_WORD`, or a list of alternative sequences of regions.
+# A region is a word, `_ANY_WORD`, `_ANY_WORDS` (one or more), or a list of alternative sequences of regions.
 Region = bytes | list[list["Region"]]
 _ANY_WORD = b"*"
+_ANY_WORDS = b"+"
 
 _TAG = re.compile(r'(<<(?:[^">]|"[^"]*")*>>)')
 _WORDS_ONLY = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256)).lower()
@@ -63,6 +62,9 @@ class TemplateAutomaton:
         for region in reversed(regions):
             if isinstance(region, list):
                 following = set().union(*[self._compile(alternative, following) for alternative in region])
+            elif region == _ANY_WORDS:
+                # The state that is added next also leads back to itself.
+                following = self._compile([_ANY_WORD], following | {len(self._expected)})
             else:
                 self._expected.append(region)
                 self._following.append(following)
@@ -90,7 +92,10 @@ def _parse(markup: str) -> list[Region]:
 
 
 def _replaceable(rule: str) -> list[Region]:
-    rule = {".+": f".{{1,{MAX_REPLACED_WORDS}}}", ".*": f".{{0,{MAX_REPLACED_WORDS}}}"}.get(rule, rule)
+    if rule == ".+":
+        return [_ANY_WORDS]
+    if rule == ".*":
+        return [[[_ANY_WORDS], []]]
     if bounds := re.fullmatch(r"\.\{(\d\d?),(\d\d?)\}", rule):
         least, most = map(int, bounds.groups())
         further = []

@@ -16,6 +16,15 @@ in the Materials without restriction, including the rights to use, copy, modify,
 sublicense, and/or {} copies of the Materials, and to permit persons to whom the Materials are furnished to do so,
 subject to the following conditions:"""
 
+BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that
+the following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list
+of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright
+notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with
+the distribution. """
+BSD_2 = BSD + 'THIS SOFTWARE IS PROVIDED BY {} "AS IS"'
+BSD_3 = f"""{BSD} 3. Neither the name of {{}} nor the names of its contributors may be used to endorse or promote
+products derived from this software without specific prior written permission."""
+
 
 def by_brute_force(rows):
     for doc_id, text in rows:
@@ -50,7 +59,8 @@ def test_regions_may_vary_and_mandatory_wording_may_not(spark):
     cases = {
         MIT.format("these made-up fonts", "sell"): (["mit"], 1),
         MIT.format("these made-up fonts", "rent"): ([], 0),
-        MIT.format("word " * 30, "sell"): ([], 0),
+        MIT.format("word " * 30, "sell"): (["mit"], 1),
+        MIT.format("word " * 30, "rent"): ([], 0),
         " * LICENSED under the\n * Apache License, Version 2.0": (["apache-2.0"], 1),
         "Licensed under the Apache License, Version 1.1": ([], 0),
         "available under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0": (["cc-by-nc-sa-4.0"], 1),
@@ -63,6 +73,25 @@ def test_regions_may_vary_and_mandatory_wording_may_not(spark):
     assert tuples(own, "matches") == [([(1, 3, "house", False)],)]
 
 
+def test_holders_and_works_may_have_names_of_any_length(spark):
+    # Made-up names, of 21 and 50,000 words.
+    texts = [text.format("name " * size, "sell") for size in (21, 50_000) for text in (MIT, BSD_2, BSD_3)]
+    scanned = tuples(scan_licenses(documents(spark, enumerate(texts))), "doc_id", "matches.label")
+    assert [labels for _, labels in scanned] == [["mit"], ["bsd-2-clause"], ["bsd-3-clause"]] * 2
+
+
+def test_unbounded_regions_give_the_shortest_stretches():
+    automaton = TemplateAutomaton(['a <<var;match=".+">> b', 'a <<var;match=".*">> b'])
+    cases = {
+        b"a b": [(1, 0, 2)],
+        b"a x b x b": [(0, 0, 3), (1, 0, 3)],
+        b"a x a x b a x b": [(0, 2, 5), (0, 5, 8), (1, 2, 5), (1, 5, 8)],
+        b"a " + b"x " * 200 + b"b": [(0, 0, 202), (1, 0, 202)],
+        b"a " * 50_000: [],
+    }
+    assert [sorted(automaton.scan(words_of(text))[1]) for text in cases] == list(cases.values())
+
+
 def test_the_automaton_accepts_what_an_equivalent_regular_expression_does():
     rng = random.Random(0)
 
