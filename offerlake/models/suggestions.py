@@ -6,6 +6,7 @@ A list that many offers copy says little about other lists, so it is damped in t
 the requests that lack just one of its members.
 """
 
+from math import ceil
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +23,9 @@ SUGGESTIONS = 5
 # Added to a technology's offers, so that a rule seen once or twice doesn't look certain.
 _PRIOR_OFFERS = 10
 
+# How many technologies count as common, and how many lists a task scores. Neither changes a suggestion.
+_COMMON_TECHNOLOGIES, _LISTS_PER_TASK = 2_000, 5_000
+
 
 class SkillRules(NamedTuple):
     # (source, target, confidence)
@@ -51,45 +55,36 @@ def train(offers: DataFrame, min_confidence: float = 0.01) -> SkillRules:
 
 def suggest(model: SkillRules, requests: DataFrame) -> DataFrame:
     """Add `suggestions`, best first, and the plain `most_requested` to rows of `(offer_id, visible)` skills."""
-    # Shuffling the requests by offer first saves shuffling their far more numerous candidates.
-    requests = materialize(requests).repartition("offer_id")
-    # A visible skill is its own candidate without a confidence, which rules it out below.
-    rules = model.rules.unionByName(
-        model.demand.select(F.col("technology").alias("source"), F.col("technology").alias("target")),
-        allowMissingColumns=True,
-    )
-    rules = rules.withColumn("source", F.xxhash64(F.lit("skill"), "source")).unionByName(model.completions)
-    # The whole list has as many votes as its skills have together.
-    voters = F.concat(
-        F.transform("visible", lambda name: F.xxhash64(F.lit("skill"), name)),
-        F.array_repeat(_list_hash("visible"), F.size("visible")),
-    )
+    requests = materialize(requests)
+    # Each list is answered once: a common one has both many requests and many completions.
+    lists = materialize(requests.select("visible").distinct().withColumn("list_id", F.monotonically_increasing_id()))
     # Ties go by a hash: going by name would favour early names for no good reason.
     order = F.struct((-F.col("score")).alias("rank"), F.xxhash64("target").alias("tie"), "target")
     ranked = (
-        lookup(requests.select("offer_id", F.explode(voters).alias("source")), rules, ["source"])
-        .groupBy("offer_id", "target")
+        _votes(model, lists)
+        .groupBy("list_id", "target")
         .agg(F.sum("confidence").alias("score"), F.bool_or(F.isnull("confidence")).alias("is_visible"))
         .where(~F.col("is_visible"))
-        .groupBy("offer_id")
-        .agg(F.slice(F.sort_array(F.collect_list(order))["target"], 1, SUGGESTIONS).alias("by_rules"))
+        .groupBy("list_id")
+        .agg(F.slice(F.sort_array(F.collect_list(order)), 1, SUGGESTIONS)["target"].alias("by_rules"))
     )
 
-    # Each request looks only as far down the most requested technologies as its own skills can push it.
-    places = F.explode(F.sequence(F.lit(1).cast("long"), F.size("visible") + SUGGESTIONS)).alias("place")
+    # A list looks only as far down the most requested technologies as its own skills can push it.
+    sized = lists.withColumn("depth", F.size("visible") + SUGGESTIONS)
+    places = F.explode(F.sequence(F.lit(1).cast("long"), "depth")).alias("place")
     popular = (
-        lookup(requests.select("offer_id", places), model.demand, ["place"])
-        .groupBy("offer_id")
+        lookup(sized.select("depth").distinct().select("depth", places), model.demand, ["place"])
+        .groupBy("depth")
         .agg(F.sort_array(F.collect_list(F.struct("place", "technology")))["technology"].alias("popular"))
     )
 
-    def first_unseen(*lists: str) -> Column:
-        names = F.concat(*[F.coalesce(name, F.array()) for name in lists])
+    def first_unseen(*sources: str) -> Column:
+        names = F.concat(*[F.coalesce(name, F.array()) for name in sources])
         return F.slice(F.array_except(names, "visible"), 1, SUGGESTIONS)
 
     answers = first_unseen("by_rules", "popular").alias("suggestions"), first_unseen("popular").alias("most_requested")
-    joined = requests.join(ranked, "offer_id", "left").join(popular, "offer_id", "left")
-    return joined.select(*requests.columns, *answers)
+    answered = lookup(sized.join(ranked, "list_id", "left"), popular, ["depth"], "left").select("visible", *answers)
+    return lookup(requests, answered, ["visible"], "left").select(*requests.columns, "suggestions", "most_requested")
 
 
 def hide_one_skill(offers: DataFrame, min_skills: int = 3) -> DataFrame:
@@ -108,6 +103,39 @@ def quality(answers: DataFrame) -> Quality:
     return Quality("hit rate", *answers.agg(F.count("*"), *hits).first())
 
 
+def _votes(model: SkillRules, lists: DataFrame) -> DataFrame:
+    """`(list_id, target, confidence)` for every rule and completion that applies to one of the distinct lists.
+
+    Nearly all votes come from the rules of common technologies. Those rules are few enough to broadcast, so they
+    are applied after the lists have been dealt out, and their votes are added up without being shuffled.
+    """
+    sources = model.demand.select(F.col("technology").alias("source"), "place")
+    # A visible skill is its own candidate without a confidence, which rules it out.
+    own = sources.withColumn("target", F.col("source"))
+    rules = materialize(lookup(model.rules, sources, ["source"], "left").unionByName(own, allowMissingColumns=True))
+    is_common = (F.col("place") <= _COMMON_TECHNOLOGIES).eqNullSafe(True)
+    vote = F.struct("target", "confidence").alias("vote")
+
+    skills = lists.select("list_id", F.explode("visible").alias("source"))
+    by_rare = lookup(skills, rules.where(~is_common), ["source"]).select("list_id", vote)
+    # The whole list has as many votes as its skills have together.
+    by_whole = (
+        lists.select("list_id", _list_hash("visible").alias("source"), F.size("visible").alias("skills"))
+        .join(model.completions, "source")
+        .select("list_id", F.explode(F.array_repeat(vote, F.col("skills"))).alias("vote"))
+    )
+
+    # Left to itself, Spark would size the tasks by these few rows and not by the many votes that they turn into.
+    tasks = max(ceil(lists.count() / _LISTS_PER_TASK), lists.sparkSession.sparkContext.defaultParallelism)
+    dealt = skills.unionByName(by_rare.union(by_whole), allowMissingColumns=True).repartition(tasks, "list_id")
+    return (
+        lookup(dealt, rules.where(is_common).select("source", vote.alias("common_vote")), ["source"], "left")
+        .select("list_id", F.coalesce("vote", "common_vote").alias("vote"))
+        .where(F.isnotnull("vote"))
+        .select("list_id", "vote.*")
+    )
+
+
 def _confidence(support: Column) -> Column:
     """As a decimal, which adds up to the same score in any order, so equal skill lists get equal suggestions."""
     return (support / (F.col("offers") + _PRIOR_OFFERS)).cast("decimal(8,7)").alias("confidence")

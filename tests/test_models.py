@@ -10,8 +10,9 @@ from statistics import mean, median
 import numpy as np
 import pytest
 
-from offerlake.models import forecast, positions, ridge, salary
+from offerlake.models import forecast, positions, ridge, salary, suggestions
 from offerlake.models.profiles import cluster_profiles
+from offerlake.operators.skew import lookup
 from offerlake.plans import modelling
 from offerlake.queries.models import CUTOFF
 from tests import brute_force
@@ -35,6 +36,18 @@ def offers(spark):
     return lambda *changes: frame(spark, "stored_offers", stored_rows(*changes))
 
 
+def joined_rows(monkeypatch, module) -> list[int]:
+    """A list that collects how many rows each `lookup` of a module gives."""
+    counts = []
+
+    def counted(*args, **options):
+        counts.append((joined := lookup(*args, **options)).count())
+        return joined
+
+    monkeypatch.setattr(module, "lookup", counted)
+    return counts
+
+
 def by_demand(rows: list[dict]) -> list[str]:
     counts = Counter(name for row in rows for name in row["names"])
     return sorted(counts, key=lambda name: (-counts[name], name))
@@ -224,6 +237,19 @@ class TestSuggestions:
         answers = modelling.suggest_skills(warehouse, table, CUTOFF).answers
         assert tuples(answers, "offer_id", "suggestions") == [(5, ["Rare", "SQL"]), (6, ["Go", "Rare"])]
 
+    @pytest.mark.parametrize("common", [1, 100])
+    def test_a_list_is_scored_once_whichever_technologies_count_as_common(self, offers, monkeypatch, common):
+        copies = [skills("Go", "SQL", f"Tool {number}") for number in range(20) for _ in range(2 + number)]
+        model = suggestions.train(offers(*copies, skills("Rare", "Rarer")))
+        requests = suggestions.hide_one_skill(offers(*[skills("A", "Go", "SQL")] * 200, skills("A", "Rare", "X")))
+        monkeypatch.setattr(suggestions, "_COMMON_TECHNOLOGIES", common, raising=False)
+        counts = joined_rows(monkeypatch, suggestions)
+        assert Counter(map(tuple, column(suggestions.suggest(model, requests), "suggestions"))) == {
+            ("Tool 19", "Tool 18", "Tool 17", "Tool 16", "Tool 15"): 200,
+            ("Rarer", "Go", "SQL", "Tool 19", "Tool 18"): 1,
+        }
+        assert max(counts) <= 201
+
 
 class TestPositions:
     ROLES = {
