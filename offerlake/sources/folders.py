@@ -5,13 +5,15 @@ in one process. Pages and dumps can have any name, so these functions go through
 mounted folders, S3, GCS, Azure and HDFS.
 """
 
+import os
 import uuid
 from collections.abc import Iterable, Iterator
 from functools import reduce
+from itertools import islice
 from math import ceil
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,21 +26,39 @@ _MAX_NAME_BYTES = 255
 # How much a task reads, what opening a file counts for in that, and how much of it is held at once.
 _TASK_BYTES, _OPEN_COST_BYTES, _BATCH_BYTES = 128 << 20, 16 << 10, 8 << 20
 
+# How many entries of a folder a task describes at once.
+_PAGE_ENTRIES = 2_000
+
 
 def list_files(spark: SparkSession, folder: str, recursive: bool = True) -> DataFrame:
-    """`(path, size)` of every file, relative to the folder. The folders of each level are listed in parallel."""
-    root = _existing_uri(spark, folder)
+    """`(path, size)` of every file, relative to the folder. The folders of each level are listed in parallel.
+
+    A mounted folder is listed page by page, so a task's memory doesn't depend on how many files it has. Of other
+    stores, Arrow gives one folder's entries only all at once.
+    """
+    root, page_entries = _existing_uri(spark, folder), _PAGE_ENTRIES
     schema = pa.schema({"path": pa.string(), "size": pa.int64(), "is_folder": pa.bool_()})
 
+    def pages(files: FileSystem, path: str) -> Iterator[list[FileInfo]]:
+        if isinstance(files, LocalFileSystem):
+            with os.scandir(path.encode()) as children:
+                while paths := [child.path.decode() for child in islice(children, page_entries)]:
+                    yield files.get_file_info(paths)
+        else:
+            children = iter(files.get_file_info(FileSelector(path)))
+            while page := list(islice(children, page_entries)):
+                yield page
+
     def entries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, base = FileSystem.from_uri(root)
         for prefix in (prefix for batch in batches for prefix in batch[0].to_pylist()):
-            found = [
-                {"path": prefix + entry.base_name, "size": entry.size, "is_folder": entry.type == FileType.Directory}
-                for entry in files.get_file_info(FileSelector(f"{base}/{prefix}"))
-                if entry.type in (FileType.File, FileType.Directory)
-            ]
-            yield from pa.Table.from_pylist(found, schema).to_batches(10_000)
+            for page in pages(files, f"{base}/{prefix}"):
+                found = [
+                    {"path": prefix + info.base_name, "size": info.size, "is_folder": info.type == FileType.Directory}
+                    for info in page
+                    if info.type in (FileType.File, FileType.Directory)
+                ]
+                yield pa.RecordBatch.from_pylist(found, schema)
 
     levels, prefixes = [], spark.range(1, numPartitions=1).select(F.lit(""))
     while True:

@@ -52,6 +52,20 @@ def as_if_large(spark):
         yield
 
 
+@pytest.fixture
+def arrow_tasks(spark, monkeypatch) -> list:
+    """The functions that have been given to `mapInArrow`, so that a test can also run them itself."""
+    kind, tasks = type(spark.range(0)), []
+    original = kind.mapInArrow
+
+    def recording(rows: DataFrame, task, schema) -> DataFrame:
+        tasks.append(task)
+        return original(rows, task, schema)
+
+    monkeypatch.setattr(kind, "mapInArrow", recording)
+    return tasks
+
+
 @pytest.fixture
 def losing_shuffles(spark, monkeypatch):
     """All shuffle output is lost, as with its executor, when half the partitions of each scratch table are written."""

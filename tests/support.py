@@ -1,8 +1,9 @@
 """Building input rows and comparing results. All offers, companies and pages in the tests are made up."""
 
 import json
+import tracemalloc
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
@@ -117,6 +118,15 @@ def large_input_paths(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(name)
 
 
+def rows_and_peak_bytes(task: Callable, batch: pa.RecordBatch) -> tuple[int, int]:
+    """How many rows a function of Arrow batches gives, and the most memory that its Python objects take meanwhile."""
+    tracemalloc.start()
+    try:
+        return sum(map(len, task([batch]))), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def for_query(*names: str):
     """Run a test once for each of these queries, whose outcome it gets from the `result` fixture."""
     return pytest.mark.parametrize("name", names)

@@ -1,6 +1,7 @@
 import json
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -8,10 +9,11 @@ from pyspark.sql import functions as F
 from offerlake.session import CHECKPOINT_DIR, in_parallel, materialize, scratch_scope, write_scratch
 from offerlake.sources.files import read_dump_files, read_lines, read_pages, write_pages
 from offerlake.sources.filesystem import Location
+from offerlake.sources.folders import list_files
 from offerlake.sources.selectors import SiteSelectors
 from offerlake.sources.tables import read_table
 from offerlake.sources.versioned import VersionedTable
-from tests.support import column, frame, tuples
+from tests.support import column, frame, rows_and_peak_bytes, tuples
 
 
 @pytest.fixture
@@ -44,6 +46,15 @@ def test_all_saved_pages_survive_the_trip_through_a_folder(spark, data_dir, tmp_
     assert tuples(read_pages(spark, tmp_path)) == tuples(pages.dropna())
 
 
+def test_a_large_folder_is_listed_whole_without_being_held_whole(spark, tmp_path, arrow_tasks):
+    names = [f"żółw {number}.html" for number in range(30_001)]
+    for name in names:
+        (tmp_path / name).touch()
+    assert column(list_files(spark, tmp_path, recursive=False), "path") == sorted(names)
+    rows, peak = rows_and_peak_bytes(arrow_tasks[0], pa.record_batch({"prefix": [""]}))
+    assert rows == len(names) and peak < 4 << 20
+
+
 def test_lines_are_numbered_across_blocks_and_files(spark, tmp_path):
     lines = [f"line {number}" * (number % 3) for number in range(1, 601)]
     (tmp_path / "a.txt").write_text("\n".join(lines[:500]))
