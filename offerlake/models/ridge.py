@@ -3,8 +3,12 @@
 The normal equations are solved by conjugate gradients, with all vectors kept as tables. Common traits overlap
 most and would make that slow, so the equations among a fixed number of them are solved directly and serve as
 the preconditioner. That number changes only how many steps are needed.
+
+The observations are summed up into the equations once. The steps read those sums and never the observations.
 """
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,6 +18,17 @@ from offerlake.operators.skew import lookup, top
 from offerlake.session import materialize
 
 
+class _Overlaps(NamedTuple):
+    """How many observations each two traits share, in three parts."""
+
+    # Among the common traits, by their places.
+    dense: np.ndarray
+    # (trait, other, entries): between a common and a rare trait, in both directions.
+    mixed: DataFrame
+    # (group, entries, trait): the distinct sets of rare traits. Their pairs could be far more than the input.
+    rare: DataFrame
+
+
 def fit_effects(observations: DataFrame, penalty: float, tolerance: float, dense_traits: int = 2_000) -> DataFrame:
     """`(trait, entries, effect)` from rows with an array of distinct `traits` and a `target`.
 
@@ -26,7 +41,9 @@ def fit_effects(observations: DataFrame, penalty: float, tolerance: float, dense
     totals = members.groupBy("trait").agg(F.sum("entries").alias("entries"), F.sum("target").alias("residual"))
     totals = materialize(totals)
     common = materialize(top(totals, dense_traits, [F.desc("entries"), "trait"]).select("trait", "place"))
-    inverse = np.linalg.inv(_dense_equations(members, common, penalty))
+    overlaps = _overlaps(members, common)
+    inverse = np.linalg.inv(overlaps.dense + penalty * np.eye(len(overlaps.dense)))
+    common_direction = np.zeros(len(inverse))
 
     effect, residual, direction, image = map(F.col, ("effect", "residual", "direction", "image"))
     rare_step = F.when(F.isnull("place"), residual / (F.col("entries") + penalty))
@@ -43,41 +60,67 @@ def fit_effects(observations: DataFrame, penalty: float, tolerance: float, dense
 
         steps = inverse @ residuals
         progress = float(steps @ residuals) + (rare_progress or 0)
-        steps = observations.sparkSession.createDataFrame(pa.table({"place": np.arange(len(steps)) + 1, "step": steps}))
-        turned = F.coalesce("step", rare_step) + progress / last_progress * direction
-        state = state.join(F.broadcast(steps), "place", "left").withColumn("direction", turned).drop("step")
-        state = state.join(_spread(members, state.select("trait", direction)), "trait")
-        state = materialize(state.withColumn("image", image + penalty * direction))
+        turn = progress / last_progress
+        common_direction = steps + turn * common_direction
+        dense = pa.table(
+            {"place": np.arange(len(steps)) + 1, "turned": common_direction, "dense": overlaps.dense @ common_direction}
+        )
+        state = state.join(F.broadcast(observations.sparkSession.createDataFrame(dense)), "place", "left")
+        turned = F.coalesce("turned", rare_step + turn * direction)
+        state = materialize(state.withColumn("direction", turned).drop("turned"))
+        state = state.join(_spread(overlaps, state.select("trait", direction)), "trait", "left")
+        whole_image = F.zeroifnull("dense") + F.zeroifnull(image) + penalty * direction
+        state = materialize(state.withColumn("image", whole_image).drop("dense"))
         length, last_progress = progress / state.agg(F.sum(direction * image)).first()[0], progress
         moved = {"effect": effect + length * direction, "residual": residual - length * image}
         state = state.withColumns(moved).drop("image")
 
 
-def _spread(members: DataFrame, directions: DataFrame) -> DataFrame:
-    """Per trait, as its `image`: the sum over its observations of the directions of all their traits."""
+def _spread(overlaps: _Overlaps, directions: DataFrame) -> DataFrame:
+    """Per trait, as its `image`: the sum of the stored directions times their overlaps with it, bar the dense ones."""
+    weighted = F.col("entries") * F.col("direction")
+    across = lookup(overlaps.mixed, directions, ["trait"], is_stored=True).select("other", weighted)
     return (
-        lookup(members, directions, ["trait"])
+        lookup(overlaps.rare, directions, ["trait"], is_stored=True)
         .groupBy("group")
-        .agg(F.sum(F.col("entries") * F.col("direction")).alias("total"), F.collect_list("trait").alias("traits"))
+        .agg(F.sum(weighted).alias("total"), F.collect_list("trait").alias("traits"))
         .select(F.explode("traits").alias("trait"), "total")
+        .union(across)
         .groupBy("trait")
         .agg(F.sum("total").alias("image"))
     )
 
 
-def _dense_equations(members: DataFrame, common: DataFrame, penalty: float) -> np.ndarray:
-    """How many observations each two of the common traits share, with the penalty on the diagonal."""
-    cells = (
-        members.join(F.broadcast(common), "trait")
+def _overlaps(members: DataFrame, common: DataFrame) -> _Overlaps:
+    entries = F.sum("entries").alias("entries")
+    rare_traits = F.sort_array(F.collect_list(F.when(F.isnull("place"), F.col("trait"))))
+    groups = materialize(
+        members.join(F.broadcast(common), "trait", "left")
         .groupBy("group", "entries")
-        .agg(F.collect_list(F.col("place") - 1).alias("places"))
-        .withColumn("row", F.explode("places"))
+        .agg(F.collect_list("place").alias("places"), rare_traits.alias("rare"))
+    )
+    mixed = (
+        groups.withColumn("other", F.explode("rare"))
+        .withColumn("place", F.explode("places"))
+        .groupBy("other", "place")
+        .agg(entries)
+        .join(F.broadcast(common), "place")
+        .select(F.stack(F.lit(2), "trait", "other", "other", "trait").alias("trait", "other"), "entries")
+    )
+    sets = materialize(groups.groupBy("rare").agg(entries).withColumn("group", F.monotonically_increasing_id()))
+    rare = sets.select("group", "entries", F.explode("rare").alias("trait"))
+    return _Overlaps(_dense_overlaps(groups), materialize(mixed), rare)
+
+
+def _dense_overlaps(groups: DataFrame) -> np.ndarray:
+    cells = (
+        groups.withColumn("row", F.explode("places"))
         .withColumn("column", F.explode("places"))
         .where(F.col("row") <= F.col("column"))
-        .groupBy("row", "column")
+        .groupBy(F.col("row") - 1, F.col("column") - 1)
         .agg(F.sum("entries"))
     )
     rows, columns, counts = (column.to_numpy() for column in cells.toArrow().columns)
     matrix = np.zeros((rows.max(initial=-1) + 1,) * 2)
     matrix[rows, columns] = matrix[columns, rows] = counts
-    return matrix + penalty * np.eye(len(matrix))
+    return matrix

@@ -133,6 +133,15 @@ class TestPayFactors:
         effects = ridge.fit_effects(frame(spark, "traits array<string>, target double", rows), 10, 1e-3, dense_traits=8)
         assert dict(tuples(effects, "trait", "effect")) == pytest.approx(exact_effects(rows, 10), abs=1e-3)
 
+    def test_the_steps_of_the_solver_do_not_read_the_observations(self, spark, monkeypatch):
+        rng = random.Random(0)
+        rows = [([f"common {n}" for n in sorted(rng.sample(range(20), 6))], rng.random()) for _ in range(2000)]
+        rows += [(["common 1", "rare", "rarer"], 1.0), (["rare"], 2.0), ([], 3.0)]
+        counts = joined_rows(monkeypatch, ridge)
+        effects = ridge.fit_effects(frame(spark, "traits array<string>, target double", rows), 3, 1e-3, dense_traits=20)
+        assert dict(tuples(effects, "trait", "effect")) == pytest.approx(exact_effects(rows, 3), abs=1e-3)
+        assert max(counts) <= 10
+
 
 class TestCategory:
     def test_the_rarest_term_counts_among_thousands_of_categories(self, warehouse, offers):
