@@ -17,8 +17,8 @@ from offerlake.llm.piece_model import load_piece_model
 from offerlake.llm.positional_index import PositionalIndex
 from offerlake.llm.quality import PASS_SCORE, QualityModel, is_held_out
 from offerlake.llm.simhash import keep_first_of_groups, near_duplicate_groups
-from offerlake.llm.tables import read_table, read_texts, use_small_batches
-from offerlake.session import build_session, scratch_folder, scratch_scope
+from offerlake.llm.tables import read_table, read_texts
+from offerlake.session import build_session, scratch_folder, scratch_scope, use_small_batches
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,18 +8,6 @@ from offerlake.sources.tables import table_path
 # Spark gives a core no scan task of its own for less than this.
 _LEAST_SPLIT_BYTES = 4 << 20
 
-BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
-_TEXT_BATCH_BYTES = 3 << 20
-
-
-def use_small_batches(spark: SparkSession) -> None:
-    """From now on, have Spark hand texts to Python a few megabytes at a time, unless the session names a size.
-
-    Its usual 10,000 rows are tens of megabytes of documents, which each task holds several times outside the heap.
-    """
-    if spark.conf.get(BATCH_BYTES, None) is None:
-        spark.conf.set(BATCH_BYTES, _TEXT_BATCH_BYTES)
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))

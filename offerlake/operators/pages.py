@@ -21,6 +21,7 @@ from offerlake.functions.skills import level_number, skill
 from offerlake.functions.text import ALPHANUMERIC, SPACE, slug, trim
 from offerlake.functions.times import parse_time
 from offerlake.operators.offers import is_storable
+from offerlake.session import use_small_batches
 from offerlake.sources.selectors import SiteSelectors
 
 # Ship the scanner inside the task, so that executors don't need the package installed.
@@ -36,6 +37,9 @@ _PAGE_TYPE = """
     canonical string, og_url string, saved_notes array<string>
 """
 
+# As Python objects, the texts found in a page take more memory than the page, so only so many are held.
+_PAGES_AT_ONCE = 250
+
 # How pages write the publication time (in JSON inside a script's string), a pay range and its contract.
 _PUBLISHED_AT = r'\\"publishedAt\\":\\"([^\n]*?)\\"'
 _PAY_RANGE = rf"^(\d[\d{SPACE}]*\d){SPACE}*-{SPACE}*(\d[\d{SPACE}]*\d){SPACE}*([{ALPHANUMERIC}_]+)"
@@ -53,13 +57,16 @@ def scan_pages(
     All pages are read with the selectors of `site`, or else each with those of its own `site` column. An
     unknown site matches no element, and a malformed page gives whatever can be found in it. Should a page defeat
     the scanner all the same, its `page` is null, and no other page is affected.
+
+    To bound the memory of the Python workers, this applies `use_small_batches` to the session.
     """
+    use_small_batches(pages.sparkSession)
     own_site = F.col("site") if site is None and "site" in pages.columns else F.lit(site).cast("string")
     prepared = pages.withColumns({"published_at": F.regexp_extract("html", _PUBLISHED_AT, 1), "_site": own_site})
     consumed = ["_site"] if keep_html else ["_site", "html"]
     page_type = DataType.fromDDL(_PAGE_TYPE)
     arrow_type, fields_by_site = to_arrow_type(page_type), selectors.fields if selectors else {}
-    new_scanner = markup.PageScanner
+    new_scanner, pages_at_once = markup.PageScanner, _PAGES_AT_ONCE
 
     def scan_one(scanner: markup.PageScanner, html: str | None) -> dict | None:
         try:
@@ -70,9 +77,11 @@ def scan_pages(
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scanner_of = lru_cache(maxsize=64)(lambda name: new_scanner(fields_by_site.get(name, {})))
         for batch in batches:
-            sites = batch["_site"].to_pylist()
-            found = [scan_one(scanner_of(name), html.as_py()) for html, name in zip(batch["html"], sites)]
-            yield batch.drop_columns(consumed).append_column("page", pa.array(found, arrow_type))
+            for start in range(0, len(batch), pages_at_once):
+                part = batch.slice(start, pages_at_once)
+                sites = part["_site"].to_pylist()
+                found = [scan_one(scanner_of(name), html.as_py()) for html, name in zip(part["html"], sites)]
+                yield part.drop_columns(consumed).append_column("page", pa.array(found, arrow_type))
 
     kept = [field for field in prepared.schema if field.name not in consumed]
     return prepared.mapInArrow(scan, StructType([*kept, StructField("page", page_type)]))

@@ -9,7 +9,7 @@ from offerlake import session
 from offerlake.llm import queries
 from offerlake.llm.__main__ import main
 from offerlake.llm.piece_encoding import decode_documents
-from offerlake.llm.tables import BATCH_BYTES, use_small_batches
+from offerlake.session import BATCH_BYTES, use_small_batches
 from tests.llm.corpus import ODD_ROWS, documents, prose, write_corpus
 from tests.support import column, tuples
 

@@ -3,6 +3,7 @@ import time
 from collections import Counter, defaultdict
 from datetime import datetime
 
+import pyarrow as pa
 import pytest
 
 from offerlake.functions import markup
@@ -12,10 +13,11 @@ from offerlake.operators.crawl import selector_health
 from offerlake.operators.quality import reconcile
 from offerlake.plans.ingest import ingest_saved_pages
 from offerlake.schema import OFFER_KEY, PORTAL_COLUMNS
+from offerlake.session import BATCH_BYTES
 from offerlake.sources.selectors import SiteSelectors
 from tests import brute_force, made_up
 from tests.made_up import SELECTORS, SITE, page
-from tests.support import assert_same_rows, for_query, frame, read_rows, stored_rows, tuples
+from tests.support import assert_same_rows, for_query, frame, read_rows, rows_and_peak_bytes, stored_rows, tuples
 
 
 def extract(spark, *htmls: str | None, site: str = SITE) -> list:
@@ -24,6 +26,15 @@ def extract(spark, *htmls: str | None, site: str = SITE) -> list:
     return offers.withColumn("slug", pages.page_slug()).orderBy("number").collect()
 
 
+def test_a_scan_holds_only_a_few_pages_at_once(spark, arrow_tasks):
+    own = spark.newSession()
+    pages.scan_pages(frame(own, "html string", [(page(),)]), SELECTORS, SITE)
+    batch = pa.record_batch({"html": [page()] * 3001, "_site": [SITE] * 3001, "published_at": [""] * 3001})
+    rows, peak = rows_and_peak_bytes(arrow_tasks[0], batch)
+    assert rows == 3001 and peak < 2 << 20
+    assert int(own.conf.get(BATCH_BYTES)) <= 4 << 20
+
+
 def test_a_page_becomes_a_typed_offer(spark):
     (offer,) = extract(spark, page(head='<link href="https://jobs.example.com/a?b&amp;c" rel="canonical"/>'))
     assert {name: offer[name] for name in ("status", *PORTAL_COLUMNS)} == {
