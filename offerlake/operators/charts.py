saved_filter_reports: group offers only as finely as the filters do

Symptom: Refreshing the saved filters' charts shuffled 210 MB for about 0.02 GB of offers.
Evidence: Cells were kept per day and exact facet values, which nearly identify an offer. 300,000 offers sent 2.68 million cells (153 MB) through a shuffle, and listing their segments took 47 MB more.
Fix: Days between two neighbouring date bounds, and facet values that no filter names, now share a segment. At most 5,000 bounds and value hashes are collected for this; beyond that the segments stay as they were.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 692 -> 377 s, shuffle 3.71 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.14 GB, longest task 25 -> 19 s, peak JVM execution memory of a task 671 -> 235 MB; at 6 GB of input CPU 2628 -> 980 s, shuffle 17.41 -> 1.81 GB, spill 5.35 -> 0.00 GB, read 1.82 -> 0.68 GB, longest task 66 -> 41 s, peak JVM execution memory of a task 1107 -> 336 MB; with hot keys, at 1 GB of input CPU 611 -> 384 s, shuffle 3.73 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.14 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 671 -> 235 MB.

@@ -14,11 +14,10 @@ from pyspark.sql import functions as F
 from offerlake.functions.pay import MAIN_CONTRACTS, is_comparable, midpoint
 from offerlake.functions.times import year_month
 from offerlake.operators.demand import TOP_LOCATIONS
-from offerlake.operators.filters import match_saved_filters
+from offerlake.operators.filters import match_saved_filters, segment_for
 from offerlake.operators.offers import typed
 from offerlake.operators.skew import lookup
 from offerlake.operators.technologies import TOP_TECHNOLOGIES
-from offerlake.schema import FACETS
 from offerlake.session import materialize
 
 CHARTS = ("location", "experience", "operating_mode", "year_month", "technology", "salary")
@@ -41,10 +40,11 @@ def market_charts(offers: DataFrame) -> DataFrame:
 def charts_per_saved_filter(offers: DataFrame, filters: DataFrame) -> DataFrame:
     """`market_charts` for every usable saved filter, by `filter_id`.
 
-    No filter can tell apart the offers of one *segment*, which is a day and a value of each facet. So the offers
-    are reduced to cells per segment, and the filters meet only the segments.
+    No filter can tell apart the offers of one *segment*, which is a period between the filters' date bounds and,
+    for each facet, a value that they name or all the others. So the offers are reduced to cells per segment, and
+    the filters meet only the segments.
     """
-    segment = F.struct(F.to_date("date_add").alias("date_add"), *FACETS)
+    segment = segment_for(filters)
     cells = materialize(chart_cells(typed(offers, "date_add").withColumn("segment", segment), ["segment"]))
     passed = match_saved_filters(cells.select("segment").distinct().select("segment", "segment.*"), filters)
     return charts_from_cells(lookup(cells, passed.select("segment", "filter_id"), ["segment"]), ["filter_id"])

@@ -10,11 +10,15 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from offerlake.functions.arrays import count_up_to
 from offerlake.functions.times import parse_day
 from offerlake.operators.offers import typed, with_filterable_time
 from offerlake.operators.skew import lookup
 from offerlake.schema import FACETS
 
+# The most distinct date bounds and values of saved filters that are collected and written into a plan.
+_MAX_NAMED_VALUES = 5_000
+
 
 @dataclass(frozen=True)
 class OfferFilter:
@@ -81,6 +85,19 @@ def check_saved_filters(filters: DataFrame) -> DataFrame:
     return filters.withColumn("reason", F.coalesce(*reasons))
 
 
+def segment_for(filters: DataFrame) -> Column:
+    """A day and facets that pass the same saved filters as a typed offer's own, and that many offers share.
+
+    A facet value that no filter names becomes null, and one day stands for all between two neighbouring bounds.
+    If the filters name too many values to collect, every day and value stands for itself.
+    """
+    day, named = F.to_date("date_add"), _named_values(filters)
+    if named is None:
+        return F.struct(day.alias("date_add"), *FACETS)
+    facets = [F.when(F.xxhash64(column).isin(named[column]), F.col(column)).alias(column) for column in FACETS]
+    return F.struct(_day_of_period(day, named["date_add"]).alias("date_add"), *facets)
+
+
 def match_saved_filters(offers: DataFrame, filters: DataFrame) -> DataFrame:
     """One row per offer and usable saved filter that it passes: the offer's columns and `filter_id`.
 
@@ -112,5 +129,24 @@ def match_saved_filters(offers: DataFrame, filters: DataFrame) -> DataFrame:
     return lookup(probes, filed, ["entry"]).where(reduce(and_, conditions)).select("filter_id", *offers.columns)
 
 
+def _named_values(filters: DataFrame) -> dict[str, list[int]] | None:
+    """Per facet the hashes of its named values, and for `date_add` the Unix days on which a bound's answer changes."""
+    first_day, last_day = [F.unix_date(parse_day(F.col(bound))) for bound in ("date_from", "date_to")]
+    hashes = [F.transform(values, lambda value: F.xxhash64(value)).alias(column) for column, values in FACETS.items()]
+    lists = filters.select(F.array(first_day, last_day + 1).alias("date_add"), *hashes)
+    pairs = lists.unpivot([], None, "column", "values").select("column", F.explode("values")).dropna()
+    named = pairs.distinct().take(_MAX_NAMED_VALUES + 1)
+    if len(named) > _MAX_NAMED_VALUES:
+        return None
+    return {column: sorted(value for name, value in named if name == column) for column in lists.columns}
+
+
+def _day_of_period(day: Column, starts: list[int]) -> Column:
+    """The latest of the ascending Unix days that isn't after the day, or else the day before them all."""
+    stand_ins = F.lit([min(starts, default=0) - 1, *starts])
+    place = F.greatest(count_up_to(stand_ins, F.unix_date(day), len(starts) + 1), F.lit(1))
+    return F.when(day.isNotNull(), F.date_from_unix_date(F.element_at(stand_ins, place)))
+
+
 def _is_open(values: str) -> Column:
     return F.isnull(values) | (F.size(values) == 0)

@@ -73,6 +73,13 @@ def test_saved_filters_meet_aggregated_cells_and_not_the_offers(spark, data_dir,
     assert steps(of_offers, "Scan parquet") == 1 and "partial_count" in of_offers and "Join" not in of_offers
 
 
+def test_offers_that_no_saved_filter_tells_apart_share_their_cells(spark, written):
+    rows = stored_rows(*[{"date_add": f"2023-01-{day:02d}", "location": f"Town {day}"} for day in range(1, 31)])
+    saved = [{"filter_id": 1, "date_from": "2023-01-11"}, {"filter_id": 2, "locations": ["Town 1"]}]
+    charts.charts_per_saved_filter(frame(spark, "stored_offers", rows), frame(spark, "report_filters", saved))
+    assert column(written[0].where("label = 'SQL'"), "offers") == [1, 9, 20]
+
+
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("name", ["archive_pages", "extract_linked_offers", "ingest_linked_offers"])
 def test_choosing_and_parsing_pages_moves_no_html(spark, data_root, plan_of, written, monkeypatch, name):

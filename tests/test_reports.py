@@ -6,7 +6,7 @@ from pyspark.errors import AnalysisException
 
 from offerlake.operators import demand, history, salaries, stacks, technologies
 from offerlake.operators.adhoc import run_sql
-from offerlake.operators.charts import CHARTS
+from offerlake.operators.charts import CHARTS, charts_per_saved_filter, market_charts
 from offerlake.operators.filters import OfferFilter
 from offerlake.operators.offers import typed
 from offerlake.plans import reporting
@@ -214,6 +214,34 @@ def test_saved_filters_need_no_broadcast(request, spark, data_dir):
     assert_same_rows(market.saved_filter_reports(spark, data_dir), expected)
 
 
+def test_saved_filters_are_exact_at_their_bounds_and_on_odd_rows(spark, monkeypatch):
+    days = [None, "recently", "0001-01-01", "9999-12-31", "2023-01-09 23:59:59", "2023-01-10T00:30:00+02:00"]
+    days += ["2023-01-10", "2023-01-11", "2023-02-20 23:59:59", "2023-02-21"]
+    rows = stored_rows(*[{"date_add": day, "location": place} for day in days for place in (None, "", "łódź", "Łódź")])
+    stored = frame(spark, "stored_offers", rows + rows[::3])
+    selections = [
+        {"date_from": "", "locations": []},
+        {"date_from": "2023-01-10", "date_to": "2023-02-20"},
+        {"date_from": "2023-01-10", "date_to": "2023-01-10", "locations": ["łódź", "łódź"]},
+        {"date_from": "2023-02-21", "date_to": "2023-01-09"},
+        {"date_to": "9999-12-31", "locations": ["", None]},
+        {"positions": [None]},
+    ]
+    saved = frame(spark, "report_filters", [{"filter_id": n, **chosen} for n, chosen in enumerate(selections)])
+    expected = [
+        {"filter_id": number, **row}
+        for number, chosen in enumerate(selections)
+        for row in dicts(market_charts(OfferFilter(**chosen).apply(stored)))
+    ]
+    assert_same_rows(charts_per_saved_filter(stored, saved), expected)
+    unrestricted = charts_per_saved_filter(stored, saved.where("filter_id = 0"))
+    assert_same_rows(unrestricted, [row for row in expected if row["filter_id"] == 0])
+    assert charts_per_saved_filter(stored, saved.limit(0)).isEmpty()
+
+    monkeypatch.setattr("offerlake.operators.filters._MAX_NAMED_VALUES", 2)
+    assert_same_rows(charts_per_saved_filter(stored, saved), expected)
+
+
 def test_unusable_saved_filters_are_listed(spark, warehouse, offers):
     filters = [
         {"filter_id": 1, "date_from": "1.1.2023", "date_to": "x"},
