benchmark_contamination: file postings by term without sorting them

Symptom: Building the positional index spilled 1,053 MB for 0.51 GB of documents.
Evidence: All of it came from the stage that writes the index, where each task sorted its whole shard, about 4 million postings, by term and held up to 369 MB.
Fix: Tasks now write each posting straight into the file of its term's hash bucket and buffer only one small row group per bucket. The index holds the same postings, search is unchanged, and indexes stored earlier still open.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 654 -> 751 s, shuffle 0.35 -> 0.35 GB, spill 1.60 -> 0.00 GB, read 2.63 -> 2.42 GB, longest task 29 -> 30 s, peak JVM execution memory of a task 738 -> 117 MB; at 6 GB of input CPU 4349 -> 4561 s, shuffle 3.82 -> 3.85 GB, spill 19.14 -> 0.00 GB, read 27.26 -> 26.31 GB, longest task 80 -> 67 s, peak JVM execution memory of a task 738 -> 436 MB; with hot keys, at 0.6 GB of input CPU 451 -> 382 s, shuffle 0.23 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.80 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 570 -> 109 MB.

@@ -8,14 +8,18 @@ from pyspark.sql import functions as F
 
 from offerlake.llm.documents import KEY, id_of, keyed_texts
 from offerlake.operators.skew import lookup
-from offerlake.session import materialize, scratch_folder
+from offerlake.session import materialize, scratch_folder, writing_unsorted
 
-_POSTINGS_SCHEMA = "doc_rank long, doc_digest long, position int, term string"
+_POSTINGS_SCHEMA = "doc_rank long, doc_digest long, position int, term string, bucket int"
 _WORD = r"[\p{Alnum}\P{ASCII}]++"
 
 # Follows the last word of every document, so its postings list the documents with their lengths.
 _END_OF_TEXT = ""
 
+# A task buffers one Parquet row group for each bucket. Together they stay below the 128 MB of an ordinary one.
+_TERM_BUCKETS = 8
+_ROW_GROUP_BYTES = 8 << 20
+
 
 def words(text: Column) -> Column:
     """The runs of ASCII letters, digits and non-ASCII characters, with A-Z in lower case."""
@@ -26,8 +30,9 @@ def words(text: Column) -> Column:
 class PositionalIndex:
     """One posting `(KEY, position, term)` for every word of a corpus, stored as Parquet.
 
-    The index is sharded by document, and each shard holds the postings of a term together. So building it
-    shuffles nothing, and the list of a very common term is spread over all the shards.
+    The index is sharded by document, and each shard holds the postings of a term in one file, that of the term's
+    hash `bucket`. So building it neither shuffles nor sorts, and the list of a very common term is spread over
+    all the shards. The ends of the texts have the null bucket to themselves.
     """
 
     postings: DataFrame
@@ -38,8 +43,10 @@ class PositionalIndex:
         path = path or f"{scratch_folder(docs.sparkSession, 'index')}/postings"
         spelled = F.posexplode(F.regexp_extract_all("text", F.lit(rf"{_WORD}|\z"), 0)).alias("position", "term")
         postings = keyed_texts(docs).select(*KEY, spelled).withColumn("term", _as_term(F.col("term")))
-        # A hash groups the terms as well as their spelling does, and can be sorted by radix.
-        postings.sortWithinPartitions(F.hash("term")).write.parquet(path)
+        bucket = F.when(F.col("term") != _END_OF_TEXT, F.pmod(F.hash("term"), _TERM_BUCKETS))
+        writer = postings.withColumn("bucket", bucket).write.option("parquet.block.size", _ROW_GROUP_BYTES)
+        with writing_unsorted(docs.sparkSession, folders=_TERM_BUCKETS + 1):
+            writer.parquet(path, partitionBy="bucket")
         return cls.open(docs.sparkSession, path)
 
     @classmethod
@@ -48,7 +55,7 @@ class PositionalIndex:
 
     def documents(self) -> DataFrame:
         """`(doc_id, KEY, n_words)` for every indexed row."""
-        ends = self.postings.where(F.col("term") == _END_OF_TEXT)
+        ends = self.postings.where(F.isnull("bucket") & (F.col("term") == _END_OF_TEXT))
         return ends.select(id_of(), *KEY, F.col("position").cast("long").alias("n_words"))
 
     def search(self, phrases: DataFrame, slop: int = 0) -> DataFrame:
@@ -89,7 +96,7 @@ def _as_term(word: Column) -> Column:
 
 
 def _of_terms(postings: DataFrame, terms: DataFrame) -> DataFrame:
-    return lookup(postings, terms.select("term").distinct(), ["term"], "left_semi")
+    return lookup(postings.drop("bucket"), terms.select("term").distinct(), ["term"], "left_semi")
 
 
 def _intersect(matches: DataFrame, steps: DataFrame, postings: DataFrame, slop: int) -> DataFrame:

@@ -15,6 +15,7 @@ from offerlake.sources.filesystem import TemporaryFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_OPEN_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
 
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _TEXT_BATCH_BYTES = 3 << 20
@@ -69,6 +70,18 @@ def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
+@contextmanager
+def writing_unsorted(spark: SparkSession, folders: int) -> Iterator[None]:
+    """Have the tasks of a partitioned write keep a file open in up to so many folders, instead of sorting by folder."""
+    before = spark.conf.get(_OPEN_WRITERS)
+    # Spark goes back to sorting as soon as a task reaches the limit.
+    spark.conf.set(_OPEN_WRITERS, folders + 1)
+    try:
+        yield
+    finally:
+        spark.conf.set(_OPEN_WRITERS, before)
+
+
 def use_small_batches(spark: SparkSession) -> None:
     """From now on, have Spark hand texts to Python a few megabytes at a time, unless the session names a size.
 

@@ -83,3 +83,29 @@ def test_a_stored_index_answers_phrase_and_proximity_searches(spark, tmp_path):
     phrases = frame(spark, "phrase_id long, terms array<string>", [(1, texts[0].split()), (2, []), (3, None)])
     assert tuples(index.search(phrases), "doc_id", "start", "end") == [(0, 0, 4)]
     assert tuples(index.search(phrases, slop=1), "doc_id", "start", "end") == [(0, 0, 4), (1, 0, 5), (2, 0, 4)]
+
+
+def test_an_index_files_its_postings_by_term_without_sorting_them(spark, tmp_path):
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before, docs = spark.conf.get(setting), documents(spark, [(1, " ".join(map(str, [*range(500)] * 2)))])
+    context, group = spark.sparkContext, tmp_path.name
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        index = PositionalIndex.build(docs)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = [stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds]
+    assert {store.lastStageAttempt(stage).peakExecutionMemory() for stage in stages} == {0}
+    files = index.postings.select("term", "_metadata.file_path").distinct()
+    assert files.count() == 501 and files.select("file_path").distinct().count() > 2
+    assert spark.conf.get(setting) == before
+
+
+@pytest.mark.parametrize("rows", [[], [(None, None), (1, ""), (2, "a b"), (2, "a b"), (2, "c"), (None, "a")]])
+def test_an_index_lists_every_row_whether_or_not_it_was_stored_in_buckets(spark, tmp_path, rows):
+    index = PositionalIndex.build(documents(spark, rows))
+    index.postings.drop("bucket").write.parquet(str(tmp_path / "flat"))
+    for stored in (index, PositionalIndex.open(spark, str(tmp_path / "flat"))):
+        assert_same_rows(stored.documents().drop(*KEY), by_brute_force(rows, []))
