@@ -1,9 +1,12 @@
 """The few file operations that DataFrames don't offer, on any file system that Spark can read."""
 
 import uuid
+from collections.abc import Sequence
+from functools import cache
 from urllib.parse import quote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 class Location:
@@ -82,3 +85,19 @@ class TemporaryFolder(Location):
     def remove(self) -> None:
         self._fs.delete(self._path, True)
         self._fs.cancelDeleteOnExit(self._path)
+
+
+def largest_in_footers(spark: SparkSession, folders: Sequence[str], column: str) -> int | None:
+    """The largest value of a `long` column in folders of Parquet files, from their statistics. No row is read."""
+    files = _footer_session(spark).read().schema(f"{column} long").parquet(spark._jvm.PythonUtils.toSeq(folders))
+    return DataFrame(files, spark).agg(F.max(column)).first()[0]
+
+
+@cache
+def _footer_session(spark: SparkSession):
+    """Only Spark's V2 reader answers from footers. A session of its own keeps that choice from all other reads."""
+    # Python's `newSession` would also bind the caller's `RDD.toDF` to the new session.
+    session = spark._jsparkSession.newSession()
+    session.conf().set("spark.sql.sources.useV1SourceList", "")
+    session.conf().set("spark.sql.parquet.aggregatePushdown", "true")
+    return session

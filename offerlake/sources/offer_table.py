@@ -93,7 +93,8 @@ class OfferTable:
         if tuple(base.notes.get("key", self.key)) != self.key:
             raise ValueError(f"This table holds one offer per {base.notes['key']}, so it can't be merged by {self.key}")
         stored = self.versions.read(base)
-        last_old_id = max(base.notes.get("last_old_id", 0), _largest_id(stored if base.folders else incoming))
+        largest_id = self.versions.largest(base, "offer_id") if base.folders else _largest_id(incoming)
+        last_old_id = max(base.notes.get("last_old_id", 0), largest_id or 0)
         rows, keep = self._winners(incoming), []
         if base.folders:
             changes = materialize(self._changes(stored, materialize(rows), out_of_order))

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from offerlake.sources.filesystem import Location
+from offerlake.sources.filesystem import Location, largest_in_footers
 
 # How Spark names the folder of a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -81,6 +81,10 @@ class VersionedTable:
         folder = F.regexp_extract("_metadata.file_path", ".*/(write=.*)/", 1).alias("folder")
         return rows.select(schema.names + [folder] * with_folder)
 
+    def largest(self, snapshot: Snapshot, column: str) -> int | None:
+        """The largest value of a `long` column in a snapshot, without reading its rows."""
+        return largest_in_footers(self.spark, [f"{self._data.path}/{folder}" for folder in snapshot.folders], column)
+
     def replace(self, rows: DataFrame, load_id: str | None = None) -> DataFrame:
         """Make the rows the table's whole content, and return them as read back."""
         return self.write(rows, self.snapshot(), keep=[], load_id=load_id)

@@ -37,7 +37,7 @@ class StreamJob(ABC):
     def __init__(self, checked: DataFrame, warehouse: Warehouse):
         """`checked` is the input stream with a `reason` on every row that is set aside."""
         self.warehouse = warehouse
-        self.journal = Journal(checked, f"{warehouse.root}/streams/{self.name}/journal")
+        self.journal = Journal(checked, f"{warehouse.root}/streams/{self.name}/journal", F.isnotnull("reason"))
         self._quarantine = warehouse.table(f"streams/{self.name}/quarantine", checked.schema)
 
     def run(self, interval: str | None = None) -> DataFrame:
@@ -68,12 +68,11 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What has been published so far. It can be read at any time, from any session."""
 
-    def _take(self, rows: DataFrame, increment: str) -> None:
-        load_id, rejected = f"{self.name}:{increment}", rows.where(F.isnotnull("reason")).distinct()
-        steps = [
-            lambda: self.apply(rows.where(F.isnull("reason")), load_id),
-            lambda: rejected.isEmpty() or self._quarantine.append_new(rejected, rows.columns, load_id),
-        ]
+    def _take(self, accepted: DataFrame, rejected: DataFrame, increment: str) -> None:
+        load_id = f"{self.name}:{increment}"
+        steps = [lambda: self.apply(accepted, load_id)]
+        if rejected.inputFiles():
+            steps.append(lambda: self._quarantine.append_new(rejected.distinct(), rejected.columns, load_id))
         in_parallel(self.warehouse.spark, steps)
 
 

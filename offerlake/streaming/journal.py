@@ -9,11 +9,12 @@ with the next. Once it is applied, nothing reads it again.
 """
 
 import json
+import re
 from collections import defaultdict
 from collections.abc import Callable
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlake.session import scratch_scope
@@ -23,22 +24,24 @@ _POLL_SECONDS = 0.2
 
 
 class Journal:
-    def __init__(self, stream: DataFrame, folder: str):
-        self._stream = stream
+    def __init__(self, stream: DataFrame, folder: str, is_rejected: Column):
+        """Rejected rows go to files of their own, so that neither kind has to be read to find the other."""
+        self._stream, self._is_rejected = stream, is_rejected
         root = Location(stream.sparkSession, folder)
         self._rows, self._checkpoint, self._applied = root / "rows", root / "checkpoint", root / "applied"
         self._manifests_read: set[str] = set()
 
-    def follow(self, apply: Callable[[DataFrame, str], None]) -> None:
-        """Call `apply(rows, increment_name)`, in order, for all the input that is there and hasn't been applied.
+    def follow(self, apply: Callable[[DataFrame, DataFrame, str], None]) -> None:
+        """Call `apply(accepted, rejected, increment_name)`, in order, for all the input that hasn't been applied.
 
         After a stop, the increment that was under way is handed over again under the same name.
         """
         self._apply_committed(apply)
         # A micro-batch's timestamp is fixed in the checkpoint, so a repeated batch gets the same one.
-        writer = self._stream.withColumn("increment", F.unix_millis(F.current_timestamp())).writeStream
+        folders = {"increment": F.unix_millis(F.current_timestamp()), "rejected": self._is_rejected}
+        writer = self._stream.withColumns(folders).writeStream
         writer = writer.trigger(availableNow=True).options(checkpointLocation=self._checkpoint.path, retention="30d")
-        query, finished = writer.start(self._rows.path, format="parquet", partitionBy="increment"), False
+        query, finished = writer.start(self._rows.path, format="parquet", partitionBy=list(folders)), False
         try:
             while not finished:
                 finished = query.awaitTermination(_POLL_SECONDS)
@@ -51,17 +54,24 @@ class Journal:
         names = self._rows.names("increment=*")
         return [f"{self._rows.path}/{name}" for name in names if (self._applied / name).exists()]
 
-    def _apply_committed(self, apply: Callable[[DataFrame, str], None]) -> None:
+    def _apply_committed(self, apply: Callable[[DataFrame, DataFrame, str], None]) -> None:
         """The sink commits a micro-batch by a manifest of its files. Failed tasks may have left others beside them."""
         manifests, files = self._rows / "_spark_metadata", defaultdict(set)
         unread = set(manifests.names("[0-9]*")) - self._manifests_read
         for manifest in unread:
             for line in (manifests / manifest).read_text().splitlines()[1:]:
                 path = unquote(json.loads(line)["path"])
-                files[path.split("/")[-2]].add(path)
+                files[re.findall("increment=[0-9]+", path)[-1]].add(path)
         for name in sorted(files):
             if not (self._applied / name).exists():
                 with scratch_scope():
-                    apply(self._stream.sparkSession.read.schema(self._stream.schema).parquet(*files[name]), name)
+                    apply(*self._read(files[name]), name)
                 self._applied.create_file(name)
         self._manifests_read |= unread
+
+    def _read(self, files: set[str]) -> tuple[DataFrame, DataFrame]:
+        """An increment's accepted and rejected rows. A file in neither folder, as in older journals, holds both."""
+        reader = self._stream.sparkSession.read.schema(self._stream.schema)
+        accepted = reader.parquet(*[file for file in files if file.split("/")[-2] != "rejected=true"])
+        rejected = reader.parquet(*[file for file in files if file.split("/")[-2] != "rejected=false"])
+        return accepted.where(~self._is_rejected), rejected.where(self._is_rejected)

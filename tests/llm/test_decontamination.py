@@ -11,7 +11,7 @@ from offerlake.llm.decontamination import find_contamination
 from offerlake.llm.documents import KEY
 from offerlake.llm.positional_index import PositionalIndex
 from tests.llm.corpus import ODD_ROWS, documents, prose, write_corpus
-from tests.support import assert_same_rows, frame, read_rows, tuples
+from tests.support import assert_same_rows, frame, read_rows, recorded_stages, tuples
 
 
 def words_of(text):
@@ -88,16 +88,9 @@ def test_a_stored_index_answers_phrase_and_proximity_searches(spark, tmp_path):
 def test_an_index_files_its_postings_by_term_without_sorting_them(spark, tmp_path):
     setting = "spark.sql.maxConcurrentOutputFileWriters"
     before, docs = spark.conf.get(setting), documents(spark, [(1, " ".join(map(str, [*range(500)] * 2)))])
-    context, group = spark.sparkContext, tmp_path.name
-    context.setLocalProperty("spark.jobGroup.id", group)
-    try:
+    with recorded_stages(spark) as stages:
         index = PositionalIndex.build(docs)
-    finally:
-        context.setLocalProperty("spark.jobGroup.id", None)
-    context._jsc.sc().listenerBus().waitUntilEmpty()
-    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
-    stages = [stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds]
-    assert {store.lastStageAttempt(stage).peakExecutionMemory() for stage in stages} == {0}
+    assert {stage.peakExecutionMemory() for stage in stages} == {0}
     files = index.postings.select("term", "_metadata.file_path").distinct()
     assert files.count() == 501 and files.select("file_path").distinct().count() > 2
     assert spark.conf.get(setting) == before

@@ -2,6 +2,7 @@
 
 import json
 import tracemalloc
+import uuid
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -118,6 +119,21 @@ def large_input_paths(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(name)
 
 
+@contextmanager
+def recorded_stages(spark: SparkSession) -> Iterator[list]:
+    """A list that, after the block, holds Spark's metrics for each stage that the block ran."""
+    context, group, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield stages
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    numbers = {number for job in tracker.getJobIdsForGroup(group) for number in tracker.getJobInfo(job).stageIds}
+    stages += map(store.lastStageAttempt, numbers)
+
+
 def rows_and_peak_bytes(task: Callable, batch: pa.RecordBatch) -> tuple[int, int]:
     """How many rows a function of Arrow batches gives, and the most memory that its Python objects take meanwhile."""
     tracemalloc.start()

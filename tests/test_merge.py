@@ -11,7 +11,17 @@ from offerlake.queries.upkeep import SECOND_LOAD_FROM
 from offerlake.schema import OFFER_COLUMNS, OFFER_KEY
 from offerlake.sources import offer_table
 from tests import brute_force
-from tests.support import assert_same_rows, column, feed_rows, for_query, frame, read_rows, stored_rows, tuples
+from tests.support import (
+    assert_same_rows,
+    column,
+    feed_rows,
+    for_query,
+    frame,
+    read_rows,
+    recorded_stages,
+    stored_rows,
+    tuples,
+)
 
 JAN_1, JAN_2, MARCH = {"date_add": "2023-01-01"}, {"date_add": "2023-01-02"}, {"date_add": "2023-03-01"}
 UNDATED, NOWHERE = {"date_add": "recently"}, {"location": None}
@@ -76,6 +86,17 @@ def test_stored_offers_keep_their_smallest_id_and_retired_ids_stay_unused(spark,
     assert new[0] > 9 and new[1] is None
 
 
+def test_adding_an_offer_reads_the_stored_ones_only_once(spark, warehouse):
+    rows = stored_rows(*[{"title": f"Role {number}"} for number in range(199)], UNDATED | NOWHERE)
+    upkeep.upsert_offers(warehouse, frame(spark, "offer_feed", []), frame(spark, "stored_offers", rows))
+    upkeep.upsert_offers(warehouse, frame(spark, "offer_feed", feed_rows(UNDATED | NOWHERE)))
+    before = column(warehouse.offers.read(), "offer_id")
+    with recorded_stages(spark) as stages:
+        merged = upkeep.upsert_offers(warehouse, frame(spark, "offer_feed", feed_rows({"title": "New"})))
+    assert len(before) <= sum(stage.inputRecords() for stage in stages) < 2 * len(before)
+    assert merged.last_old_id == before[-1] and column(merged.offers, "offer_id")[:-1] == before
+
+
 def test_a_merge_rewrites_only_the_months_of_replaced_offers(spark, warehouse):
     first = feed_rows(JAN_1, MARCH | {"title": "Other"}, UNDATED | {"title": "Undated"})
     upkeep.upsert_offers(warehouse, frame(spark, "offer_feed", first))

@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.streaming import DataStreamWriter
 
 from offerlake.operators.adhoc import run_sql
 from offerlake.operators.charts import market_charts
@@ -148,6 +149,35 @@ def test_after_each_increment_the_warehouse_equals_a_batch_load(spark, deliver,
         assert column(run_sql(offers, "SELECT offer_id FROM job_offers WHERE location <> ''"), "offer_id") == [1, 2]
 
 
+def test_a_merge_does_not_read_the_rows_that_are_set_aside(deliver, start):
+    for rows in (ROWS + ROWS[3:5], ROWS[3:4], ROWS[:1]):
+        deliver(rows)
+    job, rows_in_files = start(jobs.OfferUpserts), []
+    apply = job.apply
+
+    def count_and_apply(rows, increment):
+        files = [file.removeprefix("file://") for file in rows.inputFiles()]
+        rows_in_files.append(sum(pq.read_metadata(file).num_rows for file in files))
+        apply(rows, increment)
+
+    job.apply = count_and_apply
+    assert column(job.run(), "arrival_id") == [3, 5, 6]
+    assert rows_in_files == [7, 0, 1]
+    assert tuples(job.quarantine(), "arrival_id", "reason") == [(4, "missing title")]
+
+
+def test_a_journal_with_both_kinds_of_rows_in_one_file_is_resumed(deliver, start, monkeypatch):
+    deliver(ROWS[:4])
+    start_query, flat = DataStreamWriter.start, {"partitionBy": "increment"}
+    with monkeypatch.context() as older:
+        older.setattr(DataStreamWriter, "start", lambda *given, **options: start_query(*given, **options | flat))
+        assert column(start(jobs.OfferUpserts).run(), "arrival_id") == [1, 3]
+    deliver(ROWS[4:])
+    job = start(jobs.OfferUpserts)
+    assert column(job.run(), "arrival_id") == [3, 5, 6]
+    assert column(job.quarantine(), "arrival_id") == [4]
+
+
 def test_applied_increments_are_never_read_again(deliver, start):
     deliver(ROWS[:4])
     job = start(jobs.OfferUpserts)
